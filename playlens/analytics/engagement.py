@@ -82,14 +82,17 @@ def _pair_correlations(gold: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         )
         for first, second in pairs
     ]
-    return (
+    names = ["column_a", "column_b"]
+    measured = (
         gold.select(F.inline(F.array(*observations)))
-        .groupBy("column_a", "column_b")
+        .groupBy(names)
         .agg(
             F.count_if(F.isnotnull("a") & F.isnotnull("b")).alias("track_count"),
             correlation("a", "b").alias("correlation"),
         )
     )
+    every_pair = small_frame(gold.sparkSession, pairs, dict.fromkeys(names, "string"))
+    return every_pair.join(measured, names, "left").fillna({"track_count": 0})
 
 
 def score_correlations(gold: DataFrame) -> DataFrame:

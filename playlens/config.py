@@ -81,11 +81,16 @@ class MonitoringSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a job can be told. `column_names` renames input columns to those used here."""
+    """Everything a job can be told.
+
+    `column_names` renames input columns to those used here. `csv_line_breaks` allows line breaks
+    inside the fields of CSV plays, at the price that one file cannot be split among tasks.
+    """
 
     plays_path: str = "data/plays.csv"
     workspace: str = "workspace"
     column_names: Mapping[str, str] = field(default_factory=dict)
+    csv_line_breaks: bool = True
     default_model: str = "best"
     evaluation_split: str = "test"
     engagement: EngagementSettings = field(default_factory=EngagementSettings)

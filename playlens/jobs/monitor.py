@@ -37,7 +37,8 @@ def log_daily_predictions(
 ) -> DataFrame:
     """Append a record for each model's predictions of each day, and return their statistics."""
     dated = predictions.withColumn("scored_date", F.col("scored_at").cast("date"))
-    days = materialize(history.batch_statistics(dated, ["model_used", "scored_date"], truth, settings))
+    batch = ["model_used", "scored_date"]
+    days = materialize(history.batch_statistics(dated, batch, truth, settings))
     entry = new_tag()
     workspace.history.append(history.prediction_records(days, F.col("scored_date"), entry), entry)
     return days
@@ -50,7 +51,8 @@ def log_daily_drift(
     settings: MonitoringSettings = DEFAULTS.monitoring,
 ) -> DataFrame:
     """Append a drift record for each delivery day of the features, and return the verdicts."""
-    scores = drift.drift_scores_per_batch(reference, features, "batch_date", settings.drift_threshold)
+    threshold = settings.drift_threshold
+    scores = drift.drift_scores_per_batch(reference, features, "batch_date", threshold)
     days = materialize(drift.drift_verdicts(scores, ["batch_date", "row_count"]))
     entry = new_tag()
     workspace.history.append(history.drift_records(days, F.col("batch_date"), entry), entry)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, EngagementSettings
-from playlens.layers.gold import build_gold, label_distribution, score_tracks
+from playlens.layers.gold import label_distribution, score_tracks
 from playlens.layers.incremental import merge_totals, mergeable_totals
 from playlens.layers.silver import clean_plays, cleaning_counts
 from playlens.operators.frames import nested, row_count
@@ -43,26 +43,12 @@ def layer_report(plays: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def process_plays(
-    workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
-) -> DataFrame:
-    """Replace silver, gold, the CSV copy of gold and the layer report; return the gold table."""
-    workspace.gold.replace(build_gold(store_silver(workspace, plays, settings), settings))
-    gold = workspace.gold.read()
-    run_concurrently(
-        workspace.spark,
-        lambda: workspace.gold_csv.replace(gold),
-        lambda: workspace.snapshot(LAYER_REPORT).replace(layer_report(plays, gold)),
-    )
-    return gold
+class StoredGold:
+    """The gold table of a workspace, built in full or kept current one delivery at a time.
 
-
-class GoldMerger:
-    """Keeps the gold table of a workspace current, one delivery of raw plays at a time.
-
-    The first delivery is the history. Mergeable track totals are stored beside gold, so that later
-    deliveries read no earlier plays. Both tables switch to their new version only once that is
-    complete, and both remember the delivery, so a stopped merge can simply be repeated.
+    Mergeable track totals are stored beside gold, so that a delivery reads no earlier plays. Both
+    tables switch to a new version only once it is complete, and both remember the names of the
+    deliveries, so a stopped merge can simply be repeated.
     """
 
     def __init__(
@@ -72,23 +58,41 @@ class GoldMerger:
         *,
         names: bool = True,
     ) -> None:
-        self.totals, self.gold = workspace.snapshot(TRACK_TOTALS), workspace.gold
+        self.totals, self.table = workspace.snapshot(TRACK_TOTALS), workspace.gold
         self._settings, self._names = settings, names
 
+    def rebuild(self, silver: DataFrame) -> None:
+        """Replace the table by the tracks of a whole history of silver plays."""
+        self.totals.replace(mergeable_totals(silver, names=self._names))
+        self.table.replace(self._scored())
+
     def merge(self, plays: DataFrame, delivery: str) -> None:
-        """Add the plays, unless a delivery of this name has been merged before."""
-        if self.gold.holds(delivery):
+        """Add raw plays, unless a delivery of this name has been merged before."""
+        if self.table.holds(delivery):
             return
-        if self.gold.exists() and not self.totals.exists():
-            raise InvalidInputError(
-                f"{self.gold.root.path} was built in full and cannot take deliveries; "
-                "merge the whole history as the first delivery of a new workspace"
-            )
+        if self.table.exists() and not self.totals.exists():
+            raise InvalidInputError(f"{self.table.root.path} has no track totals; rebuild it first")
         if not self.totals.holds(delivery):
             totals = mergeable_totals(clean_plays(plays, self._settings), names=self._names)
             if self.totals.exists():
                 totals = merge_totals(self.totals.read(), totals)
             self.totals.replace(totals, delivery)
+        self.table.replace(self._scored("added_plays", "change_kind"), delivery)
+
+    def _scored(self, *extra: str) -> DataFrame:
         scored = score_tracks(self.totals.read(), self._settings)
-        columns = [name for name in STORED_GOLD if name in scored.columns]
-        self.gold.replace(scored.select(*columns, "added_plays", "change_kind"), delivery)
+        return scored.select(*[name for name in STORED_GOLD if name in scored.columns], *extra)
+
+
+def process_plays(
+    workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
+) -> DataFrame:
+    """Replace silver, gold, the CSV copy of gold and the layer report; return the gold table."""
+    StoredGold(workspace, settings).rebuild(store_silver(workspace, plays, settings))
+    gold = workspace.gold.read()
+    run_concurrently(
+        workspace.spark,
+        lambda: workspace.gold_csv.replace(gold),
+        lambda: workspace.snapshot(LAYER_REPORT).replace(layer_report(plays, gold)),
+    )
+    return gold

@@ -106,8 +106,8 @@ def retrain_on_alerts(
     outcome = {"model_name": name, "triggers": ",".join(triggers), "decision": "not_needed"}
     if triggers:
         deployed = store.load(name)
-        silver = clean_plays(plays, settings.engagement)
-        data = TrainingData.of(build_gold(silver, settings.engagement, names=False), settings.training)
+        gold = build_gold(clean_plays(plays, settings.engagement), settings.engagement, names=False)
+        data = TrainingData.of(gold, settings.training)
         candidate = deployed.fit(data.examples(), deployed.card.settings, settings.training.seed)
         outcome.update(_contest(deployed, candidate, data.test, truth))
         if outcome["decision"] == "promoted":

@@ -41,7 +41,7 @@ def score_plays(
 
     Plays with a negative duration are quarantined. Returns the predictions as stored.
     """
-    plays = read_plays(workspace.spark, input_path, settings.column_names, ("ts", "ms_played"))
+    plays = read_plays(workspace.spark, input_path, settings, strict=("ts", "ms_played"))
     require_scorable(plays, REQUIRED_PLAY_COLUMNS, input_path)
     model = load_model(workspace, model_name or settings.default_model)
     features, _ = run_concurrently(

@@ -51,7 +51,7 @@ class _Stages:
     def plays(self) -> DataFrame:
         """The raw plays. Text is parsed once and stored, so that later scans can skip columns."""
         path = self.settings.plays_path
-        plays = read_plays(self.workspace.spark, path, self.settings.column_names)
+        plays = read_plays(self.workspace.spark, path, self.settings)
         if format_of(path) == "parquet":
             return plays
         typed = self.workspace.snapshot("data/raw_plays.parquet")

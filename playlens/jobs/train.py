@@ -48,9 +48,10 @@ def fit_and_save(
 
 
 def _cards(workspace: Workspace, models: Sequence[Classifier]) -> DataFrame:
+    cards = {model.name: model.card for model in models}
     rows = [
-        (model.name, model.card.fit_tracks, json.dumps(model.card.settings), model.card.validation_f1)
-        for model in models
+        (name, card.fit_tracks, json.dumps(card.settings), card.validation_f1)
+        for name, card in cards.items()
     ]
     schema = {
         "model_name": "string",
@@ -62,7 +63,9 @@ def _cards(workspace: Workspace, models: Sequence[Classifier]) -> DataFrame:
 
 
 def train_models(
-    workspace: Workspace, settings: TrainingSettings = DEFAULTS.training, gold_path: str | None = None
+    workspace: Workspace,
+    settings: TrainingSettings = DEFAULTS.training,
+    gold_path: str | None = None,
 ) -> DataFrame:
     """Train on the stored gold table and return the training report, one row per model."""
     data = TrainingData.of(read_gold(workspace, gold_path), settings)

@@ -49,12 +49,17 @@ class Classifier(ABC):
 
     @classmethod
     def fit(
-        cls, examples: Examples, settings: Candidate, seed: int, blocks: Collection[int] | None = None
+        cls,
+        examples: Examples,
+        settings: Candidate,
+        seed: int,
+        blocks: Collection[int] | None = None,
     ) -> "Classifier":
         """Fit on some blocks of the examples, by default on all."""
         sizes = examples.class_sizes(blocks)
         scaling = examples.scaling if cls.standardized else Scaling.identity(examples.features)
-        card = ModelCard(examples.features, list(sizes), scaling, settings, seed, sum(sizes.values()))
+        tracks = sum(sizes.values())
+        card = ModelCard(examples.features, list(sizes), scaling, settings, seed, tracks)
         return cls(card, cls._fit(examples, blocks, card) if len(sizes) > 1 else None)
 
     @classmethod

@@ -14,13 +14,13 @@ from playlens.schemas import CATEGORY, FEATURES, LABELS, SPLIT, TRACK
 from playlens.sources.scratch import materialize
 
 # A pass costs a task per partition, so small sets get few partitions and large sets bounded ones.
-MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed rows of features, label and fold block, with their counts per block and label."""
+    """Checkpointed rows of features, label and fold block, with counts per block and label."""
 
     frame: DataFrame
     features: Sequence[str]

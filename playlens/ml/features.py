@@ -46,8 +46,9 @@ def fill_with_medians(
     if not incomplete:
         return numbers
     measured = numbers if measured_where is None else numbers.where(measured_where)
-    values = distribution(measured.unpivot([], incomplete, "feature", "value"), ["feature"], "value")
-    medians = dict(values.groupBy("feature").agg(quantile("value", 0.5)).collect())
+    values = measured.unpivot([], incomplete, "feature", "value")
+    by_feature = distribution(values, ["feature"], "value").groupBy("feature")
+    medians = dict(by_feature.agg(quantile("value", 0.5)).collect())
     return numbers.fillna({name: medians.get(name, 0.0) for name in incomplete})
 
 

@@ -31,7 +31,7 @@ FULL_GRIDS = {
     "logistic_regression": grid(
         inverse_strength=INVERSE_STRENGTHS, balanced=(True, False), penalty=("l1", "l2")
     ),
-    "mlp": grid(hidden=((50,), (100,), (50, 30), (100, 50)), max_iterations=(500,)),
+    "mlp": grid(hidden=((50,), (100,), (50, 30), (100, 50)), max_iterations=(60, 500)),
 }
 
 # Two cheap and usually good members of each grid.
@@ -41,7 +41,7 @@ SHORT_LISTS = {
         trees=(100,), depth=(3,), learning_rate=(0.2,), row_share=(1.0,), feature_share=(1.0, 0.8)
     ),
     "logistic_regression": grid(inverse_strength=(10.0, 100.0), balanced=(False,), penalty=("l2",)),
-    "mlp": grid(hidden=((50,), (100,)), max_iterations=(500,)),
+    "mlp": grid(hidden=((50,), (100,)), max_iterations=(60,)),
 }
 
 # Small models, for work that needs a fair model soon rather than the best one.

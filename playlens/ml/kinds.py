@@ -77,6 +77,7 @@ class RandomForest(_MllibClassifier):
             maxDepth=settings["depth"] or DEEPEST_TREE,
             minInstancesPerNode=settings.get("leaf_size", 1),
             weightCol="weight",
+            cacheNodeIds=True,
             seed=card.seed,
             **cls.columns,
         )

@@ -14,7 +14,7 @@ from playlens.sources.tables import VersionedFolder
 
 
 class ModelStore:
-    """A folder with the versions of each kind of model; the latest of a kind is the deployed one."""
+    """A folder with the versions of each kind of model; the latest of a kind is deployed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark

@@ -29,8 +29,9 @@ def is_low_confidence(mean: Column, settings: MonitoringSettings) -> Column:
 
 def recommendations_for(alert_type: Column) -> Column:
     """The array of things to do about an alert."""
-    known = [F.when(alert_type == name, F.lit(list(todo))) for name, todo in RECOMMENDATIONS.items()]
-    return F.coalesce(*known)
+    return F.coalesce(
+        *[F.when(alert_type == name, F.lit(list(todo))) for name, todo in RECOMMENDATIONS.items()]
+    )
 
 
 def _latest(log: DataFrame, log_type: str, k: int) -> DataFrame:
@@ -104,7 +105,10 @@ def model_alert_states(
     return (
         log.where(F.col("log_type").isin("predictions", "performance") & F.isnotnull("model_name"))
         .groupBy("model_name")
-        .agg(latest("predictions", finite("avg_confidence")), latest("performance", accuracy_drop()))
+        .agg(
+            latest("predictions", finite("avg_confidence")),
+            latest("performance", accuracy_drop()),
+        )
         .select(
             "model_name",
             F.col("predictions.log_no").alias("predictions_log_no"),

@@ -36,7 +36,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of all four models for unlabelled candidate tracks, side by side."""
-    workspace = save_compact_models(Workspace.scratch(spark), gold_of(spark, data_dir), *MODEL_NAMES)
+    workspace = Workspace.scratch(spark)
+    save_compact_models(workspace, gold_of(spark, data_dir), *MODEL_NAMES)
     return evaluate_models(workspace, table_path(data_dir, "track_features"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.analytics import what_if
 from playlens.jobs.ingest import ingest_exports
-from playlens.jobs.process import GoldMerger, process_plays, store_silver
+from playlens.jobs.process import StoredGold, process_plays, store_silver
 from playlens.layers.bronze import rejected_files
 from playlens.layers.gold import label_distribution
 from playlens.layers.silver import cleaning_audit
@@ -58,10 +58,10 @@ def gold_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold table of the history, then merge the new plays into it."""
-    merger = GoldMerger(Workspace.scratch(spark))
-    for delivery in ("plays", "new_plays"):
-        merger.merge(table(spark, data_dir, delivery), delivery)
-    return merger.gold.read().select(*GOLD, "added_plays", "change_kind")
+    gold = StoredGold(Workspace.scratch(spark))
+    gold.rebuild(silver_of(spark, data_dir))
+    gold.merge(table(spark, data_dir, "new_plays"), delivery="new_plays")
+    return gold.table.read().select(*GOLD, "added_plays", "change_kind")
 
 
 def engagement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from playlens.sources.workspace import Workspace
 
 
 def _drift_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return drift.reference_sample(gold_of(spark, data_dir)), table(spark, data_dir, "track_features")
+    reference = drift.reference_sample(gold_of(spark, data_dir))
+    return reference, table(spark, data_dir, "track_features")
 
 
 def _log_and_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +41,8 @@ def deployment_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each model's daily statistics, with live quality, to the monitoring history."""
-    predictions, truth = table(spark, data_dir, "predictions"), table(spark, data_dir, "ground_truth")
+    predictions = table(spark, data_dir, "predictions")
+    truth = table(spark, data_dir, "ground_truth")
     return monitor.log_daily_predictions(Workspace.scratch(spark), predictions, truth)
 
 

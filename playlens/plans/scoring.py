@@ -46,8 +46,8 @@ def scoring_features_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction with investment advice, a risk score and a confidence band."""
-    predictions = table(spark, data_dir, "predictions")
-    return with_advice(predictions.select(TRACK, "scored_at", "model_used", PREDICTED, "confidence"))
+    columns = [TRACK, "scored_at", "model_used", PREDICTED, "confidence"]
+    return with_advice(table(spark, data_dir, "predictions").select(columns))
 
 
 def latest_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

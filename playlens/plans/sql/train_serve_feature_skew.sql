@@ -1,5 +1,7 @@
 WITH gold AS (WITH plays AS (SELECT * FROM new_plays) SELECT * FROM ${gold_tracks}),
-training AS (UNPIVOT gold ON COLUMNS('_score|plays|_rate|hour|ms_') INTO NAME feature VALUE trained),
+training AS (
+    UNPIVOT gold ON COLUMNS('_score|plays|_rate|hour|ms_') INTO NAME feature VALUE trained
+),
 scoring AS (
     UNPIVOT ${scoring_features} ON COLUMNS(* EXCLUDE (track_uri)) INTO NAME feature VALUE served
 ),

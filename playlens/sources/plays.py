@@ -1,10 +1,11 @@
 """Reading a play history from Parquet or from CSV files that share one header."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.config import DEFAULTS, Settings
 from playlens.schemas import PLAY_FIELDS
 from playlens.sources.exports import is_unreadable, typed_field
 from playlens.sources.formats import format_of
@@ -12,17 +13,16 @@ from playlens.sources.tables import read_dataset
 
 
 def read_plays(
-    spark: SparkSession,
-    path: str,
-    column_names: Mapping[str, str] | None = None,
-    strict: Collection[str] = ("ts",),
+    spark: SparkSession, path: str, settings: Settings = DEFAULTS, strict: Collection[str] = ("ts",)
 ) -> DataFrame:
-    """The plays at `path`, with columns renamed by `column_names`. Absent columns stay absent.
+    """The plays at `path`, with columns renamed as configured. Absent columns stay absent.
 
     In CSV, an unreadable value fails the job if its column is in `strict` and is null otherwise.
+    Spark's reader turns a file's own line end into LF inside fields too; ingestion does not.
     """
-    plays = read_dataset(spark, path, {"row_no": "bigint"} if format_of(path) == "csv" else None)
-    plays = plays.withColumnsRenamed(dict(column_names or {}))
+    schema = {"row_no": "bigint"} if format_of(path) == "csv" else None
+    plays = read_dataset(spark, path, schema, settings.csv_line_breaks)
+    plays = plays.withColumnsRenamed(dict(settings.column_names))
     if format_of(path) == "parquet":
         return plays
     present = [name for name in PLAY_FIELDS if name in plays.columns]

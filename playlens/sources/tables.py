@@ -140,7 +140,10 @@ class AppendTable:
         return read_files(self.spark, path, self.file_format, self.schema)
 
 
-def read_dataset(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, path: str, schema: Schema | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a plain file or folder by its suffix, or the current version of a stored table."""
-    table = SnapshotTable(spark, path, schema)
-    return table.read() if table.exists() else read_files(spark, path, table.file_format, schema)
+    versions = VersionedFolder(spark, path)
+    files = versions.current_path() if versions.exists() else path
+    return read_files(spark, files, format_of(path), schema, line_breaks)

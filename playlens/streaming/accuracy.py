@@ -35,10 +35,10 @@ def stream_accuracy(
         answers.append(answer_tallies(batch, _DAY), tag)
         labels.append(label_tallies(batch), tag)
         all_labels = _summed(labels.read(), (TRACK,), PAIR_WEIGHTS)
-        earlier_answers = _summed(answers.read(without=tag), (TRACK, PREDICTED, *_DAY), ("answers",))
+        old_answers = _summed(answers.read(without=tag), (TRACK, PREDICTED, *_DAY), ("answers",))
         pairs = [
             weigh_pairs(answers.read_entry(tag).join(all_labels, TRACK)),
-            weigh_pairs(earlier_answers.join(labels.read_entry(tag), TRACK)),
+            weigh_pairs(old_answers.join(labels.read_entry(tag), TRACK)),
         ]
         known = [cells.read()] if cells.exists() else []
         refresh(cells, _summed(union_all(known + pairs), (*_DAY, PREDICTED), PAIR_WEIGHTS), tag)

@@ -58,7 +58,8 @@ def stream_windows(
         refresh(table, _sliding_windows(days, settings.monitoring))
 
     sums = _daily_sums(predictions, settings.monitoring)
-    return RunningStream(start(sums, workspace, "windows", handle, interval, "complete"), table.read)
+    query = start(sums, workspace, "windows", handle, interval, "complete")
+    return RunningStream(query, table.read)
 
 
 def stream_alerts(
@@ -71,7 +72,8 @@ def stream_alerts(
         refresh(table, states)
 
     latest = model_alert_states(log, settings.monitoring)
-    return RunningStream(start(latest, workspace, "alerts", handle, interval, "complete"), table.read)
+    query = start(latest, workspace, "alerts", handle, interval, "complete")
+    return RunningStream(query, table.read)
 
 
 def stream_drift(
@@ -80,7 +82,7 @@ def stream_drift(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> RunningStream:
-    """Keep exact drift scores per delivery day, against the gold table as it was at the first start.
+    """Keep exact drift scores per delivery day, against gold as it was at the first start.
 
     Each batch appends its value counts. Only the days that it touches are scored again.
     """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playlens.config import DEFAULTS, Settings
-from playlens.jobs.process import GoldMerger
+from playlens.jobs.process import StoredGold
 from playlens.jobs.score import load_model
 from playlens.layers.silver import clean_plays, cleaning_counts
 from playlens.ml.features import fill_with_zero
@@ -15,7 +15,10 @@ CLEANING_AUDIT = "streams/silver/audit.json"
 
 
 def stream_silver(
-    workspace: Workspace, plays: DataFrame, settings: Settings = DEFAULTS, interval: str | None = None
+    workspace: Workspace,
+    plays: DataFrame,
+    settings: Settings = DEFAULTS,
+    interval: str | None = None,
 ) -> RunningStream:
     """Append cleaned plays to a silver table, and each batch's dropped-row counts to an audit."""
     silver, audit = workspace.log("streams/silver/plays.parquet"), workspace.log(CLEANING_AUDIT)
@@ -38,16 +41,17 @@ def stream_gold(
     """Keep the gold table current by merging each batch as a delivery.
 
     One play can move the catalogue's extremes and with them every score, so the state is a stored
-    table that each batch rescales, rather than per-key streaming state.
+    table that each batch rescales, rather than per-key streaming state. No figure depends on the
+    order of arrival; a track's names are those of the first batch that has any.
     """
-    merger = GoldMerger(workspace, settings.engagement, names=names)
+    gold = StoredGold(workspace, settings.engagement, names=names)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        merger.merge(batch, tag)
-        merger.totals.discard_own_versions(KEPT_VERSIONS)
-        merger.gold.discard_own_versions(KEPT_VERSIONS)
+        gold.merge(batch, tag)
+        gold.totals.discard_own_versions(KEPT_VERSIONS)
+        gold.table.discard_own_versions(KEPT_VERSIONS)
 
-    return RunningStream(start(plays, workspace, "gold", handle, interval), merger.gold.read)
+    return RunningStream(start(plays, workspace, "gold", handle, interval), gold.table.read)
 
 
 def stream_scores(
