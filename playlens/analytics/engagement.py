@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlens.functions.numeric import correlation, or_zero, settled
 from playlens.operators.frames import small_frame
 from playlens.operators.histogram import histogram
-from playlens.operators.quantiles import distribution, quantile
+from playlens.operators.quantiles import summarize
 from playlens.operators.ranking import top_k
 from playlens.schemas import CATEGORY, FEATURES, LABELS, SCORE, TRACK
 
@@ -50,25 +50,24 @@ def features_by_category(gold: DataFrame) -> DataFrame:
     """Mean, exact median and deviation of each component score for each label."""
     cell = ["feature", CATEGORY]
     values = gold.unpivot(CATEGORY, list(COMPONENT_SCORES), "feature", "value")
-    moments = values.groupBy(cell).agg(
+    statistics = summarize(
+        values,
+        cell,
+        "value",
+        {"median_value": 0.5},
         F.count("*").alias("tracks"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
     )
-    medians = distribution(values, cell, "value").groupBy(cell)
     every_cell = small_frame(
         gold.sparkSession, product(COMPONENT_SCORES, LABELS), dict.fromkeys(cell, "string")
     )
-    return (
-        every_cell.join(moments, cell, "left")
-        .join(medians.agg(quantile("value", 0.5).alias("median_value")), cell, "left")
-        .select(
-            *cell,
-            or_zero("tracks").alias("tracks"),
-            or_zero("mean_value").alias("mean_value"),
-            "median_value",
-            "std_value",
-        )
+    return every_cell.join(statistics, cell, "left").select(
+        *cell,
+        or_zero("tracks").alias("tracks"),
+        or_zero("mean_value").alias("mean_value"),
+        "median_value",
+        "std_value",
     )
 
 
@@ -145,16 +144,8 @@ def score_histogram(gold: DataFrame, bins: int = 30) -> DataFrame:
 def score_box_stats(gold: DataFrame) -> DataFrame:
     """Per label: exact quartiles of the score, the ends of the whiskers and the outlier count."""
     score, q1, q3 = F.col(SCORE), F.col("q1_score"), F.col("q3_score")
-    quartiles = (
-        distribution(gold, [CATEGORY], SCORE)
-        .groupBy(CATEGORY)
-        .agg(
-            F.sum("rows").alias("tracks"),
-            quantile(score, 0.25).alias("q1_score"),
-            quantile(score, 0.5).alias("median_score"),
-            quantile(score, 0.75).alias("q3_score"),
-        )
-    )
+    fractions = {"q1_score": 0.25, "median_score": 0.5, "q3_score": 0.75}
+    quartiles = summarize(gold, [CATEGORY], SCORE, fractions)
     reach = WHISKER_REACH * (q3 - q1)
     too_low, too_high = score < q1 - reach, score > q3 + reach
     # The quartiles are one row for each of three labels.
@@ -163,10 +154,12 @@ def score_box_stats(gold: DataFrame) -> DataFrame:
         .join(F.broadcast(quartiles), CATEGORY)
         .groupBy(quartiles.columns)
         .agg(
+            F.count("*").alias("tracks"),
             F.least(F.min(F.when(~too_low, score)), q1).alias("whisker_low"),
             F.greatest(F.max(F.when(~too_high, score)), q3).alias("whisker_high"),
             F.count_if(too_low | too_high).alias("outliers"),
         )
+        .select(CATEGORY, "tracks", *fractions, "whisker_low", "whisker_high", "outliers")
     )
 
 

@@ -7,7 +7,7 @@ from playlens.evaluation.selection import most_accurate_model
 from playlens.functions.labels import label_counts, label_percents
 from playlens.functions.numeric import or_zero, percent
 from playlens.operators.frames import with_scalars
-from playlens.operators.quantiles import distribution, quantile, rows_where
+from playlens.operators.quantiles import bounded_distribution, quantile, rows_where
 from playlens.schemas import CATEGORY, LABELS_BEST_FIRST, SCORE, SPLIT
 
 # Planning assumptions: the cost of promoting a song, the part of it that is lost on a Low track,
@@ -107,8 +107,9 @@ def market_insights(gold: DataFrame) -> DataFrame:
     plays, last_position = F.col("total_plays"), F.col("rows_total") - 1
     # A value lies beyond a quantile exactly if all of its positions do.
     above_p75 = F.col("rows_before") > 0.75 * last_position
-    below_p25 = F.col("rows_through") - 1 < 0.25 * last_position
-    return distribution(gold, [], "total_plays").agg(
+    below_p25 = F.col("rows_before") + F.col("rows") - 1 < 0.25 * last_position
+    # It takes k(k+1)/2 plays to have k different counts, so a trillion plays have 1.4 million.
+    return bounded_distribution(gold, [], "total_plays").agg(
         F.try_divide(F.sum(plays * F.col("rows")), F.sum("rows")).alias("avg_plays"),
         quantile(plays, 0.25).alias("p25_plays"),
         quantile(plays, 0.5).alias("median_plays"),

@@ -1,64 +1,98 @@
-"""The profile of raw plays. Nothing is cleaned first: repeats and odd durations count."""
+"""The profile of raw plays. Nothing is cleaned first: repeats and odd durations count.
+
+Most reports start from a `tally` of the plays. A tally by several columns serves every report that
+needs one of them, so the whole profile can share a scan.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS
-from playlens.functions.numeric import MS_PER_MINUTE, percent, share_true
+from playlens.functions.numeric import MS_PER_MINUTE, or_zero, percent, share_true
 from playlens.functions.text import shorten
-from playlens.operators.frames import row_count, union_all, with_scalars
+from playlens.operators.frames import one_row, row_count, union_all, with_scalars
 from playlens.operators.histogram import histogram, value_range
-from playlens.operators.quantiles import distribution, quantile
+from playlens.operators.quantiles import summarize
 from playlens.operators.ranking import top_k
-from playlens.schemas import PLAY_FIELDS, TRACK
+from playlens.schemas import PLAY_FIELDS, TRACK, Schema
 
 CATALOGUE_COLUMNS = {"tracks": TRACK, "artists": "artist_name", "albums": "album_name"}
 CHART_LABEL_LENGTH = 20
 
 
-def _play_count() -> Column:
-    return F.count("*").alias("play_count")
+def tally(plays: DataFrame, *by: str) -> DataFrame:
+    """Totals that can be added up further, by any of the play columns, `year` and `hour`.
+
+    Spark computes and reads only those that a report goes on to use.
+    """
+    dated = plays.withColumns({"year": F.year("ts"), "hour": F.hour("ts")})
+    return dated.groupBy(*by).agg(
+        F.count("*").alias("plays"),
+        F.sum(F.col("ms_played").cast("double")).alias("ms_sum"),
+        F.count_if("skipped").alias("skipped_true"),
+        F.count_if("shuffle").alias("shuffle_true"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        *[F.count(name).alias(f"{name}_filled") for name in PLAY_FIELDS],
+    )
+
+
+def _plays() -> Column:
+    return or_zero(F.sum("plays"))
 
 
-def _play_pct(plays: DataFrame) -> Column:
-    return percent("play_count", row_count(plays)).alias("play_pct")
+def _play_pct(cells: DataFrame) -> Column:
+    return percent("play_count", cells.agg(_plays()).scalar()).alias("play_pct")
 
 
 def _mean_minutes() -> Column:
-    return (F.avg("ms_played") / MS_PER_MINUTE).alias("mean_minutes")
+    mean = F.try_divide(F.sum("ms_sum"), F.sum("ms_played_filled"))
+    return (mean / MS_PER_MINUTE).alias("mean_minutes")
 
 
-def _distinct_count(plays: DataFrame, column: str) -> Column:
-    # A scan of one column each is cheaper than one aggregate that repeats every row per column.
-    return plays.agg(F.count_distinct(column)).scalar()
+def _rate(flag: str) -> Column:
+    return F.try_divide(F.sum(f"{flag}_true"), F.sum(f"{flag}_filled"))
 
 
-def overview(plays: DataFrame) -> DataFrame:
-    """One row: size, time span and the numbers of distinct tracks, artists and albums."""
-    span = plays.agg(
-        F.count("*").alias("total_rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
-    return span.withColumns(
-        {name: _distinct_count(plays, column) for name, column in CATALOGUE_COLUMNS.items()}
+def listening_by(cells: DataFrame, column: str, *figures: Column) -> DataFrame:
+    """Per non-null value of a column of a tally: plays, mean listening time and any `figures`."""
+    groups = cells.dropna(subset=column).groupBy(column)
+    return groups.agg(_plays().alias("play_count"), _mean_minutes(), *figures)
+
+
+def catalogue_size(plays: DataFrame) -> DataFrame:
+    """One row: the exact numbers of distinct tracks, artists and albums."""
+    # A scan of one column each is cheaper than one aggregate that repeats every row per column.
+    sizes = {
+        name: plays.agg(F.count_distinct(column)).scalar()
+        for name, column in CATALOGUE_COLUMNS.items()
+    }
+    return one_row(plays.sparkSession, sizes)
+
+
+def overview(cells: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row: the size and time span of any tally, and the `catalogue_size`."""
+    span = cells.agg(
+        _plays().alias("total_rows"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
+    return with_scalars(span, catalogue)
 
 
-def column_profile(plays: DataFrame) -> DataFrame:
-    """Per play column: its stored type and how many of its values are missing."""
-    types = dict(plays.dtypes)
+def column_profile(cells: DataFrame, types: Schema) -> DataFrame:
+    """Per play column, from any tally: its stored type and how many of its values are missing."""
     filled = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(types[name]).alias("data_type"),
-            F.count(name).alias("non_null_count"),
+            or_zero(F.sum(f"{name}_filled")).alias("non_null_count"),
         )
         for name in PLAY_FIELDS
     ]
     missing = F.col("rows") - F.col("non_null_count")
     return (
-        plays.agg(F.count("*").alias("rows"), F.array(*filled).alias("columns"))
+        cells.agg(_plays().alias("rows"), F.array(*filled).alias("columns"))
         .select("rows", F.inline("columns"))
         .withColumns(
             {
@@ -71,52 +105,88 @@ def column_profile(plays: DataFrame) -> DataFrame:
     )
 
 
-def platform_usage(plays: DataFrame) -> DataFrame:
-    """Per platform: its share of all plays, listening time, and skip and shuffle rates."""
-    usage = (
-        plays.dropna(subset="platform")
-        .groupBy("platform")
-        .agg(
-            _play_count(),
-            _mean_minutes(),
-            share_true("skipped").alias("skip_rate"),
-            share_true("shuffle").alias("shuffle_rate"),
-        )
+def platform_usage(cells: DataFrame) -> DataFrame:
+    """From a tally by `platform`: share of all plays, listening time, skip and shuffle rates."""
+    rates = _rate("skipped").alias("skip_rate"), _rate("shuffle").alias("shuffle_rate")
+    return listening_by(cells, "platform", *rates).select(
+        "platform", "play_count", _play_pct(cells), "mean_minutes", "skip_rate", "shuffle_rate"
+    )
+
+
+def yearly_listening(cells: DataFrame) -> DataFrame:
+    """From a tally by `year`: plays, their share of all plays, and the skip rate."""
+    years = listening_by(cells, "year", (100 * _rate("skipped")).alias("skip_pct"))
+    return years.select("year", "play_count", _play_pct(cells), "skip_pct")
+
+
+def summary(
+    cells: DataFrame, catalogue: DataFrame, song_ms: int = DEFAULTS.engagement.song_ms
+) -> DataFrame:
+    """One row of headline figures, from a tally by `year` and the `catalogue_size`."""
+    years = listening_by(cells, "year").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count("*").alias("years"),
+        F.max_by("year", F.struct("play_count", -F.col("year"))).alias("peak_year"),
+        F.avg("play_count").alias("mean_plays_per_year"),
     )
-    return usage.select(
-        "platform", "play_count", _play_pct(plays), "mean_minutes", "skip_rate", "shuffle_rate"
+    behaviour = cells.agg(
+        _plays().alias("total_plays"),
+        _mean_minutes(),
+        (100 * (1 - _rate("skipped"))).alias("skip_resistance_pct"),
+        (100 * (1 - _rate("shuffle"))).alias("intentional_pct"),
+    )
+    return with_scalars(with_scalars(years, behaviour), catalogue).select(
+        "total_plays",
+        "tracks",
+        "artists",
+        "first_year",
+        "last_year",
+        "years",
+        "mean_minutes",
+        percent("mean_minutes", F.lit(song_ms / MS_PER_MINUTE)).alias("completion_pct"),
+        "skip_resistance_pct",
+        "intentional_pct",
+        "peak_year",
+        "mean_plays_per_year",
     )
 
 
+def top_artists(plays: DataFrame, k: int = 15) -> DataFrame:
+    """The `k` most played artists, with mean listening time and a short chart label."""
+    artists = listening_by(tally(plays, "artist_name"), "artist_name")
+    winners = top_k(artists, k, F.desc("play_count"), "artist_name")
+    return winners.withColumn("chart_label", shorten(F.col("artist_name"), CHART_LABEL_LENGTH))
+
+
 def top_reasons(plays: DataFrame, k: int = 10) -> DataFrame:
     """The `k` commonest reasons why plays start, and why they end."""
 
     def commonest(kind: str) -> DataFrame:
         reasons = plays.select(F.col(f"reason_{kind}").alias("reason")).dropna()
-        counts = reasons.groupBy("reason").agg(_play_count())
+        counts = reasons.groupBy("reason").agg(F.count("*").alias("play_count"))
         winners = top_k(counts, k, F.desc("play_count"), "reason")
         return winners.select(F.lit(kind).alias("reason_kind"), "*")
 
-    return union_all(map(commonest, ("start", "end"))).select("*", _play_pct(plays))
+    reasons = union_all(map(commonest, ("start", "end")))
+    return reasons.withColumn("play_pct", percent("play_count", row_count(plays)))
 
 
 def duration_summary(plays: DataFrame) -> DataFrame:
     """One row: exact quartiles of the durations, and the overall shuffle and skip rates."""
-    quartiles = distribution(plays, [], "ms_played").agg(
-        quantile("ms_played", 0.25).alias("q1_ms"),
-        quantile("ms_played", 0.5).alias("median_ms"),
-        quantile("ms_played", 0.75).alias("q3_ms"),
-    )
-    moments = plays.agg(
+    statistics = summarize(
+        plays,
+        [],
+        "ms_played",
+        {"q1_ms": 0.25, "median_ms": 0.5, "q3_ms": 0.75},
         F.count("ms_played").alias("durations"),
         F.min("ms_played").alias("min_ms"),
         F.avg("ms_played").alias("mean_ms"),
         F.max("ms_played").alias("max_ms"),
-        _mean_minutes(),
         (100 * share_true("shuffle")).alias("shuffle_pct"),
         (100 * share_true("skipped")).alias("skip_pct"),
     )
-    return with_scalars(quartiles, moments).select(
+    return statistics.select(
         "durations",
         "min_ms",
         "q1_ms",
@@ -125,7 +195,7 @@ def duration_summary(plays: DataFrame) -> DataFrame:
         "q3_ms",
         "max_ms",
         (F.col("median_ms") / MS_PER_MINUTE).alias("median_minutes"),
-        "mean_minutes",
+        (F.col("mean_ms") / MS_PER_MINUTE).alias("mean_minutes"),
         "shuffle_pct",
         "skip_pct",
     )
@@ -133,7 +203,8 @@ def duration_summary(plays: DataFrame) -> DataFrame:
 
 def duration_histogram(plays: DataFrame, bins: int = 50) -> DataFrame:
     """The durations in equal bins, in minutes, with their mean as a marker."""
-    extent = plays.agg(*value_range("ms_played", MS_PER_MINUTE / 2), _mean_minutes())
+    mean = (F.avg("ms_played") / MS_PER_MINUTE).alias("mean_minutes")
+    extent = plays.agg(*value_range("ms_played", MS_PER_MINUTE / 2), mean)
     durations = with_scalars(plays.select("ms_played"), extent)
     return histogram(durations, ["mean_minutes"], "ms_played", bins, settle=False).select(
         "bin_no",
@@ -142,63 +213,3 @@ def duration_histogram(plays: DataFrame, bins: int = 50) -> DataFrame:
         F.col("rows").alias("play_count"),
         "mean_minutes",
     )
-
-
-def yearly_listening(plays: DataFrame) -> DataFrame:
-    """Per calendar year: plays, their share of all plays, and the skip rate."""
-    years = (
-        plays.dropna(subset="ts")
-        .groupBy(F.year("ts").alias("year"))
-        .agg(_play_count(), (100 * share_true("skipped")).alias("skip_pct"))
-    )
-    return years.select("year", "play_count", _play_pct(plays), "skip_pct")
-
-
-def hourly_listening(plays: DataFrame) -> DataFrame:
-    """Per hour of the day: plays and mean listening time."""
-    hours = plays.dropna(subset="ts").groupBy(F.hour("ts").alias("hour"))
-    return hours.agg(_play_count(), _mean_minutes())
-
-
-def shuffle_listening(plays: DataFrame) -> DataFrame:
-    """For shuffled and for chosen plays: their number and mean listening time."""
-    return plays.dropna(subset="shuffle").groupBy("shuffle").agg(_play_count(), _mean_minutes())
-
-
-def top_artists(plays: DataFrame, k: int = 15) -> DataFrame:
-    """The `k` most played artists, with mean listening time and a short chart label."""
-    named = plays.dropna(subset="artist_name")
-    artists = named.groupBy("artist_name").agg(_play_count(), _mean_minutes())
-    winners = top_k(artists, k, F.desc("play_count"), "artist_name")
-    return winners.withColumn("chart_label", shorten(F.col("artist_name"), CHART_LABEL_LENGTH))
-
-
-def summary(plays: DataFrame, song_ms: int = DEFAULTS.engagement.song_ms) -> DataFrame:
-    """One row with the headline figures of a play history."""
-    years = yearly_listening(plays).agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count("*").alias("years"),
-        F.max_by("year", F.struct("play_count", -F.col("year"))).alias("peak_year"),
-        F.avg("play_count").alias("mean_plays_per_year"),
-    )
-    behaviour = plays.agg(
-        F.count("*").alias("total_plays"),
-        _mean_minutes(),
-        (100 * share_true(~F.col("skipped"))).alias("skip_resistance_pct"),
-        (100 * share_true(~F.col("shuffle"))).alias("intentional_pct"),
-    )
-    return with_scalars(years, behaviour).select(
-        "total_plays",
-        _distinct_count(plays, TRACK).alias("tracks"),
-        _distinct_count(plays, "artist_name").alias("artists"),
-        "first_year",
-        "last_year",
-        "years",
-        "mean_minutes",
-        percent("mean_minutes", F.lit(song_ms / MS_PER_MINUTE)).alias("completion_pct"),
-        "skip_resistance_pct",
-        "intentional_pct",
-        "peak_year",
-        "mean_plays_per_year",
-    )

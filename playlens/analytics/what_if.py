@@ -21,9 +21,10 @@ THRESHOLD_PERCENTS = ((70, 40), (75, 45), (80, 50))
 def label_changes(
     history: DataFrame, additions: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
-    """Tracks per label before and after silver `additions` join a silver `history`."""
-    old_totals = materialize(mergeable_totals(history, names=False))
-    new_totals = materialize(merge_totals(old_totals, mergeable_totals(additions, names=False)))
+    """Tracks per label before and after the raw plays `additions` join a `history`."""
+    old_totals = materialize(mergeable_totals(history, settings, names=False))
+    added_totals = mergeable_totals(additions, settings, names=False)
+    new_totals = materialize(merge_totals(old_totals, added_totals))
     before = score_tracks(old_totals, settings).select(
         TRACK, F.col(CATEGORY).alias("category_before"), F.col(SCORE).alias("score_before")
     )
@@ -42,7 +43,7 @@ def label_changes(
 
 
 def settings_sweep(
-    silver: DataFrame,
+    plays: DataFrame,
     song_lengths: Sequence[int] = SONG_LENGTHS_MS,
     threshold_percents: Sequence[tuple[int, int]] = THRESHOLD_PERCENTS,
     settings: EngagementSettings = DEFAULTS.engagement,
@@ -51,7 +52,7 @@ def settings_sweep(
 
     `changed_tracks` counts the tracks labelled otherwise than under `settings`.
     """
-    scores = _scores_by_song_length(silver, sorted({settings.song_ms, *song_lengths}))
+    scores = _scores_by_song_length(plays, sorted({settings.song_ms, *song_lengths}), settings)
     usual = category_of(
         F.col(f"score_{settings.song_ms}"), settings.high_threshold, settings.medium_threshold
     )
@@ -70,13 +71,15 @@ def settings_sweep(
     return scores.agg(F.array(*variants).alias("variants")).select(F.inline("variants"))
 
 
-def _scores_by_song_length(silver: DataFrame, song_lengths: Sequence[int]) -> DataFrame:
+def _scores_by_song_length(
+    plays: DataFrame, song_lengths: Sequence[int], settings: EngagementSettings
+) -> DataFrame:
     completions = [
         statistic(completion_rate("ms_played", song_ms)).alias(f"{name}_{song_ms}")
         for song_ms in song_lengths
         for name, statistic in (("mean", F.avg), ("std", F.stddev_samp))
     ]
-    totals = materialize(track_totals(silver, completions))
+    totals = materialize(track_totals(plays, settings, completions))
 
     def score_at(song_ms: int) -> Column:
         own = own_score(f"mean_{song_ms}", f"std_{song_ms}")

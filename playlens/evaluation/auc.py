@@ -1,11 +1,11 @@
 """The area under the ROC curve of each label against the rest, exact or within a stated error."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlens.evaluation.pairs import PAIR_WEIGHTS, judge_in_detail
 from playlens.functions.numeric import all_finite, total, varies
-from playlens.operators.ordered import running_total
+from playlens.operators.ordered import SLICE, with_slices
 from playlens.schemas import PROBABILITIES
 from playlens.sources.scratch import materialize
 
@@ -40,19 +40,30 @@ def _counts() -> list[Column]:
     return [F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")]
 
 
-def _share_of_contests(negatives_per_positive: Column) -> Column:
+def _contests(negatives_per_positive: Column) -> Column:
     # In doubles: the number of contests is a product of pair counts and can exceed a long.
-    positives = F.col("positives").cast("double")
-    contests = F.sum(positives) * F.sum("negatives")
-    return F.try_divide(F.sum(positives * negatives_per_positive), contests)
+    return F.col("positives").cast("double") * negatives_per_positive
 
 
-def _areas(ranked: DataFrame, model: str, *extra: Column) -> DataFrame:
-    beaten = F.col("negatives_before") + F.col("negatives") / 2
-    return ranked.groupBy(model, "label_no").agg(
-        F.sum(F.col("positives") + F.col("negatives")).alias("pair_count"),
-        _share_of_contests(beaten).alias("area"),
-        *extra,
+def _negatives_before(order: WindowSpec) -> Column:
+    return F.sum("negatives").over(order) - F.col("negatives")
+
+
+def _areas(bins: DataFrame, model: str) -> DataFrame:
+    """The area of each label, from consecutive `bin`s of its scores.
+
+    `wins` counts the contests that positives win inside a bin, and `doubt` how far that may be off.
+    """
+    lower = _negatives_before(Window.partitionBy(model, "label_no").orderBy("bin"))
+    contests = F.sum("positives").cast("double") * F.sum("negatives")
+    return (
+        bins.withColumn("wins", F.col("wins") + _contests(lower))
+        .groupBy(model, "label_no")
+        .agg(
+            F.sum(F.col("positives") + F.col("negatives")).alias("pair_count"),
+            F.try_divide(F.sum("wins"), contests).alias("area"),
+            F.try_divide(F.sum("doubt"), contests).alias("error"),
+        )
     )
 
 
@@ -69,10 +80,17 @@ def exact_auc(judged: DataFrame, model: str) -> DataFrame:
     """Per value of the column `model`: each label's area, ties counting half, and their mean.
 
     An area is null if its label is always or never the actual one; the mean is then null too.
+    The sorted scores are cut into slices of similar size, and each is ranked by itself.
     """
     scores = _one_against_rest(judged, model).groupBy(model, "label_no", "score").agg(*_counts())
-    ranked = running_total(scores, [model, "label_no"], ["score"], "negatives")
-    return _side_by_side(_areas(ranked, model), model)
+    lower = _negatives_before(Window.partitionBy(model, "label_no", SLICE).orderBy("score"))
+    slices = (
+        with_slices(scores, model, "label_no", "score")
+        .withColumn("wins", _contests(lower + F.col("negatives") / 2))
+        .groupBy(model, "label_no", F.col(SLICE).alias("bin"))
+        .agg(*_counts(), F.sum("wins").alias("wins"), F.lit(0.0).alias("doubt"))
+    )
+    return _side_by_side(_areas(slices, model), model)
 
 
 def estimated_auc(judged: DataFrame, model: str, tolerance: float = 0.005) -> DataFrame:
@@ -89,10 +107,8 @@ def estimated_auc(judged: DataFrame, model: str, tolerance: float = 0.005) -> Da
         .groupBy(model, "label_no", F.floor(log_odds * _BINS_PER_LOG_ODDS).alias("bin"))
         .agg(*_counts(), varies(score).alias("mixed"))
     )
-    so_far = F.sum("negatives").over(Window.partitionBy(model, "label_no").orderBy("bin"))
-    ranked = bins.withColumn("negatives_before", so_far - F.col("negatives"))
-    doubt = _share_of_contests(F.when(F.col("mixed"), F.col("negatives") / 2).otherwise(0))
-    areas = _areas(ranked, model, doubt.alias("error"))
+    half = _contests(F.col("negatives") / 2)
+    areas = _areas(bins.withColumns({"wins": half, "doubt": F.when(F.col("mixed"), half)}), model)
     unsure = (F.count_if(F.col("error") >= tolerance) > 0).alias("unsure")
     estimates = materialize(_side_by_side(areas, model, unsure))
 

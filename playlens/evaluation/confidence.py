@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.numeric import all_finite
 from playlens.operators.histogram import histogram, value_range
-from playlens.operators.quantiles import distribution, quantile
+from playlens.operators.quantiles import summarize
 from playlens.operators.skew import join_group_summary
 from playlens.schemas import PROBABILITIES
 
@@ -20,8 +20,12 @@ def _confidences(predictions: DataFrame, model: str) -> DataFrame:
 
 def confidence_summary(predictions: DataFrame, model: str) -> DataFrame:
     """Per value of the column `model`: statistics of the confidence, with an exact median."""
-    values, value = _confidences(predictions, model), F.col("value")
-    moments = values.groupBy(model).agg(
+    value = F.col("value")
+    statistics = summarize(
+        _confidences(predictions, model),
+        [model],
+        "value",
+        {"median_confidence": 0.5},
         F.count("*").alias("prediction_count"),
         F.avg(value).alias("mean_confidence"),
         F.stddev_pop(value).alias("std_confidence"),
@@ -30,9 +34,7 @@ def confidence_summary(predictions: DataFrame, model: str) -> DataFrame:
         F.count_if(value < LOW_CONFIDENCE).alias("low_confidence_count"),
         F.count_if(value > HIGH_CONFIDENCE).alias("high_confidence_count"),
     )
-    by_model = distribution(values, [model], "value").groupBy(model)
-    medians = by_model.agg(quantile(value, 0.5).alias("median_confidence"))
-    return moments.join(medians, model).select(
+    return statistics.select(
         model,
         "prediction_count",
         "mean_confidence",

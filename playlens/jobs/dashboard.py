@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playlens.analytics import engagement, kpis
 from playlens.evaluation.selection import model_comparison
 from playlens.jobs.process import read_gold
-from playlens.operators.frames import nested, union_all, with_scalars
+from playlens.operators.frames import nested, one_row, union_all, with_scalars
 from playlens.schemas import GOLD
 from playlens.scoring.latest import latest_predictions
 from playlens.session import run_concurrently
@@ -33,8 +33,7 @@ def _engagement_analysis(gold: DataFrame) -> DataFrame:
         "score_correlations": engagement.score_correlations(gold),
         "top_and_bottom_tracks": engagement.extreme_tracks(gold),
     }
-    document = gold.sparkSession.range(0, 1, numPartitions=1)
-    return document.select(*[nested(rows).alias(name) for name, rows in sections.items()])
+    return one_row(gold.sparkSession, {name: nested(rows) for name, rows in sections.items()})
 
 
 def _business_kpis(gold: DataFrame) -> DataFrame:

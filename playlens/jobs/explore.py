@@ -1,39 +1,43 @@
 """The exploration job: store the profile of the raw plays."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from playlens.analytics import profile
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.schemas import PLAY_FIELDS, require_columns
+from playlens.session import map_concurrently
+from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
 
 FOLDER = "reports/exploration"
 
-# The last six are also the data behind the exploration charts.
-PROFILES = {
-    "overview": profile.overview,
-    "missing_values": profile.column_profile,
-    "reasons": profile.top_reasons,
-    "durations": profile.duration_summary,
-    "duration_histogram": profile.duration_histogram,
-    "platforms": profile.platform_usage,
-    "years": profile.yearly_listening,
-    "hours": profile.hourly_listening,
-    "shuffle": profile.shuffle_listening,
-    "artists": profile.top_artists,
-}
-
 
 def explore(
     workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
     """Store every profile and the summary report as JSON, and return the stored summary.
 
-    Each profile scans only the few columns it needs, so `plays` should be columnar.
+    Seven reports share one tally. The others scan the one to three columns that they need, so
+    `plays` should be columnar.
     """
     require_columns(plays, PLAY_FIELDS, "plays")
-    reports = {name: partial(build, plays) for name, build in PROFILES.items()}
-    reports["summary"] = partial(profile.summary, plays, settings.song_ms)
-    return workspace.publish_reports(FOLDER, reports)["summary"]
+    tally = profile.tally(plays, "year", "hour", "platform", "shuffle")
+    cells, catalogue = map_concurrently(
+        workspace.spark, materialize, (tally, profile.catalogue_size(plays))
+    )
+    reports = {
+        "durations": lambda: profile.duration_summary(plays),
+        "reasons": lambda: profile.top_reasons(plays),
+        "summary": lambda: profile.summary(cells, catalogue, settings.song_ms),
+        "overview": lambda: profile.overview(cells, catalogue),
+        "missing_values": lambda: profile.column_profile(cells, dict(plays.dtypes)),
+    }
+    charts = {
+        "duration_histogram": lambda: profile.duration_histogram(plays),
+        "artists": lambda: profile.top_artists(plays),
+        "platforms": lambda: profile.platform_usage(cells),
+        "years": lambda: profile.yearly_listening(cells),
+        "hours": lambda: profile.listening_by(cells, "hour"),
+        "shuffle": lambda: profile.listening_by(cells, "shuffle"),
+    }
+    return workspace.publish_reports(FOLDER, reports | charts)["summary"]

@@ -1,28 +1,37 @@
 """The ingest job: raw CSV exports into the bronze table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlens.layers.bronze import bronze_records, rejected_files
-from playlens.sources.tables import AppendTable
+from playlens.layers.bronze import screen_exports
+from playlens.operators.frames import union_all
+from playlens.schemas import PLAY_FILES
+from playlens.sources.scratch import materialize
+from playlens.sources.tables import AppendTable, append_to_either
 from playlens.sources.workspace import Workspace
 
 QUARANTINE = "quarantine/play_files.parquet"
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def _not_yet_in(files: DataFrame, *tables: AppendTable) -> DataFrame:
-    for table in tables:
-        if table.exists():
-            files = files.join(table.read().select("file_id").distinct(), "file_id", "anti")
-    return files
+    """Only ids are compared, so no text is shuffled unless millions of files are new at once."""
+    known = [table.read().select("file_id") for table in tables if table.exists()]
+    if not known:
+        return files
+    new = materialize(files.select("file_id").join(union_all(known).distinct(), "file_id", "anti"))
+    wanted = F.broadcast(new) if new.count() <= MAX_BROADCAST_IDS else new
+    return files.join(wanted, "file_id", "semi")
 
 
 def ingest_exports(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Store the records of new exports, quarantine rejected ones, and return the bronze table.
 
-    The two tables are their own ledger: a file that either holds is never stored again, wherever
-    an earlier run stopped. Only the files that gave no records are read a second time.
+    Each file is parsed once. The two tables are their own ledger: a file that either holds is never
+    stored again, wherever an earlier run stopped.
     """
-    bronze, quarantine = workspace.bronze, workspace.log(QUARANTINE)
-    bronze.append(bronze_records(_not_yet_in(files, bronze, quarantine)))
-    quarantine.append(rejected_files(_not_yet_in(files, bronze, quarantine)))
+    bronze = workspace.bronze
+    quarantine = workspace.log(QUARANTINE, {**PLAY_FILES, "reason": "string"})
+    rows = screen_exports(_not_yet_in(files, bronze, quarantine))
+    append_to_either(rows, F.isnull("reason"), bronze, quarantine)
     return bronze.read()

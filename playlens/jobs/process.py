@@ -1,14 +1,14 @@
 """The processing jobs: raw plays into the silver and gold tables, in full or by delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.layers.gold import label_distribution, score_tracks
 from playlens.layers.incremental import merge_totals, mergeable_totals
 from playlens.layers.silver import clean_plays, cleaning_counts
-from playlens.operators.frames import nested, row_count
-from playlens.schemas import STORED_GOLD, InvalidInputError
+from playlens.operators.frames import nested, row_count, small_frame
+from playlens.schemas import PLAY_FIELDS, STORED_GOLD, InvalidInputError, require_columns
 from playlens.session import run_concurrently
 from playlens.sources.tables import read_dataset
 from playlens.sources.workspace import Workspace
@@ -27,14 +27,20 @@ def read_gold(workspace: Workspace, path: str | None = None) -> DataFrame:
 def store_silver(
     workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
-    """Replace the silver table by the cleaned plays, and return it."""
-    workspace.silver.replace(clean_plays(plays, settings))
-    return workspace.silver.read()
+    """Replace the silver table by the cleaned plays. Returns one row that counts what was removed.
+
+    The counts are taken during the write, so they cost no scan.
+    """
+    require_columns(plays, PLAY_FIELDS, "plays")
+    audit, counts = Observation(), cleaning_counts()
+    workspace.silver.replace(clean_plays(plays.observe(audit, *counts), settings))
+    schema, observed = dict(plays.agg(*counts).dtypes), audit.get
+    return small_frame(workspace.spark, [[observed[name] for name in schema]], schema)
 
 
-def layer_report(plays: DataFrame, gold: DataFrame) -> DataFrame:
+def layer_report(audit: DataFrame, gold: DataFrame) -> DataFrame:
     """One row: what cleaning removed, the size of each layer, and tracks per split and label."""
-    return plays.agg(*cleaning_counts()).withColumns(
+    return audit.withColumns(
         {
             "gold_rows": row_count(gold),
             "gold_columns": F.lit(len(gold.columns)),
@@ -61,9 +67,9 @@ class StoredGold:
         self.totals, self.table = workspace.snapshot(TRACK_TOTALS), workspace.gold
         self._settings, self._names = settings, names
 
-    def rebuild(self, silver: DataFrame) -> None:
-        """Replace the table by the tracks of a whole history of silver plays."""
-        self.totals.replace(mergeable_totals(silver, names=self._names))
+    def rebuild(self, plays: DataFrame) -> None:
+        """Replace the table by the tracks of a whole history of raw plays."""
+        self.totals.replace(mergeable_totals(plays, self._settings, names=self._names))
         self.table.replace(self._scored())
 
     def merge(self, plays: DataFrame, delivery: str) -> None:
@@ -73,7 +79,7 @@ class StoredGold:
         if self.table.exists() and not self.totals.exists():
             raise InvalidInputError(f"{self.table.root.path} has no track totals; rebuild it first")
         if not self.totals.holds(delivery):
-            totals = mergeable_totals(clean_plays(plays, self._settings), names=self._names)
+            totals = mergeable_totals(plays, self._settings, names=self._names)
             if self.totals.exists():
                 totals = merge_totals(self.totals.read(), totals)
             self.totals.replace(totals, delivery)
@@ -88,11 +94,15 @@ def process_plays(
     workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
     """Replace silver, gold, the CSV copy of gold and the layer report; return the gold table."""
-    StoredGold(workspace, settings).rebuild(store_silver(workspace, plays, settings))
+    audit, _ = run_concurrently(
+        workspace.spark,
+        lambda: store_silver(workspace, plays, settings),
+        lambda: StoredGold(workspace, settings).rebuild(plays),
+    )
     gold = workspace.gold.read()
     run_concurrently(
         workspace.spark,
         lambda: workspace.gold_csv.replace(gold),
-        lambda: workspace.snapshot(LAYER_REPORT).replace(layer_report(plays, gold)),
+        lambda: workspace.snapshot(LAYER_REPORT).replace(layer_report(audit, gold)),
     )
     return gold

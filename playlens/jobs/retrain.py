@@ -10,7 +10,6 @@ from playlens.evaluation.pairs import judge, unanimous_labels
 from playlens.evaluation.quality import confusion_matrices, with_quality
 from playlens.jobs.score import BEST
 from playlens.layers.gold import build_gold
-from playlens.layers.silver import clean_plays
 from playlens.ml.classifier import Classifier
 from playlens.ml.examples import TrainingData
 from playlens.ml.kinds import LogisticRegression
@@ -106,7 +105,7 @@ def retrain_on_alerts(
     outcome = {"model_name": name, "triggers": ",".join(triggers), "decision": "not_needed"}
     if triggers:
         deployed = store.load(name)
-        gold = build_gold(clean_plays(plays, settings.engagement), settings.engagement, names=False)
+        gold = build_gold(plays, settings.engagement, names=False)
         data = TrainingData.of(gold, settings.training)
         candidate = deployed.fit(data.examples(), deployed.card.settings, settings.training.seed)
         outcome.update(_contest(deployed, candidate, data.test, truth))

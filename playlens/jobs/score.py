@@ -10,16 +10,17 @@ from playlens.ml.features import fill_with_zero
 from playlens.ml.store import ModelStore
 from playlens.monitoring.history import batch_statistics, prediction_records
 from playlens.schemas import ANSWER_COLUMNS, FEATURES, TRACK, TRACK_FEATURES
+from playlens.scoring import validation
 from playlens.scoring.advice import with_advice
 from playlens.scoring.features import batch_features, features_per_file, has_negative_duration
-from playlens.scoring.validation import REQUIRED_PLAY_COLUMNS, invalid_files, require_scorable
 from playlens.session import run_concurrently
 from playlens.sources.plays import read_plays
 from playlens.sources.scratch import materialize
-from playlens.sources.tables import SnapshotTable, new_tag, read_dataset
+from playlens.sources.tables import SnapshotTable, append_to_either, new_tag, read_dataset
 from playlens.sources.workspace import Workspace
 
 BEST = "best"
+SCREENED_RECORDS = "scoring/records.parquet"
 QUARANTINED_PLAYS = "quarantine/scoring_plays.parquet"
 QUARANTINED_FILES = "quarantine/scoring_files.parquet"
 
@@ -42,7 +43,7 @@ def score_plays(
     Plays with a negative duration are quarantined. Returns the predictions as stored.
     """
     plays = read_plays(workspace.spark, input_path, settings, strict=("ts", "ms_played"))
-    require_scorable(plays, REQUIRED_PLAY_COLUMNS, input_path)
+    validation.require_scorable(plays, validation.REQUIRED_PLAY_COLUMNS, input_path)
     model = load_model(workspace, model_name or settings.default_model)
     features, _ = run_concurrently(
         workspace.spark,
@@ -62,7 +63,7 @@ def score_features(
     """Predict a label for each Parquet or CSV row of features, in which gaps count as 0."""
     rows = read_dataset(workspace.spark, input_path, TRACK_FEATURES)
     rows = rows.withColumnsRenamed(dict(settings.column_names))
-    require_scorable(rows, FEATURES, input_path)
+    validation.require_scorable(rows, FEATURES, input_path)
     model = load_model(workspace, model_name or settings.default_model)
     return _deliver(workspace, _predict(model, fill_with_zero(rows)), output_path, settings)
 
@@ -71,8 +72,11 @@ def prepare_exports(
     workspace: Workspace, files: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Set invalid raw exports aside with their errors, and return the features of the others."""
-    workspace.log(QUARANTINED_FILES).append(invalid_files(files))
-    return features_per_file(files, settings.engagement.song_ms)
+    records = workspace.log(SCREENED_RECORDS, validation.SCORABLE_RECORDS)
+    quarantine = workspace.log(QUARANTINED_FILES, validation.INVALID_FILES)
+    rows = validation.screen_for_scoring(files)
+    delivery = append_to_either(rows, F.isnull("errors"), records, quarantine)
+    return features_per_file(records.read_entry(delivery), settings.engagement.song_ms)
 
 
 def _predict(model: Classifier, features: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.schemas import PLAY_FIELDS
-from playlens.sources.exports import any_unreadable, split_exports, typed_records
+from playlens.sources.exports import any_unreadable, records_and_rejects, split_exports
 
 
 def _rejection_reason() -> Column:
@@ -13,12 +13,17 @@ def _rejection_reason() -> Column:
     return F.when(F.size(missing) > 0, names).when(any_unreadable("ts"), "unreadable ts")
 
 
-def bronze_records(files: DataFrame) -> DataFrame:
-    """The records of all files that have every play column and only valid times."""
-    return typed_records(split_exports(files), _rejection_reason().isNull())
+def screen_exports(files: DataFrame) -> DataFrame:
+    """The records of all files that have every play column and only valid times.
+
+    Each other file stays whole, as one row with the `reason` for its rejection.
+    """
+    judged = split_exports(files).withColumn("reason", _rejection_reason())
+    return records_and_rejects(judged, "reason")
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The other files, whole, each with the `reason` for its rejection."""
+    """The files that are turned away, each with the `reason`."""
+    # A generator rather than a filter, which Spark would push down and so split each file again.
     reasons = F.explode(F.array_compact(F.array(_rejection_reason())))
-    return split_exports(files).select(*files.columns, reasons.alias("reason"))
+    return split_exports(files).select("file_id", "received_at", reasons.alias("reason"))

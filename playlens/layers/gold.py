@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.functions.numeric import or_zero, percent, settled, share_true, total
+from playlens.functions.text import strip
+from playlens.layers.silver import enrich_plays, vocabulary
 from playlens.operators.distinct import Vocabulary
 from playlens.schemas import CATEGORY, NAME_COLUMNS, SCORE, SPLIT, STORED_GOLD, TRACK
 from playlens.sources.scratch import materialize
@@ -31,29 +33,33 @@ _PLATFORM_WEIGHT = SCORE_WEIGHTS["platform_appeal_score"]
 _EQUAL_SCORES = 1e-13
 
 
-def first_names(silver: DataFrame) -> list[Column]:
+def first_names(plays: DataFrame) -> list[Column]:
     """Aggregates: each track's first non-null names, in file order or else in time order."""
-    if "row_no" in silver.columns:
+    if "row_no" in plays.columns:
         order = F.col("row_no")
-    elif {"file_id", "record_no"} <= set(silver.columns):
+    elif {"file_id", "record_no"} <= set(plays.columns):
         order = F.struct("file_id", "record_no")
     else:
         order = F.struct("ts", *NAME_COLUMNS)
     return [
-        F.min_by(name, F.when(F.isnotnull(name), order)).alias(f"{name}_first")
+        strip(F.min_by(name, F.when(F.isnotnull(name), order))).alias(f"{name}_first")
         for name in NAME_COLUMNS
     ]
 
 
 def track_totals(
-    silver: DataFrame, extra: Sequence[Column] = (), platforms: Vocabulary | None = None
+    plays: DataFrame,
+    settings: EngagementSettings,
+    extra: Sequence[Column] = (),
+    platforms: Vocabulary | None = None,
 ) -> DataFrame:
-    """Aggregate silver plays per track in one shuffle, with any `extra` aggregates.
+    """Aggregate the valid plays per track in one shuffle, with `extra` aggregates over silver.
 
     Every aggregate has a small partial state, so a hot track is collapsed before the shuffle.
     """
-    platforms = platforms or Vocabulary.of(silver, "platform")
-    return silver.groupBy(TRACK).agg(
+    platforms = platforms or vocabulary(plays, "platform")
+    by_track = enrich_plays(plays, settings).groupBy(TRACK)
+    return by_track.agg(
         F.count("*").alias("total_plays"),
         F.avg("completion_rate").alias("completion_rate_score"),
         F.stddev_samp("completion_rate").alias("completion_rate_std"),
@@ -166,10 +172,10 @@ def score_tracks(
 
 
 def build_gold(
-    silver: DataFrame, settings: EngagementSettings = DEFAULTS.engagement, *, names: bool = True
+    plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement, *, names: bool = True
 ) -> DataFrame:
-    """The gold table of silver plays. Without `names`, no text but the key is aggregated."""
-    totals = materialize(track_totals(silver, first_names(silver) if names else ()))
+    """The gold table of raw plays. Without `names`, no text but the key is aggregated."""
+    totals = materialize(track_totals(plays, settings, first_names(plays) if names else ()))
     gold = score_tracks(totals, settings)
     return gold.select(*[name for name in STORED_GOLD if name in gold.columns])
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.config import EngagementSettings
 from playlens.functions.numeric import or_zero
 from playlens.layers.gold import first_names, track_totals
-from playlens.operators.distinct import Vocabulary
+from playlens.layers.silver import vocabulary
 from playlens.schemas import NAME_COLUMNS, TRACK
 
 _MEANS = (
@@ -23,12 +24,15 @@ _DEVIATIONS_AND_MEANS = {
 }
 
 
-def mergeable_totals(silver: DataFrame, *, names: bool = True) -> DataFrame:
+def mergeable_totals(
+    plays: DataFrame, settings: EngagementSettings, *, names: bool = True
+) -> DataFrame:
     """Track totals with what a later merge needs besides: the mean hour and the platforms."""
-    platforms = Vocabulary.of(silver, "platform")
+    platforms = vocabulary(plays, "platform")
     extra = [F.avg("hour").alias("hour_mean"), platforms.collect().alias("platforms")]
-    totals = track_totals(silver, extra + (first_names(silver) if names else []), platforms)
-    return totals.withColumns(
+    if names:
+        extra += first_names(plays)
+    return track_totals(plays, settings, extra, platforms).withColumns(
         {"added_plays": F.col("total_plays"), "change_kind": F.lit("inserted")}
     )
 

@@ -10,6 +10,7 @@ from playlens.config import DEFAULTS, EngagementSettings
 from playlens.functions.numeric import at_most_one, percent
 from playlens.functions.text import strip
 from playlens.functions.times import is_weekend
+from playlens.operators.distinct import Vocabulary
 from playlens.schemas import NAME_COLUMNS, PLAY_FIELDS, TRACK, require_columns
 
 CRITICAL_COLUMNS = ("track_uri", "ts", "ms_played", "track_name", "artist_name")
@@ -41,18 +42,28 @@ def completion_rate(duration: str, song_ms: int) -> Column:
     return at_most_one(F.col(duration) / song_ms)
 
 
+def vocabulary(plays: DataFrame, column: str) -> Vocabulary:
+    """The values that a column of raw plays can have after cleaning.
+
+    Invalid plays are not filtered out first, so that the scan reads no other column.
+    """
+    require_columns(plays, PLAY_FIELDS, "plays")
+    return Vocabulary.of(plays.select(column).fillna(FILL_VALUES[column]), column)
+
+
 def clean_plays(plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement) -> DataFrame:
     """Keep the valid plays, repeats included, and enrich them. Also works on a stream."""
+    return enrich_plays(plays, settings).withColumns({name: strip(name) for name in NAME_COLUMNS})
+
+
+def enrich_plays(plays: DataFrame, settings: EngagementSettings) -> DataFrame:
+    """As `clean_plays` with the names as they came, for aggregates that tidy what they keep."""
     require_columns(plays, PLAY_FIELDS, "plays")
-    tidy = (
-        plays.where(_is_complete() & _has_plausible_duration())
-        .withColumns({name: strip(name) for name in NAME_COLUMNS})
-        .fillna(FILL_VALUES)
-    )
+    valid = plays.where(_is_complete() & _has_plausible_duration()).fillna(FILL_VALUES)
     completion = completion_rate("ms_played", settings.song_ms)
     chosen = ~F.col("shuffle")
     skip_resistance, context = (~F.col("skipped")).cast("int"), chosen.cast("int")
-    return tidy.withColumns(
+    return valid.withColumns(
         {
             "year": F.year("ts"),
             "month": F.month("ts"),

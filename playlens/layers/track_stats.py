@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.functions.numeric import share_true
 from playlens.layers.gold import track_totals
-from playlens.layers.silver import completion_rate
-from playlens.operators.distinct import Vocabulary
+from playlens.layers.silver import completion_rate, enrich_plays, vocabulary
 from playlens.operators.quantiles import bounded_distribution, distribution, quantile
 from playlens.schemas import TRACK
 
@@ -24,21 +23,22 @@ def _medians(silver: DataFrame, song_ms: int) -> DataFrame:
 
 
 def play_statistics(
-    silver: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
+    plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
-    """Per track: time range, duration statistics, behaviour rates and diversity."""
+    """Per track of raw plays: time range, duration statistics, behaviour rates and diversity."""
     totals = track_totals(
-        silver,
+        plays,
+        settings,
         [
             F.min("ms_played").alias("ms_played_min"),
             F.max("ms_played").alias("ms_played_max"),
             F.avg("individual_engagement_score").alias("avg_individual_engagement"),
             share_true("skipped").alias("skip_rate"),
             share_true("shuffle").alias("shuffle_rate"),
-            Vocabulary.of(silver, "reason_start").count().alias("start_reason_diversity"),
+            vocabulary(plays, "reason_start").count().alias("start_reason_diversity"),
         ],
     )
-    return totals.join(_medians(silver, settings.song_ms), TRACK).select(
+    return totals.join(_medians(enrich_plays(plays, settings), settings.song_ms), TRACK).select(
         TRACK,
         "total_plays",
         "ts_min",

@@ -1 +1,8 @@
-"""Learning the engagement label: features, folds, classifiers and their tuning."""
+"""Preparing features, and tuning, fitting and saving classifiers of engagement."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,20 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.evaluation.pairs import judge_by_column
-from playlens.evaluation.quality import confusion_matrices
 from playlens.ml.examples import Examples
 from playlens.ml.features import Scaling
 from playlens.ml.folds import FoldScheme
 from playlens.ml.grids import Candidate
-from playlens.schemas import CATEGORY, LABELS, PREDICTED, PROBABILITIES, require_columns
-from playlens.session import map_concurrently
+from playlens.schemas import LABELS, PREDICTED, PROBABILITIES, require_columns
 from playlens.sources.files import Location
 
 CHANCES = "_chances"
@@ -35,10 +31,23 @@ class ModelCard:
     fit_tracks: int
     validation_f1: float | None = None
 
+    @property
+    def has_choice(self) -> bool:
+        """Whether there were at least two classes to tell apart."""
+        return len(self.classes) > 1
+
+
+@dataclass(frozen=True)
+class Validation:
+    """A candidate's confusion matrix on each fold, and its fit on all examples if one was made."""
+
+    matrices: Sequence[Matrix]
+    model: "Classifier | None" = None
+
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A fitted model with its card. With fewer than two classes to tell apart, it is constant."""
+    """A fitted model with its card. Without a choice of classes, its answer is constant."""
 
     name: ClassVar[str]
     folds: ClassVar[FoldScheme]
@@ -56,26 +65,27 @@ class Classifier(ABC):
         blocks: Collection[int] | None = None,
     ) -> "Classifier":
         """Fit on some blocks of the examples, by default on all."""
+        card = cls._card(examples, settings, seed, blocks)
+        return cls(card, cls._fit(examples, blocks, card) if card.has_choice else None)
+
+    @classmethod
+    def _card(
+        cls, examples: Examples, settings: Candidate, seed: int, blocks: Collection[int] | None
+    ) -> ModelCard:
         sizes = examples.class_sizes(blocks)
         scaling = examples.scaling if cls.standardized else Scaling.identity(examples.features)
         tracks = sum(sizes.values())
-        card = ModelCard(examples.features, list(sizes), scaling, settings, seed, tracks)
-        return cls(card, cls._fit(examples, blocks, card) if len(sizes) > 1 else None)
+        return ModelCard(examples.features, list(sizes), scaling, settings, seed, tracks)
 
     @classmethod
+    @abstractmethod
     def cross_validate(
-        cls, examples: Examples, candidates: Sequence[Candidate], seed: int
-    ) -> list[Matrix]:
-        """The confusion matrix of each candidate on each fold, the folds varying fastest."""
-
-        def check(trial: tuple[Candidate, int]) -> Matrix:
-            settings, fold = trial
-            model = cls.fit(examples, settings, seed, examples.scheme.fit_blocks[fold])
-            judged = judge_by_column(model.predict(examples.rows([fold])), CATEGORY)
-            return confusion_matrices(judged, []).first()[0]
+        cls, examples: Examples, candidates: Sequence[Candidate], seed: int, *, refit: bool = False
+    ) -> list[Validation]:
+        """Fit and check each candidate on each fold.
 
-        trials = product(candidates, examples.scheme.fit_blocks)
-        return map_concurrently(examples.frame.sparkSession, check, trials)
+        With `refit`, a kind that needs no further passes for it also fits them on all examples.
+        """
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add label, confidence and class probabilities to rows or a stream of filled features."""
@@ -112,7 +122,7 @@ class Classifier(ABC):
     def load(cls, folder: Location) -> "Classifier":
         stored = (folder / "card.json").read_json()
         card = ModelCard(**{**stored, "scaling": Scaling(**stored["scaling"])})
-        return cls(card, cls._load_fitted(folder) if len(card.classes) > 1 else None)
+        return cls(card, cls._load_fitted(folder) if card.has_choice else None)
 
     @classmethod
     @abstractmethod

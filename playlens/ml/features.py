@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, TrainingSettings
 from playlens.functions.numeric import finite, or_zero, varies
-from playlens.operators.quantiles import distribution, quantile
+from playlens.operators.quantiles import summarize
 from playlens.schemas import CATEGORY, FEATURES, LABELS, SPLIT, TRACK, InvalidInputError
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def fill_with_medians(
     """Make the features doubles, and replace those that are not finite by their exact median.
 
     Medians come from the rows that meet `measured_where`, by default all; without one, 0 is used.
-    Only features with gaps are sorted.
+    Only features with gaps are measured.
     """
     numbers = frame.withColumns({name: finite(F.col(name).cast("double")) for name in features})
     rows, *filled = numbers.agg(F.count("*"), *map(F.count, features)).first()
@@ -47,8 +47,7 @@ def fill_with_medians(
         return numbers
     measured = numbers if measured_where is None else numbers.where(measured_where)
     values = measured.unpivot([], incomplete, "feature", "value")
-    by_feature = distribution(values, ["feature"], "value").groupBy("feature")
-    medians = dict(by_feature.agg(quantile("value", 0.5)).collect())
+    medians = dict(summarize(values, ["feature"], "value", {"median": 0.5}).collect())
     return numbers.fillna({name: medians.get(name, 0.0) for name in incomplete})
 
 

@@ -1,40 +1,39 @@
 """The four kinds of classifier."""
 
+import io
+from abc import abstractmethod
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
+from itertools import islice, product
 from typing import Any, ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.evaluation.pairs import judge_by_column
+from playlens.evaluation.quality import confusion_matrices
 from playlens.functions.numeric import total
-from playlens.ml import logistic
-from playlens.ml.classifier import CHANCES, Classifier, Matrix, ModelCard
+from playlens.ml import boosting, logistic
+from playlens.ml.classifier import CHANCES, Classifier, Matrix, ModelCard, Validation
 from playlens.ml.examples import Examples
 from playlens.ml.features import position_in
 from playlens.ml.folds import EXPANDING_WINDOW, STRATIFIED
 from playlens.ml.grids import Candidate
-from playlens.schemas import CATEGORY, LABELS, LABELS_BEST_FIRST
+from playlens.ml.trees import Trees, softmax
+from playlens.schemas import CATEGORY, LABELS
+from playlens.session import map_concurrently
 from playlens.sources.files import Location
 
 DEEPEST_TREE = 30
 NETWORK_TOLERANCE = 1e-4
 
 
-def _vector(card: ModelCard, *extra: Column) -> Column:
-    return array_to_vector(F.array(*card.scaling.columns(card.features), *extra)).alias("_vector")
-
-
-def _label(code: Column, classes: int) -> Column:
-    # Declaring the number of classes saves MLlib a pass to find it.
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return code.cast("double").alias("label", metadata=metadata)
-
-
 class _MllibClassifier(Classifier):
-    """A classifier whose fitted part is an MLlib model."""
+    """A kind that MLlib fits, one model at a time."""
 
     model_type: ClassVar[type]
     columns: ClassVar[dict[str, str]] = {
@@ -44,12 +43,36 @@ class _MllibClassifier(Classifier):
         "predictionCol": "_prediction",
     }
 
-    def _with_probabilities(self, frame: DataFrame, name: str, *extra: Column) -> DataFrame:
-        scored = self.fitted.transform(frame.select("*", _vector(self.card, *extra)))
-        return scored.select(*frame.columns, vector_to_array("_probability").alias(name))
+    @classmethod
+    def cross_validate(
+        cls, examples: Examples, candidates: Sequence[Candidate], seed: int, *, refit: bool = False
+    ) -> list[Validation]:
+        folds = examples.scheme.fit_blocks
+
+        def check(trial: tuple[Candidate, int]) -> Matrix:
+            settings, fold = trial
+            model = cls.fit(examples, settings, seed, folds[fold])
+            judged = judge_by_column(model.predict(examples.rows([fold])), CATEGORY)
+            return confusion_matrices(judged, []).first()[0]
+
+        spark = examples.frame.sparkSession
+        matrices = iter(map_concurrently(spark, check, product(candidates, folds)))
+        return [Validation(list(islice(matrices, len(folds)))) for _ in candidates]
+
+    @staticmethod
+    def _vector(card: ModelCard) -> Column:
+        scaled = ", ".join(map(card.scaling.sql, card.features))
+        return array_to_vector(F.expr(f"array({scaled})")).alias("_vector")
+
+    @staticmethod
+    def _label(card: ModelCard) -> Column:
+        # Declaring the number of classes saves MLlib a pass to find it.
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(card.classes)}}
+        return position_in(card.classes, CATEGORY).cast("double").alias("label", metadata=metadata)
 
     def _with_chances(self, frame: DataFrame) -> DataFrame:
-        return self._with_probabilities(frame, CHANCES)
+        scored = self.fitted.transform(frame.select("*", self._vector(self.card)))
+        return scored.select(*frame.columns, vector_to_array("_probability").alias(CHANCES))
 
     def _save_fitted(self, folder: Location) -> None:
         self.fitted.write().session(folder.spark).save((folder / "model").path)
@@ -69,9 +92,9 @@ class RandomForest(_MllibClassifier):
 
     @classmethod
     def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
-        settings, code = card.settings, position_in(card.classes, CATEGORY)
+        settings = card.settings
         weights = examples.class_weights(blocks, settings.get("balanced", False))
-        weight = F.lit(list(weights.values()))[code].alias("weight")
+        weight = F.lit(list(weights.values()))[position_in(card.classes, CATEGORY)].alias("weight")
         forest = classification.RandomForestClassifier(
             numTrees=settings["trees"],
             maxDepth=settings["depth"] or DEEPEST_TREE,
@@ -81,65 +104,12 @@ class RandomForest(_MllibClassifier):
             seed=card.seed,
             **cls.columns,
         )
-        label = _label(code, len(card.classes))
-        return forest.fit(examples.rows(blocks).select(_vector(card), label, weight))
+        return forest.fit(examples.rows(blocks).select(cls._vector(card), cls._label(card), weight))
 
     def _importances(self) -> Sequence[float]:
         return self.fitted.featureImportances.toArray()
 
 
-class BoostedTrees(_MllibClassifier):
-    """Settings: `trees`, `depth`, `learning_rate`, `row_share` and `feature_share`.
-
-    MLlib boosts two classes only. The labels form a ladder, so one ensemble learns whether a track
-    that has reached a rung climbs beyond it, with the rung as one more feature. That continuation
-    ratio model takes a third of the passes of one ensemble per class, and its probabilities sum to
-    1 by construction.
-    """
-
-    name = "boosted_trees"
-    folds = EXPANDING_WINDOW
-    standardized = False
-    model_type = classification.GBTClassificationModel
-
-    @staticmethod
-    def _ladder(card: ModelCard) -> list[str]:
-        return [label for label in reversed(LABELS_BEST_FIRST) if label in card.classes]
-
-    @classmethod
-    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
-        settings, ladder = card.settings, cls._ladder(card)
-        height, rung = position_in(ladder, CATEGORY), F.col("_rung")
-        reached = F.sequence(F.lit(0), F.least(height, F.lit(len(ladder) - 2)))
-        climbs = examples.rows(blocks).withColumn("_rung", F.explode(reached))
-        booster = classification.GBTClassifier(
-            maxIter=settings["trees"],
-            maxDepth=settings["depth"],
-            stepSize=settings["learning_rate"],
-            subsamplingRate=settings.get("row_share", 1.0),
-            featureSubsetStrategy=str(float(settings.get("feature_share", 1.0))),
-            seed=card.seed,
-            featuresCol="_vector",
-            predictionCol="_prediction",
-        )
-        booster.setRawPredictionCol("_margin").setProbabilityCol("_probability")
-        return booster.fit(climbs.select(_vector(card, rung), _label(height > rung, 2)))
-
-    def _with_chances(self, frame: DataFrame) -> DataFrame:
-        *lower_rungs, top = self._ladder(self.card)
-        chances, reaches = {}, F.lit(1.0)
-        for rung, label in enumerate(lower_rungs):
-            frame = self._with_probabilities(frame, f"_rung_{rung}", F.lit(rung))
-            outcome = F.col(f"_rung_{rung}")
-            chances[label], reaches = reaches * outcome[0], reaches * outcome[1]
-        chances[top] = reaches
-        return frame.withColumn(CHANCES, F.array(*[chances[label] for label in self.card.classes]))
-
-    def _importances(self) -> Sequence[float]:
-        gains = self.fitted.featureImportances.toArray()[: len(self.card.features)]
-        return gains / gains.sum() if gains.any() else gains
-
-
 class NeuralNet(_MllibClassifier):
     """Settings: `hidden`, the sizes of the hidden layers, and `max_iterations`."""
 
@@ -157,14 +127,94 @@ class NeuralNet(_MllibClassifier):
             seed=card.seed,
             **cls.columns,
         )
-        label = _label(position_in(card.classes, CATEGORY), len(card.classes))
-        return network.fit(examples.rows(blocks).select(_vector(card), label))
+        return network.fit(examples.rows(blocks).select(cls._vector(card), cls._label(card)))
 
     def importances(self) -> dict[str, float]:
         return {}
 
 
-class LogisticRegression(Classifier):
+class _SharedPassClassifier(Classifier):
+    """A kind whose solver fits all candidates on all folds in the same passes over the data."""
+
+    @classmethod
+    def cross_validate(
+        cls, examples: Examples, candidates: Sequence[Candidate], seed: int, *, refit: bool = False
+    ) -> list[Validation]:
+        folds = examples.scheme.fit_blocks
+        scopes = [{"fit_blocks": blocks, "check_block": fold} for fold, blocks in folds.items()]
+        if refit:
+            scopes.append({})
+        problems = [{**settings, **scope} for settings, scope in product(candidates, scopes)]
+        solutions = iter(cls._solve(examples, problems, seed))
+
+        validations = []
+        for settings in candidates:
+            fitted, matrices = zip(*islice(solutions, len(scopes)))
+            card = cls._card(examples, settings, seed, None)
+            model = cls(card, fitted[-1]) if refit and card.has_choice else None
+            validations.append(Validation(matrices[: len(folds)], model))
+        return validations
+
+    @classmethod
+    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
+        [(fitted, _)] = cls._solve(examples, [{**card.settings, "fit_blocks": blocks}], card.seed)
+        return fitted
+
+    @classmethod
+    @abstractmethod
+    def _solve(
+        cls, examples: Examples, problems: Sequence[Candidate], seed: int
+    ) -> list[tuple[Any, Matrix]]:
+        """The fitted part, which covers all three labels, and the check matrix of each problem."""
+
+    @property
+    def _class_codes(self) -> list[int]:
+        return [LABELS.index(label) for label in self.card.classes]
+
+
+class BoostedTrees(_SharedPassClassifier):
+    """Settings: `trees`, `depth`, `learning_rate`, `row_share` and `feature_share`."""
+
+    name = "boosted_trees"
+    folds = EXPANDING_WINDOW
+    standardized = False
+
+    @classmethod
+    def _solve(
+        cls, examples: Examples, problems: Sequence[Candidate], seed: int
+    ) -> list[tuple[Any, Matrix]]:
+        fits = boosting.fit_all(examples, [boosting.Problem(**given) for given in problems], seed)
+        return [(fit.ensemble, fit.check_matrix) for fit in fits]
+
+    def _with_chances(self, frame: DataFrame) -> DataFrame:
+        ensemble, codes = self.fitted, self._class_codes
+
+        @F.arrow_udf("array<double>")
+        def chances(*features: pa.Array) -> pa.Array:
+            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+            by_row = softmax(ensemble.margins(columns)[codes]).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, len(codes)), by_row)
+
+        return frame.withColumn(CHANCES, chances(*self.card.features))
+
+    def _importances(self) -> Sequence[float]:
+        gains = self.fitted.gains
+        return gains / gains.sum() if gains.any() else gains
+
+    def _save_fitted(self, folder: Location) -> None:
+        ensemble, archive = self.fitted, io.BytesIO()
+        arrays = {"edges": ensemble.edges, "gains": ensemble.gains, **asdict(ensemble.trees)}
+        np.savez_compressed(archive, **arrays)
+        (folder / "trees.npz").write_bytes(archive.getvalue())
+
+    @classmethod
+    def _load_fitted(cls, folder: Location) -> Any:
+        arrays = dict(np.load(io.BytesIO((folder / "trees.npz").read_bytes())))
+        edges, gains = arrays.pop("edges"), arrays.pop("gains")
+        return boosting.Ensemble(edges, Trees(**arrays), gains)
+
+
+class LogisticRegression(_SharedPassClassifier):
     """Settings: `inverse_strength`, `penalty` and `balanced`. It predicts by plain expressions."""
 
     name = "logistic_regression"
@@ -172,40 +222,31 @@ class LogisticRegression(Classifier):
     standardized = True
 
     @classmethod
-    def cross_validate(
-        cls, examples: Examples, candidates: Sequence[Candidate], seed: int
-    ) -> list[Matrix]:
-        problems = [
-            logistic.Problem(**settings, fit_blocks=blocks, check_block=fold)
-            for settings in candidates
-            for fold, blocks in examples.scheme.fit_blocks.items()
-        ]
-        return [fit.check_matrix for fit in logistic.fit_all(examples, problems)]
-
-    @classmethod
-    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
-        [fit] = logistic.fit_all(examples, [logistic.Problem(**card.settings, fit_blocks=blocks)])
-        return [fit.coefficients[LABELS.index(label)].tolist() for label in card.classes]
+    def _solve(
+        cls, examples: Examples, problems: Sequence[Candidate], seed: int
+    ) -> list[tuple[Any, Matrix]]:
+        fits = logistic.fit_all(examples, [logistic.Problem(**given) for given in problems])
+        return [(fit.coefficients, fit.check_matrix) for fit in fits]
 
     def _with_chances(self, frame: DataFrame) -> DataFrame:
         terms = [*map(self.card.scaling.sql, self.card.features), "1"]
         logits = {
             f"_logit_{at}": F.expr(" + ".join(f"{w!r}D * {x}" for w, x in zip(weights, terms)))
-            for at, weights in enumerate(self.fitted)
+            for at, weights in enumerate(self.fitted[self._class_codes].tolist())
         }
         odds = {name: F.exp(F.col(name) - F.greatest(*logits)) for name in logits}
         chances = F.array(*[F.col(name) / total(map(F.col, odds)) for name in odds])
         return frame.withColumns(logits).withColumns(odds).withColumn(CHANCES, chances)
 
     def _importances(self) -> Sequence[float]:
-        return np.abs(self.fitted)[:, :-1].mean(axis=0)
+        return np.abs(self.fitted[self._class_codes, :-1]).mean(axis=0)
 
     def _save_fitted(self, folder: Location) -> None:
-        (folder / "coefficients.json").write_json(self.fitted)
+        (folder / "coefficients.json").write_json(self.fitted.tolist())
 
     @classmethod
     def _load_fitted(cls, folder: Location) -> Any:
-        return (folder / "coefficients.json").read_json()
+        return np.array((folder / "coefficients.json").read_json())
 
 
 KINDS: dict[str, type[Classifier]] = {

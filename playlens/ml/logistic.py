@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playlens.ml.examples import Examples
 from playlens.ml.features import position_in
+from playlens.ml.passes import add_up, in_chunks
 from playlens.schemas import CATEGORY, LABELS
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,6 @@ log = logging.getLogger(__name__)
 MAX_PASSES = 200
 # A model is finished when its next step promises less than this share of its objective.
 TOLERANCE = 1e-5
-# Beyond this many partitions, their sums are added up by Spark before they are fetched.
-MAX_FETCHED_PARTITIONS = 32
 
 _CLASSES = len(LABELS)
 _ABSENT_CLASS_INTERCEPT = -1e9
@@ -100,9 +99,7 @@ def _one_pass(rows: DataFrame, partitions: int, searches: Sequence["_NewtonSearc
     ends = np.cumsum([np.prod(shape) for shape in shapes])
     chunk_rows = max(256, 16_384 // models)
 
-    # Self-contained, so that executors need NumPy and Arrow but not this package.
-    def chunk_sums(chunk: pa.RecordBatch) -> np.ndarray:
-        block, label, *columns = (column.to_numpy() for column in chunk.columns)
+    def chunk_sums(block: np.ndarray, label: np.ndarray, *columns: np.ndarray) -> np.ndarray:
         x, weight = np.stack(columns), row_weights[:, block, label]
         actual = np.eye(classes)[:, label]
         logits = (trials.reshape(-1, terms) @ x).reshape(classes, models, -1)
@@ -122,18 +119,11 @@ def _one_pass(rows: DataFrame, partitions: int, searches: Sequence["_NewtonSearc
         )
         return np.concatenate([part.ravel() for part in parts])
 
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(ends[-1])
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk_rows):
-                sums += chunk_sums(batch.slice(start, chunk_rows))
-        yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
-
-    partials = rows.mapInArrow(partition_sums, "slot bigint, value double")
-    if partitions > MAX_FETCHED_PARTITIONS:
-        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
-    fetched = partials.toArrow()
-    totals = np.bincount(fetched["slot"].to_numpy(), fetched["value"].to_numpy(), ends[-1])
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        chunks = in_chunks(batches, chunk_rows)
+        return sum((chunk_sums(*columns) for columns in chunks), np.zeros(ends[-1]))
+
+    totals = add_up(rows, partitions, ends[-1], tally)
     loss, gradient, packed, answers = map(np.reshape, np.split(totals, ends[:-1]), shapes)
 
     hessian = packed[_symmetric_index(classes)][..., _symmetric_index(terms)]

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from playlens.config import DEFAULTS, TrainingSettings
 from playlens.evaluation.quality import MATRIX, with_quality
@@ -16,6 +17,9 @@ from playlens.session import map_concurrently
 
 log = logging.getLogger(__name__)
 
+# Up to this many candidates, refitting them all beside their folds costs less than new passes.
+MAX_EARLY_REFITS = 2
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -23,6 +27,7 @@ class Trial:
 
     settings: Candidate
     fold_f1: Sequence[float]
+    model: Classifier | None = None
 
     @property
     def mean_f1(self) -> float:
@@ -33,17 +38,18 @@ def compare(
     kind: type[Classifier], examples: Examples, candidates: Sequence[Candidate], seed: int
 ) -> list[Trial]:
     """Cross-validate the candidates on the folds of the examples."""
+    refit = len(candidates) <= MAX_EARLY_REFITS
+    validations = kind.cross_validate(examples, candidates, seed, refit=refit)
     matrices = small_frame(
         examples.frame.sparkSession,
-        enumerate(kind.cross_validate(examples, candidates, seed)),
+        enumerate(matrix for validation in validations for matrix in validation.matrices),
         {"trial_no": "int", MATRIX: "array<array<bigint>>"},
     )
     measured = with_quality(matrices).select("trial_no", "f1_macro").collect()
-    scores = [f1 or 0.0 for _, f1 in sorted(measured)]
-    folds = len(examples.scheme.fit_blocks)
+    scores = (f1 or 0.0 for _, f1 in sorted(measured))
     return [
-        Trial(settings, scores[at * folds : (at + 1) * folds])
-        for at, settings in enumerate(candidates)
+        Trial(settings, list(islice(scores, len(validation.matrices))), validation.model)
+        for settings, validation in zip(candidates, validations)
     ]
 
 
@@ -60,7 +66,7 @@ def tune(
         return kind.fit(examples, candidates[0], seed)
     best = winner(compare(kind, examples, candidates, seed))
     log.info("%s: chose %s with macro F1 %.4f", kind.name, dict(best.settings), best.mean_f1)
-    model = kind.fit(examples, best.settings, seed)
+    model = best.model or kind.fit(examples, best.settings, seed)
     return replace(model, card=replace(model.card, validation_f1=best.mean_f1))
 
 

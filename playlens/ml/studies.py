@@ -94,10 +94,10 @@ def yearly_backtest(data: TrainingData, first_year: int = 2022, last_year: int =
         {fold: tuple(range(fold)) for fold in years},
     )
     examples = data.examples(scheme, data.matrix.where(F.year("ts_min") <= last_year))
-    matrices = LogisticRegression.cross_validate(examples, [{}], DEFAULTS.training.seed)
+    [validation] = LogisticRegression.cross_validate(examples, [{}], DEFAULTS.training.seed)
 
     rows = []
-    for (fold, year), matrix in zip(years.items(), matrices):
+    for (fold, year), matrix in zip(years.items(), validation.matrices):
         fitted = sum(examples.class_sizes(scheme.fit_blocks[fold]).values())
         tested = sum(examples.class_sizes([fold]).values())
         rows.append((year, fitted, tested, matrix if fitted and tested else None))

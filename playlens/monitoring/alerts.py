@@ -8,7 +8,7 @@ from playlens.evaluation.selection import best_model
 from playlens.functions.numeric import finite, holds
 from playlens.monitoring.degradation import accuracy_drop, alert_level
 from playlens.monitoring.history import of_type
-from playlens.operators.frames import row_count, union_all
+from playlens.operators.frames import row_count, union_all, with_scalars
 from playlens.operators.ranking import top_k
 
 NO_ALERT = "none"
@@ -34,36 +34,53 @@ def recommendations_for(alert_type: Column) -> Column:
     )
 
 
-def _latest(log: DataFrame, log_type: str, k: int) -> DataFrame:
-    return top_k(of_type(log, log_type), k, F.desc("logged_at"), F.desc("log_no"))
+def _of_latest(log_type: str, *fields: Column | str) -> Column:
+    """Aggregate: the `log_no` and some fields of the latest record of a type, under its name."""
+    recency = F.when(F.col("log_type") == log_type, F.struct("logged_at", "log_no"))
+    return F.max_by(F.struct("log_no", *fields), recency).alias(log_type)
 
 
-def active_alerts(log: DataFrame, settings: MonitoringSettings = DEFAULTS.monitoring) -> DataFrame:
-    """At most three alerts, each raised by the single latest record of its type."""
+def _log_status(log: DataFrame, settings: MonitoringSettings) -> DataFrame:
+    """One row from one scan: the number of `records` by type, and the array of active `alerts`."""
+    totals = [F.count_if(F.col("log_type") == log_type) for log_type in DASHBOARD_RECORDS]
+    latest = log.agg(
+        F.map_from_arrays(F.lit(list(DASHBOARD_RECORDS)), F.array(*totals)).alias("records"),
+        _of_latest("performance", "model_name", accuracy_drop().alias("value")),
+        _of_latest("drift", "model_name", "drift_scores"),
+        _of_latest("predictions", "model_name", finite("avg_confidence").alias("value")),
+    )
 
-    def alert(name: str, log_type: str, raised: Column, measured: Column, severity: Column):
-        record = _latest(log, log_type, 1).where(raised)
-        return record.select(
+    def alert(name: str, log_type: str, raised: Column, value: Column, severity: Column) -> Column:
+        fields = (
             F.lit(name).alias("alert_type"),
             severity.alias("severity"),
-            "log_no",
-            "model_name",
-            measured.cast("double").alias("measured"),
+            *[F.col(log_type)[field].alias(field) for field in ("log_no", "model_name")],
+            value.cast("double").alias("measured"),
         )
+        return F.when(raised, F.struct(*fields))
 
-    drop, confidence, warning = accuracy_drop(), finite("avg_confidence"), F.lit("warning")
-    level = alert_level(drop, settings)
-    drifted = F.array_size(
-        F.filter("drift_scores", lambda entry: finite(entry["score"]) > settings.drift_threshold)
-    )
+    def has_drifted(entry: Column) -> Column:
+        return finite(entry["score"]) > settings.drift_threshold
+
+    drop, confidence = F.col("performance.value"), F.col("predictions.value")
+    level, warning = alert_level(drop, settings), F.lit("warning")
+    drifted = F.array_size(F.filter("drift.drift_scores", has_drifted))
     unsure = is_low_confidence(confidence, settings)
-    return union_all(
-        [
-            alert("performance_degradation", "performance", level != "normal", drop, level),
-            alert("data_drift", "drift", drifted > 0, drifted, warning),
-            alert("low_confidence", "predictions", unsure, confidence, warning),
-        ]
+    alerts = F.array(
+        alert("performance_degradation", "performance", level != "normal", drop, level),
+        alert("data_drift", "drift", drifted > 0, drifted, warning),
+        alert("low_confidence", "predictions", unsure, confidence, warning),
     )
+    return latest.select("records", F.array_compact(alerts).alias("alerts"))
+
+
+def _alert_count() -> Column:
+    return F.array_size("alerts").cast("bigint").alias("active_alerts")
+
+
+def active_alerts(log: DataFrame, settings: MonitoringSettings = DEFAULTS.monitoring) -> DataFrame:
+    """At most three alerts, each raised by the single latest record of its type."""
+    return _log_status(log, settings).select(F.inline("alerts"))
 
 
 def recommendations(alerts: DataFrame) -> DataFrame:
@@ -77,9 +94,11 @@ def recommendations(alerts: DataFrame) -> DataFrame:
 
 def recent_records(log: DataFrame, settings: MonitoringSettings = DEFAULTS.monitoring) -> DataFrame:
     """The latest records of each type, with totals, for the operations dashboard."""
-    latest = union_all(_latest(log, log_type, k) for log_type, k in DASHBOARD_RECORDS.items())
-    totals = log.groupBy("log_type").agg(F.count("*").alias("type_total"))
-    return latest.join(totals, "log_type").select(
+    latest = union_all(
+        top_k(of_type(log, log_type), k, F.desc("logged_at"), F.desc("log_no"))
+        for log_type, k in DASHBOARD_RECORDS.items()
+    )
+    return with_scalars(latest, _log_status(log, settings)).select(
         "log_type",
         F.col("place").alias("recency"),
         "log_no",
@@ -87,8 +106,8 @@ def recent_records(log: DataFrame, settings: MonitoringSettings = DEFAULTS.monit
         "model_name",
         "total_predictions",
         *[finite(name).alias(name) for name in ("avg_confidence", "accuracy", "recent_accuracy")],
-        "type_total",
-        row_count(active_alerts(log, settings)).alias("active_alerts"),
+        F.col("records")[F.col("log_type")].alias("type_total"),
+        _alert_count(),
     )
 
 
@@ -96,18 +115,13 @@ def model_alert_states(
     log: DataFrame, settings: MonitoringSettings = DEFAULTS.monitoring
 ) -> DataFrame:
     """Per model: the alerts of its own latest records. Also works on a stream."""
-
-    def latest(log_type: str, value: Column) -> Column:
-        recency = F.when(F.col("log_type") == log_type, F.struct("logged_at", "log_no"))
-        return F.max_by(F.struct("log_no", value.alias("value")), recency).alias(log_type)
-
     confidence, drop = F.col("predictions.value"), F.col("performance.value")
     return (
         log.where(F.col("log_type").isin("predictions", "performance") & F.isnotnull("model_name"))
         .groupBy("model_name")
         .agg(
-            latest("predictions", finite("avg_confidence")),
-            latest("performance", accuracy_drop()),
+            _of_latest("predictions", finite("avg_confidence").alias("value")),
+            _of_latest("performance", accuracy_drop().alias("value")),
         )
         .select(
             "model_name",
@@ -125,17 +139,13 @@ def deployment_health(
     metrics: DataFrame, log: DataFrame, settings: MonitoringSettings = DEFAULTS.monitoring
 ) -> DataFrame:
     """One row: the default model, the size of the history, and whether alerts are open."""
-    log_type = F.col("log_type")
-    records = log.agg(
-        F.count_if(log_type == "predictions").alias("prediction_records"),
-        F.count_if(log_type == "drift").alias("drift_checks"),
-        F.count_if(log_type == "performance").alias("performance_checks"),
-    )
-    health = records.select(
+    records, alerts = F.col("records"), F.array_size("alerts")
+    return _log_status(log, settings).select(
         row_count(metrics).alias("models_available"),
         best_model(metrics).select("best_model").scalar().alias("default_model"),
-        "*",
-        row_count(active_alerts(log, settings)).alias("active_alerts"),
+        records["predictions"].alias("prediction_records"),
+        records["drift"].alias("drift_checks"),
+        records["performance"].alias("performance_checks"),
+        _alert_count(),
+        F.when(alerts > 0, "warning").otherwise("healthy").alias("monitor_status"),
     )
-    status = F.when(F.col("active_alerts") > 0, "warning").otherwise("healthy")
-    return health.withColumn("monitor_status", status)

@@ -1,6 +1,6 @@
 """Building and combining frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -19,6 +19,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def fetch_if_small(frame: DataFrame, max_rows: int) -> DataFrame | None:
+    """The frame, computed now and held as a local relation; `None` if it has more rows."""
+    rows = frame.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return None
+    return frame.sparkSession.createDataFrame(rows, frame.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; absent columns are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
@@ -29,9 +37,14 @@ def row_count(frame: DataFrame) -> Column:
     return frame.agg(F.count("*")).scalar()
 
 
-def with_scalars(frame: DataFrame, one_row: DataFrame) -> DataFrame:
+def one_row(spark: SparkSession, values: Mapping[str, Column]) -> DataFrame:
+    """A single row of named constants or scalar subqueries."""
+    return spark.range(0, 1, numPartitions=1).withColumns(dict(values)).select(*values)
+
+
+def with_scalars(frame: DataFrame, single: DataFrame) -> DataFrame:
     """`frame` with the columns of a frame of at most one row, which is evaluated only once."""
-    packed = frame.withColumn("_scalars", one_row.select(F.struct("*")).scalar())
+    packed = frame.withColumn("_scalars", single.select(F.struct("*")).scalar())
     return packed.select(*frame.columns, "_scalars.*")
 
 

@@ -15,12 +15,17 @@ from playlens.sources.scratch import materialize
 SLICE = "_slice"
 
 
-def cut_into_slices(frame: DataFrame, *order: str) -> DataFrame:
+def with_slices(frame: DataFrame, *order: str) -> DataFrame:
     """`frame` with the number of each row's slice. Rows that tie in `order` share a slice.
 
-    The cuts come from a sample, so the result is checkpointed to give all readers the same ones.
+    The cuts come from a sample, so two readers of the result may see different ones.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+
+
+def cut_into_slices(frame: DataFrame, *order: str) -> DataFrame:
+    """As `with_slices`, checkpointed to give all readers the same cuts."""
+    return materialize(with_slices(frame, *order))
 
 
 def accumulate(

@@ -1,12 +1,21 @@
-"""Exact quantiles that never hold the values of a group in one task, unlike `percentile`."""
+"""Exact quantiles that never hold the values of a large group in one task, unlike `percentile`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.operators.frames import fetch_if_small, with_scalars
 from playlens.operators.ordered import running_total
 
+# The rank of a sketched quantile is off by at most one part in this many.
+SKETCH_ACCURACY = 10_000
+# How far a bracket reaches to either side of its quantile, as a share of the group. In a group of
+# more than SKETCH_ACCURACY values, that covers the sketch's error and both interpolated neighbours.
+BRACKET_REACH = 5 / SKETCH_ACCURACY
+MAX_SKETCHED_GROUPS = 10_000
+MAX_WINDOW_ROWS = 1_000_000
+
 
 def _value_counts(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return frame.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("rows"))
@@ -18,7 +27,7 @@ def distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 
 def bounded_distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """As `distribution`, but cheaper, for many groups with a known cap on their distinct values."""
+    """As `distribution`, but cheaper, for groups with a known cap on their distinct values."""
     whole_group = Window.partitionBy(*group)
     return _value_counts(frame, group, value).withColumns(
         {
@@ -43,3 +52,63 @@ def quantile(value: Column | str, fraction: float) -> Column:
 def rows_where(condition: Column) -> Column:
     """Aggregate over a distribution: how many of the original rows meet the condition."""
     return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+
+
+def summarize(
+    frame: DataFrame,
+    group: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    *figures: Column,
+) -> DataFrame:
+    """The named exact quantiles of `value` and the aggregates `figures`, for a few large groups.
+
+    There is one row per non-null group with values, or a single row if `group` is empty.
+
+    A first pass finds the figures and, with a sketch, a narrow bracket around each quantile. The
+    second pass moves every other value to the end of a bracket, which changes no quantile. So only
+    about a thousandth of the values are shuffled and sorted.
+    """
+    numbers = frame.where(F.isnotnull(value)).select(*group, F.col(value).cast("double"))
+    size = F.count(value)
+    sketch = F.percentile_approx(value, _bracket_ends(fractions), SKETCH_ACCURACY)
+    summary = frame.groupBy(*group).agg(
+        *figures, size.alias("_size"), F.when(size > SKETCH_ACCURACY, sketch).alias("_ends")
+    )
+    fetched = fetch_if_small(summary, MAX_SKETCHED_GROUPS)
+    if fetched is None:
+        ranked = distribution(numbers, group, value)
+    else:
+        summary = F.broadcast(fetched) if group else fetched
+        largest = max((row["_size"] for row in fetched.collect()), default=0)
+        if largest > SKETCH_ACCURACY:
+            narrowed = _onto_brackets(F.col(value), F.col("_ends"), len(fractions))
+            numbers = _attach(numbers, summary, group).withColumn(value, narrowed)
+        in_brackets = largest * len(fractions) * 2 * (BRACKET_REACH + 1 / SKETCH_ACCURACY)
+        rank = bounded_distribution if in_brackets <= MAX_WINDOW_ROWS else distribution
+        ranked = rank(numbers, group, value)
+    quantiles = ranked.groupBy(*group).agg(
+        *[quantile(value, fraction).alias(name) for name, fraction in fractions.items()]
+    )
+    return _attach(quantiles, summary.drop("_size", "_ends"), group) if figures else quantiles
+
+
+def _bracket_ends(fractions: Mapping[str, float]) -> list[float]:
+    return [
+        min(max(fraction + reach, 0.0), 1.0)
+        for fraction in sorted(fractions.values())
+        for reach in (-BRACKET_REACH, BRACKET_REACH)
+    ]
+
+
+def _onto_brackets(value: Column, ends: Column, brackets: int) -> Column:
+    """The value if a bracket holds it, else the end of the bracket below or of the first above."""
+    capped = [
+        F.when(value >= ends[2 * at], F.least(value, ends[2 * at + 1]))
+        for at in reversed(range(brackets))
+    ]
+    return F.coalesce(*capped, ends[0], value)
+
+
+def _attach(rows: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.join(summary, list(group)) if group else with_scalars(rows, summary)

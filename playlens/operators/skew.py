@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.operators.frames import fetch_if_small
 from playlens.sources.scratch import materialize
 
 ROWS_PER_TASK = 100_000
@@ -16,10 +17,10 @@ def join_group_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Give each row the summary of its group: by broadcast up to `max_rows` groups, else salted."""
-    summary = materialize(summary)
-    if summary.count() <= max_rows:
-        return rows.join(F.broadcast(summary), list(keys))
-    return salted_join(rows, summary, keys)
+    fetched = fetch_if_small(summary, max_rows)
+    if fetched is None:
+        return salted_join(rows, materialize(summary), keys)
+    return rows.join(F.broadcast(fetched), list(keys))
 
 
 def salted_join(

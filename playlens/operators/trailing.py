@@ -1,14 +1,16 @@
-"""Totals over a trailing time window, without sending a whole series to one task."""
+"""Totals over a trailing time window, without sending a series or a burst of it to one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import or_zero
 from playlens.functions.times import days, epoch_hour
 from playlens.sources.scratch import materialize
 
+_FLOWS = ("rows_in", "sum_in", "rows_out", "sum_out")
+
 
 def trailing_totals(
     frame: DataFrame, group: Sequence[str], time: str, value: str, window_days: int
@@ -18,45 +20,71 @@ def trailing_totals(
     `window_rows` and `window_sum` are the count and the sum of `value` in the window;
     `rows_so_far` counts the group's rows up to `t` at any age.
 
-    A window is the start of its last clock hour, the end of its first, and the whole hours
-    between. The two ends come from windows over single hours, the middle from one row per hour.
-    Nothing is subtracted from a sum, so a long series loses no precision.
+    A window is put together from whole hours, whole seconds at both of their ends, and single times
+    at both ends of those. A task thus sorts one row per hour, the 3,600 seconds of an hour, or the
+    at most one million times of a second. Nothing is subtracted, so no precision is lost.
     """
-    ticks = materialize(
-        frame.groupBy(*group, time).agg(F.count("*").alias("rows"), F.sum(value).alias("sum"))
-    )
-    hour = epoch_hour(F.col(time)).alias("_hour")
+    hour, second = [*group, "_hour"], [*group, "_hour", "_second"]
+    times = materialize(_summed(_flows(frame, group, time, value, window_days), [*second, time]))
 
     by_hour = Window.partitionBy(*group).orderBy("_hour")
     whole_hours = by_hour.rangeBetween(1 - 24 * window_days, -1)
-    middles = (
-        ticks.groupBy(*group, hour)
-        .agg(F.sum("rows").alias("rows"), F.sum("sum").alias("sum"))
-        .select(
-            *group,
-            "_hour",
-            or_zero(F.sum("rows").over(whole_hours)).alias("middle_rows"),
-            or_zero(F.sum("sum").over(whole_hours)).alias("middle_sum"),
-            (F.sum("rows").over(by_hour) - F.col("rows")).alias("earlier_rows"),
-        )
+    hours = _summed(times, hour).select(
+        *hour,
+        _total("rows_in", whole_hours).alias("window_rows"),
+        _total("sum_in", whole_hours).alias("window_sum"),
+        _total("rows_in", _preceding(by_hour)).alias("rows_so_far"),
+    )
+    seconds = _refined(_summed(times, second).join(hours, hour), hour, "_second").drop(*_FLOWS)
+    windows = _refined(times.join(seconds, second), second, time, with_own=True)
+    return windows.where(F.col("rows_in") > 0).select(
+        *group, time, "window_rows", "window_sum", "rows_so_far"
     )
 
-    # Each tick appears a second time at the moment it leaves the window.
-    entering = ticks.withColumn("_enters", F.lit(True))
-    leaving = ticks.withColumns({time: F.col(time) + days(window_days), "_enters": F.lit(False)})
-    events = entering.unionByName(leaving).select("*", hour).join(middles, [*group, "_hour"])
 
+def _flows(
+    frame: DataFrame, group: Sequence[str], time: str, value: str, window_days: int
+) -> DataFrame:
+    """Each row twice: when it comes into the window, and when it goes out of it."""
     enters = F.col("_enters")
-    in_hour = Window.partitionBy(*group, "_hour")
-    so_far = in_hour.orderBy(time)
-    strictly_later = in_hour.orderBy(F.desc(time), F.desc("_enters"))
-    entered, windows = {}, {}
-    for name in ("rows", "sum"):
-        entered[name] = F.sum(F.when(enters, F.col(name))).over(so_far)
-        yet_to_leave = or_zero(F.sum(F.when(~enters, F.col(name))).over(strictly_later))
-        windows[f"window_{name}"] = yet_to_leave + F.col(f"middle_{name}") + entered[name]
-    return (
-        events.withColumns({**windows, "rows_so_far": F.col("earlier_rows") + entered["rows"]})
-        .where(enters)
-        .select(*group, time, *windows, "rows_so_far")
+    moment = F.when(enters, F.col(time)).otherwise(F.col(time) + days(window_days))
+    return frame.withColumn("_enters", F.explode(F.lit([True, False]))).select(
+        *group,
+        moment.alias(time),
+        epoch_hour(moment).alias("_hour"),
+        (60 * F.minute(moment) + F.second(moment)).alias("_second"),
+        F.when(enters, 1).alias("rows_in"),
+        F.when(enters, F.col(value)).alias("sum_in"),
+        F.when(~enters, 1).alias("rows_out"),
+        F.when(~enters, F.col(value)).alias("sum_out"),
     )
+
+
+def _summed(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return flows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _FLOWS])
+
+
+def _total(flow: str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(flow).over(window))
+
+
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _refined(
+    parts: DataFrame, period: Sequence[str], part: str, *, with_own: bool = False
+) -> DataFrame:
+    """Add to the totals that hold throughout a period those that hold only in one of its parts.
+
+    These are the rows that came in earlier in the period, and those that go out later in it.
+    """
+    forwards = Window.partitionBy(*period).orderBy(part)
+    earlier = forwards if with_own else _preceding(forwards)
+    later = _preceding(Window.partitionBy(*period).orderBy(F.desc(part)))
+    additions = {
+        "window_rows": _total("rows_in", earlier) + _total("rows_out", later),
+        "window_sum": _total("sum_in", earlier) + _total("sum_out", later),
+        "rows_so_far": _total("rows_in", earlier),
+    }
+    return parts.withColumns({name: F.col(name) + added for name, added in additions.items()})

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.analytics import profile, sketches
 from playlens.jobs.explore import explore
-from playlens.plans.inputs import silver_of, table
+from playlens.layers.silver import clean_plays
+from playlens.plans.inputs import table
 from playlens.sources.workspace import Workspace
 
 
@@ -15,17 +16,19 @@ def explore_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time span and catalogue breadth of the play history."""
-    return profile.overview(table(spark, data_dir, "plays"))
+    plays = table(spark, data_dir, "plays")
+    return profile.overview(profile.tally(plays), profile.catalogue_size(plays))
 
 
 def plays_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled count and missing share of every play column."""
-    return profile.column_profile(table(spark, data_dir, "plays"))
+    plays = table(spark, data_dir, "plays")
+    return profile.column_profile(profile.tally(plays), dict(plays.dtypes))
 
 
 def platform_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of plays, listening time, and skip and shuffle rates per platform."""
-    return profile.platform_usage(table(spark, data_dir, "plays"))
+    return profile.platform_usage(profile.tally(table(spark, data_dir, "plays"), "platform"))
 
 
 def top_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +48,18 @@ def play_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and skip rate per calendar year."""
-    return profile.yearly_listening(table(spark, data_dir, "plays"))
+    return profile.yearly_listening(profile.tally(table(spark, data_dir, "plays"), "year"))
 
 
 def hourly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean listening time by hour of the day."""
-    return profile.hourly_listening(table(spark, data_dir, "plays"))
+    return profile.listening_by(profile.tally(table(spark, data_dir, "plays"), "hour"), "hour")
 
 
 def shuffle_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean listening time of shuffled against deliberately chosen plays."""
-    return profile.shuffle_listening(table(spark, data_dir, "plays"))
+    cells = profile.tally(table(spark, data_dir, "plays"), "shuffle")
+    return profile.listening_by(cells, "shuffle")
 
 
 def top_artists_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_track_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median duration and completion of each track."""
-    return sketches.track_medians(silver_of(spark, data_dir))
+    return sketches.track_medians(clean_plays(table(spark, data_dir, "plays")))
 
 
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:

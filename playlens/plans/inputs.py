@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.jobs.train import fit_and_save
 from playlens.layers.gold import build_gold
-from playlens.layers.silver import clean_plays
 from playlens.ml.examples import TrainingData
 from playlens.ml.grids import compact_models
 from playlens.sources.workspace import Workspace
@@ -18,12 +17,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def silver_of(spark: SparkSession, data_dir: str, name: str = "plays") -> DataFrame:
-    return clean_plays(table(spark, data_dir, name))
-
-
 def gold_of(spark: SparkSession, data_dir: str, *, names: bool = False) -> DataFrame:
-    return build_gold(silver_of(spark, data_dir), names=names)
+    return build_gold(table(spark, data_dir, "plays"), names=names)
 
 
 def workspace_with_gold(spark: SparkSession, data_dir: str, *, names: bool = False) -> Workspace:

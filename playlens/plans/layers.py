@@ -9,7 +9,7 @@ from playlens.layers.bronze import rejected_files
 from playlens.layers.gold import label_distribution
 from playlens.layers.silver import cleaning_audit
 from playlens.layers.track_stats import play_statistics
-from playlens.plans.inputs import gold_of, silver_of, table, workspace_with_gold
+from playlens.plans.inputs import gold_of, table, workspace_with_gold
 from playlens.schemas import GOLD
 from playlens.sources.workspace import Workspace
 
@@ -21,7 +21,7 @@ def ingest_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV exports that ingestion turns away, each with the reason."""
-    return rejected_files(table(spark, data_dir, "play_files")).drop("csv_text")
+    return rejected_files(table(spark, data_dir, "play_files"))
 
 
 def process_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,9 @@ def process_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid plays with their calendar, context and engagement columns."""
-    return store_silver(Workspace.scratch(spark), table(spark, data_dir, "plays"))
+    workspace = Workspace.scratch(spark)
+    store_silver(workspace, table(spark, data_dir, "plays"))
+    return workspace.silver.read()
 
 
 def silver_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def silver_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time range, duration statistics, behaviour rates and diversity of each track."""
-    return play_statistics(silver_of(spark, data_dir))
+    return play_statistics(table(spark, data_dir, "plays"))
 
 
 def gold_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +61,17 @@ def gold_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold table of the history, then merge the new plays into it."""
     gold = StoredGold(Workspace.scratch(spark))
-    gold.rebuild(silver_of(spark, data_dir))
+    gold.rebuild(table(spark, data_dir, "plays"))
     gold.merge(table(spark, data_dir, "new_plays"), delivery="new_plays")
     return gold.table.read().select(*GOLD, "added_plays", "change_kind")
 
 
 def engagement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tracks change label when the new plays join the history."""
-    history, additions = silver_of(spark, data_dir), silver_of(spark, data_dir, "new_plays")
+    history, additions = table(spark, data_dir, "plays"), table(spark, data_dir, "new_plays")
     return what_if.label_changes(history, additions)
 
 
 def engagement_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the labels depend on the assumed song length and on the thresholds."""
-    return what_if.settings_sweep(silver_of(spark, data_dir))
+    return what_if.settings_sweep(table(spark, data_dir, "plays"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlens.jobs import score
 from playlens.jobs.dashboard import export_latest_predictions, upsert_latest_predictions
 from playlens.layers.gold import build_gold
-from playlens.plans.inputs import silver_of, table, table_path, workspace_with_model
+from playlens.plans.inputs import table, table_path, workspace_with_model
 from playlens.schemas import PREDICTED, TRACK
 from playlens.scoring.advice import with_advice
 from playlens.scoring.features import batch_features, feature_skew
@@ -63,7 +63,7 @@ def train_serve_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the scoring-time features stray from the training-time ones on the new plays."""
     training, scoring = run_concurrently(
         spark,
-        lambda: build_gold(silver_of(spark, data_dir, "new_plays"), names=False),
+        lambda: build_gold(table(spark, data_dir, "new_plays"), names=False),
         lambda: scoring_features(spark, data_dir),
     )
     return feature_skew(training, scoring)

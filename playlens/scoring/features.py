@@ -16,8 +16,6 @@ from playlens.layers.silver import completion_rate
 from playlens.operators.distinct import Vocabulary
 from playlens.operators.frames import small_frame
 from playlens.schemas import FEATURES, PLAY_FIELDS, TRACK
-from playlens.scoring.validation import with_file_checks
-from playlens.sources.exports import typed_records
 from playlens.sources.scratch import materialize
 
 ASSUMED_PLATFORMS = 6
@@ -84,14 +82,12 @@ def batch_features(plays: DataFrame, song_ms: int = DEFAULTS.engagement.song_ms)
     return tracks.select(TRACK, *features)
 
 
-def features_per_file(files: DataFrame, song_ms: int = DEFAULTS.engagement.song_ms) -> DataFrame:
-    """The features of each track in each valid export, every file being a batch of its own."""
-    flags = {f"has_{name}": F.array_contains("header", name) for name in DEFAULTS_WITHOUT}
-    plays = typed_records(with_file_checks(files).withColumns(flags), F.col("is_valid"), *flags)
-    # A file is a single value that one task has just parsed, so its records fit one task again.
+def features_per_file(records: DataFrame, song_ms: int = DEFAULTS.engagement.song_ms) -> DataFrame:
+    """The features of each track in each screened export, every file being a batch of its own."""
+    # A file is a single value that one task has parsed, so its records fit one task again.
     # Partitioned by file, both aggregates and the window need no further shuffle.
-    by_file = plays.repartition("file_id")
-    keys = ["file_id", TRACK, *flags]
+    by_file = records.repartition("file_id")
+    keys = ["file_id", TRACK, *[f"has_{name}" for name in DEFAULTS_WITHOUT]]
     tracks = _own_features(by_file, keys, F.count_distinct("platform"), song_ms)
     most_plays = F.max("total_plays").over(Window.partitionBy("file_id"))
     features = _final_features(most_plays, lambda name: F.col(f"has_{name}"))

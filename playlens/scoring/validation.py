@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from playlens.functions.csv_text import parse_number
 from playlens.functions.numeric import holds
-from playlens.schemas import FEATURES, TRACK, InvalidInputError, require_columns
-from playlens.sources.exports import any_unreadable, split_exports
+from playlens.schemas import BRONZE, FEATURES, PLAY_FILES, TRACK, InvalidInputError, require_columns
+from playlens.sources.exports import any_unreadable, records_and_rejects, split_exports
 
 REQUIRED_PLAY_COLUMNS = (TRACK, "ms_played")
+OPTIONAL_PLAY_COLUMNS = ("skipped", "shuffle", "platform", "ts")
+# What scoring needs of the records of a valid export.
+SCORABLE_RECORDS = {
+    **{name: BRONZE[name] for name in ("file_id", *REQUIRED_PLAY_COLUMNS, *OPTIONAL_PLAY_COLUMNS)},
+    **{f"has_{name}": "boolean" for name in OPTIONAL_PLAY_COLUMNS},
+}
+INVALID_FILES = {**PLAY_FILES, "errors": "array<string>"}
 FILE_ERRORS = (
     "missing_required",
     "incomplete_features",
@@ -54,9 +61,13 @@ def validate_files(files: DataFrame) -> DataFrame:
     return with_file_checks(files).select("file_id", "record_count", *FILE_ERRORS, "is_valid")
 
 
-def invalid_files(files: DataFrame) -> DataFrame:
-    """The exports that cannot be scored, whole, each with the names of its `errors`."""
+def screen_for_scoring(files: DataFrame) -> DataFrame:
+    """The records of the valid exports, with a flag `has_<column>` for each optional column.
+
+    Each other file stays whole, as one row with the names of its `errors`.
+    """
     errors = F.array_compact(F.array(*[F.when(F.col(name), name) for name in FILE_ERRORS]))
-    # A generator rather than a filter, which Spark would push down and so split each file again.
-    if_invalid = F.explode(F.when(~F.col("is_valid"), F.array(errors)))
-    return with_file_checks(files).select(*files.columns, if_invalid.alias("errors"))
+    flags = {f"has_{name}": F.array_contains("header", name) for name in OPTIONAL_PLAY_COLUMNS}
+    judged = with_file_checks(files).withColumn("errors", F.when(~F.col("is_valid"), errors))
+    rows = records_and_rejects(judged.withColumns(flags), "errors", *flags)
+    return rows.select(*(SCORABLE_RECORDS | INVALID_FILES))

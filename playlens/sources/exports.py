@@ -71,16 +71,23 @@ def any_unreadable(name: str) -> Column:
     return F.exists("records", lambda record: is_unreadable(name, record[name]))
 
 
-def typed_records(exports: DataFrame, accepted: Column, *carried: str) -> DataFrame:
-    """One typed row per record of the split exports that are `accepted`, numbered within its file.
+def records_and_rejects(exports: DataFrame, fault: str, *carried: str) -> DataFrame:
+    """One typed row per record of the split exports whose column `fault` is null.
 
-    The test sits inside the generator because Spark would push a filter below the splitting and
-    so split every file again.
+    Records are numbered within their file. Each other file gives one row with its whole text.
     """
-    records = F.posexplode(F.when(accepted, F.col("records"))).alias("_at", "_record")
-    return exports.select("file_id", *carried, records).select(
-        "file_id",
-        (F.col("_at") + 1).cast("bigint").alias("record_no"),
-        *[typed_field(name, F.col("_record")[name]).alias(name) for name in PLAY_FIELDS],
-        *carried,
+    rejected = F.isnotnull(fault)
+    whole_file = {name: F.when(rejected, F.col(name)) for name in ("received_at", "csv_text")}
+    kept = [*carried, *whole_file, fault]
+    records = F.posexplode_outer(F.when(~rejected, F.col("records"))).alias("_at", "_record")
+    return (
+        exports.withColumns(whole_file)
+        .select("file_id", *kept, records)
+        .where(rejected | F.isnotnull("_at"))
+        .select(
+            "file_id",
+            (F.col("_at") + 1).cast("bigint").alias("record_no"),
+            *[typed_field(name, F.col("_record")[name]).alias(name) for name in PLAY_FIELDS],
+            *kept,
+        )
     )

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file systems."""
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,8 @@ class Location:
         return sorted(match.getPath().getName() for match in matches)
 
     def rename(self, target: "Location") -> None:
-        """Give this folder a name that is not taken yet."""
+        """Give this folder a path that is not taken yet."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
@@ -38,17 +40,17 @@ class Location:
         """Delete this folder. Only for folders that the calling object wrote itself."""
         self._system.delete(self._path, True)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_json(self, document: Any) -> None:
-        """Write a small document as a new file."""
-        stream = self._system.create(self._path, False)
-        try:
-            stream.write(json.dumps(document, indent=2).encode())
-        finally:
-            stream.close()
+        self.write_bytes(json.dumps(document, indent=2).encode())
 
     def read_json(self) -> Any:
-        stream = self._system.open(self._path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes())

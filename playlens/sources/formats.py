@@ -54,3 +54,12 @@ def read_files(
     texts = spark.read.csv(path, multiLine=line_breaks, nullValue=_NULL_MARKER, **_CSV_OPTIONS)
     declared = {name: kind for name, kind in (schema or {}).items() if name in texts.columns}
     return texts.withColumns({name: F.col(name).try_cast(kind) for name, kind in declared.items()})
+
+
+def read_stored(
+    spark: SparkSession, path: str, file_format: str, schema: Schema | None = None
+) -> DataFrame:
+    """Read what `write_files` wrote. A known schema saves Parquet the job that would find it."""
+    if file_format == "parquet" and schema:
+        return spark.read.schema(ddl(schema)).parquet(path)
+    return read_files(spark, path, file_format, schema)

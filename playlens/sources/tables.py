@@ -10,14 +10,15 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.numeric import holds
 from playlens.functions.times import utc_now
 from playlens.operators.frames import small_frame
 from playlens.schemas import Schema
 from playlens.sources.files import Location
-from playlens.sources.formats import format_of, read_files, write_files
+from playlens.sources.formats import format_of, read_files, read_stored, write_files
 
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
@@ -36,11 +37,8 @@ def checked_tag(tag: str) -> str:
     return tag
 
 
-def _commit(root: Location, name: str, write: Callable[[str], None]) -> Location:
-    pending, final = root / f"_pending-{new_tag()}", root / name
-    write(pending.path)
-    pending.rename(final)
-    return final
+def _pending(root: Location) -> Location:
+    return root / f"_pending-{new_tag()}"
 
 
 class VersionedFolder:
@@ -73,7 +71,10 @@ class VersionedFolder:
             return
         numbers = [int(name[1 : _VERSION_DIGITS + 1]) for name in self._versions()]
         name = f"v{max(numbers, default=0) + 1:0{_VERSION_DIGITS}d}"
-        self._own_versions.append(_commit(self.root, f"{name}-{tag}" if tag else name, write))
+        pending, version = _pending(self.root), self.root / (f"{name}-{tag}" if tag else name)
+        write(pending.path)
+        pending.rename(version)
+        self._own_versions.append(version)
 
     def discard_own_versions(self, keep: int) -> None:
         """Remove all but the last `keep` of the versions that this very object published."""
@@ -100,7 +101,7 @@ class SnapshotTable(VersionedFolder):
         self.publish(lambda path: write_files(frame, path, self.file_format), tag)
 
     def read(self) -> DataFrame:
-        return read_files(self.spark, self.current_path(), self.file_format, self.schema)
+        return read_stored(self.spark, self.current_path(), self.file_format, self.schema)
 
 
 class AppendTable:
@@ -115,29 +116,52 @@ class AppendTable:
     def exists(self) -> bool:
         return bool(self.root.names(f"{_ENTRY}=*"))
 
+    def entry(self, tag: str) -> Location:
+        """The folder of the rows that are appended under a tag."""
+        return self.root / f"{_ENTRY}={checked_tag(tag)}"
+
     def holds(self, tag: str) -> bool:
-        """Whether rows have been appended under this tag."""
-        return (self.root / f"{_ENTRY}={checked_tag(tag)}").exists()
+        return self.entry(tag).exists()
 
     def append(self, frame: DataFrame, tag: str | None = None) -> None:
-        tag = tag or new_tag()
-        if not self.holds(tag):
-            name = f"{_ENTRY}={tag}"
-            _commit(self.root, name, lambda path: write_files(frame, path, self.file_format))
+        entry = self.entry(tag or new_tag())
+        if not entry.exists():
+            pending = _pending(self.root)
+            write_files(frame, pending.path, self.file_format)
+            pending.rename(entry)
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows, or all but those appended under the tag `without`."""
         if self.schema and not self.exists():
             return small_frame(self.spark, [], self.schema)
-        rows = read_files(self.spark, self.root.path, self.file_format, self.schema)
+        rows = read_stored(self.spark, self.root.path, self.file_format, self.schema)
         if without is not None:
             rows = rows.where(F.col(_ENTRY).cast("string") != without)
         return rows.drop(_ENTRY)
 
     def read_entry(self, tag: str) -> DataFrame:
         """The rows appended under one tag."""
-        path = f"{self.root.path}/{_ENTRY}={checked_tag(tag)}"
-        return read_files(self.spark, path, self.file_format, self.schema)
+        entry = self.entry(tag)
+        if self.schema and not entry.exists():
+            return small_frame(self.spark, [], self.schema)
+        return read_stored(self.spark, entry.path, self.file_format, self.schema)
+
+
+def append_to_either(
+    frame: DataFrame, condition: Column, if_true: AppendTable, if_false: AppendTable
+) -> str:
+    """Compute `frame` once and divide its rows between two Parquet tables; return their tag.
+
+    Each table shows the columns of its own schema.
+    """
+    tag, pending = new_tag(), _pending(if_true.root)
+    frame.withColumn("side", holds(condition)).write.partitionBy("side").parquet(pending.path)
+    for side, table in (("true", if_true), ("false", if_false)):
+        rows = pending / f"side={side}"
+        if rows.exists():
+            rows.rename(table.entry(tag))
+    pending.remove()
+    return tag
 
 
 def read_dataset(

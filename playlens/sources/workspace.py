@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.operators.frames import small_frame
-from playlens.schemas import HISTORY, MODEL_METRICS, STORED_GOLD, Schema
+from playlens.schemas import BRONZE, HISTORY, MODEL_METRICS, STORED_GOLD, Schema
 from playlens.session import map_concurrently
 from playlens.sources.files import Location
 from playlens.sources.scratch import scratch_path
@@ -41,7 +41,7 @@ class Workspace:
 
     @property
     def bronze(self) -> AppendTable:
-        return self.log("data/bronze.parquet")
+        return self.log("data/bronze.parquet", BRONZE)
 
     @property
     def silver(self) -> SnapshotTable:

@@ -10,11 +10,15 @@ from playlens.schemas import PREDICTED, TRACK
 from playlens.sources.workspace import Workspace
 from playlens.streaming.runtime import RunningStream, refresh, start
 
-_DAY = ("model_used", "scored_date")
+_DAY = {"model_used": "string", "scored_date": "date"}
+_WEIGHTS = dict.fromkeys(PAIR_WEIGHTS, "bigint")
+_ANSWER_TALLIES = {TRACK: "string", PREDICTED: "string", **_DAY, "answers": "bigint"}
+_LABEL_TALLIES = {TRACK: "string", **_WEIGHTS}
+_CONFUSION_COUNTS = {**_DAY, PREDICTED: "string", **_WEIGHTS}
 
 
-def _summed(frame: DataFrame, keys: tuple[str, ...], counts: tuple[str, ...]) -> DataFrame:
-    return frame.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+def _summed_weights(frame: DataFrame, *keys: str) -> DataFrame:
+    return frame.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in PAIR_WEIGHTS])
 
 
 def stream_accuracy(
@@ -26,22 +30,23 @@ def stream_accuracy(
     per track instead, and adds only a batch's new pairs to the daily confusion counts: its answers
     with all labels so far, and its labels with the answers of earlier batches.
     """
-    answers = workspace.log("streams/accuracy/answer_tallies.parquet")
-    labels = workspace.log("streams/accuracy/label_tallies.parquet")
-    cells = workspace.snapshot("streams/accuracy/confusion_counts.parquet")
+    answers = workspace.log("streams/accuracy/answer_tallies.parquet", _ANSWER_TALLIES)
+    labels = workspace.log("streams/accuracy/label_tallies.parquet", _LABEL_TALLIES)
+    cells = workspace.snapshot("streams/accuracy/confusion_counts.parquet", _CONFUSION_COUNTS)
     quality = workspace.snapshot("streams/accuracy/daily_quality.parquet")
 
     def handle(batch: DataFrame, tag: str) -> None:
         answers.append(answer_tallies(batch, _DAY), tag)
         labels.append(label_tallies(batch), tag)
-        all_labels = _summed(labels.read(), (TRACK,), PAIR_WEIGHTS)
-        old_answers = _summed(answers.read(without=tag), (TRACK, PREDICTED, *_DAY), ("answers",))
+        new_answers, new_labels = answers.read_entry(tag), labels.read_entry(tag)
+        # The history is narrowed to the batch's tracks first, so a small batch does not shuffle it.
+        their_labels = _summed_weights(labels.read().join(new_answers, TRACK, "semi"), TRACK)
         pairs = [
-            weigh_pairs(answers.read_entry(tag).join(all_labels, TRACK)),
-            weigh_pairs(old_answers.join(labels.read_entry(tag), TRACK)),
+            weigh_pairs(new_answers.join(their_labels, TRACK)),
+            weigh_pairs(answers.read(without=tag).join(new_labels, TRACK)),
         ]
         known = [cells.read()] if cells.exists() else []
-        refresh(cells, _summed(union_all(known + pairs), (*_DAY, PREDICTED), PAIR_WEIGHTS), tag)
+        refresh(cells, _summed_weights(union_all(known + pairs), *_DAY, PREDICTED), tag)
         days = with_quality(confusion_matrices(cells.read(), _DAY))
         figures = days.select(*_DAY, "pair_count", "correct_count", "accuracy", "f1_macro")
         refresh(quality, figures, tag)

@@ -17,11 +17,10 @@ from playlens.operators.frames import small_frame
 
 NAN, INF = math.nan, math.inf
 
-PLAY_FILES = {"file_id": "bigint", "received_at": "timestamp_ntz", "csv_text": "string"}
 SCHEMAS = {
     "plays": schemas.PLAYS,
     "new_plays": schemas.PLAYS,
-    "play_files": PLAY_FILES,
+    "play_files": schemas.PLAY_FILES,
     "track_features": schemas.TRACK_FEATURES,
     "predictions": schemas.PREDICTIONS,
     "ground_truth": schemas.GROUND_TRUTH,

@@ -14,7 +14,7 @@ from playlens.layers.gold import build_gold, category_of
 from playlens.layers.silver import clean_plays
 from playlens.layers.track_stats import play_statistics
 from playlens.plans import dashboard
-from playlens.plans.inputs import silver_of
+from playlens.plans.inputs import table
 from playlens.schemas import STORED_GOLD, InvalidInputError
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -26,7 +26,7 @@ def plays_of(spark, rows):
 
 
 def gold_by_track(plays):
-    return {row.track_uri: row for row in build_gold(clean_plays(plays)).collect()}
+    return {row.track_uri: row for row in build_gold(plays).collect()}
 
 
 def test_white_space_is_that_of_unicode():
@@ -41,7 +41,8 @@ def test_missing_columns_are_named(spark):
 
 
 def test_cleaning_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
-    silver_of(spark, sample_dir).select("track_uri", "completion_rate").explain("formatted")
+    silver = clean_plays(table(spark, sample_dir, "plays"))
+    silver.select("track_uri", "completion_rate").explain("formatted")
     lines = capsys.readouterr().out.splitlines()
     [filters] = [line for line in lines if line.startswith("PushedFilters")]
     [columns] = [line for line in lines if line.startswith("ReadSchema")]
@@ -92,8 +93,8 @@ def test_thresholds_are_inclusive(spark):
 @pytest.mark.parametrize("duration_type", ["bigint", "double"])
 def test_completion_is_capped_before_its_median_is_taken(spark, duration_type):
     plays = plays_of(spark, [play(1, ms_played=105_000), play(2, ms_played=420_000)])
-    silver = clean_plays(plays.withColumn("ms_played", F.col("ms_played").cast(duration_type)))
-    stats = play_statistics(silver).first()
+    typed = plays.withColumn("ms_played", F.col("ms_played").cast(duration_type))
+    stats = play_statistics(typed).first()
     assert (stats.ms_played_median, stats.completion_rate_median) == (262_500, 0.75)
 
 
@@ -129,7 +130,7 @@ def test_merged_deliveries_equal_a_full_build_despite_a_stop(spark, workspace, m
 
     for plays, delivery in ((second, "second"), (third, "third"), (second, "second")):
         process.StoredGold(workspace).merge(plays, delivery)
-    whole = build_gold(clean_plays(plays_of(spark, rows)))
+    whole = build_gold(plays_of(spark, rows))
     assert_same_rows(workspace.gold.read().select(*STORED_GOLD).collect(), whole.collect())
 
 
@@ -139,5 +140,5 @@ def test_a_delivery_can_follow_a_full_build(spark, workspace):
     process.StoredGold(workspace).merge(plays_of(spark, [play(1, "superseded")]), "early")
     process.process_plays(workspace, plays_of(spark, rows[:60]))
     process.StoredGold(workspace).merge(plays_of(spark, rows[60:]), "late")
-    whole = build_gold(clean_plays(plays_of(spark, rows)))
+    whole = build_gold(plays_of(spark, rows))
     assert_same_rows(workspace.gold.read().select(*STORED_GOLD).collect(), whole.collect())
