@@ -64,7 +64,7 @@ def catalogue_size(plays: DataFrame) -> DataFrame:
     """One row: the exact numbers of distinct tracks, artists and albums."""
     # A scan of one column each is cheaper than one aggregate that repeats every row per column.
     sizes = {
-        name: plays.agg(F.count_distinct(column)).scalar()
+        name: row_count(plays.select(column).dropna().distinct())
         for name, column in CATALOGUE_COLUMNS.items()
     }
     return one_row(plays.sparkSession, sizes)

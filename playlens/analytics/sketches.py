@@ -8,7 +8,6 @@ from playlens.config import DEFAULTS
 from playlens.functions.numeric import or_zero
 from playlens.layers.silver import completion_rate
 from playlens.operators.frames import small_frame
-from playlens.operators.ranking import top_k
 from playlens.schemas import TRACK
 from playlens.sources.scratch import materialize
 
@@ -16,6 +15,8 @@ from playlens.sources.scratch import materialize
 DISTINCT_SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
+# Every task sends a sketch of the hottest track to the same place, so those are kept smaller.
+TRACK_MEDIAN_ACCURACY = 200
 # The count of a frequent item is off by less than 0.03% of the rows.
 TRACKED_ARTISTS = 10_000
 
@@ -61,7 +62,7 @@ def track_medians(silver: DataFrame, song_ms: int = DEFAULTS.engagement.song_ms)
     """Per track: the estimated median duration and completion."""
     medians = silver.groupBy(TRACK).agg(
         F.count("*").alias("total_plays"),
-        F.percentile_approx("ms_played", 0.5, QUANTILE_ACCURACY).alias("ms_played_median"),
+        F.percentile_approx("ms_played", 0.5, TRACK_MEDIAN_ACCURACY).alias("ms_played_median"),
     )
     completion = completion_rate("ms_played_median", song_ms)
     return medians.withColumn("completion_rate_median", completion)
@@ -77,6 +78,7 @@ def frequent_artists(plays: DataFrame, k: int = 15, tracked: int = TRACKED_ARTIS
     if len(leaders) < k:
         exact = top_artists(plays, k)
         return exact.select("place", "artist_name", F.col("play_count").alias("estimated_plays"))
-    schema = {"artist_name": "string", "estimated_plays": "bigint"}
-    estimates = small_frame(plays.sparkSession, leaders, schema)
-    return top_k(estimates, k, F.desc("estimated_plays"), "artist_name")
+    ranked = sorted(leaders, key=lambda leader: (-leader["count"], leader["item"]))
+    rows = [(place, *leader) for place, leader in enumerate(ranked, 1)]
+    schema = {"place": "int", "artist_name": "string", "estimated_plays": "bigint"}
+    return small_frame(plays.sparkSession, rows, schema)

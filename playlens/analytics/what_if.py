@@ -12,7 +12,7 @@ from playlens.layers.incremental import merge_totals, mergeable_totals
 from playlens.layers.silver import completion_rate
 from playlens.schemas import CATEGORY, SCORE, TRACK
 from playlens.session import map_concurrently
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import store_columns
 
 SONG_LENGTHS_MS = (180_000, 210_000, 240_000)
 THRESHOLD_PERCENTS = ((70, 40), (75, 45), (80, 50))
@@ -22,9 +22,9 @@ def label_changes(
     history: DataFrame, additions: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
     """Tracks per label before and after the raw plays `additions` join a `history`."""
-    old_totals = materialize(mergeable_totals(history, settings, names=False))
+    old_totals = store_columns(mergeable_totals(history, settings, names=False))
     added_totals = mergeable_totals(additions, settings, names=False)
-    new_totals = materialize(merge_totals(old_totals, added_totals))
+    new_totals = store_columns(merge_totals(old_totals, added_totals))
     before = score_tracks(old_totals, settings).select(
         TRACK, F.col(CATEGORY).alias("category_before"), F.col(SCORE).alias("score_before")
     )
@@ -79,10 +79,10 @@ def _scores_by_song_length(
         for song_ms in song_lengths
         for name, statistic in (("mean", F.avg), ("std", F.stddev_samp))
     ]
-    totals = materialize(track_totals(plays, settings, completions))
+    totals = store_columns(track_totals(plays, settings, completions))
 
     def score_at(song_ms: int) -> Column:
         own = own_score(f"mean_{song_ms}", f"std_{song_ms}")
         return CatalogueScale.of(totals, own).final_score(own).alias(f"score_{song_ms}")
 
-    return totals.select(*map_concurrently(silver.sparkSession, score_at, song_lengths))
+    return totals.select(*map_concurrently(plays.sparkSession, score_at, song_lengths))

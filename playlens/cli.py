@@ -7,21 +7,21 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playlens import schemas
 from playlens.config import Settings, load_settings
 from playlens.functions.times import time_literal, utc_now
-from playlens.jobs import deploy, score
+from playlens.jobs import dashboard, deploy, score
 from playlens.jobs.evaluate import evaluate_models
 from playlens.jobs.ingest import ingest_exports
 from playlens.jobs.monitor import CycleInput, run_cycle
 from playlens.jobs.process import StoredGold
-from playlens.jobs.retrain import retrain_on_alerts
+from playlens.jobs.retrain import learn_observed_labels, retrain_on_alerts
 from playlens.jobs.stages import STAGES, run_stages
 from playlens.plans.catalog import named_queries
 from playlens.session import session_builder
-from playlens.sources.exports import read_export_folder
+from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
 from playlens.sources.tables import SnapshotTable, read_dataset
 from playlens.sources.workspace import Workspace
@@ -34,6 +34,11 @@ log = logging.getLogger(__name__)
 
 Action = Callable[[Workspace, Settings, Namespace], DataFrame | dict | None]
 
+_SCORING_JOBS = {
+    "raw": score.score_plays,
+    "processed": score.score_features,
+    "exports": score.score_exports,
+}
 _STREAMS = {
     "silver": (stream_silver, schemas.PLAYS),
     "gold": (stream_gold, schemas.PLAYS),
@@ -61,18 +66,30 @@ def _evaluate(workspace: Workspace, settings: Settings, args: Namespace) -> Data
 
 
 def _predict(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
-    """Score raw plays or feature rows with a saved model."""
-    job = score.score_plays if args.data_type == "raw" else score.score_features
+    """Score raw plays, feature rows or a folder of exports with a saved model."""
     output = args.output or workspace.path("predictions.csv")
-    return job(workspace, args.input, output, args.model, settings)
+    return _SCORING_JOBS[args.data_type](workspace, args.input, output, args.model, settings)
+
+
+def _read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Predictions that carry no time count as made now."""
+    predictions = read_dataset(spark, path, {**schemas.PREDICTIONS, **schemas.FEATURE_FIELDS})
+    if "scored_at" in predictions.columns:
+        return predictions
+    return predictions.withColumn("scored_at", time_literal(utc_now()))
+
+
+def _latest(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
+    """Merge predictions into the dashboard's table of the latest one per model and track."""
+    predictions = _read_predictions(workspace.spark, args.input)
+    dashboard.upsert_latest_predictions(workspace, predictions, args.delivery)
+    return dashboard.export_latest_predictions(workspace)
 
 
 def _monitor(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
     """Run a monitoring cycle over predictions."""
     spark = workspace.spark
-    predictions = read_dataset(spark, args.input, {**schemas.PREDICTIONS, **schemas.FEATURE_FIELDS})
-    if "scored_at" not in predictions.columns:
-        predictions = predictions.withColumn("scored_at", time_literal(utc_now()))
+    predictions = _read_predictions(spark, args.input)
     features = predictions if set(schemas.FEATURES) & set(predictions.columns) else None
     if args.features:
         features = read_dataset(spark, args.features, schemas.TRACK_FEATURES)
@@ -88,9 +105,7 @@ def _health(workspace: Workspace, settings: Settings, args: Namespace) -> DataFr
 
 def _ingest(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Add new raw CSV exports to the bronze table."""
-    is_table = args.input.rstrip("/").endswith(".parquet")
-    read = read_dataset if is_table else read_export_folder
-    ingest_exports(workspace, read(workspace.spark, args.input))
+    ingest_exports(workspace, read_exports(workspace.spark, args.input))
 
 
 def _merge(workspace: Workspace, settings: Settings, args: Namespace) -> None:
@@ -107,6 +122,12 @@ def _retrain(workspace: Workspace, settings: Settings, args: Namespace) -> DataF
     return retrain_on_alerts(workspace, plays, truth, history, metrics, settings)
 
 
+def _learn_labels(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
+    """Fit and save a model of the observed labels in place of the computed ones."""
+    truth = read_dataset(workspace.spark, args.truth, schemas.GROUND_TRUTH)
+    return learn_observed_labels(workspace, workspace.gold.read(), truth, settings.training)
+
+
 def _stream(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job, schema = _STREAMS[args.table]
@@ -154,10 +175,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("evaluate", _evaluate, "tracks with features, in place of gold", needs_input=False)
 
     predict = add("predict", _predict, "Parquet or CSV rows to score")
-    predict.add_argument("--data-type", choices=("raw", "processed"), default="processed")
+    predict.add_argument("--data-type", choices=_SCORING_JOBS, default="processed")
     predict.add_argument("--output", help="folder for the CSV of predictions")
     predict.add_argument("--model", help="name of a saved model, or best")
 
+    latest = add("latest", _latest, "predictions, such as the output of predict")
+    latest.add_argument("--delivery", required=True, help="name under which it is merged only once")
+
     monitor = add("monitor", _monitor, "predictions, such as the output of predict")
     monitor.add_argument("--truth", help="observed labels")
     monitor.add_argument("--features", help="rows to check for drift, if not those of the input")
@@ -167,7 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
     merge = add("merge", _merge, "Parquet or CSV plays")
     merge.add_argument("--delivery", required=True, help="name under which it is merged only once")
     retrain = add("retrain", _retrain, "current plays, in place of plays_path", needs_input=False)
-    retrain.add_argument("--truth", required=True, help="observed labels")
+    for command in (retrain, add("learn-labels", _learn_labels)):
+        command.add_argument("--truth", required=True, help="observed labels")
 
     stream = add("stream", _stream, "folder to watch")
     stream.add_argument("table", choices=_STREAMS)

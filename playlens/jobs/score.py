@@ -14,6 +14,7 @@ from playlens.scoring import validation
 from playlens.scoring.advice import with_advice
 from playlens.scoring.features import batch_features, features_per_file, has_negative_duration
 from playlens.session import run_concurrently
+from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
 from playlens.sources.scratch import materialize
 from playlens.sources.tables import SnapshotTable, append_to_either, new_tag, read_dataset
@@ -68,6 +69,19 @@ def score_features(
     return _deliver(workspace, _predict(model, fill_with_zero(rows)), output_path, settings)
 
 
+def score_exports(
+    workspace: Workspace,
+    input_path: str,
+    output_path: str,
+    model_name: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """As `score_plays` for many raw exports at once, each a batch with its own columns."""
+    model = load_model(workspace, model_name or settings.default_model)
+    features = prepare_exports(workspace, read_exports(workspace.spark, input_path), settings)
+    return _deliver(workspace, with_advice(_predict(model, features)), output_path, settings)
+
+
 def prepare_exports(
     workspace: Workspace, files: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -80,7 +94,7 @@ def prepare_exports(
 
 
 def _predict(model: Classifier, features: DataFrame) -> DataFrame:
-    keys = [name for name in (TRACK, "batch_date") if name in features.columns]
+    keys = [name for name in ("file_id", TRACK, "batch_date") if name in features.columns]
     answers = model.predict(features.select(*keys, *FEATURES))
     return answers.select(*keys, *ANSWER_COLUMNS, F.lit(model.name).alias("model_used"), *FEATURES)
 

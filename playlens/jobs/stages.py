@@ -26,6 +26,8 @@ from playlens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# As `plays_path`, this stands for what has been ingested into the workspace.
+BRONZE_INPUT = "bronze"
 STAGES = ("eda", "processing", "training", "evaluation", "dashboard", "deployment")
 STAGE_RECORD = {
     "stage_no": "int",
@@ -51,6 +53,8 @@ class _Stages:
     def plays(self) -> DataFrame:
         """The raw plays. Text is parsed once and stored, so that later scans can skip columns."""
         path = self.settings.plays_path
+        if path == BRONZE_INPUT:
+            return self.workspace.bronze.read()
         plays = read_plays(self.workspace.spark, path, self.settings)
         if format_of(path) == "parquet":
             return plays

@@ -17,7 +17,7 @@ from playlens.functions.text import strip
 from playlens.layers.silver import enrich_plays, vocabulary
 from playlens.operators.distinct import Vocabulary
 from playlens.schemas import CATEGORY, NAME_COLUMNS, SCORE, SPLIT, STORED_GOLD, TRACK
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import store_columns
 
 # The weight of each component in the raw engagement score.
 SCORE_WEIGHTS = {
@@ -175,7 +175,7 @@ def build_gold(
     plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement, *, names: bool = True
 ) -> DataFrame:
     """The gold table of raw plays. Without `names`, no text but the key is aggregated."""
-    totals = materialize(track_totals(plays, settings, first_names(plays) if names else ()))
+    totals = store_columns(track_totals(plays, settings, first_names(plays) if names else ()))
     gold = score_tracks(totals, settings)
     return gold.select(*[name for name in STORED_GOLD if name in gold.columns])
 

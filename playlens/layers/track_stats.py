@@ -7,15 +7,15 @@ from playlens.config import DEFAULTS, EngagementSettings
 from playlens.functions.numeric import share_true
 from playlens.layers.gold import track_totals
 from playlens.layers.silver import completion_rate, enrich_plays, vocabulary
-from playlens.operators.quantiles import bounded_distribution, distribution, quantile
+from playlens.operators.quantiles import quantile, skewed_distribution
+from playlens.operators.skew import hot_keys
 from playlens.schemas import TRACK
+from playlens.sources.scratch import store_columns
 
 
-def _medians(silver: DataFrame, song_ms: int) -> DataFrame:
-    # Whole milliseconds up to the longest valid play give even the hottest track at most
-    # 1,800,001 distinct durations. Fractional ones have no such cap.
-    whole = dict(silver.dtypes)["ms_played"] in ("int", "bigint")
-    durations = (bounded_distribution if whole else distribution)(silver, [TRACK], "ms_played")
+def _medians(silver: DataFrame, totals: DataFrame, song_ms: int) -> DataFrame:
+    hot = hot_keys(totals.select(TRACK, F.col("total_plays").alias("count")))
+    durations = skewed_distribution(silver, [TRACK], "ms_played", hot)
     return durations.groupBy(TRACK).agg(
         quantile("ms_played", 0.5).alias("ms_played_median"),
         quantile(completion_rate("ms_played", song_ms), 0.5).alias("completion_rate_median"),
@@ -26,19 +26,17 @@ def play_statistics(
     plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
     """Per track of raw plays: time range, duration statistics, behaviour rates and diversity."""
-    totals = track_totals(
-        plays,
-        settings,
-        [
-            F.min("ms_played").alias("ms_played_min"),
-            F.max("ms_played").alias("ms_played_max"),
-            F.avg("individual_engagement_score").alias("avg_individual_engagement"),
-            share_true("skipped").alias("skip_rate"),
-            share_true("shuffle").alias("shuffle_rate"),
-            vocabulary(plays, "reason_start").count().alias("start_reason_diversity"),
-        ],
-    )
-    return totals.join(_medians(enrich_plays(plays, settings), settings.song_ms), TRACK).select(
+    extra = [
+        F.min("ms_played").alias("ms_played_min"),
+        F.max("ms_played").alias("ms_played_max"),
+        F.avg("individual_engagement_score").alias("avg_individual_engagement"),
+        share_true("skipped").alias("skip_rate"),
+        share_true("shuffle").alias("shuffle_rate"),
+        vocabulary(plays, "reason_start").count().alias("start_reason_diversity"),
+    ]
+    totals = store_columns(track_totals(plays, settings, extra))
+    medians = _medians(enrich_plays(plays, settings), totals, settings.song_ms)
+    return totals.join(medians, TRACK).select(
         TRACK,
         "total_plays",
         "ts_min",

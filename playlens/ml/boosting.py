@@ -21,7 +21,7 @@ from playlens.ml.features import position_in
 from playlens.ml.passes import add_up, in_chunks
 from playlens.ml.trees import BINS, Trees, level_nodes, softmax, to_bins
 from playlens.schemas import CATEGORY, LABELS
-from playlens.sources.scratch import materialize
+from playlens.sources.scratch import cached, materialize
 
 MAX_DEPTH = 10
 # Fits share passes as long as their trees have no more leaves than this together. That bounds the
@@ -227,14 +227,16 @@ def _gain(sums: np.ndarray) -> np.ndarray:
 
 
 def _grow(rows: DataFrame, partitions: int, edges: np.ndarray, growers: Sequence[_Grower]) -> None:
-    chunks, stored_at = materialize(_first_chunks(rows, edges, len(growers))), 0
-    passes = max(grower.problem.trees + grower.problem.depth - 1 for grower in growers)
-    for pass_no in range(passes):
-        requests = [grower.request(pass_no, stored_at) for grower in growers]
-        for grower, histograms in zip(growers, _one_pass(chunks, partitions, requests)):
-            grower.advance(pass_no, histograms)
-        if pass_no == stored_at + PASSES_PER_CHECKPOINT:
-            chunks, stored_at = materialize(_brought_up_to_date(chunks, requests)), pass_no
+    passes = range(max(grower.problem.trees + grower.problem.depth - 1 for grower in growers))
+    chunks = _first_chunks(rows, edges, len(growers))
+    for start in passes[::PASSES_PER_CHECKPOINT]:
+        end = start + PASSES_PER_CHECKPOINT
+        with cached(materialize(chunks)) as stored:
+            for pass_no in passes[start:end]:
+                requests = [grower.request(pass_no, start) for grower in growers]
+                for grower, histograms in zip(growers, _one_pass(stored, partitions, requests)):
+                    grower.advance(pass_no, histograms)
+        chunks = _brought_up_to_date(stored, [grower.request(end, start) for grower in growers])
 
 
 def _first_chunks(rows: DataFrame, edges: np.ndarray, fits: int) -> DataFrame:

@@ -30,6 +30,8 @@ from playlens.sources.files import Location
 
 DEEPEST_TREE = 30
 NETWORK_TOLERANCE = 1e-4
+# Each partition sends MLlib statistics of a fixed size, which fewer rows than this do not pay for.
+MLLIB_PARTITION_ROWS = 8_000
 
 
 class _MllibClassifier(Classifier):
@@ -64,11 +66,15 @@ class _MllibClassifier(Classifier):
         scaled = ", ".join(map(card.scaling.sql, card.features))
         return array_to_vector(F.expr(f"array({scaled})")).alias("_vector")
 
-    @staticmethod
-    def _label(card: ModelCard) -> Column:
+    @classmethod
+    def _labelled_vectors(
+        cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard
+    ) -> DataFrame:
         # Declaring the number of classes saves MLlib a pass to find it.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": len(card.classes)}}
-        return position_in(card.classes, CATEGORY).cast("double").alias("label", metadata=metadata)
+        label = position_in(card.classes, CATEGORY).cast("double").alias("label", metadata=metadata)
+        rows = examples.rows(blocks).coalesce(max(1, card.fit_tracks // MLLIB_PARTITION_ROWS))
+        return rows.select(cls._vector(card), label)
 
     def _with_chances(self, frame: DataFrame) -> DataFrame:
         scored = self.fitted.transform(frame.select("*", self._vector(self.card)))
@@ -82,6 +88,19 @@ class _MllibClassifier(Classifier):
         return cls.model_type.read().session(folder.spark).load((folder / "model").path)
 
 
+class _ForestModel(classification.RandomForestClassificationModel):
+    """Wraps its trees only when asked; the base class spends 90 JVM calls on each at once."""
+
+    @property
+    def trees(self) -> list[classification.DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _ForestEstimator(classification.RandomForestClassifier):
+    def _create_model(self, java_model: Any) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 class RandomForest(_MllibClassifier):
     """Settings: `trees`, `depth`, `leaf_size` and `balanced`."""
 
@@ -94,8 +113,8 @@ class RandomForest(_MllibClassifier):
     def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
         settings = card.settings
         weights = examples.class_weights(blocks, settings.get("balanced", False))
-        weight = F.lit(list(weights.values()))[position_in(card.classes, CATEGORY)].alias("weight")
-        forest = classification.RandomForestClassifier(
+        weight = F.lit(list(weights.values()))[F.col("label").cast("int")]
+        forest = _ForestEstimator(
             numTrees=settings["trees"],
             maxDepth=settings["depth"] or DEEPEST_TREE,
             minInstancesPerNode=settings.get("leaf_size", 1),
@@ -104,7 +123,8 @@ class RandomForest(_MllibClassifier):
             seed=card.seed,
             **cls.columns,
         )
-        return forest.fit(examples.rows(blocks).select(cls._vector(card), cls._label(card), weight))
+        vectors = cls._labelled_vectors(examples, blocks, card)
+        return forest.fit(vectors.withColumn("weight", weight))
 
     def _importances(self) -> Sequence[float]:
         return self.fitted.featureImportances.toArray()
@@ -127,7 +147,7 @@ class NeuralNet(_MllibClassifier):
             seed=card.seed,
             **cls.columns,
         )
-        return network.fit(examples.rows(blocks).select(cls._vector(card), cls._label(card)))
+        return network.fit(cls._labelled_vectors(examples, blocks, card))
 
     def importances(self) -> dict[str, float]:
         return {}

@@ -19,6 +19,7 @@ from playlens.ml.examples import Examples
 from playlens.ml.features import position_in
 from playlens.ml.passes import add_up, in_chunks
 from playlens.schemas import CATEGORY, LABELS
+from playlens.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +72,14 @@ def fit_all(examples: Examples, problems: Sequence[Problem]) -> list[Fit]:
     )
     searches = [_NewtonSearch(examples, problem) for problem in problems]
     unfinished = searches
-    for _ in range(MAX_PASSES):
-        for search, sums in zip(unfinished, _one_pass(rows, examples.partitions, unfinished)):
-            search.advance(*sums)
-        unfinished = [search for search in unfinished if not search.finished]
-        if not unfinished:
-            break
-    else:
+    with cached(rows):
+        for _ in range(MAX_PASSES):
+            for search, sums in zip(unfinished, _one_pass(rows, examples.partitions, unfinished)):
+                search.advance(*sums)
+            unfinished = [search for search in unfinished if not search.finished]
+            if not unfinished:
+                break
+    if unfinished:
         log.warning("%d logistic models had not converged at the last pass", len(unfinished))
     return [search.best for search in searches]
 

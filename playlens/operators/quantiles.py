@@ -28,8 +28,25 @@ def distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 def bounded_distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """As `distribution`, but cheaper, for groups with a known cap on their distinct values."""
+    return _ranked_by_group(_value_counts(frame, group, value), group, value)
+
+
+def skewed_distribution(
+    frame: DataFrame, group: Sequence[str], value: str, hot: DataFrame | None
+) -> DataFrame:
+    """As `distribution`, for many groups of which only the `hot_keys` need to be cut apart."""
+    counts = _value_counts(frame, group, value)
+    if hot is None:
+        return _ranked_by_group(counts, group, value)
+    marked = counts.join(hot, list(group), "left")
+    small = _ranked_by_group(marked.where(F.isnull("count")), group, value).drop("count")
+    large = running_total(marked.where(F.isnotnull("count")), group, [value], "rows")
+    return small.unionByName(large.select(small.columns))
+
+
+def _ranked_by_group(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     whole_group = Window.partitionBy(*group)
-    return _value_counts(frame, group, value).withColumns(
+    return counts.withColumns(
         {
             "rows_before": F.sum("rows").over(whole_group.orderBy(value)) - F.col("rows"),
             "rows_total": F.sum("rows").over(whole_group),

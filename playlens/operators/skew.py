@@ -1,4 +1,4 @@
-"""Many-to-one joins that do not send all rows of a hot key to one task."""
+"""Finding hot keys, and many-to-one joins that do not send all rows of one to a single task."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlens.operators.frames import fetch_if_small
 from playlens.sources.scratch import materialize
 
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
@@ -23,6 +23,19 @@ def join_group_summary(
     return rows.join(F.broadcast(fetched), list(keys))
 
 
+def hot_keys(sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """The keys whose `count` is too much for one task, ready to broadcast; `None` without any.
+
+    Only the `MAX_HOT_KEYS` largest are given. Any further key has less than that fraction of all
+    rows, and is left to the ordinary path.
+    """
+    hottest = sizes.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
+    found = hottest.limit(MAX_HOT_KEYS).toArrow()
+    if found.num_rows == 0:
+        return None
+    return F.broadcast(sizes.sparkSession.createDataFrame(found, sizes.schema))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -35,30 +48,22 @@ def salted_join(
 
     A key with more than `rows_per_task` facts is split into as many salts as it needs, and only
     its lookup row is repeated. The salt is a hash of the row, so a retried task sends every row
-    to the same place. The hot keys are broadcast, and there are at most `MAX_HOT_KEYS` of them;
-    any further key has less than that fraction of the facts and joins unsalted.
+    to the same place.
 
     Equal rows share a salt, so tally heavy repeats first. The input of such a tally can be passed
     as `counted_on`, since keys are cheaper to count there.
     """
     keys = list(keys)
-    hottest = (
-        (facts if counted_on is None else counted_on)
-        .groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    found = hottest.toArrow()
-    if found.num_rows == 0:
+    counted = facts if counted_on is None else counted_on
+    hot = hot_keys(counted.groupBy(keys).count(), rows_per_task)
+    if hot is None:
         return facts.join(lookup, keys)
-    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(found, hottest.schema))
+    hot = hot.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot_keys, keys, "left").select(
+    spread = facts.join(hot, keys, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
     )
-    repeated = lookup.join(hot_keys, keys, "left").select(
+    repeated = lookup.join(hot, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return spread.join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -29,6 +29,13 @@ def score_feature_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.score_features(workspace, table_path(data_dir, "track_features"), output)
 
 
+def score_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted label and investment advice for each track of each valid raw export."""
+    workspace = workspace_with_model(spark, data_dir)
+    output = workspace.path("predictions.csv")
+    return score.score_exports(workspace, table_path(data_dir, "play_files"), output)
+
+
 def validate_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What, if anything, keeps each raw export from being scored."""
     return validate_files(table(spark, data_dir, "play_files"))

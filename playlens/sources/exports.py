@@ -15,8 +15,10 @@ _PARSERS = {
 }
 
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files below a folder as exports. A file's id is a hash of its path."""
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """A `.parquet` table of exports, or the CSV files below a folder with their paths' hashes."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),

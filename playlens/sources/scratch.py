@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +32,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now, once, into a reliable checkpoint that outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store_columns(frame: DataFrame) -> DataFrame:
+    """As `materialize`, but as Parquet, for a wide frame whose readers each need only a part."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors during a series of passes; lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -8,6 +8,7 @@ import yaml
 
 from playlens.cli import main
 from playlens.jobs import deploy, stages
+from playlens.jobs.dashboard import LATEST_PREDICTIONS
 from playlens.jobs.train import CONFIGURATION
 from playlens.plans.catalog import plain_sql
 from playlens.plans.inputs import table_path
@@ -90,6 +91,26 @@ def test_a_csv_history_is_processed_and_extended(playlens, workspace, tmp_path):
     assert sorted(totals) == [("a", 2, "kept"), ("b", 2, "updated"), ("c", 1, "inserted")]
 
 
+def test_ingested_exports_are_processed(playlens, workspace, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name, tracks in (("monday", "aab"), ("tuesday", "bc")):
+        plays = [made_up.play(at, track) for at, track in enumerate(tracks)]
+        (folder / f"{name}.csv").write_text(made_up.csv_text(plays), newline="")
+        assert playlens("ingest", "--input", folder) == 0
+    assert playlens("run", "--stages", "processing", "--input", "bronze") == 0
+    totals = workspace.gold.read().select("track_uri", "total_plays").collect()
+    assert sorted(totals) == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_fresh_predictions_become_the_latest(playlens, deployed, odd_dir):
+    assert playlens("predict", "--input", table_path(odd_dir, "track_features")) == 0
+    assert playlens("latest", "--input", deployed.path("predictions.csv"), "--delivery", "a") == 0
+    latest = deployed.snapshot(f"{LATEST_PREDICTIONS}.parquet").read().collect()
+    delivered = {row.get("track_uri") for row in made_up.odd_tables()["track_features"]}
+    assert sorted(row.track_uri for row in latest) == sorted(delivered - {None})
+
+
 def test_a_named_query_is_stored(spark, playlens, odd_dir, tmp_path):
     output = tmp_path / "usage.parquet"
     assert playlens("query", "platform_usage", "--input", odd_dir, "--output", output) == 0

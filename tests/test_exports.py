@@ -17,7 +17,7 @@ from playlens.jobs.score import QUARANTINED_FILES, prepare_exports
 from playlens.plans import layers, scoring
 from playlens.plans.catalog import plain_sql
 from playlens.schemas import FEATURES, PLAY_FIELDS
-from playlens.sources.exports import read_export_folder
+from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -209,7 +209,7 @@ def test_files_on_disk_are_ingested_or_read_directly(spark, workspace, tmp_path,
     def records_of(content):
         return [[*typed(row).values()] for row in csv.DictReader(io.StringIO(content, newline=""))]
 
-    ingested = ingest_exports(workspace, read_export_folder(spark, str(file.parent)))
+    ingested = ingest_exports(workspace, read_exports(spark, str(file.parent)))
     assert_same_rows(ingested.select(*PLAY_FIELDS).collect(), records_of(text))
     direct = read_plays(spark, str(file))
     assert_same_rows(direct.collect(), records_of(text.replace(line_end, "\n")))

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlens.operators import quantiles
 from playlens.operators.distinct import MASK_BITS, Vocabulary
 from playlens.operators.frames import small_frame, with_scalars
 from playlens.operators.histogram import histogram, value_range
 from playlens.operators.ordered import SLICE, cut_into_slices, running_total, with_position
-from playlens.operators.quantiles import bounded_distribution, distribution, quantile
-from playlens.operators.skew import join_group_summary, salted_join
+from playlens.operators.quantiles import bounded_distribution, distribution, quantile, summarize
+from playlens.operators.skew import hot_keys, join_group_summary, salted_join
 from playlens.operators.trailing import trailing_totals
 from tests.compare import assert_same_rows
 
@@ -53,7 +54,13 @@ def test_positions_follow_code_points(spark):
     assert_same_rows(placed.select("name", "position", "group_size").collect(), expected)
 
 
-@pytest.mark.parametrize("counted", [distribution, bounded_distribution])
+def with_hot_keys_sliced(frame, group, value):
+    hot = hot_keys(frame.groupBy(group).count(), rows_per_task=100)
+    assert [row.key for row in hot.collect()] == ["hot"]
+    return quantiles.skewed_distribution(frame, group, value, hot)
+
+
+@pytest.mark.parametrize("counted", [distribution, bounded_distribution, with_hot_keys_sliced])
 def test_quantiles_equal_numpy(spark, rows, counted):
     fractions = [0, 0.25, 0.5, 0.9, 1]
     numbers = small_frame(spark, [*rows, ("hot", None, 0), ("only null", None, 0)], NUMBERS)
@@ -65,6 +72,27 @@ def test_quantiles_equal_numpy(spark, rows, counted):
     assert_same_rows(groups.agg(*[quantile("value", p) for p in fractions]).collect(), expected)
 
 
+@pytest.mark.parametrize("lowered", [None, "MAX_WINDOW_ROWS", "MAX_SKETCHED_GROUPS"])
+def test_bracketed_quantiles_equal_numpy(spark, monkeypatch, lowered):
+    if lowered:
+        monkeypatch.setattr(quantiles, lowered, 2)
+    dice, fractions = np.random.default_rng(3), {"low": 0, "q1": 0.25, "median": 0.5, "top": 1}
+    groups = {
+        "smooth": dice.normal(size=30_000),
+        "just large enough": np.sort(dice.lognormal(size=quantiles.SKETCH_ACCURACY + 1)),
+        "median in a gap": np.repeat([-0.0, 0.0, 5.0, 1e300], 3_000),
+        "small": np.array([1.0, 4.0]),
+    }
+    rows = [(key, value) for key, values in groups.items() for value in [*values.tolist(), None]]
+    numbers = small_frame(spark, [*rows, ("only null", None)], {"key": "string", "value": "double"})
+    expected = [
+        (key, *np.quantile(values, [*fractions.values()]).tolist(), len(values))
+        for key, values in groups.items()
+    ]
+    found = summarize(numbers, ["key"], "value", fractions, F.count("value").alias("size"))
+    assert_same_rows(found.collect(), expected)
+
+
 @pytest.mark.parametrize(
     ("values", "counts"),
     [
@@ -108,10 +136,11 @@ def test_salting_and_broadcasting_change_no_row(spark, rows):
 
 def test_trailing_window_is_open_at_its_start(spark):
     dice, start, length = random.Random(2), datetime(1969, 12, 29), timedelta(days=2)
+    seconds = [0, 2, 1800, 3600]
     series = [
         (
             dice.choice("aab"),
-            start + timedelta(dice.randrange(7), dice.choice([0, 1800, 3600]), dice.randint(-1, 1)),
+            start + timedelta(dice.randrange(7), dice.choice(seconds), dice.randint(-1, 1)),
             dice.random(),
         )
         for _ in range(200)

@@ -10,7 +10,6 @@ from playlens.jobs import dashboard, score
 from playlens.jobs.evaluate import FOLDER, evaluate_models
 from playlens.ml.store import ModelStore
 from playlens.plans.catalog import plain_sql
-from playlens.plans.dashboard import publish_dashboard_datasets
 from playlens.plans.inputs import table, table_path
 from playlens.schemas import CATEGORY, FEATURES, TRACK, InvalidInputError
 from playlens.scoring.features import batch_features
@@ -108,18 +107,6 @@ def test_evaluations_are_kept_side_by_side_and_need_labels_for_quality(deployed,
     assert steadiness["pair_count"] == len(answers)
 
 
-def test_the_published_csv_keeps_awkward_names(spark, odd_dir):
-    sql = f"""
-        SELECT track_uri, track_name_first AS track_name, artist_name_first AS artist_name,
-            final_engagement_score AS engagement_score, engagement_category,
-            completion_rate_score AS completion_rate, skip_resistance_score AS skip_resistance,
-            context_preference_score AS context_preference, total_plays, popularity_score,
-            data_split
-        FROM ({plain_sql("gold_tracks")})
-    """
-    assert_matches_sql(publish_dashboard_datasets(spark, odd_dir), odd_dir, sql)
-
-
 def test_the_published_json_holds_the_reports(spark, deployed, sample_dir):
     deployed.metrics.replace(table(spark, sample_dir, "model_metrics"))
     assert dashboard.publish_datasets(deployed).columns[:2] == ["Track_URI", "Track_Name"]
