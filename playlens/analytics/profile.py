@@ -45,9 +45,12 @@ def _play_pct(cells: DataFrame) -> Column:
     return percent("play_count", cells.agg(_plays()).scalar()).alias("play_pct")
 
 
+def _in_minutes(mean_ms: Column) -> Column:
+    return (mean_ms / MS_PER_MINUTE).alias("mean_minutes")
+
+
 def _mean_minutes() -> Column:
-    mean = F.try_divide(F.sum("ms_sum"), F.sum("ms_played_filled"))
-    return (mean / MS_PER_MINUTE).alias("mean_minutes")
+    return _in_minutes(F.try_divide(F.sum("ms_sum"), F.sum("ms_played_filled")))
 
 
 def _rate(flag: str) -> Column:
@@ -154,7 +157,8 @@ def summary(
 
 def top_artists(plays: DataFrame, k: int = 15) -> DataFrame:
     """The `k` most played artists, with mean listening time and a short chart label."""
-    artists = listening_by(tally(plays, "artist_name"), "artist_name")
+    by_artist = plays.dropna(subset="artist_name").groupBy("artist_name")
+    artists = by_artist.agg(F.count("*").alias("play_count"), _in_minutes(F.avg("ms_played")))
     winners = top_k(artists, k, F.desc("play_count"), "artist_name")
     return winners.withColumn("chart_label", shorten(F.col("artist_name"), CHART_LABEL_LENGTH))
 
@@ -195,7 +199,7 @@ def duration_summary(plays: DataFrame) -> DataFrame:
         "q3_ms",
         "max_ms",
         (F.col("median_ms") / MS_PER_MINUTE).alias("median_minutes"),
-        (F.col("mean_ms") / MS_PER_MINUTE).alias("mean_minutes"),
+        _in_minutes(F.col("mean_ms")),
         "shuffle_pct",
         "skip_pct",
     )
@@ -203,7 +207,7 @@ def duration_summary(plays: DataFrame) -> DataFrame:
 
 def duration_histogram(plays: DataFrame, bins: int = 50) -> DataFrame:
     """The durations in equal bins, in minutes, with their mean as a marker."""
-    mean = (F.avg("ms_played") / MS_PER_MINUTE).alias("mean_minutes")
+    mean = _in_minutes(F.avg("ms_played"))
     extent = plays.agg(*value_range("ms_played", MS_PER_MINUTE / 2), mean)
     durations = with_scalars(plays.select("ms_played"), extent)
     return histogram(durations, ["mean_minutes"], "ms_played", bins, settle=False).select(

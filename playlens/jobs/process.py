@@ -1,14 +1,14 @@
 """The processing jobs: raw plays into the silver and gold tables, in full or by delivery."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.layers.gold import label_distribution, score_tracks
 from playlens.layers.incremental import merge_totals, mergeable_totals
 from playlens.layers.silver import clean_plays, cleaning_counts
-from playlens.operators.frames import nested, row_count, small_frame
-from playlens.schemas import PLAY_FIELDS, STORED_GOLD, InvalidInputError, require_columns
+from playlens.operators.frames import nested, row_count
+from playlens.schemas import STORED_GOLD, InvalidInputError
 from playlens.session import run_concurrently
 from playlens.sources.tables import read_dataset
 from playlens.sources.workspace import Workspace
@@ -27,20 +27,16 @@ def read_gold(workspace: Workspace, path: str | None = None) -> DataFrame:
 def store_silver(
     workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
-    """Replace the silver table by the cleaned plays. Returns one row that counts what was removed.
-
-    The counts are taken during the write, so they cost no scan.
-    """
-    require_columns(plays, PLAY_FIELDS, "plays")
-    audit, counts = Observation(), cleaning_counts()
-    workspace.silver.replace(clean_plays(plays.observe(audit, *counts), settings))
-    schema, observed = dict(plays.agg(*counts).dtypes), audit.get
-    return small_frame(workspace.spark, [[observed[name] for name in schema]], schema)
+    """Replace the silver table by the cleaned plays, and return it."""
+    workspace.silver.replace(clean_plays(plays, settings))
+    return workspace.silver.read()
 
 
-def layer_report(audit: DataFrame, gold: DataFrame) -> DataFrame:
+def layer_report(plays: DataFrame, gold: DataFrame) -> DataFrame:
     """One row: what cleaning removed, the size of each layer, and tracks per split and label."""
-    return audit.withColumns(
+    # An `Observation` would save this scan, but in Spark 4.1 it leaves the session unserializable,
+    # after which MLlib's two-class models fail to predict.
+    return plays.agg(*cleaning_counts()).withColumns(
         {
             "gold_rows": row_count(gold),
             "gold_columns": F.lit(len(gold.columns)),
@@ -94,7 +90,7 @@ def process_plays(
     workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
     """Replace silver, gold, the CSV copy of gold and the layer report; return the gold table."""
-    audit, _ = run_concurrently(
+    run_concurrently(
         workspace.spark,
         lambda: store_silver(workspace, plays, settings),
         lambda: StoredGold(workspace, settings).rebuild(plays),
@@ -103,6 +99,6 @@ def process_plays(
     run_concurrently(
         workspace.spark,
         lambda: workspace.gold_csv.replace(gold),
-        lambda: workspace.snapshot(LAYER_REPORT).replace(layer_report(audit, gold)),
+        lambda: workspace.snapshot(LAYER_REPORT).replace(layer_report(plays, gold)),
     )
     return gold

@@ -82,7 +82,7 @@ def enrich_plays(plays: DataFrame, settings: EngagementSettings) -> DataFrame:
 
 
 def cleaning_counts() -> list[Column]:
-    """Aggregates over raw plays that account for every row; fit for `agg` and for `observe`."""
+    """Aggregates over raw plays that account for every row."""
     initial = F.count("*")
     incomplete = F.count_if(~_is_complete())
     implausible = F.count_if(_is_complete() & ~_has_plausible_duration())

@@ -71,7 +71,7 @@ class _MllibClassifier(Classifier):
         cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard
     ) -> DataFrame:
         # Declaring the number of classes saves MLlib a pass to find it.
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(card.classes)}}
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
         label = position_in(card.classes, CATEGORY).cast("double").alias("label", metadata=metadata)
         rows = examples.rows(blocks).coalesce(max(1, card.fit_tracks // MLLIB_PARTITION_ROWS))
         return rows.select(cls._vector(card), label)

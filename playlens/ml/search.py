@@ -62,7 +62,7 @@ def tune(
     kind: type[Classifier], examples: Examples, candidates: Sequence[Candidate], seed: int
 ) -> Classifier:
     """Fit the best candidate on all examples. Its card reports the settings and their score."""
-    if len(candidates) == 1:
+    if len(candidates) == 1 or len(examples.class_sizes()) < 2:
         return kind.fit(examples, candidates[0], seed)
     best = winner(compare(kind, examples, candidates, seed))
     log.info("%s: chose %s with macro F1 %.4f", kind.name, dict(best.settings), best.mean_f1)

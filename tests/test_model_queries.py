@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -12,13 +13,19 @@ from tests import made_up
 from tests.answers import assert_well_formed, formula_agreement, macro_f1
 from tests.compare import run_sql
 
+CANDIDATES_DAY = date(2025, 2, 1)
+
 
 @pytest.fixture(scope="module")
-def tables():
+def tables(tmp_path_factory):
     dice, odd = random.Random(9), made_up.odd_tables()
     scorable = [row for row in odd["new_plays"] if row["ms_played"] != -1]
     texts = [made_up.csv_text(scorable), made_up.csv_text(scorable, [TRACK, "ms_played"]), ""]
     plays = made_up.odd_plays(dice, 5_000, tracks=2_500)
+    elsewhere = {"plays": made_up.odd_plays(dice, 5_000, tracks=2_500)}
+    folder = made_up.write_folder(tmp_path_factory.mktemp("candidates"), elsewhere)
+    for track in run_sql(folder, plain_sql("gold_tracks")):
+        odd["track_features"].append({**track, "batch_date": CANDIDATES_DAY})
     return odd | {"plays": plays, "play_files": made_up.exports(texts)}
 
 
@@ -103,12 +110,21 @@ def test_every_stage_accounts_for_its_rows(rows, tables, gold):
     ]
 
 
-@queries("score_new_plays", "score_feature_batches", "score_play_files")
+@queries("score_new_plays", "score_play_files")
 def test_scoring_agrees_with_the_engagement_formula(rows, data_dir):
     assert_well_formed(rows)
     assert formula_agreement(rows, data_dir) >= 0.8
 
 
+@queries("score_feature_batches")
+def test_features_that_come_from_plays_get_the_label_of_the_formula(rows, tables, data_dir):
+    # The features of the other days are drawn one by one, so no plays could have given them.
+    assert_well_formed(rows)
+    assert len(rows) == len(tables["track_features"])
+    candidates = [row for row in rows if row.batch_date == CANDIDATES_DAY]
+    assert formula_agreement(candidates, data_dir) >= 0.9
+
+
 @queries("score_with_all_models")
 def test_every_model_answers_for_every_delivered_row(rows, tables):
     assert_well_formed(rows)
