@@ -3,7 +3,7 @@
 MLlib makes a pass per L-BFGS step: hundreds for one weakly penalized model of these nearly
 separable labels, and over ten thousand for a cross-validated grid. With a dozen terms, exact
 Hessians are cheap. So each pass here sums the loss, gradient and Hessian of every unfinished model
-at once, and proximal Newton steps (Lee, Sun and Saunders, 2014) finish in about fifteen passes.
+at once, and proximal Newton steps (Lee, Sun and Saunders, 2014) finish in ten to thirty passes.
 """
 
 import logging
@@ -31,6 +31,7 @@ _CLASSES = len(LABELS)
 _ABSENT_CLASS_INTERCEPT = -1e9
 _DAMPING = 1e-10
 _SUFFICIENT_DECREASE = 1e-4
+_SHORTENED_STEP_RANGE = (0.001, 0.95)
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,7 @@ def _symmetric_index(size: int) -> np.ndarray:
 
 
 class _NewtonSearch:
-    """The progress of one problem. Each pass evaluates `trial`; a poor step is then halved."""
+    """The progress of one problem. Each pass evaluates `trial`; a poor step is shortened."""
 
     def __init__(self, examples: Examples, problem: Problem) -> None:
         sizes = examples.class_sizes(problem.fit_blocks)
@@ -174,17 +175,30 @@ class _NewtonSearch:
     ) -> None:
         point = self.trial.ravel()
         objective = float(loss + self._l1 @ np.abs(point) + self._l2 @ point**2 / 2)
+        slope = gradient + self._l2 * point
         if objective > self.best.objective - _SUFFICIENT_DECREASE * self._promised:
-            self.trial = (self.trial + self.best.coefficients) / 2
-            self._promised /= 2
-        else:
-            self.best = Fit(self.trial, objective, matrix)
-            slope = gradient + self._l2 * point
-            target = _minimize(hessian + np.diag(self._l2 + _DAMPING), slope, point, self._l1)
-            self._promised = slope @ (point - target) + self._l1 @ (np.abs(point) - np.abs(target))
-            self.trial = target.reshape(self.trial.shape)
-            self.trial[self._present, -1] -= self.trial[self._present, -1].mean()
-        self.finished = self._promised <= TOLERANCE * self.best.objective
+            self._shorten_step(objective, slope + self._l1 * np.sign(point))
+            return
+        self.best = Fit(self.trial, objective, matrix)
+        target = _minimize(hessian + np.diag(self._l2 + _DAMPING), slope, point, self._l1)
+        self._promised = slope @ (point - target) + self._l1 @ (np.abs(point) - np.abs(target))
+        self.trial = target.reshape(self.trial.shape)
+        self.trial[self._present, -1] -= self.trial[self._present, -1].mean()
+        self.finished = self._promised <= TOLERANCE * objective
+
+    def _shorten_step(self, objective: float, slope: np.ndarray) -> None:
+        """Go back to where the tangents at the two ends of the step meet.
+
+        A hit track lies hundreds of deviations out, so its loss rises like a wall somewhere along
+        the step. The tangents meet at that wall, which halving would take many passes to find.
+        """
+        step = self.trial - self.best.coefficients
+        rise = max(0.0, slope @ step.ravel())
+        meeting = (rise - (objective - self.best.objective)) / (rise + self._promised)
+        share = np.clip(meeting, *_SHORTENED_STEP_RANGE)
+        self.trial = self.best.coefficients + share * step
+        self._promised *= share
+        self.finished = self._promised <= TOLERANCE**2 * self.best.objective
 
 
 def _minimize(

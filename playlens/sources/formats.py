@@ -45,13 +45,16 @@ def read_files(
 
     Parquet brings its own schema. CSV columns are matched to `schema` by header name, so they
     may be missing or come in any order; undeclared ones stay text and unreadable values are null.
-    A CSV file whose fields may hold `line_breaks` is read by a single task.
+    A folder whose files differ in their headers fails. A CSV file whose fields may hold
+    `line_breaks` is read by a single task.
     """
     if file_format == "parquet":
         return spark.read.parquet(path)
     if file_format == "json":
         return spark.read.json(path, schema=ddl(schema) if schema else None)
-    texts = spark.read.csv(path, multiLine=line_breaks, nullValue=_NULL_MARKER, **_CSV_OPTIONS)
+    texts = spark.read.csv(
+        path, multiLine=line_breaks, nullValue=_NULL_MARKER, enforceSchema=False, **_CSV_OPTIONS
+    )
     declared = {name: kind for name, kind in (schema or {}).items() if name in texts.columns}
     return texts.withColumns({name: F.col(name).try_cast(kind) for name, kind in declared.items()})
 

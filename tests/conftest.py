@@ -15,14 +15,19 @@ from playlens.session import session_builder
 from playlens.sources.workspace import Workspace
 from tests import made_up
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     # Partitions are not merged, so that small inputs are cut into several slices like large ones.
     # The zone has daylight saving time, which no result may depend on.
+    # Generated code runs too briefly here to repay the JVM's optimizing compiler.
     session = (
         session_builder("playlens-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -229,3 +229,12 @@ def test_an_unreadable_time_fails_a_csv_history(spark, tmp_path):
     assert plays.select("track_uri", "ms_played").collect() == [("a", None)]
     with pytest.raises(PySparkException, match="Unreadable ts: yesterday"):
         plays.collect()
+
+
+def test_a_csv_history_with_differing_headers_is_refused(spark, tmp_path):
+    folder = tmp_path / "plays.csv"
+    folder.mkdir()
+    for name, header in (("a", list(PLAY_FIELDS)), ("b", sorted(PLAY_FIELDS))):
+        (folder / f"{name}.csv").write_text(csv_text([play(1)], header), newline="")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_plays(spark, str(folder)).collect()

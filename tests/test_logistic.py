@@ -8,10 +8,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from playlens.ml import logistic, studies
-from playlens.ml.features import position_in
+from playlens.ml.examples import TrainingData
+from playlens.ml.features import Scaling, position_in
 from playlens.ml.folds import STRATIFIED
+from playlens.operators.frames import small_frame
 from playlens.plans.catalog import plain_sql
-from playlens.schemas import CATEGORY, FEATURES, LABELS
+from playlens.schemas import CATEGORY, FEATURES, LABELS, TRACK
 from tests.compare import run_sql
 
 TERMS = (*FEATURES, "intercept")
@@ -118,3 +120,24 @@ def test_the_backtest_learns_from_earlier_years_only(training_data, sample_dir):
         assert row.fit_tracks == sum(track["ts_min"].year < row.test_year for track in tracks)
         assert list(map(sum, row.confusion_matrix)) == list(map(tested.count, LABELS))
         assert row.accuracy > 0.95 and row.f1_macro > 0.95
+
+
+def test_a_far_outlier_does_not_stop_the_search_short(spark):
+    # Made-up tracks, a few of which have thousands of times the plays of the others.
+    dice = np.random.default_rng(4)
+    score, plays = dice.random(2_000), dice.pareto(0.7, 2_000)
+    labels = np.digitize(score + dice.normal(0, 0.01, 2_000), [0.3, 0.7])
+    rows = zip(map(str, range(2_000)), np.take(LABELS, labels).tolist(), score, plays)
+    schema = {TRACK: "string", CATEGORY: "string", "score": "double", "plays": "double"}
+    tracks = small_frame(spark, rows, schema)
+    data = TrainingData(tracks, ["score", "plays"], Scaling.of(tracks, ["score", "plays"]))
+    [fit] = logistic.fit_all(data.examples(tracks=tracks), [logistic.Problem(100.0)])
+
+    scaled = [(column - column.mean()) / column.std() for column in (score, plays)]
+    x = np.column_stack([*scaled, np.ones(2_000)])
+
+    def objective(weights):
+        return loss_and_gradient(weights, x, labels)[0] + (weights[:, :-1] ** 2).sum() / 200
+
+    nudges = dice.normal(size=(300, 3, 3)) * np.logspace(-3, 0, 300)[:, None, None]
+    assert objective(fit.coefficients) <= min(map(objective, fit.coefficients + nudges)) * 1.0001
