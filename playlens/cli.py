@@ -19,7 +19,7 @@ from playlens.jobs.monitor import CycleInput, run_cycle
 from playlens.jobs.process import StoredGold
 from playlens.jobs.retrain import learn_observed_labels, retrain_on_alerts
 from playlens.jobs.stages import STAGES, run_stages
-from playlens.plans.catalog import named_queries
+from playlens.plans.catalog import named_queries, query_purposes
 from playlens.session import session_builder
 from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
@@ -158,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--workspace", help="folder for tables, models and reports")
     actions = parser.add_subparsers(dest="action", required=True, metavar="action")
     actions.add_parser("settings", help="Check the configuration and print the settings in force.")
+    actions.add_parser("queries", help="List the named queries and what each of them returns.")
 
     def add(name: str, action: Action, input_help: str = "", *, needs_input: bool = True):
         command = actions.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -218,6 +219,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = replace(settings, workspace=args.workspace or settings.workspace)
         if args.action == "settings":
             result = asdict(settings)
+        elif args.action == "queries":
+            result = query_purposes()
         else:
             spark = session_builder(f"playlens {args.action}").getOrCreate()
             result = args.perform(Workspace(spark, settings.workspace), settings, args)

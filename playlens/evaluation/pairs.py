@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.operators.skew import salted_join
+from playlens.operators.skew import split_join
 from playlens.schemas import ACTUAL, LABELS, PREDICTED, TRACK
 
 PAIR_WEIGHTS = ("actual_high", "actual_low", "actual_medium")
@@ -47,15 +47,20 @@ def weigh_pairs(matched: DataFrame) -> DataFrame:
     return matched.withColumns(weights).drop("answers")
 
 
+def summed_weights(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Judged rows or label tallies, merged into one row per key."""
+    return tallies.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in PAIR_WEIGHTS])
+
+
 def judge(predictions: DataFrame, truth: DataFrame, group: Sequence[str]) -> DataFrame:
     """Judged rows for `group` columns with few values, where tallying collapses any hot track."""
     return weigh_pairs(answer_tallies(predictions, group).join(label_tallies(truth), TRACK))
 
 
 def judge_in_detail(predictions: DataFrame, truth: DataFrame, detail: Sequence[str]) -> DataFrame:
-    """Judged rows that keep times or probabilities. A hot track stays large, so it is salted."""
-    answers, labels = answer_tallies(predictions, detail), label_tallies(truth)
-    return weigh_pairs(salted_join(answers, labels, [TRACK], counted_on=_matchable(predictions)))
+    """Judged rows that keep times or probabilities. Tallying would not shrink a hot track."""
+    answers = _matchable(predictions).select(TRACK, PREDICTED, *detail)
+    return split_join(answers, label_tallies(truth), [TRACK])
 
 
 def judge_by_column(predictions: DataFrame, label: str) -> DataFrame:

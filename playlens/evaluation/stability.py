@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.evaluation.pairs import PAIR_WEIGHTS
+from playlens.evaluation.pairs import PAIR_WEIGHTS, summed_weights
 from playlens.evaluation.quality import confusion_matrices, with_quality
 from playlens.functions.numeric import total
 from playlens.operators.ordered import running_total
@@ -14,9 +14,8 @@ CHUNKS = 3
 
 def _cut_into_chunks(judged: DataFrame, model: str, time: str) -> DataFrame:
     """Share out the pairs of each judged row among equal chunks; the last takes the remainder."""
-    weighted = judged.select(model, time, TRACK, PREDICTED, *PAIR_WEIGHTS).withColumn(
-        "pairs", total(map(F.col, PAIR_WEIGHTS))
-    )
+    distinct = summed_weights(judged, model, time, TRACK, PREDICTED)
+    weighted = distinct.withColumn("pairs", total(map(F.col, PAIR_WEIGHTS)))
     ranked = running_total(weighted, [model], [time, TRACK, PREDICTED], "pairs")
     chunk, all_pairs = F.col("chunk"), F.col("pairs_total")
     size = F.expr(f"pairs_total div {CHUNKS}")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from playlens.config import DEFAULTS, TrainingSettings
 from playlens.ml.features import FITTING_SPLITS, Scaling, training_matrix
 from playlens.ml.folds import NO_FOLDS, FoldScheme
+from playlens.ml.passes import MAX_FETCHED_PARTITIONS
 from playlens.schemas import CATEGORY, FEATURES, LABELS, SPLIT, TRACK
 from playlens.sources.scratch import materialize
 
-# A pass costs a task per partition, so small sets get few partitions and large sets bounded ones.
+# In every pass each partition sends statistics of a fixed size. So a few partitions may be small,
+# to keep cores busy, but many have to be large.
 MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,8 @@ class TrainingData:
         """
         tracks = (self.fitting if tracks is None else tracks).where(F.col(CATEGORY).isin(*LABELS))
         rows, cores = tracks.count(), tracks.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            1, min(cores, rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS)
-        )
+        few = min(cores, MAX_FETCHED_PARTITIONS, rows // MIN_PARTITION_ROWS)
+        partitions = max(1, few, math.ceil(rows / MAX_PARTITION_ROWS))
         arranged = scheme.assign(tracks).repartition(partitions, TRACK).sortWithinPartitions(TRACK)
         frame = materialize(arranged.select(*self.features, CATEGORY, "block"))
         cells = frame.groupBy("block", CATEGORY).count().collect()

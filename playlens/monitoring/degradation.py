@@ -9,7 +9,7 @@ from playlens.config import DEFAULTS, MonitoringSettings
 from playlens.functions.numeric import finite, is_finite, settled
 from playlens.functions.times import days, time_literal
 from playlens.monitoring.history import of_type
-from playlens.operators.skew import salted_join
+from playlens.operators.skew import split_join
 from playlens.operators.trailing import trailing_totals
 
 MIN_HISTORY_RECORDS = 2
@@ -102,5 +102,5 @@ def replay_degradation(
         too_early.otherwise(alert_level(accuracy_drop(), settings)).alias("alert_level"),
     )
     moment = ["model_name", "logged_at"]
-    replayed = salted_join(calls.select("log_no", *moment), checks, moment)
+    replayed = split_join(calls.select("log_no", *moment), checks, moment)
     return replayed.select("log_no", *checks.columns)

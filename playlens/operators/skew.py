@@ -16,10 +16,10 @@ MAX_BROADCAST_ROWS = 100_000
 def join_group_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Give each row the summary of its group: by broadcast up to `max_rows` groups, else salted."""
+    """Give each row the summary of its group, by broadcast if there are at most `max_rows`."""
     fetched = fetch_if_small(summary, max_rows)
     if fetched is None:
-        return salted_join(rows, materialize(summary), keys)
+        return split_join(rows, materialize(summary), keys)
     return rows.join(F.broadcast(fetched), list(keys))
 
 
@@ -36,34 +36,17 @@ def hot_keys(sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame
     return F.broadcast(sizes.sparkSession.createDataFrame(found, sizes.schema))
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    *,
-    counted_on: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+def split_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Inner join of `facts` to a `lookup` with one row per key.
 
-    A key with more than `rows_per_task` facts is split into as many salts as it needs, and only
-    its lookup row is repeated. The salt is a hash of the row, so a retried task sends every row
-    to the same place.
-
-    Equal rows share a salt, so tally heavy repeats first. The input of such a tally can be passed
-    as `counted_on`, since keys are cheaper to count there.
+    The facts of hot keys are not shuffled at all: their lookup rows, at most `MAX_HOT_KEYS`, are
+    broadcast to them. `facts` is read up to three times, so it should be a plain scan.
     """
     keys = list(keys)
-    counted = facts if counted_on is None else counted_on
-    hot = hot_keys(counted.groupBy(keys).count(), rows_per_task)
+    hot = hot_keys(facts.groupBy(keys).count(), rows_per_task)
     if hot is None:
         return facts.join(lookup, keys)
-    hot = hot.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-    )
-    repeated = lookup.join(hot, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+    in_place = facts.join(F.broadcast(lookup.join(hot, keys, "semi")), keys)
+    return in_place.unionByName(facts.join(hot, keys, "anti").join(lookup, keys))

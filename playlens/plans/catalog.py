@@ -34,6 +34,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def query_purposes() -> dict[str, str]:
+    """The first line of each query's description."""
+    return {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+
+
 def has_plain_sql(name: str) -> bool:
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.evaluation.pairs import PAIR_WEIGHTS, answer_tallies, label_tallies, weigh_pairs
+from playlens.evaluation.pairs import (
+    PAIR_WEIGHTS,
+    answer_tallies,
+    label_tallies,
+    summed_weights,
+    weigh_pairs,
+)
 from playlens.evaluation.quality import confusion_matrices, with_quality
 from playlens.operators.frames import union_all
 from playlens.schemas import PREDICTED, TRACK
@@ -17,10 +23,6 @@ _LABEL_TALLIES = {TRACK: "string", **_WEIGHTS}
 _CONFUSION_COUNTS = {**_DAY, PREDICTED: "string", **_WEIGHTS}
 
 
-def _summed_weights(frame: DataFrame, *keys: str) -> DataFrame:
-    return frame.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in PAIR_WEIGHTS])
-
-
 def stream_accuracy(
     workspace: Workspace, predictions: DataFrame, truth: DataFrame, interval: str | None = None
 ) -> RunningStream:
@@ -40,13 +42,13 @@ def stream_accuracy(
         labels.append(label_tallies(batch), tag)
         new_answers, new_labels = answers.read_entry(tag), labels.read_entry(tag)
         # The history is narrowed to the batch's tracks first, so a small batch does not shuffle it.
-        their_labels = _summed_weights(labels.read().join(new_answers, TRACK, "semi"), TRACK)
+        their_labels = summed_weights(labels.read().join(new_answers, TRACK, "semi"), TRACK)
         pairs = [
             weigh_pairs(new_answers.join(their_labels, TRACK)),
             weigh_pairs(answers.read(without=tag).join(new_labels, TRACK)),
         ]
         known = [cells.read()] if cells.exists() else []
-        refresh(cells, _summed_weights(union_all(known + pairs), *_DAY, PREDICTED), tag)
+        refresh(cells, summed_weights(union_all(known + pairs), *_DAY, PREDICTED), tag)
         days = with_quality(confusion_matrices(cells.read(), _DAY))
         figures = days.select(*_DAY, "pair_count", "correct_count", "accuracy", "f1_macro")
         refresh(quality, figures, tag)

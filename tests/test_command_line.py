@@ -10,7 +10,7 @@ from playlens.cli import main
 from playlens.jobs import deploy, stages
 from playlens.jobs.dashboard import LATEST_PREDICTIONS
 from playlens.jobs.train import CONFIGURATION
-from playlens.plans.catalog import plain_sql
+from playlens.plans.catalog import named_queries, plain_sql
 from playlens.plans.inputs import table_path
 from playlens.schemas import LABELS
 from playlens.sources.tables import read_dataset
@@ -131,3 +131,10 @@ def test_actions_that_need_models_fail_without_them(playlens):
 def test_the_settings_in_force_are_shown(playlens, capsys):
     assert playlens("settings") == 0
     assert json.loads(capsys.readouterr().out)["training"]["seed"] == 42
+
+
+def test_every_query_is_listed_with_its_purpose(playlens, capsys):
+    assert playlens("queries") == 0
+    purposes = json.loads(capsys.readouterr().out)
+    assert purposes.keys() == named_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())

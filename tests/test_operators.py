@@ -13,7 +13,7 @@ from playlens.operators.frames import small_frame, with_scalars
 from playlens.operators.histogram import histogram, value_range
 from playlens.operators.ordered import SLICE, cut_into_slices, running_total, with_position
 from playlens.operators.quantiles import bounded_distribution, distribution, quantile, summarize
-from playlens.operators.skew import hot_keys, join_group_summary, salted_join
+from playlens.operators.skew import hot_keys, join_group_summary, split_join
 from playlens.operators.trailing import trailing_totals
 from tests.compare import assert_same_rows
 
@@ -121,15 +121,15 @@ def test_vocabulary_is_exact_with_and_without_a_mask(spark, size):
         assert (count, sorted(values)) == (len(expected), expected)
 
 
-def test_salting_and_broadcasting_change_no_row(spark, rows):
+def test_splitting_and_broadcasting_change_no_row(spark, rows):
     facts = small_frame(spark, [*rows, *[(None, 1.0, at) for at in range(40)]], NUMBERS)
     notes = [("hot", 1), ("", 2), ("single", 3), ("unused", 4), (None, 5)]
     lookup = small_frame(spark, notes, {"key": "string", "note": "int"})
     expected = facts.join(lookup, "key").collect()
 
-    salted = salted_join(facts, lookup, ["key"], rows_per_task=25)
-    assert "xxhash64" in salted._jdf.queryExecution().analyzed().toString()
-    assert_same_rows(salted.collect(), expected)
+    split = split_join(facts, lookup, ["key"], rows_per_task=25)
+    assert "LeftAnti" in split._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(split.collect(), expected)
     for limit in (1, 100):
         assert_same_rows(join_group_summary(facts, lookup, ["key"], limit).collect(), expected)
 
