@@ -14,7 +14,7 @@ from playlens.config import Settings, load_settings
 from playlens.functions.times import time_literal, utc_now
 from playlens.jobs import dashboard, deploy, score
 from playlens.jobs.evaluate import evaluate_models
-from playlens.jobs.ingest import ingest_exports
+from playlens.jobs.ingest import ingest_exports, quarantine_summary
 from playlens.jobs.monitor import CycleInput, run_cycle
 from playlens.jobs.process import StoredGold
 from playlens.jobs.retrain import learn_observed_labels, retrain_on_alerts
@@ -103,9 +103,10 @@ def _health(workspace: Workspace, settings: Settings, args: Namespace) -> DataFr
     return deploy.check_health(workspace, settings)
 
 
-def _ingest(workspace: Workspace, settings: Settings, args: Namespace) -> None:
-    """Add new raw CSV exports to the bronze table."""
+def _ingest(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
+    """Add new raw CSV exports to the bronze table, and show what is in quarantine."""
     ingest_exports(workspace, read_exports(workspace.spark, args.input))
+    return quarantine_summary(workspace)
 
 
 def _merge(workspace: Workspace, settings: Settings, args: Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playlens.evaluation.pairs import PAIR_WEIGHTS, judge_in_detail
 from playlens.functions.numeric import all_finite, total, varies
 from playlens.operators.ordered import SLICE, with_slices
+from playlens.operators.skew import broadcast_if_small
 from playlens.schemas import PROBABILITIES
 from playlens.sources.scratch import materialize
 
@@ -116,4 +117,5 @@ def estimated_auc(judged: DataFrame, model: str, tolerance: float = 0.005) -> Da
     too_wide = estimates.where("unsure")
     if too_wide.isEmpty():
         return close_enough
-    return close_enough.unionByName(exact_auc(judged.join(too_wide, model, "semi"), model))
+    their_rows = judged.join(broadcast_if_small(too_wide), model, "semi")
+    return close_enough.unionByName(exact_auc(their_rows, model))

@@ -24,14 +24,23 @@ def _not_yet_in(files: DataFrame, *tables: AppendTable) -> DataFrame:
     return files.join(wanted, "file_id", "semi")
 
 
+def _quarantine(workspace: Workspace) -> AppendTable:
+    return workspace.log(QUARANTINE, {**PLAY_FILES, "reason": "string"})
+
+
 def ingest_exports(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Store the records of new exports, quarantine rejected ones, and return the bronze table.
 
     Each file is parsed once. The two tables are their own ledger: a file that either holds is never
     stored again, wherever an earlier run stopped.
     """
-    bronze = workspace.bronze
-    quarantine = workspace.log(QUARANTINE, {**PLAY_FILES, "reason": "string"})
+    bronze, quarantine = workspace.bronze, _quarantine(workspace)
     rows = screen_exports(_not_yet_in(files, bronze, quarantine))
     append_to_either(rows, F.isnull("reason"), bronze, quarantine)
     return bronze.read()
+
+
+def quarantine_summary(workspace: Workspace) -> DataFrame:
+    """Per reason: how many exports have been turned away, and when the last of them arrived."""
+    by_reason = _quarantine(workspace).read().groupBy("reason")
+    return by_reason.agg(F.count("*").alias("files"), F.max("received_at").alias("last_received"))

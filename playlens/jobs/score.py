@@ -41,7 +41,7 @@ def score_plays(
 ) -> DataFrame:
     """Predict a label and give advice for each track in a Parquet or CSV batch of raw plays.
 
-    Plays with a negative duration are quarantined. Returns the predictions as stored.
+    Plays with a negative duration are quarantined.
     """
     plays = read_plays(workspace.spark, input_path, settings, strict=("ts", "ms_played"))
     validation.require_scorable(plays, validation.REQUIRED_PLAY_COLUMNS, input_path)
@@ -102,13 +102,13 @@ def _predict(model: Classifier, features: DataFrame) -> DataFrame:
 def _deliver(
     workspace: Workspace, predictions: DataFrame, output_path: str, settings: Settings
 ) -> DataFrame:
-    """Write the predictions as CSV and append their statistics to the monitoring history."""
+    """Write the predictions and their time as CSV, and log their statistics for monitoring."""
     # Checkpointed, so that the model runs once and its CSV need not be parsed again.
-    answers = materialize(predictions)
-    SnapshotTable(workspace.spark, output_path, file_format="csv").replace(answers)
+    answers, now = materialize(predictions), time_literal(utc_now())
+    output = SnapshotTable(workspace.spark, output_path, file_format="csv")
+    output.replace(answers.withColumn("scored_at", now))
     if settings.monitoring.enabled:
         entry = new_tag()
         statistics = batch_statistics(answers, ["model_used"], settings=settings.monitoring)
-        records = prediction_records(statistics, time_literal(utc_now()), entry)
-        workspace.history.append(records, entry)
+        workspace.history.append(prediction_records(statistics, now, entry), entry)
     return answers

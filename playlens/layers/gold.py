@@ -16,6 +16,7 @@ from playlens.functions.numeric import or_zero, percent, settled, share_true, to
 from playlens.functions.text import strip
 from playlens.layers.silver import enrich_plays, vocabulary
 from playlens.operators.distinct import Vocabulary
+from playlens.operators.frames import row_count
 from playlens.schemas import CATEGORY, NAME_COLUMNS, SCORE, SPLIT, STORED_GOLD, TRACK
 from playlens.sources.scratch import store_columns
 
@@ -184,10 +185,10 @@ def label_distribution(gold: DataFrame) -> DataFrame:
     """Tracks per split and label, with `all` rows for the totals, to judge class balance."""
     counts = gold.groupBy(SPLIT, CATEGORY).count()
     cells = counts.cube(SPLIT, CATEGORY).agg(F.sum("count").alias("tracks")).fillna("all")
-    # At most twenty cells; the largest of any set of them is its `all` row.
+    # The largest cell of a split is its `all` row.
     return cells.withColumns(
         {
-            "pct_of_all": percent("tracks", F.max("tracks").over(Window.partitionBy())),
+            "pct_of_all": percent("tracks", row_count(gold)),
             "pct_of_split": percent("tracks", F.max("tracks").over(Window.partitionBy(SPLIT))),
         }
     )

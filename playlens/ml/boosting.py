@@ -202,19 +202,19 @@ class _Grower:
 
     def _split(self, step: int, level: int, histograms: np.ndarray) -> None:
         """Give each node the split that lowers the loss most, by its second-order estimate."""
-        left = histograms.cumsum(axis=-1).reshape(_CLASSES, 2**level, -1)
-        whole = left[..., -1:]
-        sides = np.stack([left, whole - left], axis=-1)
+        below = histograms.cumsum(axis=-1)
+        sides = np.stack([below, below[..., -1:] - below]).reshape(2, _CLASSES, 2**level, -1)
         allowed = self._usable[step].repeat(BINS, axis=-1)[:, None]
-        allowed = allowed & (sides.imag.min(axis=-1) >= MIN_LEAF_CURVATURE)
-        gains = np.where(allowed, _gain(sides).sum(axis=-1) - _gain(whole), 0.0)
+        allowed = allowed & (sides.imag.min(axis=0) >= MIN_LEAF_CURVATURE)
+        gains = np.where(allowed, _gain(sides).sum(axis=0) - _gain(sides.sum(axis=0)), 0.0)
         best = np.where(gains.max(axis=-1) > 0, gains.argmax(axis=-1), BINS - 1)
 
         trees, nodes = self.ensemble.trees, level_nodes(level)
         trees.features[step, :, nodes], trees.cuts[step, :, nodes] = np.divmod(best, BINS)
         np.add.at(self.ensemble.gains, best // BINS, gains.max(axis=-1))
         if level == self.problem.depth - 1:
-            leaves = np.take_along_axis(sides, best[..., None, None], 2).reshape(_CLASSES, -1)
+            left, right = np.take_along_axis(sides, best[None, ..., None], -1)
+            leaves = np.dstack([left, right]).reshape(_CLASSES, -1)
             trees.leaf_values[step] += self.problem.learning_rate * _newton_step(leaves)
 
 
@@ -272,7 +272,8 @@ def _one_pass(chunks: DataFrame, partitions: int, requests: Sequence[_Request])
                     request.add_to(histograms, chunk, stored)
         return sums.ravel().view(float)
 
-    return add_up(chunks, partitions, 2 * np.prod(shape), tally).view(complex).reshape(shape)
+    totals = add_up(chunks, partitions, 2 * np.prod(shape), tally, sent_as=np.float32)
+    return totals.view(complex).reshape(shape)
 
 
 def _check_matrices(rows: DataFrame, partitions: int, growers: Sequence[_Grower]) -> list:

@@ -62,4 +62,8 @@ def candidates_for(model: str, settings: TrainingSettings) -> Sequence[Candidate
     """The settings that are to be compared for one kind of model."""
     short = SHORT_LISTS[model]
     by_search = {"none": short[:1], "short": short, "full": FULL_GRIDS[model]}
-    return settings.candidates.get(model) or by_search[settings.search]
+    candidates = settings.candidates.get(model) or by_search[settings.search]
+    unknown = sorted(set().union(*candidates) - set(short[0]))
+    if unknown:
+        raise ValueError(f"Unknown settings of {model}: {', '.join(unknown)}")
+    return candidates

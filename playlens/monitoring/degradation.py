@@ -9,7 +9,7 @@ from playlens.config import DEFAULTS, MonitoringSettings
 from playlens.functions.numeric import finite, is_finite, settled
 from playlens.functions.times import days, time_literal
 from playlens.monitoring.history import of_type
-from playlens.operators.skew import split_join
+from playlens.operators.skew import broadcast_if_small, split_join
 from playlens.operators.trailing import trailing_totals
 
 MIN_HISTORY_RECORDS = 2
@@ -93,7 +93,7 @@ def replay_degradation(
     windows = trailing_totals(calls, ["model_name"], "logged_at", "accuracy", settings.window_days)
     recent = windows.withColumn("recent_accuracy", F.col("window_sum") / F.col("window_rows"))
     too_early = F.when(F.col("rows_so_far") < MIN_HISTORY_RECORDS, "insufficient_history")
-    checks = _with_baselines(recent, metrics).select(
+    checks = _with_baselines(recent, broadcast_if_small(metrics)).select(
         "model_name",
         "logged_at",
         F.col("window_rows").alias("recent_records"),

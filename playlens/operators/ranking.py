@@ -1,13 +1,13 @@
 """Top-k reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def top_k(frame: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows in `order`, numbered from 1 in a leading column `place`.
 
-    Each task keeps its own best `k` rows, so only the winners are numbered.
+    Each task keeps its own best `k` rows. The winners fill one partition, where ids count from 0.
     """
-    winners = frame.orderBy(*order).limit(k)
-    return winners.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    winners = frame.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")

@@ -13,6 +13,12 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The frame computed now and marked for broadcast, or unchanged if it has more rows."""
+    fetched = fetch_if_small(frame, max_rows)
+    return frame if fetched is None else F.broadcast(fetched)
+
+
 def join_group_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

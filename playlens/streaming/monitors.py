@@ -8,8 +8,8 @@ from playlens.functions.labels import label_counts
 from playlens.functions.numeric import finite, settled
 from playlens.monitoring import drift
 from playlens.monitoring.alerts import is_low_confidence, model_alert_states
+from playlens.operators.skew import broadcast_if_small
 from playlens.schemas import LABELS, PREDICTED
-from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
 from playlens.streaming.runtime import RunningStream, refresh, start
 
@@ -98,7 +98,7 @@ def stream_drift(
         if scores.holds(tag):
             return
         counts.append(drift.value_counts(batch, names, ["batch_date"]), tag)
-        days = materialize(batch.select("batch_date").distinct())
+        days = broadcast_if_small(batch.select("batch_date").distinct())
         first_day, last_day = days.agg(F.min("batch_date"), F.max("batch_date")).first()
         touched = (
             counts.read()

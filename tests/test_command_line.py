@@ -75,7 +75,9 @@ def test_a_run_goes_on_after_a_failure_and_its_models_can_be_used(playlens, work
     new_plays, truth = table_path(sample_dir, "new_plays"), table_path(sample_dir, "ground_truth")
     assert playlens("predict", "--data-type", "raw", "--input", new_plays, "--model", "mlp") == 1
     assert playlens("predict", "--data-type", "raw", "--input", new_plays) == 0
-    assert playlens("monitor", "--input", workspace.path("predictions.csv"), "--truth", truth) == 0
+    scored = workspace.path("predictions.csv")
+    for _ in range(2):
+        assert playlens("monitor", "--input", scored, "--truth", truth) == 0
     assert playlens("health") == 0
     health = workspace.snapshot(f"{deploy.FOLDER}/health.json").read().first()
     assert (health.models_available, health.prediction_records, health.drift_checks) == (2, 2, 1)

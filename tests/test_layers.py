@@ -14,10 +14,11 @@ from playlens.layers.gold import build_gold, category_of
 from playlens.layers.silver import clean_plays
 from playlens.layers.track_stats import play_statistics
 from playlens.plans import dashboard
+from playlens.plans.catalog import named_queries, plain_sql
 from playlens.plans.inputs import table
 from playlens.schemas import STORED_GOLD, InvalidInputError
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import play
 
 
@@ -98,6 +99,15 @@ def test_completion_is_capped_before_its_median_is_taken(spark, duration_type):
     assert (stats.ms_played_median, stats.completion_rate_median) == (262_500, 0.75)
 
 
+@pytest.mark.parametrize("name", ["gold_incremental_merge", "track_play_stats"])
+def test_more_codes_than_a_mask_holds_are_counted_exactly(spark, tmp_path, name):
+    tables = made_up.odd_tables()
+    for row in tables["plays"]:
+        row.update(platform=f"device {row['row_no'] % 90}", reason_start=str(row["row_no"] % 80))
+    folder = made_up.write_folder(tmp_path, tables)
+    assert_matches_sql(named_queries()[name](spark, folder), folder, plain_sql(name))
+
+
 def test_processing_again_replaces_every_output(spark, workspace):
     process.process_plays(workspace, plays_of(spark, [play(1, "gone")]))
     rows = [play(1, "a"), play(2, "b", ms_played=0), play(3, None), play(4, ms_played=-1)]

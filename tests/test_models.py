@@ -89,6 +89,12 @@ def test_short_lists_come_from_the_grids():
         assert len(short) == 2 and all(candidate in full for candidate in short)
 
 
+def test_a_misspelt_setting_is_refused():
+    settings = TrainingSettings(candidates={"random_forest": [{"trees": 1, "leaf_sise": 2}]})
+    with pytest.raises(ValueError, match="leaf_sise"):
+        grids.candidates_for("random_forest", settings)
+
+
 def test_a_seed_fixes_the_forest(training_data):
     def importances(data, seed):
         settings = {"trees": 3, "depth": 3}
