@@ -8,8 +8,8 @@ but the last split and the leaf values are an exact Newton step. That search tak
 """
 
 import zlib
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ class Problem:
     learning_rate: float
     row_share: float = 1.0
     feature_share: float = 1.0
-    fit_blocks: Collection[int] | None = None
+    fit_blocks: tuple[int, ...] | None = None
     check_block: int | None = None
 
     def __post_init__(self) -> None:
@@ -63,11 +63,20 @@ class Problem:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Fitted trees, the edges of their bins, and the gain of all splits on each feature."""
+    """Fitted trees, the edges of their bins, and the gain of their splits by step and feature."""
 
     edges: np.ndarray
     trees: Trees
-    gains: np.ndarray
+    step_gains: np.ndarray
+
+    @property
+    def gains(self) -> np.ndarray:
+        """The gain of all splits on each feature."""
+        return self.step_gains.sum(axis=0)
+
+    def first(self, steps: int) -> "Ensemble":
+        """The ensemble as it was after so many steps."""
+        return Ensemble(self.edges, self.trees[:steps], self.step_gains[:steps])
 
     def margins(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """By label and row: the logarithm of the label's odds, given the feature columns."""
@@ -83,17 +92,23 @@ class Fit:
 
 
 def fit_all(examples: Examples, problems: Sequence[Problem], seed: int) -> list[Fit]:
-    """Fit every problem on the features of the examples."""
+    """Fit every problem on the examples. Those that differ only in `trees` share one ensemble."""
     label = position_in(LABELS, CATEGORY).alias("label")
     rows, edges = examples.frame.select("block", label, *examples.features), _bin_edges(examples)
-    growers = [_Grower(examples, problem, edges, seed) for problem in problems]
+    by_length = sorted(problems, key=lambda problem: problem.trees)
+    longest = {replace(problem, trees=1): problem for problem in by_length}
+    growers = {key: _Grower(examples, problem, edges, seed) for key, problem in longest.items()}
     for depth in {problem.depth for problem in problems}:
-        alike = [grower for grower in growers if grower.problem.depth == depth]
+        alike = [grower for grower in growers.values() if grower.problem.depth == depth]
         at_once = min(MAX_SHARED_FITS, MAX_SHARED_LEAVES // 2**depth)
         for start in range(0, len(alike), at_once):
             _grow(rows, examples.partitions, edges, alike[start : start + at_once])
-    matrices = _check_matrices(rows, examples.partitions, growers)
-    return [Fit(grower.ensemble, matrix) for grower, matrix in zip(growers, matrices)]
+    checks = [
+        (problem.check_block, growers[replace(problem, trees=1)].ensemble.first(problem.trees))
+        for problem in problems
+    ]
+    matrices = _check_matrices(rows, examples.partitions, checks)
+    return [Fit(ensemble, matrix) for (_, ensemble), matrix in zip(checks, matrices)]
 
 
 def _bin_edges(examples: Examples) -> np.ndarray:
@@ -142,7 +157,10 @@ class _Chunk:
 
 @dataclass(frozen=True)
 class _Request:
-    """What one fit asks of a pass: the histograms of one level of each of its `growing` trees."""
+    """What one fit asks of a pass: for each level, the histograms of the trees `growing` there.
+
+    `unstored` are the finished trees that the stored margins lack, and `draw` seeds the row sample.
+    """
 
     problem: Problem
     unstored: Trees
@@ -178,9 +196,10 @@ class _Grower:
     def __init__(self, examples: Examples, problem: Problem, edges: np.ndarray, seed: int) -> None:
         trees = Trees.unsplit(problem.trees, _CLASSES, problem.depth)
         sizes = examples.class_sizes(problem.fit_blocks) or LABELS
+        # A class without rows gets, and so keeps, probability 0.
         trees.leaf_values[0, [label not in sizes for label in LABELS]] = -np.inf
-        self.problem, self.ensemble = problem, Ensemble(edges, trees, np.zeros(len(edges)))
-        self._seed = abs(seed)
+        self.problem, self._seed = problem, abs(seed)
+        self.ensemble = Ensemble(edges, trees, np.zeros((problem.trees, len(edges))))
         order = np.random.default_rng(self._seed).random((problem.trees, _CLASSES, len(edges)))
         self._usable = order.argsort() < max(1, int(problem.feature_share * len(edges)))
 
@@ -211,7 +230,7 @@ class _Grower:
 
         trees, nodes = self.ensemble.trees, level_nodes(level)
         trees.features[step, :, nodes], trees.cuts[step, :, nodes] = np.divmod(best, BINS)
-        np.add.at(self.ensemble.gains, best // BINS, gains.max(axis=-1))
+        np.add.at(self.ensemble.step_gains[step], best // BINS, gains.max(axis=-1))
         if level == self.problem.depth - 1:
             left, right = np.take_along_axis(sides, best[None, ..., None], -1)
             leaves = np.dstack([left, right]).reshape(_CLASSES, -1)
@@ -276,8 +295,10 @@ def _one_pass(chunks: DataFrame, partitions: int, requests: Sequence[_Request])
     return totals.view(complex).reshape(shape)
 
 
-def _check_matrices(rows: DataFrame, partitions: int, growers: Sequence[_Grower]) -> list:
-    checks = [(grower.problem.check_block, grower.ensemble) for grower in growers]
+def _check_matrices(
+    rows: DataFrame, partitions: int, checks: Sequence[tuple[int | None, Ensemble]]
+) -> list[list[list[int]]]:
+    """The confusion matrix of each ensemble on its block, from one pass."""
     shape = (len(checks), _CLASSES, _CLASSES)
     if all(block is None for block, _ in checks):
         return np.zeros(shape, int).tolist()

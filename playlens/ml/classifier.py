@@ -1,7 +1,7 @@
 """What all classifiers of engagement have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
@@ -62,7 +62,7 @@ class Classifier(ABC):
         examples: Examples,
         settings: Candidate,
         seed: int,
-        blocks: Collection[int] | None = None,
+        blocks: tuple[int, ...] | None = None,
     ) -> "Classifier":
         """Fit on some blocks of the examples, by default on all."""
         card = cls._card(examples, settings, seed, blocks)
@@ -70,7 +70,7 @@ class Classifier(ABC):
 
     @classmethod
     def _card(
-        cls, examples: Examples, settings: Candidate, seed: int, blocks: Collection[int] | None
+        cls, examples: Examples, settings: Candidate, seed: int, blocks: tuple[int, ...] | None
     ) -> ModelCard:
         sizes = examples.class_sizes(blocks)
         scaling = examples.scaling if cls.standardized else Scaling.identity(examples.features)
@@ -126,7 +126,7 @@ class Classifier(ABC):
 
     @classmethod
     @abstractmethod
-    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
+    def _fit(cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard) -> Any:
         """Learn to tell two or three classes apart."""
 
     @abstractmethod

@@ -2,7 +2,7 @@
 
 import io
 from abc import abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import islice, product
 from typing import Any, ClassVar
@@ -68,7 +68,7 @@ class _MllibClassifier(Classifier):
 
     @classmethod
     def _labelled_vectors(
-        cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard
+        cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard
     ) -> DataFrame:
         # Declaring the number of classes saves MLlib a pass to find it.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
@@ -110,7 +110,7 @@ class RandomForest(_MllibClassifier):
     model_type = classification.RandomForestClassificationModel
 
     @classmethod
-    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
+    def _fit(cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard) -> Any:
         settings = card.settings
         weights = examples.class_weights(blocks, settings.get("balanced", False))
         weight = F.lit(list(weights.values()))[F.col("label").cast("int")]
@@ -139,7 +139,7 @@ class NeuralNet(_MllibClassifier):
     model_type = classification.MultilayerPerceptronClassificationModel
 
     @classmethod
-    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
+    def _fit(cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard) -> Any:
         network = classification.MultilayerPerceptronClassifier(
             layers=[len(card.features), *card.settings["hidden"], len(card.classes)],
             maxIter=card.settings["max_iterations"],
@@ -176,7 +176,7 @@ class _SharedPassClassifier(Classifier):
         return validations
 
     @classmethod
-    def _fit(cls, examples: Examples, blocks: Collection[int] | None, card: ModelCard) -> Any:
+    def _fit(cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard) -> Any:
         [(fitted, _)] = cls._solve(examples, [{**card.settings, "fit_blocks": blocks}], card.seed)
         return fitted
 
@@ -223,7 +223,7 @@ class BoostedTrees(_SharedPassClassifier):
 
     def _save_fitted(self, folder: Location) -> None:
         ensemble, archive = self.fitted, io.BytesIO()
-        arrays = {"edges": ensemble.edges, "gains": ensemble.gains, **asdict(ensemble.trees)}
+        arrays = {"edges": ensemble.edges, "gains": ensemble.step_gains, **asdict(ensemble.trees)}
         np.savez_compressed(archive, **arrays)
         (folder / "trees.npz").write_bytes(archive.getvalue())
 

@@ -99,10 +99,16 @@ def test_a_seed_fixes_the_draws_whatever_else_is_fitted(examples):
         fits = boosting.fit_all(examples, [*others, problem], seed)
         return fits[-1].ensemble.trees.leaf_values.tolist()
 
-    others = boosting.Problem(1, 2, 0.1), boosting.Problem(1, 1, 0.1)
+    others = replace(problem, trees=4), boosting.Problem(1, 2, 0.1), boosting.Problem(1, 1, 0.1)
     assert leaf_values(42, *others) == leaf_values(42) != leaf_values(1)
 
 
+def test_the_deepest_trees_learn_their_examples(examples, arrays):
+    x, labels, _ = arrays
+    [fit] = boosting.fit_all(examples, [boosting.Problem(2, boosting.MAX_DEPTH, 0.5)], seed=1)
+    assert (fit.ensemble.margins(x.T).argmax(axis=0) == labels).mean() >= 0.85
+
+
 @pytest.mark.parametrize("settings", [(0, 3, 0.1), (10, 11, 0.1), (10, 3, 0.0), (10, 3, 0.1, 1.5)])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):

@@ -5,10 +5,11 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import numpy as np
 import pytest
 
 from playlens.plans.catalog import named_queries, plain_sql
-from playlens.schemas import CATEGORY, LABELS, MODEL_NAMES, SPLIT, TRACK
+from playlens.schemas import CATEGORY, FEATURES, LABELS, MODEL_NAMES, SPLIT, TRACK
 from tests import made_up
 from tests.answers import assert_well_formed, formula_agreement, macro_f1
 from tests.compare import run_sql
@@ -133,6 +134,64 @@ def test_every_model_answers_for_every_delivered_row(rows, tables):
     assert Counter(row[:3] for row in rows) == expected
 
 
+@queries("stream_score_features")
+def test_the_stream_labels_every_delivered_row(rows, tables):
+    assert_well_formed(rows)
+    assert len(rows) == len(tables["track_features"])
+    labels = {row[TRACK]: row[CATEGORY] for row in tables["track_features"] if CATEGORY in row}
+    candidates = [row for row in rows if row.batch_date == CANDIDATES_DAY]
+    assert macro_f1([(labels[row[TRACK]], row.predicted_engagement) for row in candidates]) >= 0.9
+
+
+@queries("grid_search_scores")
+def test_the_best_candidate_of_the_grid_is_accurate(rows):
+    [best] = [row for row in rows if row.is_best]
+    assert best.mean_f1 == max(row.mean_f1 for row in rows) >= 0.9
+
+
+@queries("yearly_model_backtest")
+def test_every_year_is_foreseen_from_the_earlier_ones(rows):
+    assert len(rows) == 3 and all(row.accuracy >= 0.85 and row.f1_macro >= 0.8 for row in rows)
+
+
+@queries("model_feature_importance")
+def test_a_main_component_comes_first_in_every_model(rows):
+    leaders = [row.feature for row in rows if row.place == 1]
+    assert len(leaders) == 3 and set(leaders) <= {*FEATURES[:3], "ms_played_mean"}
+
+
+def summed_loss(terms, tracks):
+    """The negative log-likelihood of the tracks' labels under the rows of one logistic model."""
+    loss = 0.0
+    for track in tracks:
+        logits = Counter()
+        for row in terms:
+            logits[row.class_name] += row.coefficient * track.get(row.term, 1.0)
+        loss += np.logaddexp.reduce([*logits.values()]) - logits[LABELS[track["label"]]]
+    return loss
+
+
+@pytest.fixture(scope="module")
+def fitting(data_dir):
+    scaled = run_sql(data_dir, plain_sql("standardized_features"))
+    return [track for track in scaled if track[SPLIT] != "test"]
+
+
+@queries("logistic_coefficients")
+def test_the_l2_objective_follows_from_the_coefficients(rows, fitting):
+    penalty = sum(row.coefficient**2 / 2 for row in rows if row.term != "intercept")
+    assert rows[0].objective == pytest.approx(summed_loss(rows, fitting) + penalty)
+
+
+@queries("sparse_logistic_path")
+def test_each_l1_objective_follows_from_its_coefficients(rows, fitting):
+    for step in range(1, 7):
+        terms = [row for row in rows if row.step_no == step]
+        size = sum(abs(row.coefficient) for row in terms if row.term != "intercept")
+        total = summed_loss(terms, fitting) + size / terms[0].inverse_strength
+        assert terms[0].objective == pytest.approx(total / len(fitting))
+
+
 @queries("alert_driven_retraining")
 def test_only_a_better_model_is_promoted(rows):
     [outcome] = rows
