@@ -178,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     predict = add("predict", _predict, "Parquet or CSV rows to score")
     predict.add_argument("--data-type", choices=_SCORING_JOBS, default="processed")
-    predict.add_argument("--output", help="folder for the CSV of predictions")
+    predict.add_argument("--output", help="by default predictions.csv; the suffix names the format")
     predict.add_argument("--model", help="name of a saved model, or best")
 
     latest = add("latest", _latest, "predictions, such as the output of predict")

@@ -102,11 +102,13 @@ def _predict(model: Classifier, features: DataFrame) -> DataFrame:
 def _deliver(
     workspace: Workspace, predictions: DataFrame, output_path: str, settings: Settings
 ) -> DataFrame:
-    """Write the predictions and their time as CSV, and log their statistics for monitoring."""
+    """Store the predictions with their time, and append their statistics to the history.
+
+    A path that ends in `.csv` gets CSV with a header.
+    """
     # Checkpointed, so that the model runs once and its CSV need not be parsed again.
     answers, now = materialize(predictions), time_literal(utc_now())
-    output = SnapshotTable(workspace.spark, output_path, file_format="csv")
-    output.replace(answers.withColumn("scored_at", now))
+    SnapshotTable(workspace.spark, output_path).replace(answers.withColumn("scored_at", now))
     if settings.monitoring.enabled:
         entry = new_tag()
         statistics = batch_statistics(answers, ["model_used"], settings=settings.monitoring)

@@ -25,10 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a glob pattern; none if it is absent."""
+    def folders(self, pattern: str) -> list[str]:
+        """The sorted names of the subfolders that match a glob pattern; none if this is absent."""
         matches = self._system.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in matches if match.isDirectory())
 
     def rename(self, target: "Location") -> None:
         """Give this folder a path that is not taken yet."""

@@ -50,14 +50,14 @@ class VersionedFolder:
         self._own_versions: list[Location] = []
 
     def _versions(self) -> list[str]:
-        return self.root.names(f"{_VERSION_PATTERN}*")
+        return self.root.folders(f"{_VERSION_PATTERN}*")
 
     def exists(self) -> bool:
         return bool(self._versions())
 
     def holds(self, tag: str) -> bool:
         """Whether a version with this tag has been published."""
-        return bool(self.root.names(f"{_VERSION_PATTERN}-{checked_tag(tag)}"))
+        return bool(self.root.folders(f"{_VERSION_PATTERN}-{checked_tag(tag)}"))
 
     def current_path(self) -> str:
         versions = self._versions()
@@ -83,17 +83,11 @@ class VersionedFolder:
 
 
 class SnapshotTable(VersionedFolder):
-    """A table that is replaced as a whole. By default the suffix of its path names the format."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema | None = None,
-        file_format: str | None = None,
-    ) -> None:
+    """A table that is replaced as a whole. The suffix of its path names the format."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None) -> None:
         super().__init__(spark, path)
-        self.file_format = file_format or format_of(path)
+        self.file_format = format_of(path)
         self.schema = schema
 
     def replace(self, frame: DataFrame, tag: str | None = None) -> None:
@@ -114,15 +108,12 @@ class AppendTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self.root.names(f"{_ENTRY}=*"))
+        return bool(self.root.folders(f"{_ENTRY}=*"))
 
     def entry(self, tag: str) -> Location:
         """The folder of the rows that are appended under a tag."""
         return self.root / f"{_ENTRY}={checked_tag(tag)}"
 
-    def holds(self, tag: str) -> bool:
-        return self.entry(tag).exists()
-
     def append(self, frame: DataFrame, tag: str | None = None) -> None:
         entry = self.entry(tag or new_tag())
         if not entry.exists():

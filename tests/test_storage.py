@@ -84,7 +84,15 @@ def test_only_own_versions_are_discarded(spark, workspace):
     for size in (2, 3):
         table.replace(spark.range(size))
     table.discard_own_versions(keep=1)
-    assert table.root.names("v*") == ["v00000001", "v00000003"]
+    assert table.root.folders("v*") == ["v00000001", "v00000003"]
+
+
+def test_files_named_like_versions_are_all_read(spark, tmp_path):
+    folder = tmp_path / "deliveries.csv"
+    folder.mkdir()
+    for day in (1, 2):
+        (folder / f"v2024010{day}.csv").write_text(f"id\n{day}\n")
+    assert ids(read_dataset(spark, str(folder), {"id": "bigint"})) == [1, 2]
 
 
 def session_on(master, setting):
