@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from playlens.llm import byte_pairs
 from playlens.llm.decontamination import find_leaks
+from playlens.llm.language import fit_language_model, identify_language
 from playlens.llm.merges import Vocabulary
 from playlens.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from playlens.llm.top_k import quantized, top_k
+from playlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from playlens.operators.frames import spread_out
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM = 0.7
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +38,11 @@ def plain_sql(name: str) -> str:
     return (resources.files("playlens.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves this remainder; a null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document holds, verbatim or with other numbers, names or units."""
     found = find_leaks(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
@@ -55,6 +63,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(asked, vectors, k=5)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
+    docs, held_out = documents(spark, data_dir), in_fold(1, 3)
+    model = fit_toxicity_model(docs, table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the base kinds."""
 
@@ -74,6 +91,13 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has seen nothing of a held-out fifth."""
+    docs, held_out = documents(spark, data_dir), in_fold(0, 5)
+    identified = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of the decoded bytes."""
     docs = documents(spark, data_dir)
