@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +46,31 @@ def store_columns(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that computes a frame into a Parquet table, which lasts until the block ends.
+
+    A stored table needs its shuffle files no more, so they are released at once. A result that
+    is to outlive the block must be materialized in it.
+    """
+    folder = Location(spark, scratch_path(spark, "steps"))
+
+    def store(frame: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{uuid.uuid4().hex}"
+        usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        try:
+            frame.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors during a series of passes; lost parts are computed again."""
