@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from playlens.llm import byte_pairs
 from playlens.llm.decontamination import find_leaks
 from playlens.llm.language import fit_language_model, identify_language
+from playlens.llm.lines import remove_repeated_lines
 from playlens.llm.merges import Vocabulary
+from playlens.llm.near_duplicates import MinHashSettings, find_near_duplicates
 from playlens.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from playlens.llm.quotations import link_quotations, transcripts
+from playlens.llm.repeats import remove_repeats
 from playlens.llm.top_k import quantized, top_k
 from playlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from playlens.operators.frames import spread_out
@@ -63,6 +67,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(asked, vectors, k=5)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeats(documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
     docs, held_out = documents(spark, data_dir), in_fold(1, 3)
@@ -72,6 +88,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that equal or resemble an earlier one."""
+    return remove_repeated_lines(documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("removed_lines").cast("bigint").alias("n_removed_lines"),
+        F.col("kept_text").alias("text"),
+    )
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the base kinds."""
 
@@ -98,6 +123,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links join those that share 80% of their 4-word shingles."""
+    grouped = find_near_duplicates(documents(spark, data_dir), MinHashSettings(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of the decoded bytes."""
     docs = documents(spark, data_dir)
@@ -108,3 +139,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def transcript_report(messages: DataFrame) -> DataFrame:
+    """The transcripts of the messages, with their order of turns as comma-separated text."""
+    turns = F.array_join(F.col("turns").cast("array<string>"), ",", "null")
+    return transcripts(link_quotations(messages)).withColumn("turns", turns)
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a transcript in reply order, without quoted passages."""
+    return transcript_report(table(spark, data_dir, "conversations"))

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY_TYPE = "struct<doc_id:bigint,digest:bigint>"
+
 ResultColumns = Callable[[Column], Mapping[str, Column]]
 
 
