@@ -1,6 +1,6 @@
 """Removing every long string of bytes that occurs twice in a corpus, with sharded suffix arrays.
 
-1. Texts are cut into segments, of which only hashes are kept. A segment whose anchor no other has
+1. Texts are cut into segments, of which only hashes are kept. A segment whose anchor occurs once
    cannot hold a repeat and is left alone.
 2. Equal segments form a class, for which its first and last occurrence stand in. A passage thus
    costs the same whether it has two copies or a billion.
@@ -64,7 +64,7 @@ def _with_shared_anchor(segments: DataFrame, store: Store) -> DataFrame:
     home = F.when(F.col("n") > MAX_OCCURRENCES_AT_HOME, F.col("anchor")).otherwise(F.col("home"))
     anchors = (
         segments.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min(neighbourhood).alias("home"))
+        .agg((F.count("*") + F.count_if("recurs")).alias("n"), F.min(neighbourhood).alias("home"))
         .where(F.col("n") > 1)
         .select("anchor", home.alias("home"))
     )

@@ -15,7 +15,10 @@ from xxhash import xxh3_64_intdigest
 from playlens.llm.arrays import mix, offsets_of, ranges, row_chunks, run_starts
 from playlens.llm.rows import ROW_KEY_TYPE
 
-_SEGMENTS = f"row {ROW_KEY_TYPE}, start bigint, windows bigint, anchor bigint, digest bigint"
+_SEGMENTS = (
+    f"row {ROW_KEY_TYPE}, start bigint, windows bigint, "
+    "anchor bigint, digest bigint, recurs boolean"
+)
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -26,21 +29,27 @@ def _steps(width: int, goal: int) -> Iterator[int]:
         width += step
 
 
-def window_anchors(content: bytes, window: int, anchor: int) -> np.ndarray:
-    """For each `window` bytes, the smallest hash of `anchor` bytes (at least 8) within them."""
+def _string_hashes(content: bytes, length: int) -> np.ndarray:
+    """A hash of the `length` bytes (at least 8) from each position."""
     hashes = mix(np.ndarray(len(content) - 7, "<u8", content, strides=(1,)))
-    for step in _steps(8, anchor):
+    for step in _steps(8, length):
         hashes = hashes[:-step] * np.uint64(_ODD_FACTOR + 2 * step) ^ hashes[step:]
         hashes ^= hashes >> 29
-    for step in _steps(anchor, window):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
     return hashes
 
 
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    for step in _steps(1, width):
+        values = np.minimum(values[:-step], values[step:])
+    return values
+
+
 def _segment(rows: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
     texts = rows["text"].to_pylist()
     content, offsets = b"".join(texts), offsets_of(np.array([len(text) for text in texts]))
-    anchors = window_anchors(content, window, anchor)
+    hashes = _string_hashes(content, anchor)
+    anchors = _sliding_minima(hashes, window - anchor + 1)
+    arrivals = np.flatnonzero(anchors == hashes[window - anchor :])
     last_windows = offsets[1:] - window
     cuts = np.unique(np.concatenate([run_starts(anchors), offsets[:-1], last_windows + 1]))
     # Periodic text keeps its anchor for ever, so long runs are cut further.
@@ -59,6 +68,7 @@ def _segment(rows: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
             "windows": windows,
             "anchor": anchors[starts].view(np.int64),
             "digest": digests.view(np.int64),
+            "recurs": arrivals.searchsorted(starts + windows) > arrivals.searchsorted(starts + 1),
         }
     )
 
@@ -67,7 +77,8 @@ def cut_into_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
     """The segments of binary `text` that begins at byte `start` of the document `row`.
 
     Each window belongs to exactly one segment, which is given by the `start` of its first window,
-    its number of `windows`, their `anchor`, and a `digest` of all its bytes.
+    its number of `windows`, their `anchor`, and a `digest` of all its bytes. Two windows of one
+    segment can be equal only if the anchor `recurs` in it.
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
