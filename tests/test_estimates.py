@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from playlens.analytics.sketches import frequent_artists
+from playlens.analytics.sketches import catalogue_counts, frequent_artists
 from playlens.evaluation import auc, pairs
 from playlens.monitoring.drift import random_reference
 from playlens.plans import evaluation, exploration, monitoring
@@ -49,6 +49,19 @@ def test_catalogue_counts(spark, data_dir):
             assert row[name] == pytest.approx(exact[name], rel=0.05)
 
 
+def test_repeats_and_partitions_leave_large_catalogue_counts_unchanged(spark):
+    plays = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "make_timestamp_ntz(2020 + id % 2, 1, 1, 0, 0, 0) AS ts",
+        "concat('track ', id) AS track_uri",
+        "concat('artist ', id div 8) AS artist_name",
+        "concat('album ', id div 3) AS album_name",
+    )
+    once = sorted(catalogue_counts(plays).collect())
+    twice = sorted(catalogue_counts(plays.union(plays).repartition(5)).collect())
+    assert [row[2:] for row in twice] == [row[2:] for row in once]
+    assert once[-1][2:] == pytest.approx((30_000, 3_750, 10_000), rel=0.05)
+
+
 def test_duration_quartiles(spark, data_dir):
     sql = """
         SELECT platform, list(ms_played) AS durations FROM plays
