@@ -41,7 +41,7 @@ class EngagementSettings:
 class TrainingSettings:
     """Which models are trained, how widely they are tuned and what they must reach.
 
-    `search` picks the candidates of each model: `none` fits one setting, `short` compares two
+    `search` picks the candidates of each model: `none` fits one setting, `short` compares a few
     and `full` the whole grid. An entry in `candidates` replaces that list for its model.
     `impute_from` says whose medians fill missing features: `all` tracks or the `train` split.
     """

@@ -1,10 +1,9 @@
 """Fitting many multi-class gradient-boosted ensembles in the same passes over the data.
 
-MLlib boosts two classes only, and makes a pass for each level of each tree of each fit: 2,100
-passes to choose between two settings of 100 shallow trees. Here each pass sums the gradient
-histograms of all fits at once, and the trees of successive steps overlap: a pass finishes those of
-one step and deepens the next few by a level. Upper splits thus come from slightly older gradients,
-but the last split and the leaf values are an exact Newton step. That search takes 103 passes.
+MLlib boosts two classes only, and makes a pass for each level of each tree of each class, fold and
+candidate. Here a pass sums the gradient histograms of one level for all classes and fits at once,
+so a search takes as many passes as its longest fit. Every split and leaf comes from the gradients
+that all earlier trees leave.
 """
 
 import zlib
@@ -26,10 +25,10 @@ from playlens.sources.scratch import cached, materialize
 MAX_DEPTH = 10
 # Fits share passes as long as their trees have no more leaves than this together. That bounds the
 # histograms of a pass at 35 MB.
-MAX_SHARED_LEAVES = 2**MAX_DEPTH
+MAX_SHARED_LEAVES = 2 * 2**MAX_DEPTH
 MAX_SHARED_FITS = 32
 # Tasks bring stored margins up to date from the newer trees; they are stored anew this often.
-PASSES_PER_CHECKPOINT = 26
+PASSES_PER_CHECKPOINT = 30
 
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 0.5
@@ -43,7 +42,7 @@ _CHUNK_SCHEMA = "block bigint, labels binary, bins binary, margins binary"
 class Problem:
     """One ensemble to fit, with `trees` trees per class.
 
-    Each pass draws `row_share` of the rows, and each tree may use `feature_share` of the features.
+    Each step draws `row_share` of the rows, and each tree may use `feature_share` of the features.
     """
 
     trees: int
@@ -98,11 +97,8 @@ def fit_all(examples: Examples, problems: Sequence[Problem], seed: int) -> list[
     by_length = sorted(problems, key=lambda problem: problem.trees)
     longest = {replace(problem, trees=1): problem for problem in by_length}
     growers = {key: _Grower(examples, problem, edges, seed) for key, problem in longest.items()}
-    for depth in {problem.depth for problem in problems}:
-        alike = [grower for grower in growers.values() if grower.problem.depth == depth]
-        at_once = min(MAX_SHARED_FITS, MAX_SHARED_LEAVES // 2**depth)
-        for start in range(0, len(alike), at_once):
-            _grow(rows, examples.partitions, edges, alike[start : start + at_once])
+    for team in _teams(growers.values()):
+        _grow(rows, examples.partitions, edges, team)
     checks = [
         (problem.check_block, growers[replace(problem, trees=1)].ensemble.first(problem.trees))
         for problem in problems
@@ -141,7 +137,7 @@ class _Chunk:
                 "block": [self.block],
                 "labels": [self.labels.astype(np.uint8).tobytes()],
                 "bins": [self.bins.tobytes()],
-                "margins": [self.margins.astype(np.float32).tobytes()],
+                "margins": [self.margins.tobytes()],
             }
         )
 
@@ -151,26 +147,26 @@ class _Chunk:
             for row in batch.to_pylist():
                 labels = np.frombuffer(row["labels"], np.uint8)
                 bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
-                margins = np.frombuffer(row["margins"], np.float32)
+                margins = np.frombuffer(row["margins"])
                 yield cls(row["block"], labels, bins, margins.reshape(-1, _CLASSES, len(labels)))
 
 
 @dataclass(frozen=True)
 class _Request:
-    """What one fit asks of a pass: for each level, the histograms of the trees `growing` there.
+    """What one fit asks of a pass: the histograms of a `level` of the trees that are `growing`.
 
     `unstored` are the finished trees that the stored margins lack, and `draw` seeds the row sample.
     """
 
     problem: Problem
     unstored: Trees
-    growing: Mapping[int, Trees]
+    growing: Trees
+    level: int
     draw: tuple[int, int]
-    shape: tuple[int, ...]
 
     def covers(self, chunk: _Chunk) -> bool:
         blocks = self.problem.fit_blocks
-        return bool(self.growing) and (blocks is None or chunk.block in blocks)
+        return blocks is None or chunk.block in blocks
 
     def margins(self, chunk: _Chunk, stored: np.ndarray) -> np.ndarray:
         return stored + self.unstored.margins(chunk.bins) if self.covers(chunk) else stored
@@ -183,15 +179,13 @@ class _Request:
             # Seeded by the content, so that a repeated task draws the same rows.
             dice = np.random.default_rng([*self.draw, zlib.crc32(chunk.bins)])
             slopes *= dice.random(len(chunk.labels)) < self.problem.row_share
-        for level, trees in self.growing.items():
-            first_node = classes * self.shape[2] + level_nodes(level).start
-            first_bin = BINS * (first_node + trees.places(chunk.bins, 0, level))
-            for cells, bins in zip(histograms, chunk.bins):
-                np.add.at(cells.ravel(), (first_bin + bins).ravel(), slopes.ravel())
+        first_bin = BINS * (classes * 2**self.level + self.growing.places(chunk.bins, 0, self.level))
+        for cells, bins in zip(histograms.reshape(len(chunk.bins), -1), chunk.bins):
+            np.add.at(cells, (first_bin + bins).ravel(), slopes.ravel())
 
 
 class _Grower:
-    """The progress of one problem. Pass `p` splits level `l` of the trees of step `p - l`."""
+    """The progress of one problem. Each pass splits one level of the trees of one step."""
 
     def __init__(self, examples: Examples, problem: Problem, edges: np.ndarray, seed: int) -> None:
         trees = Trees.unsplit(problem.trees, _CLASSES, problem.depth)
@@ -203,21 +197,19 @@ class _Grower:
         order = np.random.default_rng(self._seed).random((problem.trees, _CLASSES, len(edges)))
         self._usable = order.argsort() < max(1, int(problem.feature_share * len(edges)))
 
-    def _steps(self, pass_no: int) -> dict[int, int]:
-        steps = {level: pass_no - level for level in range(self.problem.depth)}
-        return {level: step for level, step in steps.items() if 0 <= step < self.problem.trees}
+    @property
+    def passes(self) -> int:
+        return self.problem.trees * self.problem.depth
 
     def request(self, pass_no: int, stored_at: int) -> _Request:
-        depth, trees = self.problem.depth, self.ensemble.trees
-        stored, finished = (max(0, number - depth + 1) for number in (stored_at, pass_no))
-        growing = {level: trees[step : step + 1] for level, step in self._steps(pass_no).items()}
-        shape = (len(self.ensemble.edges), _CLASSES, 2**depth - 1, BINS)
-        return _Request(self.problem, trees[stored:finished], growing, (self._seed, pass_no), shape)
+        (step, level), trees = divmod(pass_no, self.problem.depth), self.ensemble.trees
+        unstored = trees[stored_at // self.problem.depth : step]
+        return _Request(self.problem, unstored, trees[step : step + 1], level, (self._seed, step))
 
     def advance(self, pass_no: int, histograms: np.ndarray) -> None:
-        by_node = histograms.transpose(1, 2, 0, 3)
-        for level, step in self._steps(pass_no).items():
-            self._split(step, level, by_node[:, level_nodes(level)])
+        step, level = divmod(pass_no, self.problem.depth)
+        by_feature = histograms.reshape(-1, _CLASSES, 2**level, BINS)
+        self._split(step, level, by_feature.transpose(1, 2, 0, 3))
 
     def _split(self, step: int, level: int, histograms: np.ndarray) -> None:
         """Give each node the split that lowers the loss most, by its second-order estimate."""
@@ -245,16 +237,33 @@ def _gain(sums: np.ndarray) -> np.ndarray:
     return -sums.real * _newton_step(sums)
 
 
+def _teams(growers: Iterable[_Grower]) -> list[list[_Grower]]:
+    """The growers in groups that can share passes, those of similar length together."""
+    teams: list[list[_Grower]] = []
+    room = 0
+    for grower in sorted(growers, key=lambda grower: grower.passes):
+        if room < 2**grower.problem.depth or len(teams[-1]) == MAX_SHARED_FITS:
+            teams.append([])
+            room = MAX_SHARED_LEAVES
+        teams[-1].append(grower)
+        room -= 2**grower.problem.depth
+    return teams
+
+
 def _grow(rows: DataFrame, partitions: int, edges: np.ndarray, growers: Sequence[_Grower]) -> None:
-    passes = range(max(grower.problem.trees + grower.problem.depth - 1 for grower in growers))
+    passes = range(max(grower.passes for grower in growers))
     chunks = _first_chunks(rows, edges, len(growers))
     for start in passes[::PASSES_PER_CHECKPOINT]:
         end = start + PASSES_PER_CHECKPOINT
         with cached(materialize(chunks)) as stored:
             for pass_no in passes[start:end]:
-                requests = [grower.request(pass_no, start) for grower in growers]
-                for grower, histograms in zip(growers, _one_pass(stored, partitions, requests)):
-                    grower.advance(pass_no, histograms)
+                requests = {
+                    fit: grower.request(pass_no, start)
+                    for fit, grower in enumerate(growers)
+                    if pass_no < grower.passes
+                }
+                for fit, sums in _one_pass(stored, partitions, len(edges), requests).items():
+                    growers[fit].advance(pass_no, sums)
         chunks = _brought_up_to_date(stored, [grower.request(end, start) for grower in growers])
 
 
@@ -279,20 +288,24 @@ def _brought_up_to_date(chunks: DataFrame, requests: Sequence[_Request]) -> Data
     return chunks.mapInArrow(update, _CHUNK_SCHEMA)
 
 
-def _one_pass(chunks: DataFrame, partitions: int, requests: Sequence[_Request]) -> np.ndarray:
-    """The histograms that each fit asks for, by feature, class, node and bin."""
-    shape = (len(requests), *requests[0].shape)
+def _one_pass(
+    chunks: DataFrame, partitions: int, features: int, requests: Mapping[int, _Request]
+) -> dict[int, np.ndarray]:
+    """The histograms that each fit asks for, flattened by feature, class, node and bin."""
+    ends = np.cumsum([features * _CLASSES * 2**asked.level * BINS for asked in requests.values()])
+
+    def by_fit(sums: np.ndarray) -> dict[int, np.ndarray]:
+        return dict(zip(requests, np.split(sums, ends[:-1])))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(shape, complex)
+        sums = np.zeros(ends[-1], complex)
         for chunk in _Chunk.unpack(batches):
-            for request, histograms, stored in zip(requests, sums, chunk.margins):
-                if request.covers(chunk):
-                    request.add_to(histograms, chunk, stored)
-        return sums.ravel().view(float)
+            for fit, histograms in by_fit(sums).items():
+                if requests[fit].covers(chunk):
+                    requests[fit].add_to(histograms, chunk, chunk.margins[fit])
+        return sums.view(float)
 
-    totals = add_up(chunks, partitions, 2 * np.prod(shape), tally, sent_as=np.float32)
-    return totals.view(complex).reshape(shape)
+    return by_fit(add_up(chunks, partitions, 2 * ends[-1], tally).view(complex))
 
 
 def _check_matrices(

@@ -16,7 +16,8 @@ from playlens.sources.scratch import materialize
 
 # In every pass each partition sends statistics of a fixed size. So a few partitions may be small,
 # to keep cores busy, but many have to be large.
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITIONS = 2
+MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -82,12 +83,13 @@ class TrainingData:
     def examples(self, scheme: FoldScheme = NO_FOLDS, tracks: DataFrame | None = None) -> Examples:
         """The fitting tracks, or other `tracks` of the matrix, in the blocks of a fold scheme.
 
-        Rows are placed and sorted by key, so that a seed draws the same samples in every run.
+        The partitions follow from the number of rows alone, and rows are placed and sorted by key.
+        A seed thus draws the same samples in every run and on every cluster.
         """
         tracks = (self.fitting if tracks is None else tracks).where(F.col(CATEGORY).isin(*LABELS))
-        rows, cores = tracks.count(), tracks.sparkSession.sparkContext.defaultParallelism
-        few = min(cores, MAX_FETCHED_PARTITIONS, rows // MIN_PARTITION_ROWS)
-        partitions = max(1, few, math.ceil(rows / MAX_PARTITION_ROWS))
+        rows = tracks.count()
+        few = min(MAX_FETCHED_PARTITIONS, rows // MIN_PARTITION_ROWS)
+        partitions = max(MIN_PARTITIONS, few, math.ceil(rows / MAX_PARTITION_ROWS))
         arranged = scheme.assign(tracks).repartition(partitions, TRACK).sortWithinPartitions(TRACK)
         frame = materialize(arranged.select(*self.features, CATEGORY, "block"))
         cells = frame.groupBy("block", CATEGORY).count().collect()

@@ -31,31 +31,29 @@ FULL_GRIDS = {
     "logistic_regression": grid(
         inverse_strength=INVERSE_STRENGTHS, balanced=(True, False), penalty=("l1", "l2")
     ),
-    "mlp": grid(hidden=((50,), (100,), (50, 30), (100, 50)), max_iterations=(60, 500)),
+    "mlp": grid(hidden=((50,), (100,), (50, 30), (100, 50)), max_iterations=(500,)),
 }
 
-# Two cheap and usually good members of each grid.
-SHORT_LISTS = {
-    "random_forest": grid(trees=(100,), depth=(10,), leaf_size=(4,), balanced=(False, True)),
-    "boosted_trees": grid(
-        trees=(100,), depth=(3,), learning_rate=(0.2,), row_share=(1.0,), feature_share=(1.0, 0.8)
-    ),
-    "logistic_regression": grid(inverse_strength=(10.0, 100.0), balanced=(False,), penalty=("l2",)),
-    "mlp": grid(hidden=((50,), (100,)), max_iterations=(60,)),
-}
+_ALL_DATA = {"row_share": (1.0,), "feature_share": (1.0,)}
 
-# Small models, for work that needs a fair model soon rather than the best one.
-COMPACT = {
-    "random_forest": [{"trees": 30, "depth": 8, "leaf_size": 2}],
-    "boosted_trees": [{"trees": 15, "depth": 5, "learning_rate": 0.5}],
-    "logistic_regression": [{"inverse_strength": 1.0}],
-    "mlp": [{"hidden": (20,), "max_iterations": 40}],
+# A few members of each grid, of rising capacity. The first serves where there is no search.
+SHORT_LISTS = {
+    "random_forest": [
+        {"trees": 100, "depth": 10, "leaf_size": 4, "balanced": False},
+        {"trees": 100, "depth": 20, "leaf_size": 1, "balanced": True},
+    ],
+    "boosted_trees": [
+        *grid(trees=(100, 200), depth=(3,), learning_rate=(0.2,), **_ALL_DATA),
+        *grid(trees=(100,), depth=(6,), learning_rate=(0.1,), **_ALL_DATA),
+    ],
+    "logistic_regression": grid(inverse_strength=(1.0, 100.0), balanced=(False,), penalty=("l2",)),
+    "mlp": grid(hidden=((50,), (100,)), max_iterations=(500,)),
 }
 
 
-def compact_models(*models: str) -> TrainingSettings:
-    """Settings that fit one small model of each given kind, without a search."""
-    return TrainingSettings(models=models, candidates=COMPACT)
+def without_search(*models: str) -> TrainingSettings:
+    """Settings that fit one model of each given kind, with the first of its short list."""
+    return TrainingSettings(models=models, search="none")
 
 
 def candidates_for(model: str, settings: TrainingSettings) -> Sequence[Candidate]:

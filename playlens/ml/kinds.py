@@ -30,8 +30,6 @@ from playlens.sources.files import Location
 
 DEEPEST_TREE = 30
 NETWORK_TOLERANCE = 1e-4
-# Each partition sends MLlib statistics of a fixed size, which fewer rows than this do not pay for.
-MLLIB_PARTITION_ROWS = 8_000
 
 
 class _MllibClassifier(Classifier):
@@ -73,8 +71,7 @@ class _MllibClassifier(Classifier):
         # Declaring the number of classes saves MLlib a pass to find it.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
         label = position_in(card.classes, CATEGORY).cast("double").alias("label", metadata=metadata)
-        rows = examples.rows(blocks).coalesce(max(1, card.fit_tracks // MLLIB_PARTITION_ROWS))
-        return rows.select(cls._vector(card), label)
+        return examples.rows(blocks).select(cls._vector(card), label)
 
     def _with_chances(self, frame: DataFrame) -> DataFrame:
         scored = self.fitted.transform(frame.select("*", self._vector(self.card)))

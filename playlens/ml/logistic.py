@@ -6,7 +6,6 @@ Hessians are cheap. So each pass here sums the loss, gradient and Hessian of eve
 at once, and proximal Newton steps (Lee, Sun and Saunders, 2014) finish in ten to thirty passes.
 """
 
-import logging
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,8 +20,6 @@ from playlens.ml.passes import add_up, in_chunks
 from playlens.schemas import CATEGORY, LABELS
 from playlens.sources.scratch import cached
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 200
 # A model is finished when its next step promises less than this share of its objective.
 TOLERANCE = 1e-5
@@ -64,7 +61,7 @@ class Fit:
 
 
 def fit_all(examples: Examples, problems: Sequence[Problem]) -> list[Fit]:
-    """Fit every problem on the scaled features of the examples."""
+    """Fit every problem on the scaled features of the examples; not converging is an error."""
     rows = examples.frame.select(
         "block",
         position_in(LABELS, CATEGORY).alias("label"),
@@ -81,7 +78,7 @@ def fit_all(examples: Examples, problems: Sequence[Problem]) -> list[Fit]:
             if not unfinished:
                 break
     if unfinished:
-        log.warning("%d logistic models had not converged at the last pass", len(unfinished))
+        raise RuntimeError(f"{len(unfinished)} models have not converged in {MAX_PASSES} passes")
     return [search.best for search in searches]
 
 

@@ -14,16 +14,11 @@ MAX_FETCHED_NUMBERS = 8_000_000
 Tally = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 
-def add_up(
-    rows: DataFrame, partitions: int, size: int, tally: Tally, sent_as: type = np.float64
-) -> np.ndarray:
-    """The sum of the vectors of `size` numbers that `tally` makes of each partition of `rows`.
-
-    `sent_as` is the least precision with which a partition's vector may travel.
-    """
+def add_up(rows: DataFrame, partitions: int, size: int, tally: Tally) -> np.ndarray:
+    """The sum of the vectors of `size` numbers that `tally` makes of each partition of `rows`."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [tally(batches).astype(sent_as).tobytes()]})
+        yield pa.record_batch({"sums": [tally(batches).astype(np.float64).tobytes()]})
 
     def slot_by_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = tally(batches)
@@ -33,7 +28,7 @@ def add_up(
     totals = np.zeros(size)
     if partitions <= MAX_FETCHED_PARTITIONS and partitions * size <= MAX_FETCHED_NUMBERS:
         partials = rows.mapInArrow(whole, "sums binary").toArrow()["sums"]
-        return sum((np.frombuffer(sums.as_buffer(), sent_as) for sums in partials), totals)
+        return sum((np.frombuffer(sums.as_buffer()) for sums in partials), totals)
     slots = rows.mapInArrow(slot_by_slot, "slot bigint, value double")
     summed = slots.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()

@@ -18,7 +18,7 @@ from playlens.session import map_concurrently
 log = logging.getLogger(__name__)
 
 # Up to this many candidates, refitting them all beside their folds costs less than new passes.
-MAX_EARLY_REFITS = 2
+MAX_EARLY_REFITS = 3
 
 
 @dataclass(frozen=True)

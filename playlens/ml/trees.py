@@ -40,17 +40,16 @@ class Trees:
         return Trees(self.features[steps], self.cuts[steps], self.leaf_values[steps])
 
     def places(self, bins: np.ndarray, step: int, level: int) -> np.ndarray:
-        """By class and row: which node of a level the row reaches in the trees of one step.
-
-        Going up from that level compares whole columns, which is faster than a lookup per row.
-        """
-        reached = np.arange(2**level, dtype=np.uint16).reshape(1, -1, 1)
-        for above in reversed(range(level)):
-            nodes = level_nodes(above)
-            goes_right = bins[self.features[step, :, nodes]] > self.cuts[step, :, nodes, None]
-            left, right = reached[:, ::2], reached[:, 1::2]
-            reached = left + goes_right * (right - left)
-        return reached[:, 0]
+        """By class and row: which node of a level the row reaches in the trees of one step."""
+        classes, nodes = self.cuts[step].shape
+        rows, roots = np.arange(bins.shape[1]), nodes * np.arange(classes)[:, None]
+        first_bins = self.features[step].astype(np.intp) * len(rows)
+        reached = np.zeros((classes, len(rows)), np.intp)
+        for above in range(level):
+            node = reached + (roots + level_nodes(above).start)
+            goes_right = bins.take(first_bins.take(node) + rows) > self.cuts[step].take(node)
+            reached = 2 * reached + goes_right
+        return reached
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """By class and row: the sum of the leaf values over all steps."""

@@ -7,7 +7,7 @@ from playlens.evaluation.stability import stability
 from playlens.jobs.evaluate import evaluate_models
 from playlens.plans.inputs import (
     gold_of,
-    save_compact_models,
+    save_untuned_models,
     table,
     table_path,
     workspace_with_gold,
@@ -30,14 +30,14 @@ def _matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save four models, load them again, score the test split and store the detailed results."""
     workspace = workspace_with_gold(spark, data_dir)
-    save_compact_models(workspace, workspace.gold.read(), *MODEL_NAMES)
+    save_untuned_models(workspace, workspace.gold.read(), *MODEL_NAMES)
     return evaluate_models(workspace).drop("ts_min")
 
 
 def score_with_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of all four models for unlabelled candidate tracks, side by side."""
     workspace = Workspace.scratch(spark)
-    save_compact_models(workspace, gold_of(spark, data_dir), *MODEL_NAMES)
+    save_untuned_models(workspace, gold_of(spark, data_dir), *MODEL_NAMES)
     return evaluate_models(workspace, table_path(data_dir, "track_features"))
 
 

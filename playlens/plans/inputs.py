@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.jobs.train import fit_and_save
 from playlens.layers.gold import build_gold
 from playlens.ml.examples import TrainingData
-from playlens.ml.grids import compact_models
+from playlens.ml.grids import without_search
 from playlens.sources.workspace import Workspace
 
 
@@ -28,13 +28,13 @@ def workspace_with_gold(spark: SparkSession, data_dir: str, *, names: bool = Fal
     return workspace
 
 
-def save_compact_models(workspace: Workspace, gold: DataFrame, *models: str) -> Workspace:
-    """Fit compact models of the given kinds on gold, and return the workspace that holds them."""
-    fit_and_save(workspace, TrainingData.of(gold), compact_models(*models))
+def save_untuned_models(workspace: Workspace, gold: DataFrame, *models: str) -> Workspace:
+    """Fit one model of each given kind on gold, and return the workspace that holds them."""
+    fit_and_save(workspace, TrainingData.of(gold), without_search(*models))
     return workspace
 
 
 def workspace_with_model(spark: SparkSession, data_dir: str) -> Workspace:
     """A new workspace with a logistic model of the folder's plays, ready for scoring."""
     gold = gold_of(spark, data_dir)
-    return save_compact_models(Workspace.scratch(spark), gold, "logistic_regression")
+    return save_untuned_models(Workspace.scratch(spark), gold, "logistic_regression")

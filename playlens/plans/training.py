@@ -12,11 +12,11 @@ from playlens.jobs.train import fit_and_save, standardize, train_models
 from playlens.ml import features, folds, studies
 from playlens.ml.assessment import importance_ranking
 from playlens.ml.examples import TrainingData
-from playlens.ml.grids import compact_models
+from playlens.ml.grids import without_search
 from playlens.ml.search import fit_models
 from playlens.plans.inputs import (
     gold_of,
-    save_compact_models,
+    save_untuned_models,
     table,
     table_path,
     workspace_with_gold,
@@ -114,7 +114,7 @@ def sparse_logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their weight in the two tree models and the linear model."""
-    settings = compact_models("random_forest", "boosted_trees", "logistic_regression")
+    settings = without_search("random_forest", "boosted_trees", "logistic_regression")
     return importance_ranking(spark, fit_models(_training_data(spark, data_dir), settings))
 
 
@@ -138,7 +138,7 @@ def alert_driven_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = table(spark, data_dir, "model_metrics")
     deployed = best_model(metrics.where(F.col("model_name").isin(*MODEL_NAMES))).first().best_model
     return retrain_on_alerts(
-        save_compact_models(Workspace.scratch(spark), gold_of(spark, data_dir), deployed),
+        save_untuned_models(Workspace.scratch(spark), gold_of(spark, data_dir), deployed),
         plays=table(spark, data_dir, "plays").unionByName(table(spark, data_dir, "new_plays")),
         truth=table(spark, data_dir, "ground_truth"),
         log=table(spark, data_dir, "monitor_log"),

@@ -5,18 +5,25 @@ from pathlib import Path
 
 import pytest
 
-from playlens.ml import grids
+from playlens.config import TrainingSettings
 from playlens.ml.examples import TrainingData
 from playlens.ml.search import fit_models
 from playlens.ml.store import ModelStore
 from playlens.plans.inputs import gold_of
-from playlens.schemas import MODEL_NAMES
 from playlens.session import session_builder
 from playlens.sources.workspace import Workspace
 from tests import made_up
 
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# Small models, for tests that need a fair model soon rather than the best one.
+COMPACT = {
+    "random_forest": [{"trees": 30, "depth": 8, "leaf_size": 2}],
+    "boosted_trees": [{"trees": 15, "depth": 5, "learning_rate": 0.5}],
+    "logistic_regression": [{"inverse_strength": 1.0}],
+    "mlp": [{"hidden": (20,), "max_iterations": 40}],
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -47,6 +54,8 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -72,7 +81,7 @@ def training_data(sample_gold):
 
 @pytest.fixture(scope="session")
 def compact_models(training_data):
-    return fit_models(training_data, grids.compact_models(*MODEL_NAMES))
+    return fit_models(training_data, TrainingSettings(candidates=COMPACT))
 
 
 @pytest.fixture(scope="session")

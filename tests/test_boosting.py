@@ -57,18 +57,24 @@ def replay(ensemble, x, labels):
             margins[:, label] += values[leaves]
 
 
-def test_every_stump_is_the_best_split(examples, arrays):
+@pytest.mark.parametrize("depth", [1, 4])
+def test_every_split_is_the_best_for_the_current_gradients(examples, arrays, depth):
     x, labels, _ = arrays
-    [fit] = boosting.fit_all(examples, [boosting.Problem(3, 1, 0.5)], seed=1)
+    [fit] = boosting.fit_all(examples, [boosting.Problem(3, depth, 0.5)], seed=1)
     splits = [column > edge for column, edges in zip(x.T, fit.ensemble.edges) for edge in edges]
 
-    def worth(right, gradient, curvature):
-        sides = (right, ~right)
+    def worth(node, right, gradient, curvature):
+        sides = (node & right, node & ~right)
+        if min(curvature[side].sum() for side in sides) < boosting.MIN_LEAF_CURVATURE:
+            sides = (node,)
         return sum(gradient[side].sum() ** 2 / (curvature[side].sum() + 1) for side in sides)
 
     for _, leaves, *slopes in replay(fit.ensemble, x, labels):
-        best = max(worth(split, *slopes) for split in splits)
-        assert worth(leaves == 1, *slopes) == pytest.approx(best)
+        for levels_below in range(depth):
+            places, went_right = divmod(leaves >> levels_below, 2)
+            for node in (places == place for place in set(places)):
+                best = max(worth(node, split, *slopes) for split in splits)
+                assert worth(node, went_right == 1, *slopes) == pytest.approx(best)
     assert fit.ensemble.gains.argmax() == 0 and fit.ensemble.gains[-1] == 0
 
 

@@ -141,3 +141,9 @@ def test_a_far_outlier_does_not_stop_the_search_short(spark):
 
     nudges = dice.normal(size=(300, 3, 3)) * np.logspace(-3, 0, 300)[:, None, None]
     assert objective(fit.coefficients) <= min(map(objective, fit.coefficients + nudges)) * 1.0001
+
+
+def test_a_model_that_has_not_converged_is_refused(training_data, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        logistic.fit_all(training_data.examples(), [logistic.Problem()])

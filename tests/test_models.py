@@ -86,7 +86,21 @@ def test_short_lists_come_from_the_grids():
     for name in MODEL_NAMES:
         full = grids.candidates_for(name, TrainingSettings(search="full"))
         short = grids.candidates_for(name, TrainingSettings())
-        assert len(short) == 2 and all(candidate in full for candidate in short)
+        assert len(short) >= 2 and all(candidate in full for candidate in short)
+
+
+@pytest.mark.parametrize(
+    ("name", "setting"),
+    [
+        ("random_forest", "depth"),
+        ("boosted_trees", "trees"),
+        ("boosted_trees", "depth"),
+        ("boosted_trees", "learning_rate"),
+        ("mlp", "hidden"),
+    ],
+)
+def test_the_default_search_compares_capacities(name, setting):
+    assert len({choice[setting] for choice in grids.candidates_for(name, TrainingSettings())}) > 1
 
 
 def test_a_misspelt_setting_is_refused():
@@ -95,14 +109,17 @@ def test_a_misspelt_setting_is_refused():
         grids.candidates_for("random_forest", settings)
 
 
-def test_a_seed_fixes_the_forest(training_data):
+def test_a_seed_fixes_the_forest_on_any_number_of_cores(spark, training_data, monkeypatch):
     def importances(data, seed):
         settings = {"trees": 3, "depth": 3}
         return KINDS["random_forest"].fit(data.examples(), settings, seed).importances()
 
-    reshuffled = replace(training_data, matrix=training_data.matrix.repartition(5))
-    first = importances(training_data, 42)
-    assert importances(reshuffled, 42) == first != importances(training_data, 1)
+    copies = training_data.matrix.withColumn("copy", F.explode(F.lit(list("abcdefghij"))))
+    large = replace(training_data, matrix=copies.withColumn(TRACK, F.concat(TRACK, "copy")))
+    first = importances(large, 42)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    reshuffled = replace(large, matrix=large.matrix.repartition(5))
+    assert importances(reshuffled, 42) == first != importances(large, 1)
 
 
 @pytest.mark.parametrize("classes", [[], ["Medium"], ["High", "Medium"]])
