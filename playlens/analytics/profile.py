@@ -4,17 +4,19 @@ Most reports start from a `tally` of the plays. A tally by several columns serve
 needs one of them, so the whole profile can share a scan.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS
-from playlens.functions.numeric import MS_PER_MINUTE, or_zero, percent, share_true
+from playlens.functions.numeric import MS_PER_MINUTE, or_zero, percent
 from playlens.functions.text import shorten
-from playlens.operators.frames import one_row, row_count, union_all, with_scalars
+from playlens.operators.frames import one_row, row_count, with_scalars
 from playlens.operators.histogram import histogram, value_range
-from playlens.operators.quantiles import summarize
+from playlens.operators.ordered import running_total
+from playlens.operators.quantiles import quantile, value_counts
 from playlens.operators.ranking import top_k
 from playlens.schemas import PLAY_FIELDS, TRACK, Schema
+from playlens.sources.scratch import materialize
 
 CATALOGUE_COLUMNS = {"tracks": TRACK, "artists": "artist_name", "albums": "album_name"}
 CHART_LABEL_LENGTH = 20
@@ -63,14 +65,21 @@ def listening_by(cells: DataFrame, column: str, *figures: Column) -> DataFrame:
     return groups.agg(_plays().alias("play_count"), _mean_minutes(), *figures)
 
 
-def catalogue_size(plays: DataFrame) -> DataFrame:
-    """One row: the exact numbers of distinct tracks, artists and albums."""
+def artist_totals(plays: DataFrame) -> DataFrame:
+    """Per artist: plays and mean listening time."""
+    by_artist = plays.dropna(subset="artist_name").groupBy("artist_name")
+    return by_artist.agg(F.count("*").alias("play_count"), _in_minutes(F.avg("ms_played")))
+
+
+def catalogue_size(plays: DataFrame, artists: DataFrame) -> DataFrame:
+    """One row: the exact numbers of distinct tracks, albums and, from their totals, artists."""
+
     # A scan of one column each is cheaper than one aggregate that repeats every row per column.
-    sizes = {
-        name: row_count(plays.select(column).dropna().distinct())
-        for name, column in CATALOGUE_COLUMNS.items()
-    }
-    return one_row(plays.sparkSession, sizes)
+    def distinct(column: str) -> Column:
+        return row_count(plays.select(column).dropna().distinct())
+
+    sizes = distinct(TRACK), row_count(artists), distinct("album_name")
+    return one_row(plays.sparkSession, dict(zip(CATALOGUE_COLUMNS, sizes)))
 
 
 def overview(cells: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -155,62 +164,61 @@ def summary(
     )
 
 
-def top_artists(plays: DataFrame, k: int = 15) -> DataFrame:
-    """The `k` most played artists, with mean listening time and a short chart label."""
-    by_artist = plays.dropna(subset="artist_name").groupBy("artist_name")
-    artists = by_artist.agg(F.count("*").alias("play_count"), _in_minutes(F.avg("ms_played")))
+def top_artists(artists: DataFrame, k: int = 15) -> DataFrame:
+    """From `artist_totals`: the `k` most played artists, with a short chart label."""
     winners = top_k(artists, k, F.desc("play_count"), "artist_name")
     return winners.withColumn("chart_label", shorten(F.col("artist_name"), CHART_LABEL_LENGTH))
 
 
 def top_reasons(plays: DataFrame, k: int = 10) -> DataFrame:
     """The `k` commonest reasons why plays start, and why they end."""
+    reasons = plays.select(F.col("reason_start").alias("start"), F.col("reason_end").alias("end"))
+    by_reason = reasons.unpivot([], None, "reason_kind", "reason").groupBy("reason_kind", "reason")
+    counts = materialize(by_reason.agg(F.count("*").alias("play_count")))
+    all_plays = counts.agg(F.sum("play_count") / len(reasons.columns)).scalar()
+    commonest_first = Window.partitionBy("reason_kind").orderBy(F.desc("play_count"), "reason")
+    return (
+        counts.dropna(subset="reason")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= k)
+        .select("reason_kind", "place", "reason", "play_count")
+        .withColumn("play_pct", percent("play_count", all_plays))
+    )
+
 
-    def commonest(kind: str) -> DataFrame:
-        reasons = plays.select(F.col(f"reason_{kind}").alias("reason")).dropna()
-        counts = reasons.groupBy("reason").agg(F.count("*").alias("play_count"))
-        winners = top_k(counts, k, F.desc("play_count"), "reason")
-        return winners.select(F.lit(kind).alias("reason_kind"), "*")
+def duration_counts(plays: DataFrame) -> DataFrame:
+    """The number of `rows` per duration."""
+    return value_counts(plays, [], "ms_played")
 
-    reasons = union_all(map(commonest, ("start", "end")))
-    return reasons.withColumn("play_pct", percent("play_count", row_count(plays)))
 
+def _mean_duration() -> Column:
+    return F.try_divide(F.sum(F.col("ms_played").cast("double") * F.col("rows")), F.sum("rows"))
 
-def duration_summary(plays: DataFrame) -> DataFrame:
-    """One row: exact quartiles of the durations, and the overall shuffle and skip rates."""
-    statistics = summarize(
-        plays,
-        [],
-        "ms_played",
-        {"q1_ms": 0.25, "median_ms": 0.5, "q3_ms": 0.75},
-        F.count("ms_played").alias("durations"),
+
+def duration_summary(durations: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row: exact quartiles of `duration_counts`, and the shuffle and skip rates of any tally."""
+    median = quantile("ms_played", 0.5)
+    statistics = running_total(durations, [], ["ms_played"], "rows").agg(
+        or_zero(F.sum("rows")).alias("durations"),
         F.min("ms_played").alias("min_ms"),
-        F.avg("ms_played").alias("mean_ms"),
+        quantile("ms_played", 0.25).alias("q1_ms"),
+        median.alias("median_ms"),
+        _mean_duration().alias("mean_ms"),
+        quantile("ms_played", 0.75).alias("q3_ms"),
         F.max("ms_played").alias("max_ms"),
-        (100 * share_true("shuffle")).alias("shuffle_pct"),
-        (100 * share_true("skipped")).alias("skip_pct"),
-    )
-    return statistics.select(
-        "durations",
-        "min_ms",
-        "q1_ms",
-        "median_ms",
-        "mean_ms",
-        "q3_ms",
-        "max_ms",
-        (F.col("median_ms") / MS_PER_MINUTE).alias("median_minutes"),
-        _in_minutes(F.col("mean_ms")),
-        "shuffle_pct",
-        "skip_pct",
+        (median / MS_PER_MINUTE).alias("median_minutes"),
+        _in_minutes(_mean_duration()),
     )
+    rates = (100 * _rate("shuffle")).alias("shuffle_pct"), (100 * _rate("skipped")).alias("skip_pct")
+    return with_scalars(statistics, cells.agg(*rates))
 
 
-def duration_histogram(plays: DataFrame, bins: int = 50) -> DataFrame:
-    """The durations in equal bins, in minutes, with their mean as a marker."""
-    mean = _in_minutes(F.avg("ms_played"))
-    extent = plays.agg(*value_range("ms_played", MS_PER_MINUTE / 2), mean)
-    durations = with_scalars(plays.select("ms_played"), extent)
-    return histogram(durations, ["mean_minutes"], "ms_played", bins, settle=False).select(
+def duration_histogram(durations: DataFrame, bins: int = 50) -> DataFrame:
+    """The `duration_counts` in equal bins, in minutes, with their mean as a marker."""
+    extent = [*value_range("ms_played", MS_PER_MINUTE / 2), _in_minutes(_mean_duration())]
+    placed = with_scalars(durations, durations.agg(*extent))
+    counted = histogram(placed, ["mean_minutes"], "ms_played", bins, settle=False, weight="rows")
+    return counted.select(
         "bin_no",
         (F.col("bin_from") / MS_PER_MINUTE).alias("from_minutes"),
         (F.col("bin_to") / MS_PER_MINUTE).alias("to_minutes"),

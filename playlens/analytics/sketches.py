@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.analytics.profile import CATALOGUE_COLUMNS, top_artists
+from playlens.analytics.profile import CATALOGUE_COLUMNS, artist_totals, top_artists
 from playlens.config import DEFAULTS
 from playlens.layers.silver import completion_rate
 from playlens.operators.frames import small_frame, union_all
@@ -72,7 +72,7 @@ def frequent_artists(plays: DataFrame, k: int = 15, tracked: int = TRACKED_ARTIS
     sketch = F.call_function("approx_top_k", F.col("artist_name"), F.lit(k), F.lit(tracked))
     leaders = plays.dropna(subset="artist_name").agg(sketch).first()[0] or []
     if len(leaders) < k:
-        exact = top_artists(plays, k)
+        exact = top_artists(artist_totals(plays), k)
         return exact.select("place", "artist_name", F.col("play_count").alias("estimated_plays"))
     ranked = sorted(leaders, key=lambda leader: (-leader["count"], leader["item"]))
     rows = [(place, *leader) for place, leader in enumerate(ranked, 1)]

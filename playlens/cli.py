@@ -7,7 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playlens import schemas
 from playlens.config import Settings, load_settings
@@ -16,14 +16,16 @@ from playlens.jobs import dashboard, deploy, score
 from playlens.jobs.evaluate import evaluate_models
 from playlens.jobs.ingest import ingest_exports, quarantine_summary
 from playlens.jobs.monitor import CycleInput, run_cycle
-from playlens.jobs.process import StoredGold
+from playlens.jobs.process import StoredGold, load_history
 from playlens.jobs.retrain import learn_observed_labels, retrain_on_alerts
 from playlens.jobs.stages import STAGES, run_stages
+from playlens.jobs.train import train_models
+from playlens.monitoring.trends import weekly_alerts
 from playlens.plans.catalog import named_queries, query_purposes
 from playlens.session import session_builder
 from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
-from playlens.sources.tables import SnapshotTable, read_dataset
+from playlens.sources.tables import SnapshotTable
 from playlens.sources.workspace import Workspace
 from playlens.streaming.accuracy import stream_accuracy
 from playlens.streaming.monitors import stream_alerts, stream_drift, stream_windows
@@ -55,6 +57,34 @@ def _run(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame
     return run_stages(workspace, settings, args.stages, args.run_id)
 
 
+def _load(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Store a CSV history as typed plays."""
+    load_history(workspace, args.input, settings)
+
+
+def _train(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
+    """Tune, test and save the configured models."""
+    return train_models(workspace, settings.training, args.gold)
+
+
+def _publish(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Write the dashboard's datasets, its chart data and the predictions beside the catalogue."""
+    dashboard.publish_datasets(workspace, args.gold)
+    dashboard.publish_charts(workspace, args.gold)
+    dashboard.publish_predictions(workspace, args.predictions, args.gold)
+
+
+def _rescore(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Bring the gold table up to date with what a running stream has added."""
+    StoredGold(workspace, settings.engagement).publish()
+
+
+def _trends(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
+    """Show week by week whether a model's volume jumped or its confidence fell."""
+    weeks = weekly_alerts(workspace.history.read(), settings.monitoring)
+    return weeks.orderBy("weeks_back", "model_name")
+
+
 def _init(workspace: Workspace, settings: Settings, args: Namespace) -> dict:
     """Load the saved models and store the deployment status."""
     return deploy.initialize(workspace, settings)
@@ -71,9 +101,9 @@ def _predict(workspace: Workspace, settings: Settings, args: Namespace) -> DataF
     return _SCORING_JOBS[args.data_type](workspace, args.input, output, args.model, settings)
 
 
-def _read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def _read_predictions(workspace: Workspace, path: str) -> DataFrame:
     """Predictions that carry no time count as made now."""
-    predictions = read_dataset(spark, path, {**schemas.PREDICTIONS, **schemas.FEATURE_FIELDS})
+    predictions = workspace.read_input(path, {**schemas.PREDICTIONS, **schemas.FEATURE_FIELDS})
     if "scored_at" in predictions.columns:
         return predictions
     return predictions.withColumn("scored_at", time_literal(utc_now()))
@@ -81,19 +111,18 @@ def _read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def _latest(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
     """Merge predictions into the dashboard's table of the latest one per model and track."""
-    predictions = _read_predictions(workspace.spark, args.input)
+    predictions = _read_predictions(workspace, args.input)
     dashboard.upsert_latest_predictions(workspace, predictions, args.delivery)
     return dashboard.export_latest_predictions(workspace)
 
 
 def _monitor(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
     """Run a monitoring cycle over predictions."""
-    spark = workspace.spark
-    predictions = _read_predictions(spark, args.input)
+    predictions = _read_predictions(workspace, args.input)
     features = predictions if set(schemas.FEATURES) & set(predictions.columns) else None
     if args.features:
-        features = read_dataset(spark, args.features, schemas.TRACK_FEATURES)
-    truth = read_dataset(spark, args.truth, schemas.GROUND_TRUTH) if args.truth else None
+        features = workspace.read_input(args.features, schemas.TRACK_FEATURES)
+    truth = workspace.read_input(args.truth, schemas.GROUND_TRUTH) if args.truth else None
     given = CycleInput(predictions, truth, features)
     return run_cycle(workspace, given, settings.monitoring, args.cycle_id)
 
@@ -118,14 +147,14 @@ def _merge(workspace: Workspace, settings: Settings, args: Namespace) -> None:
 def _retrain(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
     """Refit the default model if monitoring calls for it, and promote it if it is better."""
     plays = read_plays(workspace.spark, args.input or settings.plays_path, settings)
-    truth = read_dataset(workspace.spark, args.truth, schemas.GROUND_TRUTH)
+    truth = workspace.read_input(args.truth, schemas.GROUND_TRUTH)
     history, metrics = workspace.history.read(), workspace.stored_metrics()
     return retrain_on_alerts(workspace, plays, truth, history, metrics, settings)
 
 
 def _learn_labels(workspace: Workspace, settings: Settings, args: Namespace) -> DataFrame:
     """Fit and save a model of the observed labels in place of the computed ones."""
-    truth = read_dataset(workspace.spark, args.truth, schemas.GROUND_TRUTH)
+    truth = workspace.read_input(args.truth, schemas.GROUND_TRUTH)
     return learn_observed_labels(workspace, workspace.gold.read(), truth, settings.training)
 
 
@@ -134,6 +163,8 @@ def _stream(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     job, schema = _STREAMS[args.table]
     rows = read_stream(workspace.spark, args.input, schema, args.files_per_batch)
     job(workspace, rows, settings, args.interval).query.awaitTermination()
+    if job is stream_gold and (gold := StoredGold(workspace, settings.engagement)).totals.exists():
+        gold.publish()
 
 
 def _stream_accuracy(workspace: Workspace, settings: Settings, args: Namespace) -> None:
@@ -172,6 +203,14 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--run-id", help="name of the run; that of a stopped run continues it")
 
+    add("load", _load, "CSV plays")
+    publish = add("publish", _publish)
+    publish.add_argument("--predictions", help="latest predictions, in place of the stored export")
+    for command in (add("train", _train), publish):
+        command.add_argument("--gold", help="Parquet or CSV gold table, in place of the stored one")
+
+    add("rescore", _rescore)
+    add("trends", _trends)
     add("init", _init)
     add("health", _health)
     add("evaluate", _evaluate, "tracks with features, in place of gold", needs_input=False)
@@ -224,7 +263,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = query_purposes()
         else:
             spark = session_builder(f"playlens {args.action}").getOrCreate()
-            result = args.perform(Workspace(spark, settings.workspace), settings, args)
+            result = args.perform(Workspace.configured(spark, settings), settings, args)
         if isinstance(result, DataFrame):
             result.show(truncate=False)
         elif result is not None:

@@ -73,6 +73,8 @@ class MonitoringSettings:
     critical_drop: float = 0.10
     drift_threshold: float = 0.15
     low_confidence: float = 0.6
+    confidence_drop: float = 0.10
+    volume_change: float = 0.30
 
     def __post_init__(self) -> None:
         if self.window_days < 1:
@@ -84,13 +86,15 @@ class Settings:
     """Everything a job can be told.
 
     `column_names` renames input columns to those used here. `csv_line_breaks` allows line breaks
-    inside the fields of CSV plays, at the price that one file cannot be split among tasks.
+    inside the fields of CSV input, at the price that one file cannot be split among tasks.
+    `track_buckets` is the number of parts of the tables that deliveries are merged into.
     """
 
     plays_path: str = "data/plays.csv"
     workspace: str = "workspace"
     column_names: Mapping[str, str] = field(default_factory=dict)
     csv_line_breaks: bool = True
+    track_buckets: int = 16
     default_model: str = "best"
     evaluation_split: str = "test"
     engagement: EngagementSettings = field(default_factory=EngagementSettings)

@@ -19,8 +19,9 @@ def composite_score() -> Column:
 
 
 def _undefined_as_zero(metrics: DataFrame) -> DataFrame:
+    """The few rows go into one partition, so that aggregating them takes no shuffle."""
     names = (*QUALITY_METRICS, "auc_ovr")
-    return metrics.withColumns({name: or_zero(finite(name)) for name in names})
+    return metrics.coalesce(1).withColumns({name: or_zero(finite(name)) for name in names})
 
 
 def _of_best(value: Column | str, by: Column) -> Column:
@@ -29,16 +30,22 @@ def _of_best(value: Column | str, by: Column) -> Column:
 
 
 def best_model(metrics: DataFrame, settings: TrainingSettings = DEFAULTS.training) -> DataFrame:
-    """One row: the model with the highest positive composite score, or else the fallback."""
+    """One row: the model of highest positive composite score or else the fallback, of how many."""
     composite = F.col("composite")
     rated = _undefined_as_zero(metrics).select(
         "*", settled(composite_score()).alias("composite"), meets_criteria(settings)
     )
-    return rated.where(composite > 0).agg(
-        F.coalesce(_of_best("model_name", composite), F.lit(FALLBACK_MODEL)).alias("best_model"),
-        or_zero(F.max(composite)).alias("composite"),
-        F.coalesce(_of_best("meets_criteria", composite), F.lit(False)).alias("meets_criteria"),
-        (F.count("*") == 0).alias("is_fallback"),
+    is_fallback = or_zero(F.max(composite)) <= 0
+
+    def chosen(column: str, fallback: object) -> Column:
+        return F.when(is_fallback, fallback).otherwise(_of_best(column, composite))
+
+    return rated.agg(
+        chosen("model_name", FALLBACK_MODEL).alias("best_model"),
+        chosen("composite", 0.0).alias("composite"),
+        chosen("meets_criteria", False).alias("meets_criteria"),
+        is_fallback.alias("is_fallback"),
+        F.count("*").alias("models_available"),
     )
 
 

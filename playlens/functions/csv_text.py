@@ -19,6 +19,7 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_CONTENT = r'\A"((?:[^"]++|"")*+)"?'
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?Z?\z"
 
 
 def split_records(text: Column) -> Column:
@@ -50,6 +51,11 @@ def parse_time(field: Column) -> Column:
     return F.when(field.rlike(_TIME), field.try_cast("timestamp_ntz"))
 
 
+def parse_iso_time(field: Column) -> Column:
+    """As `parse_time`, also with `T`, a fraction or a final `Z`; the clock time is as written."""
+    return F.when(field.rlike(_ISO_TIME), field.try_cast("timestamp_ntz"))
+
+
 def parse_flag(field: Column) -> Column:
     """`true` or `false` in any case; else null."""
     return F.when(field.rlike(r"(?i)\A(?:true|false)\z"), field.try_cast("boolean"))

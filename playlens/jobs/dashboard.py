@@ -1,21 +1,28 @@
 """The dashboard jobs: the datasets that a BI tool reads."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlens.analytics import engagement, kpis
-from playlens.evaluation.selection import model_comparison
+from playlens.evaluation.selection import best_model, model_comparison
 from playlens.jobs.process import read_gold
-from playlens.operators.frames import nested, one_row, union_all, with_scalars
-from playlens.schemas import GOLD
-from playlens.scoring.latest import latest_predictions
+from playlens.operators.frames import nested, one_row, small_frame, with_scalars
+from playlens.schemas import GOLD, PREDICTIONS
+from playlens.scoring.latest import catalogue_coverage, latest_predictions
 from playlens.session import run_concurrently
+from playlens.sources.files import Location
+from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 FOLDER = "dashboard"
 TRACK_EXPORT = f"{FOLDER}/tracks.csv"
 LATEST_PREDICTIONS = f"{FOLDER}/latest_predictions"
+TRACK_PREDICTIONS = f"{FOLDER}/track_predictions.csv"
 
 CHARTS = {
     "top_artists": engagement.top_artists,
@@ -41,6 +48,13 @@ def _business_kpis(gold: DataFrame) -> DataFrame:
     return figures.withColumn("returns", nested(kpis.portfolio_returns(gold)))
 
 
+def _yearly_trend(gold: DataFrame) -> DataFrame:
+    if "ts_min" in gold.columns:
+        return kpis.yearly_trend(gold)
+    notice = {"available": F.lit(False), "reason": F.lit("gold has no times of first plays")}
+    return one_row(gold.sparkSession, notice)
+
+
 def publish_datasets(workspace: Workspace, gold_path: str | None = None) -> DataFrame:
     """Replace the five JSON datasets and the per-track CSV; return that CSV as it reads back."""
     gold, metrics = read_gold(workspace, gold_path), workspace.stored_metrics()
@@ -49,9 +63,8 @@ def publish_datasets(workspace: Workspace, gold_path: str | None = None) -> Data
         "engagement_analysis": lambda: _engagement_analysis(gold),
         "business_kpis": lambda: _business_kpis(gold),
         "model_performance": lambda: model_comparison(metrics),
+        "yearly_trend": lambda: _yearly_trend(gold),
     }
-    if "ts_min" in gold.columns:
-        datasets["yearly_trend"] = lambda: kpis.yearly_trend(gold)
     schema = {header: GOLD[name] for name, header in engagement.EXPORT_HEADERS.items()}
     export = workspace.snapshot(TRACK_EXPORT, schema)
     run_concurrently(
@@ -71,13 +84,37 @@ def publish_charts(workspace: Workspace, gold_path: str | None = None) -> None:
 
 def upsert_latest_predictions(workspace: Workspace, predictions: DataFrame, delivery: str) -> None:
     """Merge a delivery into the table of each model's latest prediction per track."""
-    table = workspace.snapshot(f"{LATEST_PREDICTIONS}.parquet")
-    known = [table.read()] if table.exists() else []
-    table.replace(latest_predictions(union_all([*known, predictions])), delivery)
+    workspace.bucketed(LATEST_PREDICTIONS).merge(
+        materialize(latest_predictions(predictions)),
+        lambda stored, new: latest_predictions(stored.unionByName(new)),
+        delivery,
+    )
 
 
 def export_latest_predictions(workspace: Workspace) -> DataFrame:
-    """Replace the CSV copy of the latest predictions, and return the table."""
-    latest = workspace.snapshot(f"{LATEST_PREDICTIONS}.parquet").read()
-    workspace.snapshot(f"{LATEST_PREDICTIONS}.csv").replace(latest)
-    return latest
+    """Replace the CSV copy of the latest predictions, and return it as it reads back."""
+    latest = workspace.bucketed(LATEST_PREDICTIONS).read()
+    export = workspace.snapshot(f"{LATEST_PREDICTIONS}.csv", PREDICTIONS)
+    export.replace(latest)
+    return export.read()
+
+
+def publish_predictions(
+    workspace: Workspace, predictions_path: str | None = None, gold_path: str | None = None
+) -> DataFrame:
+    """Replace the CSV of the best model's answer and advice for each track, and return its rows.
+
+    The answers come from an export of latest predictions, by default the workspace's own. If there
+    is no such file, that is reported and every track is unscored.
+    """
+    path = predictions_path or workspace.path(f"{LATEST_PREDICTIONS}.csv")
+    if Location(workspace.spark, path).exists():
+        latest = workspace.read_input(path, PREDICTIONS)
+    else:
+        log.warning("There are no predictions at %s, so every track is unscored", path)
+        latest = small_frame(workspace.spark, [], PREDICTIONS)
+    model = best_model(workspace.stored_metrics()).first().best_model
+    tracks = catalogue_coverage(read_gold(workspace, gold_path), latest, model)
+    dataset = workspace.snapshot(TRACK_PREDICTIONS, dict(tracks.dtypes))
+    dataset.replace(tracks)
+    return dataset.read()

@@ -19,6 +19,7 @@ from playlens.ml.features import fill_with_medians, usable_features
 from playlens.ml.store import ModelStore
 from playlens.schemas import CATEGORY, SPLIT, TRACK
 from playlens.session import run_concurrently
+from playlens.sources.scratch import materialize
 from playlens.sources.tables import new_tag
 from playlens.sources.workspace import Report, Workspace
 
@@ -71,9 +72,9 @@ def _quality_reports(
     models: Sequence[Classifier], answers: DataFrame, baselines: DataFrame
 ) -> dict[str, Report]:
     judged = judge_by_column(answers, CATEGORY)
-    matrices = confusion_matrices(judged, [_MODEL])
+    matrices = materialize(confusion_matrices(judged, [_MODEL]))
     reports = {
-        "metrics": lambda: model_metrics(models, answers),
+        "metrics": lambda: model_metrics(models, answers, matrices),
         "class_report": lambda: class_report(matrices, [_MODEL]),
         "comparison": lambda: model_ranking(with_quality(matrices), baselines, _MODEL),
     }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from playlens.analytics import profile
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.schemas import PLAY_FIELDS, require_columns
-from playlens.session import map_concurrently
+from playlens.session import run_concurrently
 from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
 
@@ -17,24 +17,32 @@ def explore(
 ) -> DataFrame:
     """Store every profile and the summary report as JSON, and return the stored summary.
 
-    Seven reports share one tally. The others scan the one to three columns that they need, so
-    `plays` should be columnar.
+    All reports come from six scans: a tally, and five of the one or two columns that they need.
+    `plays` should therefore be columnar.
     """
     require_columns(plays, PLAY_FIELDS, "plays")
-    tally = profile.tally(plays, "year", "hour", "platform", "shuffle")
-    cells, catalogue = map_concurrently(
-        workspace.spark, materialize, (tally, profile.catalogue_size(plays))
+
+    def artists_and_catalogue() -> tuple[DataFrame, DataFrame]:
+        totals = materialize(profile.artist_totals(plays))
+        return totals, materialize(profile.catalogue_size(plays, totals))
+
+    cells, durations, reasons, (artists, catalogue) = run_concurrently(
+        workspace.spark,
+        lambda: materialize(profile.tally(plays, "year", "hour", "platform", "shuffle")),
+        lambda: materialize(profile.duration_counts(plays)),
+        lambda: profile.top_reasons(plays),
+        artists_and_catalogue,
     )
     reports = {
-        "durations": lambda: profile.duration_summary(plays),
-        "reasons": lambda: profile.top_reasons(plays),
+        "durations": lambda: profile.duration_summary(durations, cells),
+        "reasons": lambda: reasons,
         "summary": lambda: profile.summary(cells, catalogue, settings.song_ms),
         "overview": lambda: profile.overview(cells, catalogue),
         "missing_values": lambda: profile.column_profile(cells, dict(plays.dtypes)),
     }
     charts = {
-        "duration_histogram": lambda: profile.duration_histogram(plays),
-        "artists": lambda: profile.top_artists(plays),
+        "duration_histogram": lambda: profile.duration_histogram(durations),
+        "artists": lambda: profile.top_artists(artists),
         "platforms": lambda: profile.platform_usage(cells),
         "years": lambda: profile.yearly_listening(cells),
         "hours": lambda: profile.listening_by(cells, "hour"),

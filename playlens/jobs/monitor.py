@@ -1,6 +1,7 @@
 """The monitoring jobs: extend the history, check drift and degradation, and raise alerts."""
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from playlens.functions.numeric import holds, settled
 from playlens.functions.times import time_literal
 from playlens.monitoring import alerts, drift, history
 from playlens.monitoring.degradation import check_degradation
-from playlens.operators.frames import small_frame, union_all, with_scalars
+from playlens.operators.frames import checksum, one_row, small_frame, union_all, with_scalars
 from playlens.schemas import GROUND_TRUTH, HISTORY
 from playlens.session import run_concurrently
 from playlens.sources.scratch import materialize
@@ -40,7 +41,8 @@ def log_daily_predictions(
     batch = ["model_used", "scored_date"]
     days = materialize(history.batch_statistics(dated, batch, truth, settings))
     entry = new_tag()
-    workspace.history.append(history.prediction_records(days, F.col("scored_date"), entry), entry)
+    records = history.prediction_records(days, F.col("scored_date"), entry, settings)
+    workspace.history.append(records, entry)
     return days
 
 
@@ -96,8 +98,10 @@ def run_cycle(
 ) -> DataFrame:
     """Run one cycle as of the latest prediction, and return its result for each model.
 
-    Everything is stored under `cycle_id`, by default that time, so a repeated cycle appends nothing
-    twice. The outcome is recorded in the cycle log; a failure is recorded and then raised.
+    Everything is stored under `cycle_id`, by default that time, and a fingerprint of the input.
+    A repeated cycle thus appends nothing twice. If the input has changed, as when labels have
+    arrived since, the cycle is stored anew and its records supersede the earlier ones.
+    The outcome is recorded in the cycle log; a failure is recorded and then raised.
     """
 
     def record(status: str, message: str | None, tag: str | None) -> None:
@@ -105,8 +109,11 @@ def run_cycle(
         workspace.log(CYCLE_LOG).append(outcome, tag)
 
     try:
-        now = given.predictions.agg(F.max("scored_at")).first()[0]
-        cycle_id = cycle_id or (f"cycle-{now:%Y%m%dT%H%M%S.%f}" if now else new_tag())
+        if given.metrics is None:
+            given = replace(given, metrics=workspace.stored_metrics())
+        now, fingerprint = _time_and_fingerprint(workspace, given, settings)
+        name = cycle_id or (f"cycle-{now:%Y%m%dT%H%M%S.%f}" if now else new_tag())
+        cycle_id = workspace.history.revision(name, fingerprint)
         results = _cycle(workspace, given, settings, cycle_id, now)
     except Exception as error:
         record("error", str(error), None)
@@ -115,6 +122,18 @@ def run_cycle(
     return results
 
 
+def _time_and_fingerprint(
+    workspace: Workspace, given: CycleInput, settings: MonitoringSettings
+) -> tuple[datetime | None, str]:
+    frames = {name: frame for name, frame in vars(given).items() if frame is not None}
+    if given.features is not None:
+        frames["reference"] = drift.reference_sample(workspace.gold.read())
+    now = given.predictions.agg(F.max("scored_at")).scalar()
+    sums = {name: checksum(frame) for name, frame in frames.items()}
+    measured = one_row(workspace.spark, {"now": now, **sums}).first()
+    return measured.now, hashlib.sha256(repr((measured, settings)).encode()).hexdigest()[:16]
+
+
 def _cycle(
     workspace: Workspace,
     given: CycleInput,
@@ -128,12 +147,11 @@ def _cycle(
         lambda: _model_statistics(given, settings),
         lambda: _drift_verdict(workspace, given.features, settings),
     )
-    calls = history.prediction_records(statistics, moment, cycle_id)
+    calls = history.prediction_records(statistics, moment, cycle_id, settings)
     past = [workspace.history.read(without=cycle_id)]
     if given.earlier_log is not None:
         past.append(given.earlier_log)
-    metrics = workspace.stored_metrics() if given.metrics is None else given.metrics
-    checks = materialize(check_degradation(union_all([*past, calls]), metrics, now, settings))
+    checks = materialize(check_degradation(union_all([*past, calls]), given.metrics, now, settings))
 
     records = [
         calls,
@@ -188,7 +206,7 @@ def _results(
         "overall_drift_score",
         holds(F.col("alert_level") != "normal").alias("degradation_alert"),
         holds(F.col("drifted_features") > 0).alias("drift_alert"),
-        alerts.is_low_confidence(settled("avg_confidence"), settings).alias("confidence_alert"),
+        history.is_low_confidence(settled("avg_confidence"), settings).alias("confidence_alert"),
     )
 
 

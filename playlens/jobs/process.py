@@ -3,25 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.config import DEFAULTS, EngagementSettings
+from playlens.config import DEFAULTS, EngagementSettings, Settings
 from playlens.layers.gold import label_distribution, score_tracks
 from playlens.layers.incremental import merge_totals, mergeable_totals
 from playlens.layers.silver import clean_plays, cleaning_counts
 from playlens.operators.frames import nested, row_count
-from playlens.schemas import STORED_GOLD, InvalidInputError
+from playlens.schemas import PLAY_FIELDS, STORED_GOLD, InvalidInputError, require_columns
 from playlens.session import run_concurrently
-from playlens.sources.tables import read_dataset
+from playlens.sources.plays import read_plays
+from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
 
 LAYER_REPORT = "reports/processing.json"
-TRACK_TOTALS = "data/track_totals.parquet"
+TRACK_TOTALS = "data/track_totals"
+TYPED_PLAYS = "data/raw_plays.parquet"
+
+
+def load_history(workspace: Workspace, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Parse a CSV history once and store it typed, so that later scans can skip columns.
+
+    Nothing is cleaned. A missing column or an unreadable time fails the job and is named.
+    """
+    plays = read_plays(workspace.spark, path, settings)
+    require_columns(plays, PLAY_FIELDS, path)
+    typed = workspace.snapshot(TYPED_PLAYS)
+    typed.replace(plays)
+    return typed.read()
 
 
 def read_gold(workspace: Workspace, path: str | None = None) -> DataFrame:
     """The workspace's gold table, or the one at `path`, Parquet or CSV by its suffix."""
     if path is None:
         return workspace.gold.read()
-    return read_dataset(workspace.spark, path, STORED_GOLD)
+    return workspace.read_input(path, STORED_GOLD)
 
 
 def store_silver(
@@ -48,9 +62,10 @@ def layer_report(plays: DataFrame, gold: DataFrame) -> DataFrame:
 class StoredGold:
     """The gold table of a workspace, built in full or kept current one delivery at a time.
 
-    Mergeable track totals are stored beside gold, so that a delivery reads no earlier plays. Both
-    tables switch to a new version only once it is complete, and both remember the names of the
-    deliveries, so a stopped merge can simply be repeated.
+    Mergeable track totals are stored beside gold, so that a delivery reads no earlier plays and
+    rewrites only the buckets of its own tracks. The totals remember the deliveries since the last
+    full build. Both tables switch to a new version only once it is complete, so a stopped merge
+    can simply be repeated.
     """
 
     def __init__(
@@ -60,41 +75,59 @@ class StoredGold:
         *,
         names: bool = True,
     ) -> None:
-        self.totals, self.table = workspace.snapshot(TRACK_TOTALS), workspace.gold
+        self.totals, self.table = workspace.bucketed(TRACK_TOTALS), workspace.gold
         self._settings, self._names = settings, names
 
     def rebuild(self, plays: DataFrame) -> None:
         """Replace the table by the tracks of a whole history of raw plays."""
         self.totals.replace(mergeable_totals(plays, self._settings, names=self._names))
-        self.table.replace(self._scored())
+        self.table.replace(self.scores())
 
-    def merge(self, plays: DataFrame, delivery: str) -> None:
-        """Add raw plays, unless a delivery of this name has been merged before."""
-        if self.table.holds(delivery):
+    def add(self, plays: DataFrame, delivery: str) -> None:
+        """Add raw plays to the totals alone, unless these hold a delivery of this name."""
+        if self.totals.holds(delivery):
             return
         if self.table.exists() and not self.totals.exists():
             raise InvalidInputError(f"{self.table.root.path} has no track totals; rebuild it first")
-        if not self.totals.holds(delivery):
-            totals = mergeable_totals(plays, self._settings, names=self._names)
-            if self.totals.exists():
-                totals = merge_totals(self.totals.read(), totals)
-            self.totals.replace(totals, delivery)
-        self.table.replace(self._scored("added_plays", "change_kind"), delivery)
-
-    def _scored(self, *extra: str) -> DataFrame:
+
+        def signed(totals: DataFrame) -> DataFrame:
+            return totals.withColumn("delivery", F.lit(delivery))
+
+        delivered = materialize(signed(mergeable_totals(plays, self._settings, names=self._names)))
+        self.totals.merge(delivered, lambda old, new: signed(merge_totals(old, new)), delivery)
+
+    def merge(self, plays: DataFrame, delivery: str) -> None:
+        """Add raw plays once, and publish the result."""
+        self.add(plays, delivery)
+        self.publish()
+
+    def publish(self) -> None:
+        """Store the scores as the table that the other jobs read, unless that is up to date."""
+        source = f"totals-{self.totals.current_name()}"
+        if not self.table.holds(source):
+            self.table.replace(self.scores(), source)
+
+    def scores(self) -> DataFrame:
+        """Gold as of the latest delivery; the catalogue's extremes are applied as it is read."""
         scored = score_tracks(self.totals.read(), self._settings)
-        return scored.select(*[name for name in STORED_GOLD if name in scored.columns], *extra)
+        columns = [name for name in STORED_GOLD if name in scored.columns]
+        deliveries = self.totals.tags()
+        if not deliveries:
+            return scored.select(columns)
+        is_fresh = F.col("delivery") == deliveries[-1]
+        return scored.select(
+            *columns,
+            F.when(is_fresh, F.col("added_plays")).otherwise(0).alias("added_plays"),
+            F.when(is_fresh, F.col("change_kind")).otherwise("kept").alias("change_kind"),
+        )
 
 
 def process_plays(
     workspace: Workspace, plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement
 ) -> DataFrame:
     """Replace silver, gold, the CSV copy of gold and the layer report; return the gold table."""
-    run_concurrently(
-        workspace.spark,
-        lambda: store_silver(workspace, plays, settings),
-        lambda: StoredGold(workspace, settings).rebuild(plays),
-    )
+    # Cleaning is idempotent, so gold can start from silver, and raw plays are read only twice.
+    StoredGold(workspace, settings).rebuild(store_silver(workspace, plays, settings))
     gold = workspace.gold.read()
     run_concurrently(
         workspace.spark,

@@ -5,11 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playlens.config import DEFAULTS, MonitoringSettings, Settings, TrainingSettings
+from playlens.config import (
+    DEFAULTS,
+    EngagementSettings,
+    MonitoringSettings,
+    Settings,
+    TrainingSettings,
+)
 from playlens.evaluation.pairs import judge, unanimous_labels
 from playlens.evaluation.quality import confusion_matrices, with_quality
 from playlens.jobs.score import BEST
 from playlens.layers.gold import build_gold
+from playlens.ml.assessment import answers_of, model_metrics
 from playlens.ml.classifier import Classifier
 from playlens.ml.examples import TrainingData
 from playlens.ml.kinds import LogisticRegression
@@ -17,7 +24,7 @@ from playlens.ml.store import ModelStore
 from playlens.monitoring.alerts import active_alerts
 from playlens.monitoring.degradation import check_degradation
 from playlens.operators.frames import small_frame
-from playlens.schemas import ACTUAL, ANSWER_COLUMNS, CATEGORY, TRACK
+from playlens.schemas import ACTUAL, ANSWER_COLUMNS, CATEGORY, MODEL_METRICS, SPLIT, TRACK
 from playlens.session import map_concurrently
 from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
@@ -85,6 +92,17 @@ def retraining_triggers(
     return sorted({row.alert_type for row in reasons.collect()})
 
 
+def rolled_forward(gold: DataFrame, settings: EngagementSettings) -> DataFrame:
+    """If tracks are newer than the test years, test on the newest year and fit on all before."""
+    first_year = F.year("ts_min")
+    newest, last_tested = gold.agg(F.max(first_year)).first()[0], max(settings.test_years, default=0)
+    if newest is None or newest <= last_tested:
+        return gold
+    is_released = (F.col(SPLIT) == "test") | (first_year > last_tested)
+    split = F.when(first_year == newest, "test").when(is_released, "validation")
+    return gold.withColumn(SPLIT, split.otherwise(F.col(SPLIT)))
+
+
 def retrain_on_alerts(
     workspace: Workspace,
     plays: DataFrame,
@@ -95,9 +113,10 @@ def retrain_on_alerts(
 ) -> DataFrame:
     """If monitoring calls for it, refit the default model on current plays and keep the better one.
 
-    Both models are judged by the observed labels of the current test split. More plays can only
-    move a track's first year back, so neither has been fitted on those tracks. The candidate is
-    promoted only if its macro F1 is higher. The decision is appended to a log and returned.
+    The split is rolled forward to the newest year of plays, and both models are judged by the
+    observed labels of the tracks first played then. More plays can only move a track's first year
+    back, so neither has been fitted on those. The candidate is promoted, together with its test
+    metrics, only if its macro F1 is higher. The decision is appended to a log and returned.
     """
     store = ModelStore(workspace.spark, workspace.models_path)
     name = store.best_name(metrics) if settings.default_model == BEST else settings.default_model
@@ -106,16 +125,27 @@ def retrain_on_alerts(
     if triggers:
         deployed = store.load(name)
         gold = build_gold(plays, settings.engagement, names=False)
-        data = TrainingData.of(gold, settings.training)
+        data = TrainingData.of(rolled_forward(gold, settings.engagement), settings.training)
         candidate = deployed.fit(data.examples(), deployed.card.settings, settings.training.seed)
         outcome.update(_contest(deployed, candidate, data.test, truth))
         if outcome["decision"] == "promoted":
+            baselines = _baselines_with(candidate, data.test, metrics)
             store.save([candidate])
+            workspace.metrics.replace(baselines)
     decision = small_frame(workspace.spark, [[outcome.get(key) for key in DECISION]], DECISION)
     workspace.log(DECISIONS).append(decision)
     return decision
 
 
+def _baselines_with(model: Classifier, tested: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The metrics, with those of `model` in place of the earlier ones of its kind."""
+    is_replaced = F.col("model_name") == model.name
+    place = F.coalesce(F.min(F.when(is_replaced, F.col("list_pos"))), F.count("*") + 1)
+    measured = model_metrics([model], materialize(answers_of([model], tested, [CATEGORY])))
+    own = measured.withColumn("list_pos", metrics.agg(place).scalar())
+    return materialize(metrics.where(~is_replaced).select(*MODEL_METRICS).unionByName(own))
+
+
 def _contest(
     deployed: Classifier, candidate: Classifier, held_out: DataFrame, truth: DataFrame
 ) -> dict:

@@ -17,7 +17,7 @@ from playlens.session import run_concurrently
 from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
 from playlens.sources.scratch import materialize
-from playlens.sources.tables import SnapshotTable, append_to_either, new_tag, read_dataset
+from playlens.sources.tables import SnapshotTable, append_to_either, new_tag
 from playlens.sources.workspace import Workspace
 
 BEST = "best"
@@ -62,7 +62,7 @@ def score_features(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Predict a label for each Parquet or CSV row of features, in which gaps count as 0."""
-    rows = read_dataset(workspace.spark, input_path, TRACK_FEATURES)
+    rows = workspace.read_input(input_path, TRACK_FEATURES)
     rows = rows.withColumnsRenamed(dict(settings.column_names))
     validation.require_scorable(rows, FEATURES, input_path)
     model = load_model(workspace, model_name or settings.default_model)
@@ -112,5 +112,6 @@ def _deliver(
     if settings.monitoring.enabled:
         entry = new_tag()
         statistics = batch_statistics(answers, ["model_used"], settings=settings.monitoring)
-        workspace.history.append(prediction_records(statistics, now, entry), entry)
+        records = prediction_records(statistics, now, entry, settings.monitoring)
+        workspace.history.append(records, entry)
     return answers

@@ -15,7 +15,7 @@ from playlens.config import Settings
 from playlens.jobs import dashboard, deploy
 from playlens.jobs.evaluate import evaluate_models
 from playlens.jobs.explore import explore
-from playlens.jobs.process import process_plays
+from playlens.jobs.process import load_history, process_plays
 from playlens.jobs.train import train_models
 from playlens.operators.frames import small_frame
 from playlens.session import run_concurrently
@@ -51,16 +51,12 @@ class _Stages:
 
     @cached_property
     def plays(self) -> DataFrame:
-        """The raw plays. Text is parsed once and stored, so that later scans can skip columns."""
         path = self.settings.plays_path
         if path == BRONZE_INPUT:
             return self.workspace.bronze.read()
-        plays = read_plays(self.workspace.spark, path, self.settings)
         if format_of(path) == "parquet":
-            return plays
-        typed = self.workspace.snapshot("data/raw_plays.parquet")
-        typed.replace(plays)
-        return typed.read()
+            return read_plays(self.workspace.spark, path, self.settings)
+        return load_history(self.workspace, path, self.settings)
 
     def eda(self) -> tuple[int, int]:
         summaries = explore(self.workspace, self.plays, self.settings.engagement).collect()

@@ -19,7 +19,7 @@ def screen_exports(files: DataFrame) -> DataFrame:
     Each other file stays whole, as one row with the `reason` for its rejection.
     """
     judged = split_exports(files).withColumn("reason", _rejection_reason())
-    return records_and_rejects(judged, "reason")
+    return records_and_rejects(judged, "reason", *({"arrival_no"} & set(files.columns)))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, EngagementSettings
 from playlens.functions.numeric import or_zero, percent, settled, share_true, total
-from playlens.functions.text import strip
+from playlens.layers.names import first_names
 from playlens.layers.silver import enrich_plays, vocabulary
 from playlens.operators.distinct import Vocabulary
 from playlens.operators.frames import row_count
-from playlens.schemas import CATEGORY, NAME_COLUMNS, SCORE, SPLIT, STORED_GOLD, TRACK
+from playlens.schemas import CATEGORY, SCORE, SPLIT, STORED_GOLD, TRACK
 from playlens.sources.scratch import store_columns
 
 # The weight of each component in the raw engagement score.
@@ -34,20 +34,6 @@ _PLATFORM_WEIGHT = SCORE_WEIGHTS["platform_appeal_score"]
 _EQUAL_SCORES = 1e-13
 
 
-def first_names(plays: DataFrame) -> list[Column]:
-    """Aggregates: each track's first non-null names, in file order or else in time order."""
-    if "row_no" in plays.columns:
-        order = F.col("row_no")
-    elif {"file_id", "record_no"} <= set(plays.columns):
-        order = F.struct("file_id", "record_no")
-    else:
-        order = F.struct("ts", *NAME_COLUMNS)
-    return [
-        strip(F.min_by(name, F.when(F.isnotnull(name), order))).alias(f"{name}_first")
-        for name in NAME_COLUMNS
-    ]
-
-
 def track_totals(
     plays: DataFrame,
     settings: EngagementSettings,
@@ -176,8 +162,10 @@ def build_gold(
     plays: DataFrame, settings: EngagementSettings = DEFAULTS.engagement, *, names: bool = True
 ) -> DataFrame:
     """The gold table of raw plays. Without `names`, no text but the key is aggregated."""
-    totals = store_columns(track_totals(plays, settings, first_names(plays) if names else ()))
-    gold = score_tracks(totals, settings)
+    totals = track_totals(plays, settings)
+    if names:
+        totals = totals.join(first_names(plays), TRACK)
+    gold = score_tracks(store_columns(totals), settings)
     return gold.select(*[name for name in STORED_GOLD if name in gold.columns])
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playlens.config import EngagementSettings
 from playlens.functions.numeric import or_zero
-from playlens.layers.gold import first_names, track_totals
+from playlens.layers.gold import track_totals
+from playlens.layers.names import first_names
 from playlens.layers.silver import vocabulary
 from playlens.schemas import NAME_COLUMNS, TRACK
 
@@ -30,9 +31,10 @@ def mergeable_totals(
     """Track totals with what a later merge needs besides: the mean hour and the platforms."""
     platforms = vocabulary(plays, "platform")
     extra = [F.avg("hour").alias("hour_mean"), platforms.collect().alias("platforms")]
+    totals = track_totals(plays, settings, extra, platforms)
     if names:
-        extra += first_names(plays)
-    return track_totals(plays, settings, extra, platforms).withColumns(
+        totals = totals.join(first_names(plays), TRACK)
+    return totals.withColumns(
         {"added_plays": F.col("total_plays"), "change_kind": F.lit("inserted")}
     )
 

@@ -37,6 +37,11 @@ def _has_plausible_duration() -> Column:
     return F.col("ms_played").between(0, LONGEST_PLAY_MS)
 
 
+def is_valid() -> Column:
+    """Whether cleaning keeps a raw play."""
+    return _is_complete() & _has_plausible_duration()
+
+
 def completion_rate(duration: str, song_ms: int) -> Column:
     """The part of a typical song that a duration covers, at most 1."""
     return at_most_one(F.col(duration) / song_ms)
@@ -59,7 +64,7 @@ def clean_plays(plays: DataFrame, settings: EngagementSettings = DEFAULTS.engage
 def enrich_plays(plays: DataFrame, settings: EngagementSettings) -> DataFrame:
     """As `clean_plays` with the names as they came, for aggregates that tidy what they keep."""
     require_columns(plays, PLAY_FIELDS, "plays")
-    valid = plays.where(_is_complete() & _has_plausible_duration()).fillna(FILL_VALUES)
+    valid = plays.where(is_valid()).fillna(FILL_VALUES)
     completion = completion_rate("ms_played", settings.song_ms)
     chosen = ~F.col("shuffle")
     skip_resistance, context = (~F.col("skipped")).cast("int"), chosen.cast("int")
@@ -99,5 +104,5 @@ def cleaning_counts() -> list[Column]:
 
 def cleaning_audit(plays: DataFrame) -> DataFrame:
     """One row: how many plays cleaning removes and why, and how many tracks remain."""
-    kept_track = F.when(_is_complete() & _has_plausible_duration(), F.col(TRACK))
+    kept_track = F.when(is_valid(), F.col(TRACK))
     return plays.agg(*cleaning_counts(), F.count_distinct(kept_track).alias("gold_rows"))

@@ -21,8 +21,13 @@ def answers_of(models: Sequence[Classifier], tracks: DataFrame, kept: Sequence[s
     )
 
 
-def model_metrics(models: Sequence[Classifier], answers: DataFrame) -> DataFrame:
-    """The metrics table of the models, from their stored answers for labelled tracks."""
+def model_metrics(
+    models: Sequence[Classifier], answers: DataFrame, matrices: DataFrame | None = None
+) -> DataFrame:
+    """The metrics table of the models, from their stored answers for labelled tracks.
+
+    A caller that has the confusion `matrices` of the answers already can pass them in.
+    """
     listed = small_frame(
         answers.sparkSession,
         [
@@ -32,9 +37,11 @@ def model_metrics(models: Sequence[Classifier], answers: DataFrame) -> DataFrame
         {name: MODEL_METRICS[name] for name in ("model_name", "list_pos", "feature_importance")},
     )
     judged = judge_by_column(answers, CATEGORY)
+    if matrices is None:
+        matrices = confusion_matrices(judged, ["model_name"])
     no_pairs = F.array_repeat(F.array_repeat(F.lit(0), len(LABELS)), len(LABELS))
     measured = (
-        listed.join(confusion_matrices(judged, ["model_name"]), "model_name", "left")
+        listed.join(matrices, "model_name", "left")
         .join(exact_auc(judged, "model_name").select("model_name", "auc_ovr"), "model_name", "left")
         .withColumn(MATRIX, F.coalesce(MATRIX, no_pairs))
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, MonitoringSettings
 from playlens.evaluation.selection import best_model
-from playlens.functions.numeric import finite, holds
+from playlens.functions.numeric import finite
 from playlens.monitoring.degradation import accuracy_drop, alert_level
-from playlens.monitoring.history import of_type
-from playlens.operators.frames import row_count, union_all, with_scalars
+from playlens.monitoring.history import is_low_confidence, of_type
+from playlens.operators.frames import union_all, with_scalars
 from playlens.operators.ranking import top_k
 
 NO_ALERT = "none"
@@ -22,11 +22,6 @@ RECOMMENDATIONS = {
 DASHBOARD_RECORDS = {"predictions": 10, "performance": 5, "drift": 3}
 
 
-def is_low_confidence(mean: Column, settings: MonitoringSettings) -> Column:
-    """Whether a mean confidence is alarming. Zero stands for a call that reported none."""
-    return holds((mean < settings.low_confidence) & (mean != 0))
-
-
 def recommendations_for(alert_type: Column) -> Column:
     """The array of things to do about an alert."""
     return F.coalesce(
@@ -140,9 +135,9 @@ def deployment_health(
 ) -> DataFrame:
     """One row: the default model, the size of the history, and whether alerts are open."""
     records, alerts = F.col("records"), F.array_size("alerts")
-    return _log_status(log, settings).select(
-        row_count(metrics).alias("models_available"),
-        best_model(metrics).select("best_model").scalar().alias("default_model"),
+    return with_scalars(_log_status(log, settings), best_model(metrics)).select(
+        "models_available",
+        F.col("best_model").alias("default_model"),
         records["predictions"].alias("prediction_records"),
         records["drift"].alias("drift_checks"),
         records["performance"].alias("performance_checks"),

@@ -9,9 +9,18 @@ from playlens.config import DEFAULTS, MonitoringSettings
 from playlens.evaluation.pairs import judge
 from playlens.evaluation.quality import QUALITY_METRICS, confusion_matrices, with_quality
 from playlens.functions.labels import label_counts
-from playlens.functions.numeric import finite
+from playlens.functions.numeric import finite, holds
 from playlens.schemas import HISTORY, LABELS, PREDICTED
 
+ALERT_LEVELS = ["normal", "warning", "critical"]
+
+_IDENTITY_BITS = 61
+
+
+def is_low_confidence(mean: Column, settings: MonitoringSettings) -> Column:
+    """Whether a mean confidence is alarming. Zero stands for a call that reported none."""
+    return holds((mean < settings.low_confidence) & (mean != 0))
+
 
 def of_type(log: DataFrame, log_type: str) -> DataFrame:
     """The `predictions`, `drift` or `performance` records of a history."""
@@ -39,40 +48,43 @@ def batch_statistics(
     return volumes.join(measured, list(batch), "left").fillna({"pair_count": 0})
 
 
-def _records(figures: DataFrame, log_type: str, logged_at: Column, entry: str) -> DataFrame:
+def _records(
+    figures: DataFrame, log_type: str, logged_at: Column, entry: str, severity: Column
+) -> DataFrame:
     """Shape figures as history records, leaving the columns of other record types null.
 
     Record numbers are hashes of the entry's tag and the record's identity, so that concurrent
-    writers need no shared counter.
+    writers need no shared counter. They lead with the `severity`, from 0 to 3: alerts follow the
+    latest record, and of those logged at one time the gravest should count as the latest.
     """
     stamped = figures.withColumns({"log_type": F.lit(log_type), "logged_at": logged_at})
-    present = set(stamped.columns)
-    records = stamped.select(
-        *[
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in HISTORY.items()
-        ]
-    )
-    identity = F.xxhash64(F.lit(entry), "log_type", "logged_at", "model_name")
-    return records.withColumn("log_no", F.shiftrightunsigned(identity, 1))
+    fields = {name: F.col(name) if name in stamped.columns else F.lit(None) for name in HISTORY}
+    identity = F.xxhash64(F.lit(entry), "log_type", "logged_at", fields["model_name"])
+    rank = F.shiftleft(severity.cast("bigint"), _IDENTITY_BITS)
+    fields["log_no"] = rank + F.shiftrightunsigned(identity, 64 - _IDENTITY_BITS)
+    return stamped.select(*[fields[name].cast(kind).alias(name) for name, kind in HISTORY.items()])
 
 
-def prediction_records(statistics: DataFrame, logged_at: Column, entry: str) -> DataFrame:
+def prediction_records(
+    statistics: DataFrame, logged_at: Column, entry: str, settings: MonitoringSettings
+) -> DataFrame:
     """One record per row of `batch_statistics`, marked by whether any label matched it."""
     mix = F.struct(*[F.col(f"{label.lower()}_count").alias(label.lower()) for label in LABELS])
     matched = F.col("pair_count") > 0 if "pair_count" in statistics.columns else F.lit(False)
     figures = statistics.withColumnRenamed("model_used", "model_name").withColumns(
         {"engagement_distribution": mix, "has_ground_truth": matched}
     )
-    return _records(figures, "predictions", logged_at, entry)
+    unsure = is_low_confidence(F.col("avg_confidence"), settings)
+    return _records(figures, "predictions", logged_at, entry, unsure)
 
 
 def drift_records(verdicts: DataFrame, logged_at: Column, entry: str) -> DataFrame:
     """One record per drift verdict, with its per-feature scores."""
-    return _records(verdicts, "drift", logged_at, entry)
+    return _records(verdicts, "drift", logged_at, entry, F.lit(0))
 
 
 def performance_records(checks: DataFrame, logged_at: Column, entry: str) -> DataFrame:
     """One record per degradation check that could be completed."""
     completed = checks.where(F.col("check_status") == "checked")
-    return _records(completed, "performance", logged_at, entry)
+    severity = F.array_position(F.lit(ALERT_LEVELS), F.col("alert_level"))
+    return _records(completed, "performance", logged_at, entry, severity)

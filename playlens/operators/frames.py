@@ -37,6 +37,12 @@ def row_count(frame: DataFrame) -> Column:
     return frame.agg(F.count("*")).scalar()
 
 
+def checksum(frame: DataFrame) -> Column:
+    """A scalar subquery whose value depends on the frame's rows but not on their order."""
+    row = F.xxhash64(*(part for name in frame.columns for part in (F.isnull(name), F.col(name))))
+    return frame.agg(F.sum(row.cast("decimal(20)"))).scalar()
+
+
 def one_row(spark: SparkSession, values: Mapping[str, Column]) -> DataFrame:
     """A single row of named constants or scalar subqueries."""
     return spark.range(0, 1, numPartitions=1).withColumns(dict(values)).select(*values)

@@ -15,13 +15,20 @@ def value_range(value: str, padding: float) -> list[Column]:
 
 
 def histogram(
-    frame: DataFrame, group: Sequence[str], value: str, bins: int, *, settle: bool = True
+    frame: DataFrame,
+    group: Sequence[str],
+    value: str,
+    bins: int,
+    *,
+    settle: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Count the non-null values of each group between the frame's columns `lo` and `hi`.
 
     Gives `bins` rows per group with values, empty bins included: `bin_no`, `bin_from`, `bin_to`
     and `rows`. `hi` belongs to the last bin. With `settle`, a value that floating-point noise put
-    just below an edge counts as on it; whole numbers have no such noise.
+    just below an edge counts as on it; whole numbers have no such noise. The column `weight` may
+    say how many values each row stands for.
     """
     lo, width, bin_no = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin_no")
     position = bins * (F.col(value) - lo) / width
@@ -29,7 +36,7 @@ def histogram(
     filled_bins = (
         frame.where(F.isnotnull(value))
         .groupBy(*group, "lo", "hi", chosen.cast("int").alias("bin_no"))
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .groupBy(*group, "lo", "hi")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
     )

@@ -17,25 +17,26 @@ MAX_SKETCHED_GROUPS = 10_000
 MAX_WINDOW_ROWS = 1_000_000
 
 
-def _value_counts(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_counts(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null value, with its number of `rows`."""
     return frame.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("rows"))
 
 
 def distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value: `rows`, `rows_before` and `rows_total`."""
-    return running_total(_value_counts(frame, group, value), group, [value], "rows")
+    return running_total(value_counts(frame, group, value), group, [value], "rows")
 
 
 def bounded_distribution(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """As `distribution`, but cheaper, for groups with a known cap on their distinct values."""
-    return _ranked_by_group(_value_counts(frame, group, value), group, value)
+    return _ranked_by_group(value_counts(frame, group, value), group, value)
 
 
 def skewed_distribution(
     frame: DataFrame, group: Sequence[str], value: str, hot: DataFrame | None
 ) -> DataFrame:
     """As `distribution`, for many groups of which only the `hot_keys` need to be cut apart."""
-    counts = _value_counts(frame, group, value)
+    counts = value_counts(frame, group, value)
     if hot is None:
         return _ranked_by_group(counts, group, value)
     marked = counts.join(hot, list(group), "left")

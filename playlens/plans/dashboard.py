@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.analytics import engagement, kpis
 from playlens.evaluation.selection import model_comparison
-from playlens.jobs.dashboard import publish_datasets
+from playlens.jobs.dashboard import (
+    export_latest_predictions,
+    publish_datasets,
+    publish_predictions,
+    upsert_latest_predictions,
+)
 from playlens.plans.inputs import gold_of, table, workspace_with_gold
 
 
@@ -16,6 +21,15 @@ def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.toDF(*[header.lower() for header in export.columns])
 
 
+def publish_track_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the default model's latest answer and advice beside each track of the catalogue."""
+    workspace = workspace_with_gold(spark, data_dir, names=True)
+    workspace.metrics.replace(table(spark, data_dir, "model_metrics"))
+    upsert_latest_predictions(workspace, table(spark, data_dir, "predictions"), "all")
+    export_latest_predictions(workspace)
+    return publish_predictions(workspace)
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label mix, mean engagement, investment counts and the most accurate model."""
     return kpis.executive_summary(gold_of(spark, data_dir), table(spark, data_dir, "model_metrics"))

@@ -93,4 +93,4 @@ def live_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default scoring model, picked from the stored training metrics."""
-    return selection.best_model(table(spark, data_dir, "model_metrics"))
+    return selection.best_model(table(spark, data_dir, "model_metrics")).drop("models_available")

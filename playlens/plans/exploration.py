@@ -17,7 +17,8 @@ def explore_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time span and catalogue breadth of the play history."""
     plays = table(spark, data_dir, "plays")
-    return profile.overview(profile.tally(plays), profile.catalogue_size(plays))
+    catalogue = profile.catalogue_size(plays, profile.artist_totals(plays))
+    return profile.overview(profile.tally(plays), catalogue)
 
 
 def plays_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +39,13 @@ def top_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of play duration, with the overall shuffle and skip rates."""
-    return profile.duration_summary(table(spark, data_dir, "plays"))
+    plays = table(spark, data_dir, "plays")
+    return profile.duration_summary(profile.duration_counts(plays), profile.tally(plays))
 
 
 def play_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play durations in 50 equal bins."""
-    return profile.duration_histogram(table(spark, data_dir, "plays"))
+    return profile.duration_histogram(profile.duration_counts(table(spark, data_dir, "plays")))
 
 
 def yearly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def shuffle_listening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most played artists."""
-    return profile.top_artists(table(spark, data_dir, "plays"))
+    return profile.top_artists(profile.artist_totals(table(spark, data_dir, "plays")))
 
 
 def approx_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:

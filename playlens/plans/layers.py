@@ -16,7 +16,8 @@ from playlens.sources.workspace import Workspace
 
 def ingest_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed records of the raw CSV exports as the bronze table."""
-    return ingest_exports(Workspace.scratch(spark), table(spark, data_dir, "play_files"))
+    bronze = ingest_exports(Workspace.scratch(spark), table(spark, data_dir, "play_files"))
+    return bronze.drop("arrival_no")
 
 
 def rejected_play_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from playlens.jobs import monitor
 from playlens.jobs.deploy import check_health
 from playlens.monitoring import alerts, drift
 from playlens.monitoring.degradation import replay_degradation
+from playlens.monitoring.trends import weekly_alerts
 from playlens.plans.inputs import gold_of, table, workspace_with_gold
 from playlens.schemas import FEATURES, TRACK
 from playlens.sources.workspace import Workspace
@@ -87,6 +88,11 @@ def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.active_alerts(table(spark, data_dir, "monitor_log"))
 
 
+def volume_and_confidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, whether a model's volume jumped or its confidence fell."""
+    return weekly_alerts(table(spark, data_dir, "monitor_log"))
+
+
 def alert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The to-do list that follows from the active alerts."""
     return alerts.recommendations(monitoring_alerts(spark, data_dir))

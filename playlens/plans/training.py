@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from playlens.config import Settings, TrainingSettings
 from playlens.evaluation.quality import MATRIX, QUALITY_METRICS
 from playlens.evaluation.selection import best_model
+from playlens.jobs.dashboard import publish_datasets
+from playlens.jobs.process import read_gold
 from playlens.jobs.retrain import learn_observed_labels, retrain_on_alerts
+from playlens.jobs.score import load_model
 from playlens.jobs.stages import run_stages
 from playlens.jobs.train import fit_and_save, standardize, train_models
 from playlens.ml import features, folds, studies
@@ -21,7 +24,7 @@ from playlens.plans.inputs import (
     table_path,
     workspace_with_gold,
 )
-from playlens.schemas import ANSWER_COLUMNS, CATEGORY, FEATURES, MODEL_NAMES, SPLIT, TRACK
+from playlens.schemas import ANSWER_COLUMNS, CATEGORY, FEATURES, GOLD, MODEL_NAMES, SPLIT, TRACK
 from playlens.sources.workspace import Workspace
 
 
@@ -151,3 +154,22 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     training = TrainingSettings(search="none")
     settings = Settings(plays_path=table_path(data_dir, "plays"), training=training)
     return run_stages(Workspace.scratch(spark), settings)
+
+
+def run_from_gold_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, test and publish from a gold CSV file alone, and answer for its test tracks."""
+    handed_over = Workspace.scratch(spark).gold_csv
+    handed_over.replace(gold_of(spark, data_dir, names=True).select(*GOLD))
+    workspace, gold_path = Workspace.scratch(spark), handed_over.root.path
+
+    train_models(workspace, without_search("logistic_regression"), gold_path)
+    export, model = publish_datasets(workspace, gold_path), load_model(workspace)
+    fit_tracks = F.lit(model.card.fit_tracks).cast("bigint")
+    matrix = features.training_matrix(read_gold(workspace, gold_path))
+    answers = model.predict(matrix.where((F.col(SPLIT) == "test") & (fit_tracks > 0)))
+    shown = (TRACK, "track_name", "artist_name", "engagement_score", CATEGORY, "total_plays", SPLIT)
+    return (
+        export.toDF(*[header.lower() for header in export.columns])
+        .select(*shown, fit_tracks.alias("fit_tracks"))
+        .join(answers.select(TRACK, *ANSWER_COLUMNS), TRACK, "left")
+    )

@@ -39,8 +39,14 @@ PLAY_FIELDS: Schema = {
 PLAYS: Schema = {"row_no": "bigint", **PLAY_FIELDS}
 
 PLAY_FILES: Schema = {"file_id": "bigint", "received_at": "timestamp_ntz", "csv_text": "string"}
-# Exports may state fractions of a millisecond.
-BRONZE: Schema = {"file_id": "bigint", "record_no": "bigint", **PLAY_FIELDS, "ms_played": "double"}
+# Exports may state fractions of a millisecond. Files go by `arrival_no` if they have one.
+BRONZE: Schema = {
+    "file_id": "bigint",
+    "record_no": "bigint",
+    **PLAY_FIELDS,
+    "ms_played": "double",
+    "arrival_no": "bigint",
+}
 
 FEATURE_FIELDS: Schema = {
     "completion_rate_score": "double",

@@ -1,4 +1,4 @@
-"""Each model's latest prediction per track."""
+"""Each model's latest prediction per track, and how these cover the catalogue."""
 
 from datetime import datetime
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.numeric import finite
 from playlens.functions.times import time_literal
-from playlens.schemas import PREDICTED, TRACK
+from playlens.schemas import CATEGORY, LABELS, PREDICTED, SCORE, TRACK
+from playlens.scoring.advice import with_advice
 
 
 def latest_predictions(predictions: DataFrame) -> DataFrame:
@@ -28,3 +29,32 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
         .agg(F.min_by(answer, precedence).alias("latest"))
         .select("model_used", TRACK, "latest.*")
     )
+
+
+def catalogue_coverage(gold: DataFrame, latest: DataFrame, model: str) -> DataFrame:
+    """Each track of gold or of a model's `latest` predictions, with its answer and advice.
+
+    `coverage` is `scored` for a track in both, `unscored` for one without a prediction and
+    `uncatalogued` for one without a gold row.
+    """
+    answers = with_advice(latest.where((F.col("model_used") == model) & F.isnotnull(TRACK)))
+    catalogue = {
+        "track_name": "track_name_first",
+        "artist_name": "artist_name_first",
+        "engagement_score": SCORE,
+        CATEGORY: CATEGORY,
+    }
+    tracks = gold.select(TRACK, *catalogue.values(), F.lit(True).alias("is_catalogued"))
+    coverage = F.when(F.isnull("model_used"), "unscored").when(F.col("is_catalogued"), "scored")
+    comparable = F.col(PREDICTED).isin(*LABELS) & F.col(CATEGORY).isin(*LABELS)
+    return tracks.join(answers, TRACK, "full").select(
+        TRACK,
+        coverage.otherwise("uncatalogued").alias("coverage"),
+        F.lit(model).alias("model_used"),
+        *[F.col(source).alias(name) for name, source in catalogue.items()],
+        "scored_at",
+        PREDICTED,
+        "confidence",
+        "investment_recommendation",
+        F.when(comparable, F.col(PREDICTED) == F.col(CATEGORY)).alias("labels_agree"),
+    )

@@ -26,6 +26,10 @@ def session_builder(app_name: str = "playlens") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_OPTIONS)
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

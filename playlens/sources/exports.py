@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from playlens.functions import csv_text
 from playlens.operators.frames import spread_out
-from playlens.schemas import PLAY_FIELDS
+from playlens.schemas import PLAY_FIELDS, InvalidInputError
 
+# An export is a single value, which one task holds in memory several times over while parsing it.
+MAX_EXPORT_BYTES = 128 << 20
+
+_FILES_PER_MILLISECOND = 1 << 20
 _PARSERS = {
     "ts": csv_text.parse_time,
     "ms_played": csv_text.parse_number,
@@ -16,12 +20,21 @@ _PARSERS = {
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """A `.parquet` table of exports, or the CSV files below a folder with their paths' hashes."""
+    """A `.parquet` table of exports, or the CSV files below a folder.
+
+    A file's id is the hash of its path, size and modification time, so a file that has been
+    written anew is a new export. Its `arrival_no` grows with that time.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if too_large := files.where(F.col("length") > MAX_EXPORT_BYTES).select("path").first():
+        raise InvalidInputError(f"{too_large.path} is too large for an export; load it as a history")
+    file_id = F.xxhash64("path", "length", "modificationTime")
+    moment = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        file_id.alias("file_id"),
+        (moment + F.pmod(file_id, F.lit(_FILES_PER_MILLISECOND))).alias("arrival_no"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )

@@ -25,6 +25,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def folders(self, pattern: str) -> list[str]:
         """The sorted names of the subfolders that match a glob pattern; none if this is absent."""
         matches = self._system.globStatus((self / pattern)._path) or []

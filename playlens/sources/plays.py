@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.config import DEFAULTS, Settings
+from playlens.functions.csv_text import parse_iso_time
 from playlens.schemas import PLAY_FIELDS
-from playlens.sources.exports import is_unreadable, typed_field
+from playlens.sources.exports import typed_field
 from playlens.sources.formats import format_of
 from playlens.sources.tables import read_dataset
 
@@ -17,7 +18,8 @@ def read_plays(
 ) -> DataFrame:
     """The plays at `path`, with columns renamed as configured. Absent columns stay absent.
 
-    In CSV, an unreadable value fails the job if its column is in `strict` and is null otherwise.
+    In CSV, times may have a `T` or a space, a fraction of a second and a final `Z`.
+    An unreadable value fails the job if its column is in `strict` and is null otherwise.
     Spark's reader turns a file's own line end into LF inside fields too; ingestion does not.
     """
     schema = {"row_no": "bigint"} if format_of(path) == "csv" else None
@@ -31,8 +33,8 @@ def read_plays(
 
 def _typed(name: str, strict: bool) -> Column:
     text = F.col(name).cast("string")
-    value = typed_field(name, text)
+    value = parse_iso_time(text) if name == "ts" else typed_field(name, text)
     if not strict:
         return value
     complaint = F.raise_error(F.concat(F.lit(f"Unreadable {name}: "), text))
-    return F.when(is_unreadable(name, text), complaint).otherwise(value)
+    return F.when((text != "") & value.isNull(), complaint).otherwise(value)

@@ -9,8 +9,9 @@ second write with the same tag is skipped.
 import re
 import uuid
 from collections.abc import Callable
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import holds
@@ -23,6 +24,7 @@ from playlens.sources.formats import format_of, read_files, read_stored, write_f
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
 _ENTRY = "entry"
+_REVISION = "--r"
 
 
 def new_tag() -> str:
@@ -55,15 +57,23 @@ class VersionedFolder:
     def exists(self) -> bool:
         return bool(self._versions())
 
+    def tags(self) -> list[str]:
+        """The tags published since the last version without one, which started the result anew."""
+        newest_first = (name.partition("-")[2] for name in reversed(self._versions()))
+        return list(takewhile(bool, newest_first))[::-1]
+
     def holds(self, tag: str) -> bool:
-        """Whether a version with this tag has been published."""
-        return bool(self.root.folders(f"{_VERSION_PATTERN}-{checked_tag(tag)}"))
+        """Whether the current version includes what was published with this tag."""
+        return checked_tag(tag) in self.tags()
 
-    def current_path(self) -> str:
+    def current_name(self) -> str:
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored at {self.root.path}")
-        return f"{self.root.path}/{versions[-1]}"
+        return versions[-1]
+
+    def current_path(self) -> str:
+        return f"{self.root.path}/{self.current_name()}"
 
     def publish(self, write: Callable[[str], None], tag: str | None = None) -> None:
         """Let `write` fill a new folder, then make that the current version."""
@@ -108,7 +118,10 @@ class AppendTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self.root.folders(f"{_ENTRY}=*"))
+        return bool(self.tags())
+
+    def tags(self) -> list[str]:
+        return [name.partition("=")[2] for name in self.root.folders(f"{_ENTRY}=*")]
 
     def entry(self, tag: str) -> Location:
         """The folder of the rows that are appended under a tag."""
@@ -126,9 +139,10 @@ class AppendTable:
         if self.schema and not self.exists():
             return small_frame(self.spark, [], self.schema)
         rows = read_stored(self.spark, self.root.path, self.file_format, self.schema)
-        if without is not None:
-            rows = rows.where(F.col(_ENTRY).cast("string") != without)
-        return rows.drop(_ENTRY)
+        return self._current(rows, F.col(_ENTRY).cast("string"), without).drop(_ENTRY)
+
+    def _current(self, rows: DataFrame, tag: Column, without: str | None) -> DataFrame:
+        return rows if without is None else rows.where(tag != without)
 
     def read_entry(self, tag: str) -> DataFrame:
         """The rows appended under one tag."""
@@ -138,6 +152,34 @@ class AppendTable:
         return read_stored(self.spark, entry.path, self.file_format, self.schema)
 
 
+class RevisedTable(AppendTable):
+    """An append table in which an entry can be revised when its input changes.
+
+    Rows of a revision hide those of the entry's earlier revisions that are equal in `key`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: list[str]) -> None:
+        super().__init__(spark, path, schema)
+        self._key = key
+
+    def revision(self, name: str, fingerprint: str) -> str:
+        """The tag of the entry `name` for some input: its latest if that is of the same input."""
+        earlier = [tag for tag in self.tags() if tag.startswith(name + _REVISION)]
+        if earlier and earlier[-1].endswith(f"-{fingerprint}"):
+            return earlier[-1]
+        return f"{name}{_REVISION}{len(earlier) + 1:0{_VERSION_DIGITS}d}-{fingerprint}"
+
+    def _current(self, rows: DataFrame, tag: Column, without: str | None) -> DataFrame:
+        name = F.substring_index(tag, _REVISION, 1)
+        if without is not None:
+            rows = rows.where(name != without.partition(_REVISION)[0])
+        names = [tag.partition(_REVISION)[0] for tag in self.tags()]
+        if len(set(names)) == len(names):
+            return rows
+        is_latest = tag == F.max(tag).over(Window.partitionBy(name, *self._key))
+        return rows.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")
+
+
 def append_to_either(
     frame: DataFrame, condition: Column, if_true: AppendTable, if_false: AppendTable
 ) -> str:
@@ -158,7 +200,11 @@ def append_to_either(
 def read_dataset(
     spark: SparkSession, path: str, schema: Schema | None = None, line_breaks: bool = True
 ) -> DataFrame:
-    """Read a plain file or folder by its suffix, or the current version of a stored table."""
+    """Read a plain file or folder by its suffix, or the current version of a stored table.
+
+    Without `line_breaks` in its fields, a plain CSV file can be split among tasks.
+    """
     versions = VersionedFolder(spark, path)
-    files = versions.current_path() if versions.exists() else path
-    return read_files(spark, files, format_of(path), schema, line_breaks)
+    if versions.exists():
+        return read_files(spark, versions.current_path(), format_of(path), schema)
+    return read_files(spark, path, format_of(path), schema, line_breaks)

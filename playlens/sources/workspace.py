@@ -6,12 +6,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.config import DEFAULTS, Settings
 from playlens.operators.frames import small_frame
 from playlens.schemas import BRONZE, HISTORY, MODEL_METRICS, STORED_GOLD, Schema
-from playlens.session import map_concurrently
+from playlens.session import map_concurrently, runs_on_one_machine
+from playlens.sources.buckets import BucketedTable
 from playlens.sources.files import Location
 from playlens.sources.scratch import scratch_path
-from playlens.sources.tables import AppendTable, SnapshotTable, VersionedFolder
+from playlens.sources.tables import (
+    AppendTable,
+    RevisedTable,
+    SnapshotTable,
+    VersionedFolder,
+    read_dataset,
+)
 
 Report = Callable[[], DataFrame]
 
@@ -24,6 +32,21 @@ class Workspace:
 
     spark: SparkSession
     root: str
+    csv_line_breaks: bool = DEFAULTS.csv_line_breaks
+    track_buckets: int = DEFAULTS.track_buckets
+
+    @classmethod
+    def configured(cls, spark: SparkSession, settings: Settings) -> "Workspace":
+        """The workspace that the settings name.
+
+        On a cluster, a path on the local file system is refused unless it begins with `file:`,
+        which says that the folder is mounted on every machine.
+        """
+        root = settings.workspace
+        is_shared = root.startswith("file:") or not Location(spark, root).is_on_local_disk()
+        if not (is_shared or runs_on_one_machine(spark)):
+            raise ValueError(f"The workspace {root!r} must be a folder that all executors share")
+        return cls(spark, root, settings.csv_line_breaks, settings.track_buckets)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -39,6 +62,13 @@ class Workspace:
     def log(self, name: str, schema: Schema | None = None) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
 
+    def bucketed(self, name: str) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), self.track_buckets)
+
+    def read_input(self, path: str, schema: Schema) -> DataFrame:
+        """A file, folder or stored table anywhere, in the format that its suffix names."""
+        return read_dataset(self.spark, path, schema, self.csv_line_breaks)
+
     @property
     def bronze(self) -> AppendTable:
         return self.log("data/bronze.parquet", BRONZE)
@@ -69,8 +99,9 @@ class Workspace:
         return metrics.read() if metrics.exists() else small_frame(self.spark, [], MODEL_METRICS)
 
     @property
-    def history(self) -> AppendTable:
-        return self.log("monitoring/history.json", HISTORY)
+    def history(self) -> RevisedTable:
+        path = self.path("monitoring/history.json")
+        return RevisedTable(self.spark, path, HISTORY, key=["log_type", "model_name"])
 
     def publish_document(self, name: str, document: Mapping[str, Any]) -> None:
         """Store a few settings or figures as the next version of a JSON document."""

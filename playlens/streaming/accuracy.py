@@ -13,46 +13,58 @@ from playlens.evaluation.pairs import (
 from playlens.evaluation.quality import confusion_matrices, with_quality
 from playlens.operators.frames import union_all
 from playlens.schemas import PREDICTED, TRACK
+from playlens.session import map_concurrently
+from playlens.sources.scratch import materialize
 from playlens.sources.workspace import Workspace
-from playlens.streaming.runtime import RunningStream, refresh, start
+from playlens.streaming.runtime import KEPT_VERSIONS, RunningStream, refresh, start
 
 _DAY = {"model_used": "string", "scored_date": "date"}
 _WEIGHTS = dict.fromkeys(PAIR_WEIGHTS, "bigint")
-_ANSWER_TALLIES = {TRACK: "string", PREDICTED: "string", **_DAY, "answers": "bigint"}
-_LABEL_TALLIES = {TRACK: "string", **_WEIGHTS}
 _CONFUSION_COUNTS = {**_DAY, PREDICTED: "string", **_WEIGHTS}
 
 
+def _all_answers(stored: DataFrame, new: DataFrame) -> DataFrame:
+    by_answer = stored.unionByName(new).groupBy(TRACK, PREDICTED, *_DAY)
+    return by_answer.agg(F.sum("answers").alias("answers"))
+
+
+def _all_labels(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return summed_weights(stored.unionByName(new), TRACK)
+
+
 def stream_accuracy(
     workspace: Workspace, predictions: DataFrame, truth: DataFrame, interval: str | None = None
 ) -> RunningStream:
     """Keep each model's quality per day, correcting past days when their labels arrive.
 
     A stream-to-stream join would keep every row as state and emit every pair. This stores tallies
-    per track instead, and adds only a batch's new pairs to the daily confusion counts: its answers
-    with all labels so far, and its labels with the answers of earlier batches.
+    per track instead, and adds only a batch's new pairs to the daily confusion counts. A batch
+    reads and rewrites only the buckets of tallies that its tracks fall in.
     """
-    answers = workspace.log("streams/accuracy/answer_tallies.parquet", _ANSWER_TALLIES)
-    labels = workspace.log("streams/accuracy/label_tallies.parquet", _LABEL_TALLIES)
+    answers = workspace.bucketed("streams/accuracy/answer_tallies")
+    labels = workspace.bucketed("streams/accuracy/label_tallies")
     cells = workspace.snapshot("streams/accuracy/confusion_counts.parquet", _CONFUSION_COUNTS)
     quality = workspace.snapshot("streams/accuracy/daily_quality.parquet")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        answers.append(answer_tallies(batch, _DAY), tag)
-        labels.append(label_tallies(batch), tag)
-        new_answers, new_labels = answers.read_entry(tag), labels.read_entry(tag)
-        # The history is narrowed to the batch's tracks first, so a small batch does not shuffle it.
-        their_labels = summed_weights(labels.read().join(new_answers, TRACK, "semi"), TRACK)
-        pairs = [
-            weigh_pairs(new_answers.join(their_labels, TRACK)),
-            weigh_pairs(answers.read(without=tag).join(new_labels, TRACK)),
-        ]
-        known = [cells.read()] if cells.exists() else []
-        refresh(cells, summed_weights(union_all(known + pairs), *_DAY, PREDICTED), tag)
+        tallies = answer_tallies(batch, _DAY), label_tallies(batch)
+        new_answers, new_labels = map_concurrently(batch.sparkSession, materialize, tallies)
+        matched = [new_answers.join(new_labels, TRACK)]
+        if labels.exists():
+            matched.append(new_answers.join(labels.read_near(new_answers), TRACK))
+            matched.append(answers.read_near(new_labels).join(new_labels, TRACK))
+        counts = [*map(weigh_pairs, matched), *([cells.read()] if cells.exists() else [])]
+        # The counts are stored first, so that a replayed batch never meets its own tallies.
+        refresh(cells, summed_weights(union_all(counts), *_DAY, PREDICTED), tag)
+        answers.merge(new_answers, _all_answers, tag)
+        labels.merge(new_labels, _all_labels, tag)
+        for table in (answers, labels):
+            table.discard_own_versions(KEPT_VERSIONS)
         days = with_quality(confusion_matrices(cells.read(), _DAY))
         figures = days.select(*_DAY, "pair_count", "correct_count", "accuracy", "f1_macro")
         refresh(quality, figures, tag)
 
     dated = predictions.withColumn("scored_date", F.col("scored_at").cast("date"))
     both = union_all([dated.select(TRACK, PREDICTED, *_DAY), truth])
-    return RunningStream(start(both, workspace, "accuracy", handle, interval), quality.read)
+    query = start(both, workspace, "accuracy", handle, interval, adds_to=[cells, answers, labels])
+    return RunningStream(query, quality.read)

@@ -112,4 +112,5 @@ def stream_drift(
             fresh = fresh.unionByName(scores.read().join(days, "batch_date", "anti"))
         refresh(scores, fresh, tag)
 
-    return RunningStream(start(features, workspace, "drift", handle, interval), scores.read)
+    query = start(features, workspace, "drift", handle, interval, adds_to=[counts])
+    return RunningStream(query, scores.read)

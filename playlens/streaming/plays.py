@@ -27,7 +27,8 @@ def stream_silver(
         silver.append(clean_plays(batch, settings.engagement), tag)
         audit.append(batch.agg(*cleaning_counts()), tag)
 
-    return RunningStream(start(plays, workspace, "silver", handle, interval), silver.read)
+    query = start(plays, workspace, "silver", handle, interval, adds_to=[silver, audit])
+    return RunningStream(query, silver.read)
 
 
 def stream_gold(
@@ -38,20 +39,21 @@ def stream_gold(
     *,
     names: bool = True,
 ) -> RunningStream:
-    """Keep the gold table current by merging each batch as a delivery.
+    """Keep the track totals current by adding each batch as a delivery.
 
-    One play can move the catalogue's extremes and with them every score, so the state is a stored
-    table that each batch rescales, rather than per-key streaming state. No figure depends on the
-    order of arrival; a track's names are those of the first batch that has any.
+    A batch rewrites only the buckets of its own tracks. One play can move the catalogue's extremes
+    and with them every score, so scores are worked out when the stream's table is read or
+    `StoredGold.publish` hands it to the other jobs. No figure depends on the order of arrival; a
+    track's names are those of the first batch that has any.
     """
     gold = StoredGold(workspace, settings.engagement, names=names)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        gold.merge(batch, tag)
+        gold.add(batch, tag)
         gold.totals.discard_own_versions(KEPT_VERSIONS)
-        gold.table.discard_own_versions(KEPT_VERSIONS)
 
-    return RunningStream(start(plays, workspace, "gold", handle, interval), gold.table.read)
+    query = start(plays, workspace, "gold", handle, interval, adds_to=[gold.totals])
+    return RunningStream(query, gold.scores)
 
 
 def stream_scores(
@@ -64,4 +66,5 @@ def stream_scores(
     model = load_model(workspace, settings.default_model)
     answers = model.predict(fill_with_zero(features)).select(TRACK, "batch_date", *ANSWER_COLUMNS)
     table = workspace.log("streams/scores/predictions.parquet")
-    return RunningStream(start(answers, workspace, "scores", table.append, interval), table.read)
+    query = start(answers, workspace, "scores", table.append, interval, adds_to=[table])
+    return RunningStream(query, table.read)

@@ -1,20 +1,21 @@
 """Reading files as a stream, and starting streams so that they can be stopped at any point.
 
 Spark's checkpoint replays at most the last micro-batch after a stop. A write that adds to a table
-is tagged with its batch, and tables skip a tag they hold, so each batch takes effect exactly once.
-No stream has a watermark: a row counts however late it comes.
+is tagged with its stream and batch, and tables skip a tag they hold, so each batch takes effect
+exactly once. No stream has a watermark: a row counts however late it comes.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlens.schemas import Schema, ddl
+from playlens.schemas import InvalidInputError, Schema, ddl
 from playlens.sources.files import Location
-from playlens.sources.tables import SnapshotTable
+from playlens.sources.tables import AppendTable, SnapshotTable, VersionedFolder
 from playlens.sources.workspace import Workspace
 
 # A running stream keeps this many of the table versions it wrote, for readers that are under way.
@@ -56,18 +57,36 @@ def start(
     handle: BatchHandler,
     interval: str | None,
     output_mode: str = "append",
+    adds_to: Sequence[AppendTable | VersionedFolder] = (),
 ) -> StreamingQuery:
     """Pass each micro-batch and its tag to `handle`.
 
     With an `interval` such as `1 minute` the stream runs until it is stopped. Without one, it works
     off the input that is there and ends.
+
+    A stream whose checkpoint was lost would read all its input again. It fails instead if a table
+    that it `adds_to` holds batches of another checkpoint.
     """
+    checkpoint = workspace.path(f"streams/{name}/checkpoint")
+
+    @cache
+    def identity() -> str:
+        kind = f"stream-{name}-"
+        own = kind + Location(workspace.spark, f"{checkpoint}/metadata").read_json()["id"]
+        for table in adds_to:
+            if any(tag.startswith(kind) and not tag.startswith(own) for tag in table.tags()):
+                raise InvalidInputError(
+                    f"{table.root.path} holds batches of a stream with another checkpoint; "
+                    f"restore {checkpoint} or start both anew"
+                )
+        return own
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", workspace.path(f"streams/{name}/checkpoint"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-batch-{number}"))
+        .foreachBatch(lambda batch, number: handle(batch, f"{identity()}-batch-{number}"))
         .start()
     )
 
