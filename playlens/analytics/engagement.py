@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import correlation, or_zero, settled
-from playlens.operators.frames import small_frame
+from playlens.operators.frames import small_frame, union_all
 from playlens.operators.histogram import histogram
 from playlens.operators.quantiles import summarize
 from playlens.operators.ranking import top_k
@@ -82,16 +82,12 @@ def _pair_correlations(gold: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         for first, second in pairs
     ]
     names = ["column_a", "column_b"]
-    measured = (
-        gold.select(F.inline(F.array(*observations)))
-        .groupBy(names)
-        .agg(
-            F.count_if(F.isnotnull("a") & F.isnotnull("b")).alias("track_count"),
-            correlation("a", "b").alias("correlation"),
-        )
-    )
     every_pair = small_frame(gold.sparkSession, pairs, dict.fromkeys(names, "string"))
-    return every_pair.join(measured, names, "left").fillna({"track_count": 0})
+    by_pair = union_all([gold.select(F.inline(F.array(*observations))), every_pair]).groupBy(names)
+    return by_pair.agg(
+        F.count_if(F.isnotnull("a") & F.isnotnull("b")).alias("track_count"),
+        correlation("a", "b").alias("correlation"),
+    )
 
 
 def score_correlations(gold: DataFrame) -> DataFrame:

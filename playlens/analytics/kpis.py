@@ -36,11 +36,35 @@ def _labelled(label: str) -> Column:
     return F.count_if(F.col(CATEGORY) == label)
 
 
-def executive_summary(gold: DataFrame, metrics: DataFrame) -> DataFrame:
+def catalogue_figures(gold: DataFrame) -> DataFrame:
+    """One row from one pass, from which the summary, the portfolio and the returns are read.
+
+    Spark computes only the part that a report goes on to use.
+    """
+    return gold.agg(
+        _summary().alias("summary"), _portfolio().alias("portfolio"), _returns().alias("returns")
+    )
+
+
+def executive_summary(figures: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row: label mix, mean engagement, investment counts and the most accurate model."""
+    return with_scalars(figures.select("summary.*"), most_accurate_model(metrics))
+
+
+def portfolio_kpis(figures: DataFrame) -> DataFrame:
+    """One row: label shares, estimated savings, spread, risk bands and advice."""
+    return figures.select("portfolio.*")
+
+
+def portfolio_returns(figures: DataFrame) -> DataFrame:
+    """Per label: its share against the target mix, and what promoting its tracks would yield."""
+    return figures.select(F.inline("returns"))
+
+
+def _summary() -> Column:
     category = F.col(CATEGORY)
     sure = F.count_if((category == "High") & (F.col(SCORE) > SURE_INVESTMENT_SCORE))
-    catalogue = gold.agg(
+    return F.struct(
         F.count("*").alias("total_songs"),
         or_zero(F.sum("total_plays")).alias("total_plays"),
         *label_counts(category),
@@ -53,18 +77,16 @@ def executive_summary(gold: DataFrame, metrics: DataFrame) -> DataFrame:
         _labelled("Low").alias("avoid_investment"),
         (_labelled("High") - sure).alias("additional_analysis"),
     )
-    return with_scalars(catalogue, most_accurate_model(metrics))
 
 
-def portfolio_kpis(gold: DataFrame) -> DataFrame:
-    """One row: label shares, estimated savings, spread, risk bands and advice."""
+def _portfolio() -> Column:
     score, tracks = F.col(SCORE), F.count("*")
     mean, deviation = F.avg(score), F.stddev_samp(score)
     advice = [F.when(mean > limit, text) for limit, text in PORTFOLIO_ADVICE.items()]
     promising = F.count_if(score > HIGH_POTENTIAL_SCORE)
     failing = F.count_if(score < CONCENTRATION_RISK_SCORE)
     middling = F.count_if((score >= HIGH_RISK_SCORE) & (score < LOW_RISK_SCORE))
-    return gold.agg(
+    return F.struct(
         *label_percents(F.col(CATEGORY)),
         (_labelled("Low") * INVESTMENT_PER_SONG * LOSS_ON_LOW_TRACK).alias("estimated_savings"),
         mean.alias("portfolio_score"),
@@ -80,9 +102,7 @@ def portfolio_kpis(gold: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_returns(gold: DataFrame) -> DataFrame:
-    """Per label: its share against the target mix, and what promoting its tracks would yield."""
-
+def _returns() -> Column:
     def outlook(label: str) -> Column:
         tracks = _labelled(label)
         current = percent(tracks, F.count("*"))
@@ -98,8 +118,7 @@ def portfolio_returns(gold: DataFrame) -> DataFrame:
             (investment * EXPECTED_RETURN[label] - investment).alias("expected_gain"),
         )
 
-    outlooks = F.array(*map(outlook, LABELS_BEST_FIRST))
-    return gold.agg(outlooks.alias("labels")).select(F.inline("labels"))
+    return F.array(*map(outlook, LABELS_BEST_FIRST))
 
 
 def market_insights(gold: DataFrame) -> DataFrame:

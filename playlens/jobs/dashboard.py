@@ -43,9 +43,8 @@ def _engagement_analysis(gold: DataFrame) -> DataFrame:
     return one_row(gold.sparkSession, {name: nested(rows) for name, rows in sections.items()})
 
 
-def _business_kpis(gold: DataFrame) -> DataFrame:
-    figures = with_scalars(kpis.portfolio_kpis(gold), kpis.market_insights(gold))
-    return figures.withColumn("returns", nested(kpis.portfolio_returns(gold)))
+def _business_kpis(figures: DataFrame, gold: DataFrame) -> DataFrame:
+    return with_scalars(figures.select("portfolio.*", "returns"), kpis.market_insights(gold))
 
 
 def _yearly_trend(gold: DataFrame) -> DataFrame:
@@ -58,10 +57,11 @@ def _yearly_trend(gold: DataFrame) -> DataFrame:
 def publish_datasets(workspace: Workspace, gold_path: str | None = None) -> DataFrame:
     """Replace the five JSON datasets and the per-track CSV; return that CSV as it reads back."""
     gold, metrics = read_gold(workspace, gold_path), workspace.stored_metrics()
+    figures = materialize(kpis.catalogue_figures(gold))
     datasets = {
-        "executive_summary": lambda: kpis.executive_summary(gold, metrics),
+        "executive_summary": lambda: kpis.executive_summary(figures, metrics),
         "engagement_analysis": lambda: _engagement_analysis(gold),
-        "business_kpis": lambda: _business_kpis(gold),
+        "business_kpis": lambda: _business_kpis(figures, gold),
         "model_performance": lambda: model_comparison(metrics),
         "yearly_trend": lambda: _yearly_trend(gold),
     }

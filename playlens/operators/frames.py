@@ -56,7 +56,7 @@ def with_scalars(frame: DataFrame, single: DataFrame) -> DataFrame:
 
 def nested(bounded: DataFrame) -> Column:
     """The sorted rows of a small report as one array value, for a section of a JSON document."""
-    return bounded.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    return bounded.coalesce(1).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
 
 def spread_out(scan: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from playlens.jobs.dashboard import (
 from playlens.plans.inputs import gold_of, table, workspace_with_gold
 
 
+def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.catalogue_figures(gold_of(spark, data_dir))
+
+
 def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish five JSON datasets and the per-track CSV, and return the rows of that CSV."""
     workspace = workspace_with_gold(spark, data_dir, names=True)
@@ -32,7 +36,8 @@ def publish_track_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label mix, mean engagement, investment counts and the most accurate model."""
-    return kpis.executive_summary(gold_of(spark, data_dir), table(spark, data_dir, "model_metrics"))
+    metrics = table(spark, data_dir, "model_metrics")
+    return kpis.executive_summary(_figures(spark, data_dir), metrics)
 
 
 def features_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +57,12 @@ def top_and_bottom_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label shares, estimated savings, spread, risk bands and advice for the catalogue."""
-    return kpis.portfolio_kpis(gold_of(spark, data_dir))
+    return kpis.portfolio_kpis(_figures(spark, data_dir))
 
 
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's share against the target mix, and the expected return on promoting it."""
-    return kpis.portfolio_returns(gold_of(spark, data_dir))
+    return kpis.portfolio_returns(_figures(spark, data_dir))
 
 
 def market_insights(spark: SparkSession, data_dir: str) -> DataFrame:
