@@ -8,11 +8,12 @@ import yaml
 
 from playlens.cli import main
 from playlens.jobs import deploy, stages
-from playlens.jobs.dashboard import LATEST_PREDICTIONS
+from playlens.jobs.dashboard import LATEST_PREDICTIONS, TRACK_PREDICTIONS
 from playlens.jobs.train import CONFIGURATION
 from playlens.plans.catalog import named_queries, plain_sql
 from playlens.plans.inputs import table_path
-from playlens.schemas import LABELS
+from playlens.schemas import GOLD, LABELS
+from playlens.sources.formats import write_files
 from playlens.sources.tables import read_dataset
 from tests import made_up
 from tests.compare import assert_matches_sql, run_sql
@@ -78,7 +79,7 @@ def test_a_run_goes_on_after_a_failure_and_its_models_can_be_used(playlens, work
     scored = workspace.path("predictions.csv")
     for _ in range(2):
         assert playlens("monitor", "--input", scored, "--truth", truth) == 0
-    assert playlens("health") == 0
+    assert playlens("health") == playlens("trends") == 0
     health = workspace.snapshot(f"{deploy.FOLDER}/health.json").read().first()
     assert (health.models_available, health.prediction_records, health.drift_checks) == (2, 2, 1)
 
@@ -93,6 +94,32 @@ def test_a_csv_history_is_processed_and_extended(playlens, workspace, tmp_path):
     assert sorted(totals) == [("a", 2, "kept"), ("b", 2, "updated"), ("c", 1, "inserted")]
 
 
+def test_a_history_with_iso_times_is_processed(spark, playlens, workspace, tmp_path):
+    history = str(tmp_path / "history.csv")
+    write_files(made_up.frame(spark, "plays", [made_up.play(1)]), history, "csv")
+    assert playlens("load", "--input", history) == 0
+    assert playlens("run", "--stages", "processing", "--input", history) == 0
+    assert workspace.gold.read().first().ts_min == made_up.play(1)["ts"]
+
+
+def test_a_gold_file_is_enough_to_train_and_publish(playlens, workspace, sample_gold, tmp_path):
+    gold_file = str(tmp_path / "gold.csv")
+    write_files(sample_gold.select(*GOLD), gold_file, "csv")
+    assert playlens("train", "--gold", gold_file) == playlens("publish", "--gold", gold_file) == 0
+    summary = workspace.snapshot("dashboard/executive_summary.json").read().first()
+    assert (summary.total_songs, summary.models_available) == (sample_gold.count(), 2)
+    assert workspace.snapshot("dashboard/yearly_trend.json").read().first().available is False
+    coverage = workspace.snapshot(TRACK_PREDICTIONS).read().groupBy("coverage").count()
+    assert coverage.collect() == [("unscored", sample_gold.count())]
+
+
+def test_streamed_plays_reach_the_gold_table(playlens, workspace, odd_dir):
+    assert playlens("stream", "gold", "--input", table_path(odd_dir, "plays")) == 0
+    assert playlens("rescore") == 0
+    assert_matches_sql(workspace.gold.read().select(*GOLD), odd_dir, plain_sql("gold_tracks"))
+    assert len(workspace.gold.tags()) == 1
+
+
 def test_ingested_exports_are_processed(playlens, workspace, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
@@ -108,7 +135,7 @@ def test_ingested_exports_are_processed(playlens, workspace, tmp_path):
 def test_fresh_predictions_become_the_latest(playlens, deployed, odd_dir):
     assert playlens("predict", "--input", table_path(odd_dir, "track_features")) == 0
     assert playlens("latest", "--input", deployed.path("predictions.csv"), "--delivery", "a") == 0
-    latest = deployed.snapshot(f"{LATEST_PREDICTIONS}.parquet").read().collect()
+    latest = deployed.bucketed(LATEST_PREDICTIONS).read().collect()
     delivered = {row.get("track_uri") for row in made_up.odd_tables()["track_features"]}
     assert sorted(row.track_uri for row in latest) == sorted(delivered - {None})
 

@@ -21,6 +21,22 @@ def test_metrics_of_a_known_matrix(spark):
     assert metrics.f1_macro == pytest.approx((f1_high + f1_medium) / 3)
 
 
+# Matrices of 1,033 test tracks, with the accuracy, weighted precision, weighted F1 and macro F1
+# that scikit-learn gives for them.
+SCIKIT_LEARN_SCORES = [
+    ([[377, 0, 1], [0, 215, 9], [4, 1, 426]], 0.985479187, 0.985584838, 0.985442619, 0.984461358),
+    ([[377, 0, 1], [0, 221, 3], [3, 2, 426]], 0.991287512, 0.991285110, 0.991282147, 0.991028104),
+    ([[378, 0, 0], [0, 224, 0], [1, 0, 430]], 0.999031946, 0.999034500, 0.999032023, 0.999172519),
+]
+
+
+@pytest.mark.parametrize("case", SCIKIT_LEARN_SCORES)
+def test_metrics_agree_with_scikit_learn(spark, case):
+    row = quality.with_quality(small_frame(spark, [case[:1]], MATRIX)).first()
+    measured = row.accuracy, row.precision_weighted, row.f1_weighted, row.f1_macro
+    assert measured == pytest.approx(case[1:], abs=1e-9)
+
+
 def test_macro_f1_ignores_a_class_that_never_occurs(spark):
     matrices = [([[3, 0, 0], [0, 0, 0], [0, 0, 1]],), ([[0] * 3] * 3,), (None,)]
     measured = quality.with_quality(small_frame(spark, matrices, MATRIX)).collect()

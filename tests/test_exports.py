@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import os
 import random
 import statistics
 from collections import defaultdict
@@ -13,10 +14,12 @@ from pyspark.errors import PySparkException
 
 from playlens.config import Settings
 from playlens.jobs.ingest import QUARANTINE, ingest_exports
+from playlens.jobs.process import load_history
 from playlens.jobs.score import QUARANTINED_FILES, prepare_exports
+from playlens.layers.gold import build_gold
 from playlens.plans import layers, scoring
 from playlens.plans.catalog import plain_sql
-from playlens.schemas import FEATURES, PLAY_FIELDS
+from playlens.schemas import FEATURES, PLAY_FIELDS, InvalidInputError
 from playlens.sources.exports import read_exports
 from playlens.sources.plays import read_plays
 from tests import made_up
@@ -215,6 +218,39 @@ def test_files_on_disk_are_ingested_or_read_directly(spark, workspace, tmp_path,
     assert_same_rows(direct.collect(), records_of(text.replace(line_end, "\n")))
 
 
+def test_a_file_written_anew_is_a_later_export(spark, workspace, tmp_path):
+    file = tmp_path / "exports" / "export.csv"
+    file.parent.mkdir()
+    for arrival, title in [(1, "Tune"), (2, "Song"), (2, "Song"), (3, "Aria")]:
+        file.write_text(csv_text([play(1, track_name=title)]), newline="")
+        os.utime(file, (arrival, arrival))
+        bronze = ingest_exports(workspace, read_exports(spark, str(file.parent)))
+    assert build_gold(bronze).select("total_plays", "track_name_first").collect() == [(3, "Tune")]
+
+
+def test_an_export_too_large_for_one_task_is_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playlens.sources.exports.MAX_EXPORT_BYTES", 10)
+    (tmp_path / "huge.csv").write_text(csv_text([play(1)]))
+    with pytest.raises(InvalidInputError, match="huge.csv is too large"):
+        read_exports(spark, str(tmp_path))
+
+
+def test_a_csv_history_keeps_the_clock_time_of_every_iso_form(spark, workspace, tmp_path):
+    # The session's zone skips this hour.
+    forms = [f"2024-03-10{gap}02:30:00{end}" for gap in " T" for end in ("", "Z", ".250000", ".25Z")]
+    file = tmp_path / "plays.csv"
+    file.write_text(csv_text([play(1, ts=form) for form in forms]), newline="")
+    times = [row.ts for row in load_history(workspace, str(file)).collect()]
+    assert times == [datetime.fromisoformat(form).replace(tzinfo=None) for form in forms]
+
+
+def test_a_csv_history_without_a_column_is_refused(workspace, tmp_path):
+    file = tmp_path / "plays.csv"
+    file.write_text(csv_text([play(1)], list(PLAY_FIELDS)[:-2]), newline="")
+    with pytest.raises(InvalidInputError, match="shuffle, skipped"):
+        load_history(workspace, str(file))
+
+
 def test_a_large_csv_without_inner_line_breaks_is_read_in_parallel(spark, tmp_path):
     file = tmp_path / "plays.csv"
     file.write_text(csv_text([play(1)] * 100_000), newline="")

@@ -1,8 +1,10 @@
 """Silver and gold on cases worked out by hand, and the jobs that store them."""
 
 import random
+import re
 import sys
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +13,13 @@ from playlens.config import EngagementSettings
 from playlens.functions.text import WHITE_SPACE
 from playlens.jobs import process
 from playlens.layers.gold import build_gold, category_of
+from playlens.layers.incremental import mergeable_totals
 from playlens.layers.silver import clean_plays
 from playlens.layers.track_stats import play_statistics
 from playlens.plans import dashboard
 from playlens.plans.catalog import named_queries, plain_sql
 from playlens.plans.inputs import table
-from playlens.schemas import STORED_GOLD, InvalidInputError
+from playlens.schemas import PLAY_FIELDS, STORED_GOLD, InvalidInputError
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import play
@@ -76,6 +79,24 @@ def test_without_row_numbers_the_earliest_play_names_a_track(spark):
     assert gold_by_track(plays_of(spark, rows).drop("row_no"))["a"].track_name_first == "Soon"
 
 
+@pytest.mark.parametrize("order", [["row_no"], ["file_id", "record_no"], []])
+def test_first_names_are_found_without_sorting_the_plays(spark, tmp_path, order):
+    rows = [
+        play(3, track_name="Early in the alphabet", ts=datetime(2022, 1, 1)),
+        play(1, track_name=" First ", album_name=None, ts=datetime(2020, 1, 1)),
+        play(2, album_name="Second", ts=datetime(2021, 1, 1)),
+    ]
+    files = {"file_id": F.expr("row_no div 2 - 9"), "record_no": F.expr("row_no % 2")}
+    stored = table(spark, made_up.write_folder(tmp_path, {"plays": rows}), "plays")
+    plays = stored.withColumns(files).select(*order, *PLAY_FIELDS)
+    totals = mergeable_totals(plays, EngagementSettings())
+
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"- (Sort|HashAggregate|FileScan)", plan)
+    assert {above for above, step in pairwise(steps) if step == "FileScan"} == {"HashAggregate"}
+    assert totals.select("track_name_first", "album_name_first").collect() == [("First", "Second")]
+
+
 def test_equal_tracks_have_no_score_and_are_low(spark, tmp_path):
     folder = made_up.write_folder(tmp_path, {"plays": [play(1, "a"), play(2, "b")]})
     kpis = dashboard.portfolio_kpis(spark, folder).first()
@@ -152,3 +173,23 @@ def test_a_delivery_can_follow_a_full_build(spark, workspace):
     process.StoredGold(workspace).merge(plays_of(spark, rows[60:]), "late")
     whole = build_gold(plays_of(spark, rows))
     assert_same_rows(workspace.gold.read().select(*STORED_GOLD).collect(), whole.collect())
+
+
+def test_a_delivery_counts_again_after_a_rebuild_but_not_twice(spark, workspace):
+    gold, sizes = process.StoredGold(workspace), []
+    for _ in range(2):
+        gold.rebuild(plays_of(spark, [play(1)]))
+        for _ in range(2):
+            gold.merge(plays_of(spark, [play(1), play(2)]), "monday")
+            sizes.append(workspace.gold.read().first().total_plays)
+    assert sizes == [3, 3, 3, 3]
+
+
+def test_a_delivery_of_one_track_rewrites_one_bucket(spark, workspace):
+    gold = process.StoredGold(workspace)
+    gold.add(plays_of(spark, [play(at, f"t{at}") for at in range(100)]), "first")
+    before = set(gold.totals.read().inputFiles())
+    gold.add(plays_of(spark, [play(1, "t7")]), "second")
+    after = set(gold.totals.read().inputFiles())
+    assert (len(after - before), len(after & before)) == (1, workspace.track_buckets - 1)
+    assert dict(gold.scores().groupBy("change_kind").count().collect()) == {"updated": 1, "kept": 99}

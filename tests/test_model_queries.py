@@ -85,6 +85,14 @@ def test_every_saved_model_is_accurate(rows, gold):
         assert_accurate_on_the_test_split([row for row in rows if row.model_name == model], gold)
 
 
+@queries("run_from_gold_file")
+def test_a_gold_file_gives_every_track_and_answers_for_the_test_split(rows, gold):
+    assert_accurate_on_the_test_split([row for row in rows if row.confidence is not None], gold)
+    assert dict(row[:2] for row in rows) == {row[TRACK]: row["track_name_first"] for row in gold}
+    fitting = sum(row[SPLIT] in ("train", "validation") for row in gold)
+    assert {row.fit_tracks for row in rows} == {fitting}
+
+
 @queries("train_and_select_models")
 def test_the_first_best_model_is_selected(rows, gold):
     tested = Counter(row[CATEGORY] for row in gold if row[SPLIT] == "test")

@@ -14,7 +14,7 @@ from playlens.ml.kinds import KINDS
 from playlens.ml.search import fit_models
 from playlens.ml.store import ModelStore
 from playlens.operators.frames import small_frame
-from playlens.plans import training
+from playlens.plans import scoring, training
 from playlens.plans.catalog import plain_sql
 from playlens.plans.inputs import table
 from playlens.schemas import CATEGORY, FEATURES, MODEL_NAMES, TRACK
@@ -46,6 +46,12 @@ def test_every_kind_carries_over_to_delivered_features(spark, compact_models, sa
         assert formula_agreement(model.predict(rows).collect(), sample_dir) >= 0.9
 
 
+def test_scoring_agrees_with_the_formula_over_all_delivered_rows(spark, sample_dir):
+    answers = scoring.score_feature_batches(spark, sample_dir).collect()
+    assert len(answers) == table(spark, sample_dir, "track_features").count()
+    assert formula_agreement(answers, sample_dir) >= 0.9
+
+
 def test_a_loaded_model_answers_as_before(spark, compact_models, training_data, saved_models):
     loaded = ModelStore(spark, saved_models).load_all()
     before = answers_of(compact_models, training_data.test, [TRACK]).collect()

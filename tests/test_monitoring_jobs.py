@@ -1,21 +1,24 @@
 """The history that the monitoring jobs keep, and the retraining that their alerts set off."""
 
 from collections import Counter
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from playlens.jobs import monitor
+from playlens.jobs.deploy import check_health
 from playlens.jobs.retrain import DECISIONS, retrain_on_alerts
 from playlens.ml.kinds import LogisticRegression
 from playlens.ml.store import ModelStore
 from playlens.monitoring import drift
 from playlens.monitoring.alerts import active_alerts
+from playlens.monitoring.trends import weekly_alerts
 from playlens.operators.frames import small_frame
 from playlens.plans.inputs import table
 from playlens.schemas import ACTUAL, CATEGORY, FEATURES, TRACK
-from tests.made_up import frame
+from tests.made_up import frame, play
 
 NOON = datetime(2025, 1, 6, 12)
 
@@ -49,6 +52,43 @@ def test_cycles_build_on_each_other_and_a_repeat_adds_nothing(spark, workspace):
     ]
 
 
+def test_late_labels_revise_a_cycle_without_doubling_its_records(spark, workspace):
+    labelled = poor_predictions(spark, 6)
+    inputs = [replace(labelled, truth=None), labelled, labelled]
+    results = [monitor.run_cycle(workspace, given).first() for given in inputs]
+    assert [row.accuracy for row in results] == [None, 0.5, 0.5]
+    assert workspace.history.read().select("log_type", "accuracy").collect() == [("predictions", 0.5)]
+    assert len(workspace.history.tags()) == 2
+
+
+def test_one_critical_model_among_many_raises_the_alert(spark, workspace):
+    names = [f"model {number}" for number in range(12)]
+    call = {"log_type": "predictions", "logged_at": NOON}
+    calls = [{**call, "model_name": name, "accuracy": 0.9} for name in names]
+    calls[5]["accuracy"] = 0.5
+    metrics = frame(spark, "model_metrics", [{"model_name": name, "accuracy": 0.9} for name in names])
+    monitor.log_degradation(workspace, frame(spark, "monitor_log", calls * 2), metrics)
+    [alert] = active_alerts(workspace.history.read()).collect()
+    assert (alert.model_name, alert.severity) == ("model 5", "critical")
+    assert check_health(workspace).first().monitor_status == "warning"
+
+
+def test_weekly_alerts_are_strict_and_a_week_includes_its_end(spark):
+    call = {"log_type": "predictions", "model_name": "mlp"}
+    calls = [
+        {**call, "logged_at": NOON - timedelta(days), "total_predictions": n, "avg_confidence": mean}
+        for days, n, mean in [(21, 100, 0.9), (14, 130, 0.8), (0, 1, 0.74), (6.9, 1, 0.0)]
+    ]
+    weeks = weekly_alerts(frame(spark, "monitor_log", calls))
+    columns = ("weeks_back", "volume", "volume_alert", "confidence_drop_alert")
+    assert sorted(weeks.select(*columns).collect()) == [
+        (0, 2, False, True),
+        (1, 0, True, False),
+        (2, 130, False, False),
+        (3, 100, False, False),
+    ]
+
+
 def test_a_cycle_that_fails_half_way_is_recorded_and_can_be_repeated(spark, workspace, monkeypatch):
     def stop(*_):
         raise OSError("made-up outage")
@@ -116,3 +156,19 @@ def test_retraining_waits_for_an_alert_and_promotes_only_a_better_model(
     assert retrain(0.16) == ("data_drift", "promoted", 3)
     assert retrain(0.16) == ("data_drift", "kept", 3)
     assert workspace.log(DECISIONS).read().count() == 3
+    [baseline] = workspace.stored_metrics().collect()
+    assert (baseline.model_name, baseline.accuracy > 0.9) == ("logistic_regression", True)
+
+
+def test_retraining_tests_on_the_newest_year_and_fits_on_all_before(
+    spark, deployed, training_data, sample_dir
+):
+    newer = [play(year, f"of {year}", ts=datetime(year, 1, 9)) for year in (2025, 2026)]
+    history = table(spark, sample_dir, "plays").where("year(ts) < 2025")
+    truth = frame(spark, "ground_truth", [{TRACK: "of 2026", ACTUAL: "High"}])
+    record = {"log_no": 1, "log_type": "drift", "drift_scores": [("total_plays", 1.0)]}
+    log = frame(spark, "monitor_log", [{**record, "logged_at": NOON}])
+    plays = history.unionByName(frame(spark, "plays", newer))
+    outcome = retrain_on_alerts(deployed, plays, truth, log, deployed.stored_metrics()).first()
+    assert outcome.held_out_pairs == 1
+    assert outcome.candidate_fit_tracks == training_data.matrix.count() + 1

@@ -140,3 +140,13 @@ def test_deliveries_of_predictions_may_repeat_and_come_in_any_order(spark, works
     assert_matches_sql(latest, odd_dir, plain_sql("latest_predictions_upsert"))
     copy = workspace.snapshot(f"{dashboard.LATEST_PREDICTIONS}.csv")
     assert len(csv_rows(copy.current_path())) == latest.count()
+
+
+def test_one_prediction_rewrites_one_bucket(spark, workspace):
+    rows = made_up.odd_tables()["predictions"]
+    files = []
+    for delivery, part in (("all", rows), ("one", [{**rows[0], TRACK: "hot"}])):
+        predictions = made_up.frame(spark, "predictions", part)
+        dashboard.upsert_latest_predictions(workspace, predictions, delivery)
+        files.append(set(workspace.bucketed(dashboard.LATEST_PREDICTIONS).read().inputFiles()))
+    assert len(files[0]) > 2 and len(files[1] - files[0]) == 1

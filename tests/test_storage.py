@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from playlens.config import DEFAULTS, load_settings
+from playlens.config import DEFAULTS, Settings, load_settings
 from playlens.operators.frames import small_frame
 from playlens.session import map_concurrently
-from playlens.sources.scratch import scratch_path, shared_folder
+from playlens.sources.scratch import scratch_path, scratch_tables, shared_folder
 from playlens.sources.tables import read_dataset
+from playlens.sources.workspace import Workspace
 from tests.compare import assert_same_rows
 from tests.made_up import AWKWARD_NAMES
 
@@ -87,6 +88,26 @@ def test_only_own_versions_are_discarded(spark, workspace):
     assert table.root.folders("v*") == ["v00000001", "v00000003"]
 
 
+def test_only_replaced_buckets_of_own_writes_are_discarded(spark, workspace):
+    tracks = spark.range(50).withColumn("track_uri", F.col("id").cast("string"))
+    workspace.bucketed("table").replace(tracks)
+    table = workspace.bucketed("table")
+    for number in range(3):
+        table.merge(tracks.where("id = 7"), lambda stored, new: stored.union(new), f"part-{number}")
+        table.discard_own_versions(keep=1)
+    assert ids(table.read()) == sorted([*range(50), 7, 7, 7])
+    assert len(table.root.folders("rows/*/bucket=*")) == len(table.read().inputFiles()) + 1
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    (shared / "neighbour").touch()
+    with scratch_tables(spark) as store:
+        file = Path(store(spark.range(2)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists() and (shared / "neighbour").exists()
+
+
 def test_files_named_like_versions_are_all_read(spark, tmp_path):
     folder = tmp_path / "deliveries.csv"
     folder.mkdir()
@@ -110,6 +131,22 @@ def test_a_cluster_must_name_its_shared_folder():
             shared_folder(session_on(master, None))
 
 
+def test_a_cluster_refuses_a_workspace_on_a_local_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    for root in ("workspace", str(tmp_path)):
+        with pytest.raises(ValueError, match="all executors share"):
+            Workspace.configured(spark, Settings(workspace=root))
+    assert Workspace.configured(spark, Settings(workspace=tmp_path.as_uri()))
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_input_is_split_if_the_settings_allow_it(spark, tmp_path, line_breaks):
+    file = tmp_path / "labels.csv"
+    file.write_text("track_uri\n" + f"{'a' * 99}\n" * 100_000)
+    workspace = Workspace.configured(spark, Settings(csv_line_breaks=line_breaks))
+    assert (workspace.read_input(str(file), {}).rdd.getNumPartitions() == 1) == line_breaks
+
+
 def test_the_example_configuration_states_the_defaults(tmp_path):
     assert load_settings(str(Path(__file__).parents[1] / "conf" / "playlens.yaml")) == DEFAULTS
     assert load_settings(str(tmp_path / "absent.yaml")) == DEFAULTS

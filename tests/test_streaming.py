@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playlens.jobs.score import load_model
 from playlens.ml.features import fill_with_zero
@@ -120,6 +121,29 @@ def test_accuracy_with_labels_before_and_after_their_predictions(inbox, workspac
     assert_matches_sql(days, odd_dir, plain_sql("stream_live_accuracy"))
 
 
+@pytest.mark.parametrize("job", [stream_silver, stream_gold])
+def test_a_stream_that_lost_its_checkpoint_fails(inbox, workspace, job):
+    inbox.deliver("plays", 0)
+    job(workspace, inbox.stream("plays")).result()
+    [checkpoint] = Path(workspace.root).glob("streams/*/checkpoint")
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job(workspace, inbox.stream("plays")).result()
+
+
+def test_one_label_rewrites_one_bucket_of_tallies(inbox, workspace):
+    def files_after_a_run():
+        streams = inbox.stream("predictions"), inbox.stream("ground_truth")
+        stream_accuracy(workspace, *streams).result()
+        return set(Path(workspace.root).glob("streams/accuracy/*_tallies/rows/*/*/*.parquet"))
+
+    for name in ("predictions", "ground_truth"):
+        inbox.deliver(name, 0)
+    before, label = files_after_a_run(), {"track_uri": "hot", "actual_engagement": "Low"}
+    made_up.write_file(inbox.folder / "ground_truth/late.parquet", "ground_truth", [label])
+    assert len(before) > 2 and len(files_after_a_run() - before) == 1
+
+
 def test_a_running_stream_keeps_few_versions(inbox, workspace):
     for number, row in enumerate(inbox.tables["predictions"][: KEPT_VERSIONS + 2]):
         made_up.write_file(inbox.folder / f"predictions/{number}.parquet", "predictions", [row])
