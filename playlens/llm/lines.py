@@ -21,7 +21,7 @@ from playlens.llm.arrays import as_lists, row_chunks
 from playlens.llm.expressions import let
 from playlens.llm.letters import LETTERS_AND_DIGITS, Folding, Words
 from playlens.llm.line_similarity import BLOCK_BITS, SimHasher, within_edits
-from playlens.llm.linking import Similarity, connected_groups, shared_buckets
+from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
 from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key, whole_text
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
@@ -120,9 +120,12 @@ def _surplus_lines(docs: DataFrame, settings: LineSettings, store: Store) -> Dat
     later_copies = occurrences.join(repeated, "node").where(_place() != F.col("first"))
 
     blocks = (F.col("sketch")[n].cast("bigint") + (n << BLOCK_BITS) for n in range(settings.blocks))
-    memberships = shared_buckets(lines.withColumn("buckets", F.array(*blocks)), store)
-    candidates = store(_with_text(lines.drop("copies").join(memberships, "node", "semi"), texts))
-    components = connected_groups(memberships, candidates, _similarity(settings), store)
+    buckets = F.explode(F.array(*blocks)).alias("bucket")
+    memberships = shared_buckets(lines.select("node", buckets), store)
+    sharing = lines.drop("copies").join(pivot_turns(memberships), "node")
+    candidates = store(_with_text(sharing, texts))
+    members = memberships.join(candidates.select("node", "turn", "sketch"), "node")
+    components = connected_groups(members, candidates, _similarity(settings), store)
 
     component = F.coalesce("component", "node").alias("component")
     variants = store(candidates.join(components, "node", "left").select(component, "first"))

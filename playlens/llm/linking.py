@@ -1,10 +1,10 @@
 """From buckets of candidates to groups of similar texts, without listing a bucket's pairs.
 
-The groups are those that comparing all pairs in every bucket would give. In each sweep, some
-members of a bucket are pivots: they are compared with the members that are not yet in their
+The groups are those that comparing all pairs in every bucket would give. In each sweep, the most
+central members are pivots: they are compared with the members that are not yet in their
 group, and then leave. A bucket is finished when all who remain are in one group. The first sweep
-has one pivot per bucket, which settles a crowd of near copies at one comparison each; later
-sweeps take ever more, so that few are needed.
+has one pivot per bucket, which settles a crowd of near copies at one comparison each.
+Later sweeps take ever more pivots, so that few are needed.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +23,7 @@ from playlens.operators.frames import small_frame
 from playlens.sources.scratch import Store
 
 PIVOT_GROWTH = 64
+MAX_HALVINGS = 24
 NODES_PER_SLICE = 128
 LINKS_PER_BATCH = 10_000
 
@@ -36,38 +37,43 @@ class Similarity:
     similar: Callable[[Any, Any], bool]
 
 
-def _draw(node: str = "node") -> Column:
-    """A node's turn to be a pivot. It is the same in all buckets, so they propose the same pairs."""
-    return F.xxhash64(node)
+def shared_buckets(members: DataFrame, store: Store) -> DataFrame:
+    """Those rows with a `bucket` and a `node` whose bucket holds another node, with its `size`.
 
-
-def shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
-    """The pairs of `bucket` and `node` for those of the nodes' `buckets` that hold another node.
-
-    Of buckets with the same members, one stands for all.
+    Of buckets with the same members, the lowest stands for all. `members` is read twice.
     """
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(_draw()).alias("members"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where(F.col("size") > 1)
         .groupBy("size", "members")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket")
+        .select("bucket", "size")
     )
-    return store(members.join(store(shared), "bucket", "semi"))
+    return store(members.join(store(shared), "bucket"))
+
+
+def pivot_turns(memberships: DataFrame) -> DataFrame:
+    """Each `node` of `shared_buckets` with its `turn` to be a pivot; more company means sooner.
+
+    All buckets go by the same turns, so they propose mostly the same pairs.
+    """
+    tie_break = F.xxhash64("node") / 2.0**64
+    return memberships.groupBy("node").agg((tie_break - F.sum("size")).alias("turn"))
 
 
 def _unfinished_buckets(members: DataFrame, pivots: int) -> DataFrame:
-    """The buckets that span several groups, each with the draw up to which members are pivots."""
-    size, lowest, highest = F.count("*"), F.min(_draw()), F.max(_draw()).cast("double")
-    last_pivot = lowest + (highest - lowest) * (pivots - 1) / size
+    """The buckets that span several groups, each with the turn up to which members are pivots."""
+    size = F.count("*")
+    quantiles = F.percentile_approx("turn", [2.0**-times for times in range(MAX_HALVINGS + 1)])
+    halvings = F.least(F.ceil(F.log2(F.greatest(size / pivots, F.lit(1)))), F.lit(MAX_HALVINGS))
+    last_pivot = F.min("turn") if pivots == 1 else quantiles[halvings]
     return (
         members.groupBy("bucket")
         .agg(
             (F.min("component") != F.max("component")).alias("is_divided"),
-            F.when(size > pivots, last_pivot).otherwise(highest).alias("last_pivot"),
-            lowest.alias("first_pivot"),
+            last_pivot.alias("last_pivot"),
+            F.min("turn").alias("first_pivot"),
             F.ceil(size / NODES_PER_SLICE).alias("slices"),
             F.ceil(F.least(size, F.lit(pivots)) / NODES_PER_SLICE).alias("pivot_slices"),
         )
@@ -76,6 +82,10 @@ def _unfinished_buckets(members: DataFrame, pivots: int) -> DataFrame:
     )
 
 
+def _member() -> Column:
+    return F.struct("turn", "node", "component")
+
+
 def _candidate_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pivots with the later members of other groups, and a `tile` of related pairs for each.
 
@@ -88,15 +98,16 @@ def _candidate_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = members.where("is_pivot").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        F.struct("node", "component", "sketch").alias("pivot"),
+        _member().alias("pivot"),
+        F.col("sketch").alias("pivot_sketch"),
     )
     tile = F.xxhash64("first_pivot", "slices", "slice", slice_of("pivot.node", "pivot_slices"))
     return (
         members.withColumn("slice", slice_of("node", "slices"))
         .join(pivots, ["bucket", "slice"])
-        .where((F.col("pivot.component") != F.col("component")) & (_draw("pivot.node") < _draw()))
-        .where(similarity.plausible(F.col("pivot.sketch"), F.col("sketch")))
-        .groupBy("node", "component", F.col("pivot").dropFields("sketch").alias("pivot"))
+        .where((F.col("pivot.component") != F.col("component")) & (F.col("pivot") < _member()))
+        .where(similarity.plausible(F.col("pivot_sketch"), F.col("sketch")))
+        .groupBy("pivot", _member().alias("member"))
         .agg(F.min(tile).alias("tile"))
     )
 
@@ -131,40 +142,41 @@ def _confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity)
         while some := list(islice(links, LINKS_PER_BATCH)):
             yield pa.record_batch(dict(zip(("node", "component"), zip(*some))))
 
-    roles = F.stack(
-        F.lit(2), "node", "component", "pivot.node", "pivot.node", "pivot.component", F.lit(None)
+    roles = F.array(
+        F.col("member").withField("pivot", F.col("pivot.node")),
+        F.col("pivot").withField("pivot", F.lit(None)),
     )
     return (
-        pairs.select("tile", roles.alias("node", "component", "pivot"))
-        .groupBy("tile", "node", "component")
+        pairs.select("tile", F.inline(roles))
+        .groupBy("tile", "turn", "node", "component")
         .agg(F.collect_list("pivot").alias("pivots"), F.max(F.isnull("pivot")).alias("is_pivot"))
         .join(texts, "node")
         .repartition("tile")
-        .sortWithinPartitions("tile", _draw())
+        .sortWithinPartitions("tile", "turn", "node")
         .mapInArrow(confirm, "node bigint, component bigint")
     )
 
 
 def connected_groups(
-    memberships: DataFrame, candidates: DataFrame, similarity: Similarity, store: Store
+    waiting: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """For each `node` that links lead to a smaller one from, the smallest such as `component`.
 
-    `memberships` comes from `shared_buckets`, and the stored table `candidates` has the `sketch`
-    and the `text` of each `node` in it.
+    `waiting` has a row per `bucket` and `node`, with the node's `turn` and `sketch`, and the stored
+    table `texts` has the `text` of each of these nodes.
     """
-    components = small_frame(candidates.sparkSession, [], {"node": "bigint", "component": "bigint"})
-    waiting, pivots = memberships.join(candidates.select("node", "sketch"), "node"), 1
+    components = small_frame(texts.sparkSession, [], {"node": "bigint", "component": "bigint"})
+    pivots = 1
     while True:
-        known = waiting.select("bucket", "node", "sketch").join(components, "node", "left")
+        known = waiting.select("bucket", "node", "turn", "sketch").join(components, "node", "left")
         members = store(known.withColumn("component", F.coalesce("component", "node")))
         buckets = store(_unfinished_buckets(members, pivots))
         if buckets.isEmpty():
             return components
-        is_pivot = _draw().cast("double") <= F.col("last_pivot")
+        is_pivot = F.col("turn") <= F.col("last_pivot")
         members = store(members.join(buckets, "bucket").withColumn("is_pivot", is_pivot))
         pairs = _candidate_pairs(members, similarity)
-        links = store(_confirmed_links(pairs, candidates.select("node", "text"), similarity))
+        links = store(_confirmed_links(pairs, texts.select("node", "text"), similarity))
         if not links.isEmpty():
             components = connected_components(components.union(links), store)
         waiting, pivots = members.where(~F.col("is_pivot")), pivots * PIVOT_GROWTH

@@ -3,6 +3,7 @@
 Documents with the same set of shingles are collapsed first. The bands of the sets' minima propose
 candidates. The low bits of the minima, packed into a few words, estimate each candidate pair's
 similarity by a bit count, and the pairs that may reach the threshold are confirmed on full sets.
+Crowded bands are first divided by their sets' rarest shingles, which loses no link.
 """
 
 import math
@@ -13,22 +14,25 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from playlens.llm.arrays import as_lists, mix, row_chunks, run_starts
-from playlens.llm.linking import Similarity, connected_groups, shared_buckets
+from playlens.llm.arrays import as_lists, mix, offsets_of, row_chunks, run_starts, text_chunks
+from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
 from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key
+from playlens.operators.frames import union_all
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
 SHINGLES_AT_ONCE = 512
 
 _SIGNATURES = (
     f"row {ROW_KEY_TYPE}, n_shingles bigint, set_digest binary, "
-    "buckets array<bigint>, sketch array<bigint>"
+    "buckets array<bigint>, bits array<bigint>"
 )
 
+Count = int | Column
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -37,7 +41,8 @@ class MinHashSettings:
     A signature keeps `bits` bits of each of `permutations` minima, and a band takes `band_size`
     minima. A candidate is dismissed if its estimate is more than `deviations` standard deviations
     below the threshold. With the defaults, about one pair in 300,000 that lies exactly on the
-    threshold is missed, and one in 300 million at 85 percent.
+    threshold is missed, and one in 300 million at 85 percent. A band that more than
+    `crowded_above` sets share is divided further.
     """
 
     shingle_words: int = 5
@@ -46,6 +51,7 @@ class MinHashSettings:
     bits: int = 2
     band_size: int = 6
     deviations: float = 5.0
+    crowded_above: int = 8
 
     def __post_init__(self) -> None:
         if 64 % self.bits or self.permutations * self.bits % 64:
@@ -102,7 +108,7 @@ def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
                     "n_shingles": [len(shingles) for shingles in sets],
                     "set_digest": [xxh3_128_digest(shingles) for shingles in sets],
                     "buckets": rows_of(_band_keys(minima, settings.band_size)),
-                    "sketch": rows_of(packed_low_bits(minima, settings.bits)),
+                    "bits": rows_of(packed_low_bits(minima, settings.bits)),
                 }
             )
 
@@ -127,6 +133,11 @@ def estimated_similarity(first: Column, second: Column, settings: MinHashSetting
     return (agreement - chance) / (1 - chance)
 
 
+def _is_enough(common: Count, size: Count, other_size: Count, settings: MinHashSettings):
+    """Whether two sets of these sizes are similar if they have so many shingles in common."""
+    return 100 * common >= settings.min_percent * (size + other_size - common)
+
+
 def _similarity(settings: MinHashSettings) -> Similarity:
     threshold, chance = settings.min_percent / 100, 2.0**-settings.bits
     agreement = chance + (1 - chance) * threshold
@@ -134,16 +145,70 @@ def _similarity(settings: MinHashSettings) -> Similarity:
 
     def plausible(first: Column, second: Column) -> Column:
         lowest = threshold - settings.deviations * deviation
-        return estimated_similarity(first, second, settings) >= lowest
+        shared = F.least(first["overlap"], second["overlap"])
+        fits = _is_enough(shared, first["n_shingles"], second["n_shingles"], settings)
+        return fits & (estimated_similarity(first["bits"], second["bits"], settings) >= lowest)
 
     def similar(first: np.ndarray, second: np.ndarray) -> bool:
         both = np.sort(np.concatenate([first, second]))
         common = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * common >= settings.min_percent * (len(both) - common)
+        return _is_enough(common, len(first), len(second), settings)
 
     return Similarity(plausible, partial(shingle_set, width=settings.shingle_words), similar)
 
 
+def _rare_shingle_buckets(crowd: DataFrame, settings: MinHashSettings, store: Store) -> DataFrame:
+    """Buckets in which any two similar texts meet: those of their rarest common shingle.
+
+    That shingle and the commoner ones, counted as `overlap`, are all that two sets can share. A set
+    stays out of a shingle's bucket if those are too few even for the smallest set that has it (the
+    prefix and position filters of Xiao et al., 2008). Texts that share only a passage, or that
+    stray too far from a template, thus meet in small buckets or not at all.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_chunks(batches):
+            sets = [shingle_set(text, settings.shingle_words) for text in texts.to_pylist()]
+            offsets = offsets_of(np.array([len(shingles) for shingles in sets]))
+            yield as_lists(offsets, np.concatenate(sets).view(np.int64))
+
+    sets = store(crowd.select("node", shingled("text").alias("set")))
+    size = F.size("set").cast("bigint").alias("n_shingles")
+    occurrences = sets.select("node", size, F.explode("set").alias("shingle"))
+    # Rarer shingles get lower numbers, so a bucket that stands for others has the highest overlaps.
+    commonness = F.shiftleft(F.floor(2 * F.log2(F.count("*"))), 56)
+    bucket = (commonness + F.shiftrightunsigned("shingle", 8)).alias("bucket")
+    shared = store(
+        occurrences.groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.min("n_shingles").alias("smallest"), bucket)
+        .where(F.col("sets") > 1)
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("bucket"))
+    best_partner = F.greatest("smallest", "overlap")
+    members = (
+        occurrences.join(shared, "shingle")
+        .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
+        .where(_is_enough(F.col("overlap"), F.col("n_shingles"), best_partner, settings))
+    )
+    return shared_buckets(store(members.select("bucket", "node", "overlap")), store)
+
+
+def _linked_sets(
+    sets: DataFrame, texts: DataFrame, settings: MinHashSettings, store: Store
+) -> DataFrame:
+    bands = shared_buckets(sets.select("node", F.explode("buckets").alias("bucket")), store)
+    sharing = sets.select("node", "row", "n_shingles", "bits").join(pivot_turns(bands), "node")
+    candidates = store(sharing.join(texts, "row").drop("row").dropDuplicates(["node"]))
+    is_crowded = F.col("size") > settings.crowded_above
+    crowd = candidates.join(bands.where(is_crowded), "node", "semi")
+    divided = _rare_shingle_buckets(crowd, settings, store)
+    memberships = union_all([bands.where(~is_crowded), divided])
+    sketch = F.struct("bits", "n_shingles", F.coalesce("overlap", "n_shingles").alias("overlap"))
+    members = memberships.join(candidates, "node").withColumn("sketch", sketch)
+    return connected_groups(members, candidates, _similarity(settings), store)
+
+
 def _groups(docs: DataFrame, settings: MinHashSettings, store: Store) -> DataFrame:
     """Per `row`, its `n_shingles` and its `component_id`."""
     texts = docs.select(row_key(), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
@@ -151,15 +216,11 @@ def _groups(docs: DataFrame, settings: MinHashSettings, store: Store) -> DataFra
     first_row = F.coalesce(F.min_by("row", "row.doc_id"), F.min("row")).alias("row")
     sets = store(
         signed.where(F.col("n_shingles") > 0)
-        .groupBy("set_digest", "buckets", "sketch")
+        .groupBy("set_digest", "n_shingles", "buckets", "bits")
         .agg(first_row)
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    memberships = shared_buckets(sets, store)
-    sharing = sets.select("node", "row", "sketch").join(memberships, "node", "semi")
-    candidates = store(sharing.join(texts, "row").drop("row").dropDuplicates(["node"]))
-    components = connected_groups(memberships, candidates, _similarity(settings), store)
+    components = _linked_sets(sets, texts, settings, store)
 
     component = F.coalesce("component", "node").alias("component")
     labelled = store(sets.join(components, "node", "left").select("set_digest", "row", component))

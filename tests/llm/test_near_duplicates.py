@@ -37,19 +37,21 @@ def similar(first, second):
     return bool(first) and 100 * len(first & second) >= 80 * len(first | second)
 
 
-def test_crowds_chains_and_the_exact_threshold(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_above", [1, 8, 1000])
+def test_crowds_chains_and_the_exact_threshold(spark, monkeypatch, crowded_above):
     monkeypatch.setattr(linking, "NODES_PER_SLICE", 16)
     dice, passage, chain, edge = random.Random(0), words(150, 1), words(300, 2), words(104, 3)
     crowd = [
-        [prose(1, dice.random()) if dice.random() < 0.025 else word for word in passage]
-        for _ in range(200)
+        [prose(1, dice.random()) if dice.random() < 0.025 else word for word in passage[cut:]]
+        for cut in dice.choices([0, 0, 0, 5, 25], k=200)
     ]
     sliding = [chain[start : start + 100] for start in range(0, 200, 8)]
     texts = [" ".join(text) for text in (*crowd, *sliding, edge, edge[:84], edge[21:])]
     dice.shuffle(texts)
     sets = [plain_shingles(text) for text in texts]
     firsts = smallest_reachable(sets, similar)
-    found = find_near_duplicates(numbered(spark, texts))
+    settings = MinHashSettings(crowded_above=crowded_above)
+    found = find_near_duplicates(numbered(spark, texts), settings)
     assert sorted(found.select("doc_id", "n_shingles", "component_id", "kept").collect()) == [
         (at, len(sets[at]), first, at == first) for at, first in enumerate(firsts)
     ]
