@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from playlens.analytics.profile import CATALOGUE_COLUMNS, artist_totals, top_artists
 from playlens.config import DEFAULTS
+from playlens.functions.numeric import or_zero
 from playlens.layers.silver import completion_rate
-from playlens.operators.frames import small_frame, union_all
+from playlens.operators.frames import small_frame
 from playlens.schemas import TRACK
+from playlens.sources.scratch import materialize
 
-# The standard error of an estimated number of distinct values.
-DISTINCT_ERROR = 0.012
+# 2^14 registers give a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 # Every task sends a sketch of the hottest track to the same place, so those are kept smaller.
@@ -24,17 +26,25 @@ def catalogue_counts(plays: DataFrame) -> DataFrame:
 
     An estimate depends on the set of values alone, not on their order, repeats or partitions.
     """
-    periods = F.array_compact(F.array(F.year("ts").cast("string"), F.lit("all")))
-    rows = plays.select(
-        F.explode(periods).alias("period_name"), F.lit(1).alias("play"), *CATALOGUE_COLUMNS.values()
-    )
-    even_without_plays = small_frame(plays.sparkSession, [("all",)], {"period_name": "string"})
-    estimates = [
-        F.approx_count_distinct(column, DISTINCT_ERROR).alias(name)
+    # The sketch ignores empty text, which is a name here, so it is fed hashes.
+    sketches = [
+        F.hll_sketch_agg(
+            F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS
+        ).alias(name)
         for name, column in CATALOGUE_COLUMNS.items()
     ]
-    by_period = union_all([rows, even_without_plays]).groupBy("period_name")
-    return by_period.agg(F.count("play").alias("play_count"), *estimates)
+    by_year = plays.groupBy(F.year("ts").cast("string").alias("period_name"))
+    years = materialize(by_year.agg(F.count("*").alias("play_count"), *sketches))
+    overall = years.agg(
+        F.lit("all").alias("period_name"),
+        or_zero(F.sum("play_count")).alias("play_count"),
+        *[F.hll_union_agg(name).alias(name) for name in CATALOGUE_COLUMNS],
+    )
+    periods = years.dropna(subset="period_name").unionByName(overall)
+    # A sketch that was never merged estimates from the order of its updates. A union, even with
+    # itself, leaves it nothing but its registers.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in CATALOGUE_COLUMNS}
+    return periods.withColumns(estimates)
 
 
 def duration_quartiles(plays: DataFrame) -> DataFrame:
