@@ -20,8 +20,8 @@ def row_key() -> Column:
 
     Only rows that agree in both id and text share a key, so copies of a text never make it hot.
     """
-    identity = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("digest")
-    return F.struct(*identity).alias("row")
+    # With the very type that it has when read back, a join needs no cast and so no further shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row")
 
 
 def free_name(frame: DataFrame, name: str) -> str:
