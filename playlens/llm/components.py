@@ -46,14 +46,14 @@ def _large_star(links: DataFrame, store: Store) -> DataFrame:
 def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
     joined = links.join(_lowest_neighbours(links, store), "node")
-    node = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
+    node = F.coalesce(F.nullif("component", "lowest"), "node")
     return store(joined.select(node.alias("node"), F.col("lowest").alias("component")).distinct())
 
 
 def _are_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("component", "node")).alias("points_down", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points_down").alias("is_leaf"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_leaf") == 1) & (F.col("n") > 1)).isEmpty()
+    is_entangled_leaf = (F.max("points_down") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_entangled_leaf.alias("is_open")).where("is_open").isEmpty()
 
 
 def connected_components(

@@ -130,8 +130,8 @@ def _surplus_lines(docs: DataFrame, settings: LineSettings, store: Store) -> Dat
     component = F.coalesce("component", "node").alias("component")
     variants = store(candidates.join(components, "node", "left").select(component, "first"))
     kept = store(variants.groupBy("component").agg(F.min("first").alias("first")))
-    later_variants = variants.join(kept, "first", "anti")
-    return later_copies.select("row", "line").union(later_variants.select("first.row", "first.line"))
+    later_variants = variants.join(kept, "first", "anti").select("first.row", "first.line")
+    return later_copies.select("row", "line").union(later_variants)
 
 
 def _findings(docs: DataFrame, settings: LineSettings) -> DataFrame:

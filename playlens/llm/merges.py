@@ -107,7 +107,7 @@ class _Replay:
             self.index[rank].append(positions[first:end])
 
     def _ready(self, rank: int, lefts: np.ndarray) -> np.ndarray:
-        """Those of a rank's pairs that give the same result together as one by one from the left."""
+        """The pairs of a rank that merge alike whether together or one by one from the left."""
         if len(lefts) == 1:
             return lefts
         steps = np.arange(len(lefts))

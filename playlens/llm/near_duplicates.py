@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from playlens.llm.arrays import as_lists, mix, offsets_of, row_chunks, run_starts, text_chunks
 from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
-from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key
+from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key, whole_bytes
 from playlens.operators.frames import union_all
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
@@ -211,7 +211,7 @@ def _linked_sets(
 
 def _groups(docs: DataFrame, settings: MinHashSettings, store: Store) -> DataFrame:
     """Per `row`, its `n_shingles` and its `component_id`."""
-    texts = docs.select(row_key(), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = docs.select(row_key(), whole_bytes().alias("text"))
     signed = store(_signatures(texts, settings))
     first_row = F.coalesce(F.min_by("row", "row.doc_id"), F.min("row")).alias("row")
     sets = store(

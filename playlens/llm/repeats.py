@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.arrays import offsets_of, run_starts
 from playlens.llm.expressions import let
-from playlens.llm.rows import attach, row_key
+from playlens.llm.rows import attach, row_key, whole_bytes
 from playlens.llm.segments import cut_into_segments
 from playlens.llm.suffix_arrays import repeated_starts
 from playlens.operators.frames import union_all
@@ -167,7 +167,8 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, store: Store) ->
         return _with_shared_anchor(store(cut_into_segments(pieces, min_bytes, anchor_bytes)), store)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_repeated_runs(shard, min_bytes) for shard in _shards(batches, settings.shard_bytes))
+        for shard in _shards(batches, settings.shard_bytes):
+            yield _repeated_runs(shard, min_bytes)
 
     segments = shared_segments(texts.withColumn("start", F.lit(0)), settings.anchor_bytes)
     classes = store(_classes(segments))
@@ -218,7 +219,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     A null text counts as empty. Every row is a text of its own whatever its id, so repeated rows
     remove each other, and rows with a null or shared id are told apart. No rows give no rows.
     """
-    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    content = whole_bytes()
     with scratch_tables(docs.sparkSession) as store:
         texts = docs.select(row_key(), content.alias("text"))
         findings = materialize(_merged(_repeated_spans(texts, settings, store)))

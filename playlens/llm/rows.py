@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def whole_bytes() -> Column:
+    """The bytes of the column `text` as they are stored, with null as none."""
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+
+
 def row_key() -> Column:
     """The column `row`, which identifies a document even if its id is null or taken by another.
 

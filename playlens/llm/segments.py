@@ -23,7 +23,7 @@ _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
 def _steps(width: int, goal: int) -> Iterator[int]:
-    """By how much to widen a range, at most doubling it each time, until it has the goal's width."""
+    """By how much to widen a range, at most doubling it each time, until it reaches the goal."""
     while width < goal:
         yield (step := min(width, goal - width))
         width += step

@@ -119,7 +119,8 @@ def _descend(
     rates = np.array([settings.learning_rate, *[settings.factor_learning_rate] * settings.factors])
     for rows in mini_batches(np.arange(len(labels)), settings.steps, settings.batch_size, random):
         batch, used = features.take(rows).narrowed()
-        batch = batch.with_values(batch.values * (random.random(len(batch.slots)) >= settings.dropout))
+        shown = random.random(len(batch.slots)) >= settings.dropout
+        batch = batch.with_values(batch.values * shown)
         squares = batch.with_values(batch.values**2)
         current = parameters[:, np.append(used, -1)]
         chances, sums = _forward(current, batch)
@@ -158,7 +159,8 @@ def _telling_terms(sample: Sample, toxic_share: float, settings: ToxicitySetting
     )
     known, texts, toxic = (column.to_numpy() for column in chosen.columns)
     z = WILSON_DEVIATIONS
-    surely = (toxic + z**2 / 2 - z * np.sqrt(toxic * (1 - toxic / texts) + z**2 / 4)) / (texts + z**2)
+    margin = z * np.sqrt(toxic * (1 - toxic / texts) + z**2 / 4)
+    surely = (toxic + z**2 / 2 - margin) / (texts + z**2)
     return TermFeatures(terms, known, np.maximum(surely - toxic_share, 0) / (1 - toxic_share))
 
 

@@ -108,4 +108,5 @@ def test_conversations_without_quotes_keep_their_order(spark, sample_dir):
 def test_no_python_runs_in_the_tasks(spark, sample_dir, capsys, query):
     query(spark, sample_dir).explain()
     plan = capsys.readouterr().out
-    assert "Scan parquet" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert "Scan parquet" in plan
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))

@@ -52,4 +52,5 @@ def test_odd_rows(spark, insult_model):
 def test_empty_tables(spark, insult_model):
     assert score_toxicity(numbered(spark, []), insult_model).isEmpty()
     docs = numbered(spark, ["blorp"])
-    assert by_id(score_toxicity(docs, fit_toxicity_model(docs, labels(spark, []))), "score") == [0.5]
+    ignorant = fit_toxicity_model(docs, labels(spark, []))
+    assert by_id(score_toxicity(docs, ignorant), "score") == [0.5]
