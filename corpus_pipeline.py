@@ -19,6 +19,7 @@ from playlens.llm.language import fit_language_model, keep_identified
 from playlens.llm.lines import drop_repeated_lines
 from playlens.llm.near_duplicates import drop_near_duplicates
 from playlens.llm.queries import documents, multilingual_vocabulary, table
+from playlens.llm.rows import whole_bytes
 from playlens.session import session_builder
 from playlens.sources.scratch import scratch_tables, store_columns
 
@@ -61,13 +62,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and null ids and repeated rows pass through.
     """
-    original = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return byte_pairs.encode(docs, multilingual_vocabulary(), round_trip=True).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == original).alias("decodes_exactly"),
+        (F.col("decoded") == whole_bytes()).alias("decodes_exactly"),
         "token_ids",
     )
 
