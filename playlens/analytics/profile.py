@@ -196,7 +196,7 @@ def _mean_duration() -> Column:
 
 
 def duration_summary(durations: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row: exact quartiles of `duration_counts`, and the shuffle and skip rates of any tally."""
+    """One row: exact quartiles of `duration_counts`, and any tally's shuffle and skip rates."""
     median = quantile("ms_played", 0.5)
     statistics = running_total(durations, [], ["ms_played"], "rows").agg(
         or_zero(F.sum("rows")).alias("durations"),
@@ -209,8 +209,8 @@ def duration_summary(durations: DataFrame, cells: DataFrame) -> DataFrame:
         (median / MS_PER_MINUTE).alias("median_minutes"),
         _in_minutes(_mean_duration()),
     )
-    rates = (100 * _rate("shuffle")).alias("shuffle_pct"), (100 * _rate("skipped")).alias("skip_pct")
-    return with_scalars(statistics, cells.agg(*rates))
+    rates = cells.agg(100 * _rate("shuffle"), 100 * _rate("skipped"))
+    return with_scalars(statistics, rates.toDF("shuffle_pct", "skip_pct"))
 
 
 def duration_histogram(durations: DataFrame, bins: int = 50) -> DataFrame:

@@ -94,8 +94,8 @@ def retraining_triggers(
 
 def rolled_forward(gold: DataFrame, settings: EngagementSettings) -> DataFrame:
     """If tracks are newer than the test years, test on the newest year and fit on all before."""
-    first_year = F.year("ts_min")
-    newest, last_tested = gold.agg(F.max(first_year)).first()[0], max(settings.test_years, default=0)
+    first_year, last_tested = F.year("ts_min"), max(settings.test_years, default=0)
+    newest = gold.agg(F.max(first_year)).first()[0]
     if newest is None or newest <= last_tested:
         return gold
     is_released = (F.col(SPLIT) == "test") | (first_year > last_tested)

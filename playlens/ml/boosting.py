@@ -179,7 +179,8 @@ class _Request:
             # Seeded by the content, so that a repeated task draws the same rows.
             dice = np.random.default_rng([*self.draw, zlib.crc32(chunk.bins)])
             slopes *= dice.random(len(chunk.labels)) < self.problem.row_share
-        first_bin = BINS * (classes * 2**self.level + self.growing.places(chunk.bins, 0, self.level))
+        places = self.growing.places(chunk.bins, 0, self.level)
+        first_bin = BINS * (classes * 2**self.level + places)
         for cells, bins in zip(histograms.reshape(len(chunk.bins), -1), chunk.bins):
             np.add.at(cells, (first_bin + bins).ravel(), slopes.ravel())
 

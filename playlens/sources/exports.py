@@ -29,7 +29,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     if too_large := files.where(F.col("length") > MAX_EXPORT_BYTES).select("path").first():
-        raise InvalidInputError(f"{too_large.path} is too large for an export; load it as a history")
+        raise InvalidInputError(f"{too_large.path} is too large to ingest; load it as a history")
     file_id = F.xxhash64("path", "length", "modificationTime")
     moment = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND
     return files.select(

@@ -237,7 +237,8 @@ def test_an_export_too_large_for_one_task_is_named(spark, tmp_path, monkeypatch)
 
 def test_a_csv_history_keeps_the_clock_time_of_every_iso_form(spark, workspace, tmp_path):
     # The session's zone skips this hour.
-    forms = [f"2024-03-10{gap}02:30:00{end}" for gap in " T" for end in ("", "Z", ".250000", ".25Z")]
+    endings = ("", "Z", ".250000", ".25Z")
+    forms = [f"2024-03-10{gap}02:30:00{ending}" for gap in " T" for ending in endings]
     file = tmp_path / "plays.csv"
     file.write_text(csv_text([play(1, ts=form) for form in forms]), newline="")
     times = [row.ts for row in load_history(workspace, str(file)).collect()]

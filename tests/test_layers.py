@@ -192,4 +192,5 @@ def test_a_delivery_of_one_track_rewrites_one_bucket(spark, workspace):
     gold.add(plays_of(spark, [play(1, "t7")]), "second")
     after = set(gold.totals.read().inputFiles())
     assert (len(after - before), len(after & before)) == (1, workspace.track_buckets - 1)
-    assert dict(gold.scores().groupBy("change_kind").count().collect()) == {"updated": 1, "kept": 99}
+    changes = gold.scores().groupBy("change_kind").count()
+    assert dict(changes.collect()) == {"updated": 1, "kept": 99}

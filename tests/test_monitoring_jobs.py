@@ -57,7 +57,8 @@ def test_late_labels_revise_a_cycle_without_doubling_its_records(spark, workspac
     inputs = [replace(labelled, truth=None), labelled, labelled]
     results = [monitor.run_cycle(workspace, given).first() for given in inputs]
     assert [row.accuracy for row in results] == [None, 0.5, 0.5]
-    assert workspace.history.read().select("log_type", "accuracy").collect() == [("predictions", 0.5)]
+    records = workspace.history.read().select("log_type", "accuracy")
+    assert records.collect() == [("predictions", 0.5)]
     assert len(workspace.history.tags()) == 2
 
 
@@ -65,8 +66,8 @@ def test_one_critical_model_among_many_raises_the_alert(spark, workspace):
     names = [f"model {number}" for number in range(12)]
     call = {"log_type": "predictions", "logged_at": NOON}
     calls = [{**call, "model_name": name, "accuracy": 0.9} for name in names]
+    metrics = frame(spark, "model_metrics", calls)
     calls[5]["accuracy"] = 0.5
-    metrics = frame(spark, "model_metrics", [{"model_name": name, "accuracy": 0.9} for name in names])
     monitor.log_degradation(workspace, frame(spark, "monitor_log", calls * 2), metrics)
     [alert] = active_alerts(workspace.history.read()).collect()
     assert (alert.model_name, alert.severity) == ("model 5", "critical")
@@ -76,8 +77,8 @@ def test_one_critical_model_among_many_raises_the_alert(spark, workspace):
 def test_weekly_alerts_are_strict_and_a_week_includes_its_end(spark):
     call = {"log_type": "predictions", "model_name": "mlp"}
     calls = [
-        {**call, "logged_at": NOON - timedelta(days), "total_predictions": n, "avg_confidence": mean}
-        for days, n, mean in [(21, 100, 0.9), (14, 130, 0.8), (0, 1, 0.74), (6.9, 1, 0.0)]
+        {**call, "logged_at": NOON - timedelta(ago), "total_predictions": n, "avg_confidence": mean}
+        for ago, n, mean in [(21, 100, 0.9), (14, 130, 0.8), (0, 1, 0.74), (6.9, 1, 0.0)]
     ]
     weeks = weekly_alerts(frame(spark, "monitor_log", calls))
     columns = ("weeks_back", "volume", "volume_alert", "confidence_drop_alert")
