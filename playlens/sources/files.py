@@ -43,6 +43,10 @@ class Location:
         """Delete this folder. Only for folders that the calling object wrote itself."""
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """As `remove`, when the application ends."""
+        self._system.deleteOnExit(self._path)
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small file that does not exist yet."""
         with closing(self._system.create(self._path, False)) as stream:

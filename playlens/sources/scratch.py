@@ -41,9 +41,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def store_columns(frame: DataFrame) -> DataFrame:
-    """As `materialize`, but as Parquet, for a wide frame whose readers each need only a part."""
+    """As `materialize`, but as Parquet, for a wide frame whose readers each need only a part.
+
+    The table lasts until the application ends.
+    """
     path = scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path)
+    Location(frame.sparkSession, path).remove_at_exit()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -7,17 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "plays",
-    "new_plays",
-    "play_files",
-    "track_features",
-    "predictions",
-    "ground_truth",
-    "monitor_log",
-    "model_metrics",
-)
-
 
 def run_sql(data_dir: str | Path, sql: str) -> list[dict]:
     """The rows of a DuckDB query over the tables of a data folder."""
@@ -27,11 +16,10 @@ def run_sql(data_dir: str | Path, sql: str) -> list[dict]:
 
 def _execute(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
