@@ -2,7 +2,8 @@
 
 Lines are normalised to their lower-case words, and equal ones are collapsed. The others meet if
 their SimHash fingerprints agree in a whole block, and are linked if few edits make one of the
-other. Of each connected group, only the first occurrence in the corpus stays.
+other. Short lines, whose fingerprints are unsteady, also meet by blocks of their words. Of each
+connected group, only the first occurrence in the corpus stays.
 """
 
 import operator
@@ -20,12 +21,15 @@ from xxhash import xxh3_64_intdigest
 from playlens.llm.arrays import as_lists, row_chunks
 from playlens.llm.expressions import let
 from playlens.llm.letters import LETTERS_AND_DIGITS, Folding, Words
-from playlens.llm.line_similarity import BLOCK_BITS, SimHasher, within_edits
+from playlens.llm.line_similarity import BLOCK_BITS, SimHasher, within_edits, word_blocks
 from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
 from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key, whole_text
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
-_LINES = f"row {ROW_KEY_TYPE}, line int, node bigint, sketch array<int>"
+_LINES = (
+    f"row {ROW_KEY_TYPE}, line int, node bigint, "
+    "words bigint, sketch array<int>, blocks array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ class LineSettings:
     Fingerprints have `blocks` blocks of 32 bits. By the pigeonhole principle, two that differ in
     fewer bits than that share a block; most that are further apart but still close do too. Pairs
     that differ in more than `max_differing_share` of the bits are not looked at. More blocks find
-    more pairs of short lines. With `same_digits`, all digits count as 0.
+    more pairs with several edits. With `same_digits`, all digits count as 0.
     """
 
     min_percent: int = 80
@@ -46,9 +50,12 @@ class LineSettings:
     def folding(self) -> Folding:
         return Folding(LETTERS_AND_DIGITS, self.same_digits)
 
+    def allowed_edits(self, words: int | np.ndarray) -> int | np.ndarray:
+        return words * (100 - self.min_percent) // 100
+
 
 def fingerprint_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """Per `line` with words of each `row`: a 64-bit hash as `node`, and the SimHash as `sketch`."""
+    """Per `line` with `words` of each `row`: its hash `node`, SimHash `sketch` and `blocks`."""
     fold = settings.folding()
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +69,15 @@ def fingerprint_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
             parts = list(map(slice, firsts[worded].tolist(), firsts[worded + 1].tolist()))
             digests = np.array([xxh3_64_intdigest(hashes[part]) for part in parts], np.uint64)
             owners = lines.value_parent_indices().to_numpy()[worded]
-            sketches = sim_hash(hashes, parts).ravel()
+            sketches, lengths = sim_hash(hashes, parts).ravel(), np.diff(firsts)[worded]
             yield pa.record_batch(
                 {
                     "row": rows["row"].take(owners),
                     "line": np.int32(worded - lines.offsets.to_numpy()[owners]),
                     "node": digests.view(np.int64),
+                    "words": lengths,
                     "sketch": as_lists(np.arange(len(parts) + 1) * settings.blocks, sketches),
+                    "blocks": word_blocks(hashes, lengths, settings.allowed_edits(lengths)),
                 }
             )
 
@@ -83,8 +92,7 @@ def _similarity(settings: LineSettings) -> Similarity:
         return reduce(operator.add, counts) <= allowed
 
     def similar(first: list[str], second: list[str]) -> bool:
-        allowed = max(len(first), len(second)) * (100 - settings.min_percent) // 100
-        return within_edits(first, second, allowed)
+        return within_edits(first, second, settings.allowed_edits(max(len(first), len(second))))
 
     return Similarity(plausible, settings.folding().words, similar)
 
@@ -107,31 +115,40 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.join(texts, "row").select(F.inline(filled)).distinct()
 
 
+def _later_variants(
+    lines: DataFrame, texts: DataFrame, settings: LineSettings, store: Store
+) -> DataFrame:
+    """The first occurrence of each distinct line that is linked to an earlier one."""
+    blocks = (F.col("sketch")[n].cast("bigint") + (n << BLOCK_BITS) for n in range(settings.blocks))
+    buckets = F.explode(F.concat(F.array(*blocks), "blocks")).alias("bucket")
+    # A line that is too short for even one inserted word can only have exact copies.
+    allows_an_edit = (F.col("words") + 1) * (100 - settings.min_percent) >= 100
+    memberships = shared_buckets(lines.where(allows_an_edit).select("node", buckets), store)
+    sharing = lines.select("node", "sketch", "first").join(pivot_turns(memberships), "node")
+    candidates = store(_with_text(sharing, texts))
+    members = memberships.join(candidates.select("node", "turn", "sketch"), "node")
+    components = connected_groups(members, candidates, _similarity(settings), store)
+
+    component = F.coalesce("component", "node").alias("component")
+    variants = store(candidates.join(components, "node", "left").select(component, "first"))
+    kept = store(variants.groupBy("component").agg(F.min("first").alias("first")))
+    return variants.join(kept, "first", "anti").select("first.row", "first.line")
+
+
 def _surplus_lines(docs: DataFrame, settings: LineSettings, store: Store) -> DataFrame:
     """The `row` and `line` of each occurrence that is not the first of its group."""
     texts = docs.select(row_key(), whole_text().alias("text"))
     occurrences = store(fingerprint_lines(texts, settings))
     lines = store(
-        occurrences.groupBy("node", "sketch").agg(
-            F.count("*").alias("copies"), F.min(_place()).alias("first")
+        occurrences.groupBy("node").agg(
+            F.count("*").alias("copies"),
+            F.min(_place()).alias("first"),
+            *(F.any_value(name).alias(name) for name in ("words", "sketch", "blocks")),
         )
     )
     repeated = lines.where(F.col("copies") > 1).select("node", "first")
     later_copies = occurrences.join(repeated, "node").where(_place() != F.col("first"))
-
-    blocks = (F.col("sketch")[n].cast("bigint") + (n << BLOCK_BITS) for n in range(settings.blocks))
-    buckets = F.explode(F.array(*blocks)).alias("bucket")
-    memberships = shared_buckets(lines.select("node", buckets), store)
-    sharing = lines.drop("copies").join(pivot_turns(memberships), "node")
-    candidates = store(_with_text(sharing, texts))
-    members = memberships.join(candidates.select("node", "turn", "sketch"), "node")
-    components = connected_groups(members, candidates, _similarity(settings), store)
-
-    component = F.coalesce("component", "node").alias("component")
-    variants = store(candidates.join(components, "node", "left").select(component, "first"))
-    kept = store(variants.groupBy("component").agg(F.min("first").alias("first")))
-    later_variants = variants.join(kept, "first", "anti").select("first.row", "first.line")
-    return later_copies.select("row", "line").union(later_variants)
+    return later_copies.select("row", "line").union(_later_variants(lines, texts, settings, store))
 
 
 def _findings(docs: DataFrame, settings: LineSettings) -> DataFrame:

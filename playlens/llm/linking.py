@@ -1,10 +1,10 @@
 """From buckets of candidates to groups of similar texts, without listing a bucket's pairs.
 
 The groups are those that comparing all pairs in every bucket would give. In each sweep, the most
-central members are pivots: they are compared with the members that are not yet in their
-group, and then leave. A bucket is finished when all who remain are in one group. The first sweep
-has one pivot per bucket, which settles a crowd of near copies at one comparison each.
-Later sweeps take ever more pivots, so that few are needed.
+central members are pivots: they are compared with the members that are not yet in their group,
+and then leave. A bucket is finished when all who remain are in one group. The first sweep has one
+pivot per bucket, which settles a crowd of near copies at one comparison each. Later sweeps take
+ever more pivots, so that few are needed.
 """
 
 from collections.abc import Callable, Iterator

@@ -54,12 +54,13 @@ def test_groups_are_those_of_all_pairs_that_share_a_block(spark):
     lines = [edited(dice.choice(originals), dice.randint(0, 5), dice) for _ in range(150)]
     docs = numbered(spark, map(" ".join, lines))
     described = fingerprint_lines(docs.select(row_key(), "text"), LineSettings())
-    sketches = [line.sketch for line in sorted(described.collect())]
+    sketches = sorted(described.collect())
 
     def linked(first, second):
-        (one, one_sketch), (other, other_sketch) = first, second
-        bits = [((a ^ b) % 2**32).bit_count() for a, b in zip(one_sketch, other_sketch)]
-        close = 0 in bits and sum(bits) <= 8 * len(bits)
+        (one, mine), (other, theirs) = first, second
+        bits = [((a ^ b) % 2**32).bit_count() for a, b in zip(mine.sketch, theirs.sketch)]
+        meet = 0 in bits or set(mine.blocks) & set(theirs.blocks)
+        close = meet and sum(bits) <= 8 * len(bits)
         return close and 5 * edit_distance(one, other) <= max(len(one), len(other))
 
     firsts = smallest_reachable(list(zip(lines, sketches)), linked)
@@ -75,6 +76,14 @@ def test_nearly_all_long_lines_with_a_typo_are_found(spark):
     assert not first and len(second) >= 194
 
 
+def test_a_typo_anywhere_in_a_short_line_is_found_if_the_rest_is_enough(spark):
+    cases = [(length, at) for length in (4, 6, 9, 10, 17, 32) for at in range(length)]
+    lines = [words(length, seed) for seed, (length, _) in enumerate(cases)]
+    typos = [[*line[:at], "typo", *line[at + 1 :]] for line, (_, at) in zip(lines, cases)]
+    docs = numbered(spark, ["\n".join(map(" ".join, text)) for text in (lines, typos)])
+    assert by_id(remove_repeated_lines(docs), "removed_lines") == [[], list(range(4, len(cases)))]
+
+
 def test_normalisation_and_what_always_stays(spark):
     texts = ["Page 12 of 30\n\n---\nÜber uns\nüber  UNS!", "page 47 of 99.\r\n\n---\nown line\n"]
     found = remove_repeated_lines(numbered(spark, texts))

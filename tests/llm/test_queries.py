@@ -1,10 +1,13 @@
 """The named corpus queries on the sample tables, against SQL or a plain computation."""
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from playlens.llm import queries
@@ -110,3 +113,25 @@ def test_no_python_runs_in_the_tasks(spark, sample_dir, capsys, query):
     plan = capsys.readouterr().out
     assert "Scan parquet" in plan
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_tables_of_nothing_but_nulls(spark, sample_dir, tmp_path):
+    for name in ("documents", "embeddings", "benchmark", "labels", "conversations"):
+        schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist([{}, {}], schema), tmp_path / f"{name}.parquet")
+    nothing = digest("")
+    expected = {
+        queries.benchmark_leaks: [(None, False, "", 0, False)] * 2,
+        queries.nearest_embeddings: [],
+        queries.repeated_substrings: [(None, 0, 0, 0, nothing)] * 2,
+        queries.toxicity_scores: [(None, False, 0.5, 0)] * 2,
+        queries.deduplicated_lines: [(None, 0, None)] * 2,
+        queries.personal_data_report: [(None, 0, 0, 0, 0, nothing, "")] * 2,
+        queries.document_languages: [(None, False, "und", 0.0)] * 2,
+        queries.near_duplicate_groups: [(None, 0, None, True)] * 2,
+        queries.token_round_trip: [(None, 0, nothing, nothing)] * 2,
+        queries.chat_transcripts: [(None, 0, "null", 0, 0, "<|unknown|>\n")],
+    }
+    with ThreadPoolExecutor(4) as pool:
+        found = pool.map(lambda query: query(spark, str(tmp_path)).collect(), expected)
+        assert list(found) == list(expected.values())
