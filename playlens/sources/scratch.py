@@ -51,6 +51,19 @@ def store_columns(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that turns the setting on turns it off, so it is never left on."""
+    was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    if not was_on:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, False)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that computes a frame into a Parquet table, which lasts until the block ends.
@@ -62,12 +75,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(frame: DataFrame) -> DataFrame:
         path = f"{folder.path}/{uuid.uuid4().hex}"
-        usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
-        try:
+        with _releasing_shuffles(spark):
             frame.write.parquet(path)
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
         return spark.read.schema(frame.schema).parquet(path)
 
     try:
