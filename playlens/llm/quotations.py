@@ -19,7 +19,8 @@ MESSAGES_PER_PART = 100
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)++"
 _ATTRIBUTION = r"(?:wrote|writes|said|schrieb|écrit|escribió) ?:$"
-_MESSAGE = ["tree", "node"]
+_MESSAGE = ["tree", "message"]
+_NODE = ["tree", "node"]
 
 
 def _parse_lines(text: Column) -> Column:
@@ -65,13 +66,13 @@ def _passages(lines: Column) -> Column:
 def _excerpts(passage: Column) -> Column:
     """The hash and length of a passage, and of its lines and sentences that are not too short."""
 
+    def described(part: Column) -> Column:
+        return F.struct(F.xxhash64(part).alias("excerpt"), F.length(part).alias("length"))
+
     def hashed(flowing: Column) -> Column:
         parts = F.concat(F.split(passage, "\t"), F.split(flowing, "(?<=[.!?]) "))
         telling = F.filter(parts, lambda part: F.length(part) >= MIN_EXCERPT_CHARACTERS)
-        return F.transform(
-            F.array_union(F.array(flowing), telling),
-            lambda part: F.struct(F.xxhash64(part).alias("excerpt"), F.length(part).alias("length")),
-        )
+        return F.transform(F.array_union(F.array(flowing), telling), described)
 
     return let(F.replace(passage, F.lit("\t"), F.lit(" ")), hashed)
 
@@ -90,25 +91,28 @@ def _parse_message(text: Column) -> Column:
     return let(_parse_lines(text), parts)
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages, parsed, with their number within the conversation as `node`."""
-    tree = F.struct("conv_id").alias("tree")
-    distinct = messages.select(tree, "turn", "role", whole_text().alias("text")).distinct()
-    keyed = distinct.withColumns({"lacks_turn": F.isnull("turn"), "digest": F.md5("text")})
-    return with_position(keyed, ["tree"], ["lacks_turn", "turn", "role", "digest"]).select(
-        "tree",
-        F.col("position").alias("node"),
-        F.col("group_size").alias("size"),
-        "turn",
-        "role",
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's own `text` and hashed `passages`, under a key `message` that sorts by turn."""
+    key = F.struct(F.isnull("turn").alias("lacks_turn"), "turn", "role", F.md5("text").alias("md5"))
+    return messages.withColumn("text", whole_text()).select(
+        F.struct("conv_id").alias("tree"),
+        key.alias("message"),
         F.inline(F.array(_parse_message(F.col("text")))),
     )
 
 
-def _sources(numbered: DataFrame, store: Store) -> DataFrame:
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """The distinct messages, with their number within the conversation as `node`."""
+    placed = with_position(parsed.select(_MESSAGE).distinct(), ["tree"], ["message"])
+    return placed.withColumnsRenamed({"position": "node", "group_size": "size"})
+
+
+def _sources(parsed: DataFrame, numbered: DataFrame, store: Store) -> DataFrame:
     """Per quoting message, the earlier `sources` of its quotes, the likeliest parent first."""
-    excerpts = numbered.select(*_MESSAGE, "turn", F.posexplode("passages")).select(
-        *_MESSAGE, "turn", F.col("pos").alias("passage"), "col.level", F.inline("col.excerpts")
+    distinct = parsed.select(*_MESSAGE, "passages").distinct()
+    quoting = store(distinct.join(numbered, _MESSAGE).select(*_NODE, "message.turn", "passages"))
+    excerpts = quoting.select(*_NODE, "turn", F.posexplode("passages")).select(
+        *_NODE, "turn", F.col("pos").alias("passage"), "col.level", F.inline("col.excerpts")
     )
     originals = store(
         excerpts.where(F.col("level") == 0)
@@ -120,9 +124,9 @@ def _sources(numbered: DataFrame, store: Store) -> DataFrame:
         excerpts.where(F.col("level") > 0)
         .join(originals, ["tree", "excerpt"])
         .where(F.col("source") < F.col("node"))
-        .groupBy(*_MESSAGE, "level", "source", "source_turn")
+        .groupBy(*_NODE, "level", "source", "source_turn")
         .agg(F.sum("length").alias("length"), F.collect_set("passage").alias("passages"))
-        .groupBy(_MESSAGE)
+        .groupBy(_NODE)
         .agg(
             F.sort_array(F.collect_list(preference)).alias("sources"),
             F.size(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("n_linked"),
@@ -130,6 +134,21 @@ def _sources(numbered: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _replies(numbered: DataFrame, sources: DataFrame) -> DataFrame:
+    """The messages with their `parent` and what they quote."""
+    quoted = F.transform(
+        "sources", lambda of: F.struct(of["level"].alias("level"), of["source_turn"].alias("turn"))
+    )
+    links = {
+        "parent": F.coalesce(F.col("sources")[0]["source"], F.col("node") - 1),
+        "quoted": F.coalesce(quoted, F.array()),
+        "n_linked": F.zeroifnull("n_linked"),
+    }
+    parents = numbered.select(*_NODE, "message.turn").toDF("tree", "parent", "reply_to_turn")
+    linked = numbered.join(sources, _NODE, "left").withColumns(links).drop("sources")
+    return linked.join(parents, ["tree", "parent"], "left")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """The messages (`conv_id`, `turn`, `role`, `text`) in reply order, without quoted lines.
 
@@ -137,39 +156,25 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     replies to the source of its outermost linked quotation; of several, to the one that it quotes
     most of, and then to the later. A message without one replies to the message before it.
     `position` counts through each tree of replies depth first, and `depth` is the distance from
-    the first message. `reply_to_turn` names the parent, `quoted` lists all sources as (level, turn),
-    and `n_linked` says of how many of the `n_quoted` passages a source was found.
+    the first message. `reply_to_turn` names the parent, `quoted` lists the sources' levels and
+    turns, and `n_linked` says of how many of the `n_quoted` passages a source was found.
 
     Repeated rows count once, and other columns are left out. A null text counts as empty, a null
     role stays null, and the messages with a null `conv_id` form one conversation. Null turns come
     last, and messages of one turn go by role and a hash of their text. No rows give no rows.
     """
     with scratch_tables(messages.sparkSession) as store:
-        numbered = store(_numbered(messages))
-        quoted = F.transform(
-            "sources", lambda s: F.struct(s["level"].alias("level"), s["source_turn"].alias("turn"))
-        )
-        replies = store(
-            numbered.select(*_MESSAGE, "size")
-            .join(_sources(numbered, store), _MESSAGE, "left")
-            .select(
-                *_MESSAGE,
-                "size",
-                F.coalesce(F.col("sources")[0]["source"], F.col("node") - 1).alias("parent"),
-                F.coalesce(quoted, F.array()).alias("quoted"),
-                F.zeroifnull("n_linked").alias("n_linked"),
-            )
-        )
-        order = depth_first_order(replies.select(*_MESSAGE, "size", "parent"), store)
-        parents = numbered.select("tree", "node", "turn").toDF("tree", "parent", "reply_to_turn")
-        n_quoted = F.size(F.filter("passages.level", lambda level: level > 0))
+        parsed = store(_parsed(messages))
+        numbered = store(_numbered(parsed))
+        replies = store(_replies(numbered, _sources(parsed, numbered, store)))
+        order = depth_first_order(replies.select(*_NODE, "size", "parent"), store)
+        n_quoted = F.size(F.filter("passages.level", lambda level: level > 0)).alias("n_quoted")
         return materialize(
-            replies.join(parents, ["tree", "parent"], "left")
-            .join(order, _MESSAGE)
-            .join(numbered.withColumn("n_quoted", n_quoted), _MESSAGE)
+            replies.join(order, _NODE)
+            .join(parsed.select(*_MESSAGE, "text", n_quoted).distinct(), _MESSAGE)
             .select(
-                *("tree.conv_id", "position", "depth", "turn", "reply_to_turn", "role", "text"),
-                *("quoted", "n_quoted", "n_linked"),
+                *("tree.conv_id", "position", "depth", "message.turn", "reply_to_turn"),
+                *("message.role", "text", "quoted", "n_quoted", "n_linked"),
             )
         )
 
