@@ -6,7 +6,8 @@ rare words are spelled together for each chunk of texts, so that no text is ever
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate, count
 
 import numpy as np
@@ -29,11 +30,16 @@ LEXICON_WORD_BYTES = 32
 REPLAY_BYTES = 8 << 20
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Tasks are processes, so it would not pay to release the interpreter's lock per match."""
+    return partial(regex.compile(pattern).findall, concurrent=False)
+
+
 def word_counts(docs: DataFrame, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """How often each `word` (in UTF-8) occurs in the corpus, as `occurrences`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern).findall
+        split = _splitter(pattern)
         for rows in row_chunks(batches, REPLAY_BYTES):
             counts: Counter[str] = Counter()
             for text in rows["text"]:
@@ -65,9 +71,10 @@ def _lexicon(docs: DataFrame, vocabulary: Vocabulary, pattern: str, max_words: i
 def _encode(
     texts: pa.Array, vocabulary: Vocabulary, lexicon: pa.Table, pattern: str
 ) -> Iterator[pa.ListArray]:
-    split = regex.compile(pattern).findall
+    split = _splitter(pattern)
     numbers: dict[str, int] = defaultdict(count().__next__)
-    worded = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
+    number_of = numbers.__getitem__
+    worded = [np.fromiter(map(number_of, split(text.as_py())), np.int32) for text in texts]
 
     words = pa.array(list(numbers), pa.binary())
     entries = pc.index_in(words, lexicon["word"]).fill_null(-1).to_numpy().copy()
