@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.arrays import as_lists, chunk_bounds, offsets_of, row_chunks, text_chunks
 from playlens.llm.merges import Vocabulary
-from playlens.llm.rows import whole_text
+from playlens.llm.rows import limit_batch_bytes, whole_text
 from playlens.sources.scratch import cached
 
 # How GPT-2 and the vocabularies made like it cut a text into words.
@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LEXICON_WORDS = 250_000
 LEXICON_WORD_BYTES = 32
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 10 << 20
 
 
 def _splitter(pattern: str) -> Callable[[str], list[str]]:
@@ -47,6 +47,7 @@ def word_counts(docs: DataFrame, pattern: str = SPLIT_PATTERN) -> DataFrame:
             words = pa.array(list(counts), pa.binary())
             yield pa.record_batch({"word": words, "n": pa.array(counts.values(), pa.int64())})
 
+    limit_batch_bytes(docs)
     tallies = docs.select(whole_text().alias("text")).mapInArrow(tally, "word binary, n bigint")
     return tallies.groupBy("word").agg(F.sum("n").alias("occurrences"))
 

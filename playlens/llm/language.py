@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.arrays import count_sorted, row_chunks, text_chunks
 from playlens.llm.letters import LETTERS, Folding
-from playlens.llm.rows import free_name, whole_text
+from playlens.llm.rows import free_name, limit_batch_bytes, whole_text
 from playlens.llm.sparse import SparseRows
 from playlens.llm.training import Sample, bounded_sample, mini_batches
 
@@ -191,6 +191,7 @@ def fit_language_model(
     Repeated rows count in the document frequencies, but only once in the sample. Without usable
     rows, the model knows no language.
     """
+    limit_batch_bytes(docs)
     usable = docs.where(F.col("lang").isNotNull() & _has_letter())
     most_languages = MAX_WEIGHTS >> settings.hash_bits
     sizes = dict(usable.groupBy("lang").count().limit(most_languages + 1).collect())
@@ -232,6 +233,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language. Of equally likely languages, the first in the alphabet wins. Only the text is used,
     so any other column may be null and rows may repeat.
     """
+    limit_batch_bytes(docs)
     answer = free_name(docs, "answer")
     results = {"lang_pred": F.col(answer)["language"], "score": F.col(answer)["score"]}
     return docs.withColumn(answer, _answer(model)).withColumns(results).drop(answer)
@@ -244,6 +246,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2
     to certainty. A model of fewer than two languages has no choice to make, so it asks only for
     the letter.
     """
+    limit_batch_bytes(docs)
     if len(model.languages) < 2:
         return docs.where(_has_letter())
     guess = 1 / len(model.languages)

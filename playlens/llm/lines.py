@@ -23,7 +23,14 @@ from playlens.llm.expressions import let
 from playlens.llm.letters import LETTERS_AND_DIGITS, Folding, Words
 from playlens.llm.line_similarity import BLOCK_BITS, SimHasher, within_edits, word_blocks
 from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
-from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key, whole_text
+from playlens.llm.rows import (
+    ROW_KEY_TYPE,
+    attach,
+    free_name,
+    limit_batch_bytes,
+    row_key,
+    whole_text,
+)
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
 _LINES = (
@@ -137,6 +144,7 @@ def _later_variants(
 
 def _surplus_lines(docs: DataFrame, settings: LineSettings, store: Store) -> DataFrame:
     """The `row` and `line` of each occurrence that is not the first of its group."""
+    limit_batch_bytes(docs)
     texts = docs.select(row_key(), whole_text().alias("text"))
     occurrences = store(fingerprint_lines(texts, settings))
     lines = store(

@@ -20,7 +20,14 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from playlens.llm.arrays import as_lists, mix, offsets_of, row_chunks, run_starts, text_chunks
 from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
-from playlens.llm.rows import ROW_KEY_TYPE, attach, free_name, row_key, whole_bytes
+from playlens.llm.rows import (
+    ROW_KEY_TYPE,
+    attach,
+    free_name,
+    limit_batch_bytes,
+    row_key,
+    whole_bytes,
+)
 from playlens.operators.frames import union_all
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
@@ -40,8 +47,8 @@ class MinHashSettings:
 
     A signature keeps `bits` bits of each of `permutations` minima, and a band takes `band_size`
     minima. A candidate is dismissed if its estimate is more than `deviations` standard deviations
-    below the threshold. With the defaults, about one pair in 300,000 that lies exactly on the
-    threshold is missed, and one in 300 million at 85 percent. A band that more than
+    below the threshold. With the defaults, about one pair in 180,000 that lies exactly on the
+    threshold is missed, and one in 400 million at 85 percent. A band that more than
     `crowded_above` sets share is divided further.
     """
 
@@ -211,6 +218,7 @@ def _linked_sets(
 
 def _groups(docs: DataFrame, settings: MinHashSettings, store: Store) -> DataFrame:
     """Per `row`, its `n_shingles` and its `component_id`."""
+    limit_batch_bytes(docs)
     texts = docs.select(row_key(), whole_bytes().alias("text"))
     signed = store(_signatures(texts, settings))
     first_row = F.coalesce(F.min_by("row", "row.doc_id"), F.min("row")).alias("row")

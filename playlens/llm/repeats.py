@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.arrays import offsets_of, run_starts
 from playlens.llm.expressions import let
-from playlens.llm.rows import attach, row_key, whole_bytes
+from playlens.llm.rows import attach, limit_batch_bytes, row_key, whole_bytes
 from playlens.llm.segments import cut_into_segments
 from playlens.llm.suffix_arrays import repeated_starts
 from playlens.operators.frames import union_all
@@ -219,6 +219,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     A null text counts as empty. Every row is a text of its own whatever its id, so repeated rows
     remove each other, and rows with a null or shared id are told apart. No rows give no rows.
     """
+    limit_batch_bytes(docs)
     content = whole_bytes()
     with scratch_tables(docs.sparkSession) as store:
         texts = docs.select(row_key(), content.alias("text"))

@@ -1,4 +1,4 @@
-"""Telling documents apart, and bringing what was found about them back to their rows."""
+"""Reading texts, telling documents apart, and bringing what was found about them back to their rows."""
 
 from collections.abc import Callable, Mapping
 
@@ -6,10 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_KEY_TYPE = "struct<doc_id:bigint,digest:bigint>"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 ResultColumns = Callable[[Column], Mapping[str, Column]]
 
 
+def limit_batch_bytes(docs: DataFrame) -> None:
+    """Hand texts to Python in small batches, unless the session has set a size of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The column `text` as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))

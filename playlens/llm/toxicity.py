@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.arrays import row_chunks, run_starts, text_chunks
 from playlens.llm.letters import LETTERS_AND_DIGITS, Folding, Words
-from playlens.llm.rows import whole_text
+from playlens.llm.rows import limit_batch_bytes, whole_text
 from playlens.llm.sparse import SparseRows
 from playlens.llm.training import Sample, bounded_sample, mini_batches
 from playlens.sources.scratch import materialize
@@ -172,6 +172,7 @@ def fit_toxicity_model(
     Null labels, and labels without an id or a document, are ignored. A document with several
     labels is toxic if any says so. Without any label, every text scores 0.5.
     """
+    limit_batch_bytes(docs)
     verdicts = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -204,4 +205,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in text_chunks(batches):
             yield pa.array(model.scores(texts.to_pylist()))
 
+    limit_batch_bytes(docs)
     return docs.withColumn("score", score(whole_text()))
