@@ -22,9 +22,12 @@ class SimHasher:
     """
 
     def __init__(self, blocks: int) -> None:
-        draws = mix(np.arange(1, VOTE_ROWS * blocks * BLOCK_BITS // 2 + 1, dtype=np.uint64))
-        inverse = 2**23 / ((draws.view(np.int32) >> 8).astype(np.float32) + 0.5)
-        self._votes = (inverse * inverse * inverse).reshape(VOTE_ROWS, -1)
+        self._votes = np.empty((VOTE_ROWS, blocks * BLOCK_BITS), np.float32)
+        # Filled in parts, since a worker keeps the memory of its largest work arrays.
+        for number, part in enumerate(self._votes.reshape(-1, 2 * VOTE_ROWS)):
+            draws = mix(np.arange(VOTE_ROWS, dtype=np.uint64) + (number * VOTE_ROWS + 1))
+            inverse = 2**23 / ((draws.view(np.int32) >> 8).astype(np.float32) + 0.5)
+            part[:] = inverse * inverse * inverse
 
     def __call__(self, words: np.ndarray, lines: Sequence[slice]) -> np.ndarray:
         """The blocks of the fingerprint of each range of word hashes."""
