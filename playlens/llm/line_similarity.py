@@ -1,5 +1,6 @@
-"""How alike two lines are: estimated by SimHash, and measured by edits of whole words."""
+"""How alike two lines are: bounded by the words they share, and measured by edits of words."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -8,37 +9,49 @@ import pyarrow as pa
 
 from playlens.llm.arrays import as_lists, mix, offsets_of, ranges
 
-BLOCK_BITS = 32
-VOTE_ROWS = 1 << 14
+BITMAP_LONGS = 4
+RANK_BITS = 6
+LAST_RANK = 2**RANK_BITS - 1
 SHORT_LINE_WORDS = 32
 
 
-class SimHasher:
-    """Each word votes on every bit of a fingerprint, and the sign of the sum decides the bit.
+def word_bitmaps(words: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Each word sets one bit of its line, so a bit that another line lacks is a word it lacks."""
+    bits = np.zeros((len(lengths), 64 * BITMAP_LONGS), bool)
+    bits[np.repeat(np.arange(len(lengths)), lengths), words.view(np.int64) % bits.shape[1]] = True
+    return as_lists(np.arange(len(lengths) + 1) * BITMAP_LONGS, np.packbits(bits).view(np.int64))
+
+
+def phrase_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """For each word, the hash of the `width` words from it on, wherever these stand."""
+    phrases = words
+    for step in range(1, width):
+        phrases = mix(phrases) + np.roll(words, -step)
+    return phrases.view(np.int64)
 
-    A vote's sign and strength follow from the word's hash. The strengths have a heavy tail, which
-    makes a bit less likely to flip: one changed word in 25 flips 4% of them, against 9% if all
-    votes were equal. Unrelated lines differ in half of the bits either way.
-    """
 
-    def __init__(self, blocks: int) -> None:
-        self._votes = np.empty((VOTE_ROWS, blocks * BLOCK_BITS), np.float32)
-        # Filled in parts, since a worker keeps the memory of its largest work arrays.
-        for number, part in enumerate(self._votes.reshape(-1, 2 * VOTE_ROWS)):
-            draws = mix(np.arange(VOTE_ROWS, dtype=np.uint64) + (number * VOTE_ROWS + 1))
-            inverse = 2**23 / ((draws.view(np.int32) >> 8).astype(np.float32) + 0.5)
-            part[:] = inverse * inverse * inverse
-
-    def __call__(self, words: np.ndarray, lines: Sequence[slice]) -> np.ndarray:
-        """The blocks of the fingerprint of each range of word hashes."""
-        rows = (words % np.uint64(VOTE_ROWS)).view(np.int64)
-        sums = np.empty((len(lines), self._votes.shape[1]), np.float32)
-        for total, line in zip(sums, lines):
-            if line.stop - line.start <= VOTE_ROWS:
-                np.add.reduce(self._votes.take(rows[line], axis=0), out=total)
-            else:
-                total[:] = np.bincount(rows[line], minlength=VOTE_ROWS) @ self._votes
-        return np.packbits(sums > 0, axis=1).view(np.int32)
+def key_phrases(
+    ranks: np.ndarray, lengths: np.ndarray, edits: np.ndarray, width: int
+) -> np.ndarray:
+    """Flags each line's phrases up to the first rank at which `edits` + 1 of them do not overlap.
+
+    An edit breaks at most one of those, so one is also in any line within `edits`. Of two such
+    lines, the one that stops at the lower rank thus has a phrase that both flag. A line with too
+    few phrases flags them all. `ranks` has the rank of the phrase that begins at each word; any
+    will do, as long as equal phrases rank equally.
+    """
+    offsets = offsets_of(lengths)
+    fits = np.arange(offsets[-1]) + width <= np.repeat(offsets[1:], lengths)
+    ranks = np.where(fits, ranks.clip(0, LAST_RANK), LAST_RANK + 1).astype(np.uint8)
+    # Matches do not overlap, and taking always the leftmost gives as many as there can be.
+    phrase, mark = re.compile(b"\1" + b"." * (width - 1)), b"\1".ljust(width, b"\0")
+    last = np.full(len(lengths), LAST_RANK, np.uint8)
+    for bit in reversed(range(RANK_BITS)):
+        lower = last - (1 << bit)
+        marks = phrase.sub(mark, (ranks <= np.repeat(lower, lengths)).tobytes())
+        apart = np.add.reduceat(np.frombuffer(marks, np.uint8), offsets[:-1], dtype=np.int32)
+        last = np.where(apart > edits, lower, last)
+    return ranks <= np.repeat(last, lengths)
 
 
 def word_blocks(words: np.ndarray, lengths: np.ndarray, edits: np.ndarray) -> pa.ListArray:

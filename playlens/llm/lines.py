@@ -1,15 +1,16 @@
 """Removing repeated and nearly repeated lines from a corpus.
 
 Lines are normalised to their lower-case words, and equal ones are collapsed. The others meet if
-their SimHash fingerprints agree in a whole block, and are linked if few edits make one of the
-other. Short lines, whose fingerprints are unsteady, also meet by blocks of their words. Of each
-connected group, only the first occurrence in the corpus stays.
+they share a key phrase, and are linked if few edits make one of the other. A line has more key
+phrases than its edits can break, so the links are those that comparing all pairs would give. Of
+each connected group, only the first occurrence in the corpus stays.
 """
 
 import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from playlens.llm.arrays import as_lists, row_chunks
+from playlens.llm.arrays import as_lists, count_sorted, offsets_of, row_chunks
 from playlens.llm.expressions import let
 from playlens.llm.letters import LETTERS_AND_DIGITS, Folding, Words
-from playlens.llm.line_similarity import BLOCK_BITS, SimHasher, within_edits, word_blocks
+from playlens.llm.line_similarity import (
+    BITMAP_LONGS,
+    LAST_RANK,
+    key_phrases,
+    phrase_hashes,
+    within_edits,
+    word_bitmaps,
+)
 from playlens.llm.linking import Similarity, connected_groups, pivot_turns, shared_buckets
 from playlens.llm.rows import (
     ROW_KEY_TYPE,
@@ -33,26 +41,28 @@ from playlens.llm.rows import (
 )
 from playlens.sources.scratch import Store, materialize, scratch_tables
 
-_LINES = (
-    f"row {ROW_KEY_TYPE}, line int, node bigint, "
-    "words bigint, sketch array<int>, blocks array<bigint>"
-)
+PHRASE_WORDS = 3
+WORDS_PER_SHARD = 1_000_000
+PACK_BYTES = 1 << 22
+
+_LINES = f"row {ROW_KEY_TYPE}, line int, node bigint, words bigint, bitmap array<bigint>"
 
 
 @dataclass(frozen=True)
 class LineSettings:
     """Lines are linked if edits of words change at most 100 - `min_percent` of the longer one.
 
-    Fingerprints have `blocks` blocks of 32 bits. By the pigeonhole principle, two that differ in
-    fewer bits than that share a block; most that are further apart but still close do too. Pairs
-    that differ in more than `max_differing_share` of the bits are not looked at. More blocks find
-    more pairs with several edits. With `same_digits`, all digits count as 0.
+    With `same_digits`, all digits count as 0. Where more than `crowded_above` lines share a key
+    phrase, they are divided by rarer ones, which loses no link.
     """
 
     min_percent: int = 80
-    blocks: int = 6
-    max_differing_share: float = 0.25
     same_digits: bool = True
+    crowded_above: int = 256
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
 
     def folding(self) -> Folding:
         return Folding(LETTERS_AND_DIGITS, self.same_digits)
@@ -60,43 +70,177 @@ class LineSettings:
     def allowed_edits(self, words: int | np.ndarray) -> int | np.ndarray:
         return words * (100 - self.min_percent) // 100
 
+    def most_edits(self, words: np.ndarray) -> np.ndarray:
+        """The edits allowed with the longest line that one of so many words can be linked to."""
+        return self.allowed_edits(words * 100 // self.min_percent)
+
+    def phrase_widths(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each width of phrase, with flags for the lines that need it.
+
+        A pair meets by phrases so short that its longer line holds one more than it allows edits.
+        """
+        longest = words + self.most_edits(words)
+        lengths = np.arange(longest.max(initial=0) + 1)
+        edits = self.allowed_edits(lengths)
+        widths = np.where(edits > 0, np.minimum(lengths // (edits + 1), PHRASE_WORDS), 0)
+        for width in range(1, PHRASE_WORDS + 1):
+            shorter = offsets_of(widths == width)
+            yield width, shorter[longest + 1] > shorter[words]
+
+
+class _Lines:
+    """The lines with words among some, at the places `worded`."""
+
+    def __init__(self, lines: pa.Array, fold: Folding) -> None:
+        folded, offsets = fold(lines.to_pylist())
+        words = Words(folded)
+        lengths = np.diff(words.starts.searchsorted(offsets))
+        self.worded = np.flatnonzero(lengths)
+        self.lengths = lengths[self.worded]
+        self.hashes, self.letters = words.hashes(), words.ends - words.starts
+        bounds = pairwise(offsets_of(self.lengths).tolist())
+        digests = [xxh3_64_intdigest(self.hashes[start:end]) for start, end in bounds]
+        self.nodes = np.array(digests, np.uint64).view(np.int64)
+
+    def by_width(self, settings: LineSettings) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each width of phrase, with flags for the distinct lines that need it and their words."""
+        distinct = np.zeros(len(self.nodes), bool)
+        distinct[np.unique(self.nodes, return_index=True)[1]] = True
+        for width, needing in settings.phrase_widths(self.lengths):
+            if (chosen := needing & distinct).any():
+                yield width, chosen, np.repeat(chosen, self.lengths)
+
 
 def fingerprint_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """Per `line` with `words` of each `row`: its hash `node`, SimHash `sketch` and `blocks`."""
+    """Per `line` with `words` of each `row`: its hash `node` and the `bitmap` of its words."""
     fold = settings.folding()
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sim_hash = SimHasher(settings.blocks)
         for rows in row_chunks(batches):
-            lines = pc.split_pattern(rows["text"], "\n")
-            folded, offsets = fold(lines.flatten().to_pylist())
-            words = Words(folded)
-            hashes, firsts = words.hashes(), words.starts.searchsorted(offsets)
-            worded = np.flatnonzero(np.diff(firsts))
-            parts = list(map(slice, firsts[worded].tolist(), firsts[worded + 1].tolist()))
-            digests = np.array([xxh3_64_intdigest(hashes[part]) for part in parts], np.uint64)
-            owners = lines.value_parent_indices().to_numpy()[worded]
-            sketches, lengths = sim_hash(hashes, parts).ravel(), np.diff(firsts)[worded]
+            split = pc.split_pattern(rows["text"], "\n")
+            lines = _Lines(split.flatten(), fold)
+            owners = split.value_parent_indices().to_numpy()[lines.worded]
             yield pa.record_batch(
                 {
                     "row": rows["row"].take(owners),
-                    "line": np.int32(worded - lines.offsets.to_numpy()[owners]),
-                    "node": digests.view(np.int64),
-                    "words": lengths,
-                    "sketch": as_lists(np.arange(len(parts) + 1) * settings.blocks, sketches),
-                    "blocks": word_blocks(hashes, lengths, settings.allowed_edits(lengths)),
+                    "line": np.int32(lines.worded - split.offsets.to_numpy()[owners]),
+                    "node": lines.nodes,
+                    "words": lines.lengths,
+                    "bitmap": word_bitmaps(lines.hashes, lines.lengths),
                 }
             )
 
     return texts.mapInArrow(fingerprint, _LINES)
 
 
+def _shared_in_shard(packed: pa.Table) -> pa.Table:
+    buckets, nodes = (pc.list_flatten(packed[name]).to_numpy() for name in ("buckets", "nodes"))
+    order = np.argsort(buckets)
+    _, sizes = count_sorted(buckets[order])
+    order = order[np.repeat(sizes > 1, sizes)]
+    order = order[np.lexsort((nodes[order], buckets[order]))]
+    distinct = np.ones(len(order), bool)
+    distinct[1:] = (np.diff(buckets[order]) != 0) | (np.diff(nodes[order]) != 0)
+    order = order[distinct]
+    _, sizes = count_sorted(buckets[order])
+    sizes = np.repeat(sizes, sizes)
+    members = pa.table({"bucket": buckets[order], "node": nodes[order], "size": sizes})
+    return members.filter(sizes > 1)
+
+
+def _long_phrase_buckets(texts: DataFrame, shards: int, settings: LineSettings) -> DataFrame:
+    """Each `node` of each `bucket` whose `size` is above one; any two similar lines share one.
+
+    Phrases of many letters rank first, as they tend to be rare. There is a key for about every
+    other word, so keys travel in arrays, one per batch and shard, rather than in rows.
+    """
+    fold = settings.folding()
+
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for rows in row_chunks([batch]):
+            lines = _Lines(pc.split_pattern(rows["text"], "\n").flatten(), fold)
+            for width, chosen, words in lines.by_width(settings):
+                lengths, letters = lines.lengths[chosen], lines.letters[words]
+                ranks = LAST_RANK - sum(np.roll(letters, -step) for step in range(width))
+                is_key = key_phrases(ranks, lengths, settings.most_edits(lengths), width)
+                phrases = phrase_hashes(lines.hashes[words], width)
+                nodes = np.repeat(lines.nodes[chosen], lengths)
+                yield np.stack([phrases, nodes]).compress(is_key, axis=1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_chunks(batches, PACK_BYTES):
+            buckets, nodes = np.hstack([np.empty((2, 0), np.int64), *keys(batch)])
+            shard = (buckets % shards).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard, kind="stable")
+            numbers, sizes = count_sorted(shard[order])
+            yield pa.record_batch(
+                {
+                    "shard": numbers.astype(np.int64),
+                    "buckets": as_lists(offsets_of(sizes), buckets[order]),
+                    "nodes": as_lists(offsets_of(sizes), nodes[order]),
+                }
+            )
+
+    return (
+        texts.select("text")
+        .mapInArrow(pack, "shard bigint, buckets array<bigint>, nodes array<bigint>")
+        .groupBy("shard")
+        .applyInArrow(_shared_in_shard, "bucket bigint, node bigint, size bigint")
+    )
+
+
+def _rare_phrase_buckets(crowd: DataFrame, settings: LineSettings, store: Store) -> DataFrame:
+    """Each `node` of each `bucket`, with phrases ranked by how often the crowd's texts hold them.
+
+    Lines that share only a passage thus go by their other words, and do not meet.
+    """
+    fold = settings.folding()
+
+    def all_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_chunks(batches):
+            lines = _Lines(rows["text"], fold)
+            for width, chosen, words in lines.by_width(settings):
+                phrases = phrase_hashes(lines.hashes[words], width)
+                yield pa.record_batch(
+                    {
+                        "node": lines.nodes[chosen],
+                        "width": np.full(chosen.sum(), width, np.int32),
+                        "phrases": as_lists(offsets_of(lines.lengths[chosen]), phrases),
+                    }
+                )
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width in batch["width"].unique().to_pylist():
+                rows = batch.filter(pc.equal(batch["width"], width))
+                lengths = rows["phrases"].value_lengths().to_numpy().astype(np.int64)
+                _, phrases, counts = map(np.asarray, rows["phrases"].flatten().flatten())
+                ranks = np.frexp(np.square(counts, dtype=np.float64))[1]
+                is_key = key_phrases(ranks, lengths, settings.most_edits(lengths), width)
+                nodes, shared = np.repeat(rows["node"].to_numpy(), lengths), is_key & (counts > 1)
+                yield pa.record_batch({"bucket": phrases[shared], "node": nodes[shared]})
+
+    listed = store(crowd.mapInArrow(all_phrases, "node bigint, width int, phrases array<bigint>"))
+    phrases = listed.select("node", "width", F.posexplode("phrases").alias("place", "phrase"))
+    repeated = store(phrases.groupBy("phrase").count().where(F.col("count") > 1))
+    counted = F.struct("place", "phrase", F.coalesce("count", F.lit(1)).alias("count"))
+    return (
+        phrases.join(repeated, "phrase", "left")
+        .groupBy("node", "width")
+        .agg(F.sort_array(F.collect_list(counted)).alias("phrases"))
+        .mapInArrow(keys, "bucket bigint, node bigint")
+    )
+
+
 def _similarity(settings: LineSettings) -> Similarity:
+    def most_kept(line: Column, other: Column) -> Column:
+        mine, theirs = line["bitmap"], other["bitmap"]
+        own = (mine[n].bitwiseAND(F.bitwise_not(theirs[n])) for n in range(BITMAP_LONGS))
+        return line["words"] - reduce(operator.add, map(F.bit_count, own))
+
     def plausible(first: Column, second: Column) -> Column:
-        differences = (first[block].bitwiseXOR(second[block]) for block in range(settings.blocks))
-        counts = (F.bit_count(bits.bitwiseAND(2**BLOCK_BITS - 1)) for bits in differences)
-        allowed = settings.max_differing_share * settings.blocks * BLOCK_BITS
-        return reduce(operator.add, counts) <= allowed
+        kept = F.least(most_kept(first, second), most_kept(second, first))
+        return 100 * kept >= settings.min_percent * F.greatest(first["words"], second["words"])
 
     def similar(first: list[str], second: list[str]) -> bool:
         return within_edits(first, second, settings.allowed_edits(max(len(first), len(second))))
@@ -122,15 +266,32 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.join(texts, "row").select(F.inline(filled)).distinct()
 
 
+def _memberships(
+    lines: DataFrame, texts: DataFrame, settings: LineSettings, store: Store
+) -> DataFrame:
+    """Shared buckets in which any two similar lines meet, and few others."""
+    words = lines.agg(F.sum(F.col("sketch.words") * F.col("copies"))).first()[0] or 0
+    keys = store(_long_phrase_buckets(texts, words // WORDS_PER_SHARD + 1, settings))
+    is_crowded = F.col("size") > settings.crowded_above
+
+    few = keys.where(~is_crowded).join(lines, "node").select("bucket", "node", "sketch")
+    is_partner = (
+        (F.col("one.bucket") == F.col("other.bucket"))
+        & (F.col("one.node") != F.col("other.node"))
+        & _similarity(settings).plausible(F.col("one.sketch"), F.col("other.sketch"))
+    )
+    partnered = store(few.alias("one").join(few.alias("other"), is_partner, "semi").drop("sketch"))
+
+    crowd = lines.select("node", "first").join(keys.where(is_crowded), "node", "semi")
+    divided = _rare_phrase_buckets(_with_text(crowd, texts).select("text"), settings, store)
+    return shared_buckets(store(partnered.union(divided).distinct()), store)
+
+
 def _later_variants(
     lines: DataFrame, texts: DataFrame, settings: LineSettings, store: Store
 ) -> DataFrame:
     """The first occurrence of each distinct line that is linked to an earlier one."""
-    blocks = (F.col("sketch")[n].cast("bigint") + (n << BLOCK_BITS) for n in range(settings.blocks))
-    buckets = F.explode(F.concat(F.array(*blocks), "blocks")).alias("bucket")
-    # A line that is too short for even one inserted word can only have exact copies.
-    allows_an_edit = (F.col("words") + 1) * (100 - settings.min_percent) >= 100
-    memberships = shared_buckets(lines.where(allows_an_edit).select("node", buckets), store)
+    memberships = _memberships(lines, texts, settings, store)
     sharing = lines.select("node", "sketch", "first").join(pivot_turns(memberships), "node")
     candidates = store(_with_text(sharing, texts))
     members = memberships.join(candidates.select("node", "turn", "sketch"), "node")
@@ -151,7 +312,7 @@ def _surplus_lines(docs: DataFrame, settings: LineSettings, store: Store) -> Dat
         occurrences.groupBy("node").agg(
             F.count("*").alias("copies"),
             F.min(_place()).alias("first"),
-            *(F.any_value(name).alias(name) for name in ("words", "sketch", "blocks")),
+            F.any_value(F.struct("words", "bitmap")).alias("sketch"),
         )
     )
     repeated = lines.where(F.col("copies") > 1).select("node", "first")

@@ -1,18 +1,13 @@
-"""Fuzzy line removal against comparing all pairs of lines."""
+"""Fuzzy line removal against comparing all pairs. Lines and typos are made up for the tests."""
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlens.llm.line_similarity import within_edits
-from playlens.llm.lines import (
-    LineSettings,
-    drop_repeated_lines,
-    fingerprint_lines,
-    remove_repeated_lines,
-)
-from playlens.llm.rows import row_key
+from playlens.llm.lines import LineSettings, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import (
     by_id,
     collect_passed_through,
@@ -48,27 +43,36 @@ def test_bounded_edit_distance(first, second, allowed):
     assert within_edits(first, second, allowed) == (edit_distance(first, second) <= allowed)
 
 
-def test_groups_are_those_of_all_pairs_that_share_a_block(spark):
-    dice = random.Random(0)
+@pytest.mark.parametrize("options", [{}, {"crowded_above": 2}, {"min_percent": 50}])
+def test_groups_are_those_of_all_pairs(spark, options):
+    dice, chosen = random.Random(0), LineSettings(**options)
     originals = [words(length, seed=length) for length in (6, 12, 20, 30, 40)]
     lines = [edited(dice.choice(originals), dice.randint(0, 5), dice) for _ in range(150)]
+    lines += [dice.choices(["a", "bb", "cccc"], k=dice.randint(1, 14)) for _ in range(100)]
     docs = numbered(spark, map(" ".join, lines))
-    described = fingerprint_lines(docs.select(row_key(), "text"), LineSettings())
-    sketches = sorted(described.collect())
-
-    def linked(first, second):
-        (one, mine), (other, theirs) = first, second
-        bits = [((a ^ b) % 2**32).bit_count() for a, b in zip(mine.sketch, theirs.sketch)]
-        meet = 0 in bits or set(mine.blocks) & set(theirs.blocks)
-        close = meet and sum(bits) <= 8 * len(bits)
-        return close and 5 * edit_distance(one, other) <= max(len(one), len(other))
-
-    firsts = smallest_reachable(list(zip(lines, sketches)), linked)
-    removed = by_id(remove_repeated_lines(docs), "removed_lines")
+
+    def linked(one, other):
+        longer = max(len(one), len(other))
+        return 100 * edit_distance(one, other) <= (100 - chosen.min_percent) * longer
+
+    firsts = smallest_reachable(lines, linked)
+    removed = by_id(remove_repeated_lines(docs, chosen), "removed_lines")
     assert removed == [[] if first == at else [0] for at, first in enumerate(firsts)]
     assert removed.count([]) < len(set(map(tuple, lines))) - 25
 
 
+def test_scattered_edits_are_found_down_to_the_threshold_and_no_further(spark):
+    dice = random.Random(1)
+    cases = [(length, length * share // 100) for length in (40, 100) for share in (5, 10, 20, 25)]
+    lines = [words(length, seed) for seed, (length, _) in enumerate(cases * 25)]
+    copies = [edited(line, edits, dice) for line, (_, edits) in zip(lines, cases * 25)]
+    docs = numbered(spark, ["\n".join(map(" ".join, text)) for text in (lines, copies)])
+    pairs = enumerate(zip(lines, copies))
+    alike = [at for at, pair in pairs if 5 * edit_distance(*pair) <= max(map(len, pair))]
+    assert 150 <= len(alike) < len(lines)
+    assert by_id(remove_repeated_lines(docs), "removed_lines") == [[], alike]
+
+
 def test_nearly_all_long_lines_with_a_typo_are_found(spark):
     lines = [prose(50, seed) for seed in range(200)]
     docs = numbered(spark, ["\n".join(lines), "\n".join(f"x{line}" for line in lines)])
