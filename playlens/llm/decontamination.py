@@ -2,7 +2,8 @@
 
 Both sides become templates, whose windows are hashed and joined. The windows that lie at the same
 shift between a document and an item form an alignment, which counts if the document fills the
-item's slots consistently. Only built-in expressions are used.
+item's slots consistently. Windows that are nearly all slots are joined by their words instead.
+Only built-in expressions are used.
 """
 
 from collections.abc import Sequence
@@ -23,9 +24,10 @@ class LeakSettings:
     """When a document counts as leaking a benchmark item.
 
     Windows have `window` tokens; a shorter item is one window. A window with fewer than
-    `min_plain_words` words outside slots says too little and is not looked for. An alignment
-    needs `min_consistency` of its slots to be consistent. The alignments with an item must
-    together cover `min_tokens` of its tokens, or `min_share` of them if that is less.
+    `min_plain_words` words outside slots says too little as a template, and is looked for word by
+    word, in any case. An alignment needs `min_consistency` of its slots to be consistent. The
+    alignments with an item must together cover `min_tokens` of its tokens, or `min_share` of them
+    if that is less.
     The benchmark's windows have a fixed size each, and are broadcast if there are at most
     `max_broadcast_windows`; beyond that, both sides are shuffled.
     """
@@ -45,8 +47,10 @@ def _tokens(texts: DataFrame, *keys: str) -> DataFrame:
     return parsed.select("*", F.posexplode_outer("template").alias("place", "token"))
 
 
-def _window_hash(width: int) -> Column:
-    return F.xxhash64(*(F.get("template", F.col("place") + step) for step in range(width)))
+def _window_hash(width: int, literal: bool) -> Column:
+    array = "words" if literal else "template"
+    tokens = (F.get(array, F.col("place") + step) for step in range(width))
+    return F.xxhash64(F.lit(literal), *tokens)
 
 
 def _window_of(array: str, settings: LeakSettings) -> Column:
@@ -73,9 +77,12 @@ def _benchmark_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFram
     return (
         _tokens(spellings, "item", "spelling")
         .where(F.col("place") <= F.greatest(length - settings.window, F.lit(0)))
-        .where(plain_words >= settings.min_plain_words)
+        .withColumn("literal", plain_words < settings.min_plain_words)
         .select(
-            _window_hash(settings.window).alias("window"),
+            F.when(F.col("literal"), _window_hash(settings.window, literal=True))
+            .otherwise(_window_hash(settings.window, literal=False))
+            .alias("window"),
+            "literal",
             "item",
             "spelling",
             length.alias("item_tokens"),
@@ -85,9 +92,12 @@ def _benchmark_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFram
     )
 
 
-def _document_windows(docs: DataFrame, widths: Sequence[int], settings: LeakSettings) -> DataFrame:
+def _document_windows(
+    docs: DataFrame, kinds: Sequence[tuple[int, bool]], settings: LeakSettings
+) -> DataFrame:
+    """At each place, one window of each kind: a width, and whether it is taken literally."""
     tokens = _tokens(docs.select(row_key(), whole_text().alias("text")), "row")
-    hashes = F.explode(F.array(*(_window_hash(width) for width in widths)))
+    hashes = F.explode(F.array(*(_window_hash(width, literal) for width, literal in kinds)))
     return tokens.withColumn("window", hashes).select(
         "row", "place", "window", _window_of("words", settings).alias("found")
     )
@@ -133,11 +143,11 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     sought = materialize(_benchmark_windows(benchmark, settings))
-    windows_by_width = dict(sought.groupBy(F.size("expected")).count().collect())
-    if sum(windows_by_width.values()) <= settings.max_broadcast_windows:
+    counts = sought.groupBy(F.size("expected"), "literal").count().collect()
+    if sum(count for _, _, count in counts) <= settings.max_broadcast_windows:
         sought = F.broadcast(sought)
-    widths = sorted(windows_by_width) or [settings.window]
-    matches = _document_windows(docs, widths, settings).join(sought, "window")
+    kinds = sorted((width, literal) for width, literal, _ in counts) or [(settings.window, False)]
+    matches = _document_windows(docs, kinds, settings).join(sought, "window")
 
     slots = F.filter("tokens", lambda token: token["slot"].isNotNull())
     needed = F.least(F.lit(settings.min_tokens), F.col("item_tokens") * settings.min_share)

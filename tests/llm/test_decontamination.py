@@ -65,10 +65,28 @@ def test_how_much_of_an_item_it_takes(spark):
     assert by_id(find_leaks(docs, benchmark(spark, (1, PASSAGE))), "matched_tokens") == [0, 13, 20]
 
 
-def test_short_items_match_whole_unless_they_are_nearly_all_slots(spark):
+def test_short_items_match_whole(spark):
     items = benchmark(spark, (1, "What is the capital of Peru?"), (2, "Add 3 and 4"))
     texts = ["So, what is the capital of Chad, then?", "What is the capital city?", "Add 3 and 4"]
-    assert by_id(find_leaks(numbered(spark, texts), items), "item_ids") == [[1], [], []]
+    assert by_id(find_leaks(numbered(spark, texts), items), "item_ids") == [[1], [], [2]]
+
+
+@pytest.mark.parametrize("max_broadcast_windows", [0, 1000])
+def test_copies_of_items_that_are_nearly_all_slots_are_covered_in_full(
+    spark, max_broadcast_windows
+):
+    questions = [
+        "Find the median of 12, 7, 45, 3, 88, 19, 64, 5, 23, 91, 38, 2",
+        "What is 17 * 23 + 5?",
+        "Who wrote Hamlet?",
+    ]
+    others = [" ".join(map(str, range(20))), "What is 1, 2, 3?", "Who wrote Emma?"]
+    docs = numbered(spark, map(embedded, [*questions, *map(str.upper, questions), *others]))
+    settings = LeakSettings(max_broadcast_windows=max_broadcast_windows)
+    found = sorted(find_leaks(docs, benchmark(spark, *enumerate(questions)), settings).collect())
+    assert [row.matched_tokens for row in found] == [16, 5, 3] * 2 + [0] * 3
+    assert [row.item_ids for row in found] == [[0], [1], [2]] * 2 + [[]] * 3
+    assert not any(row.reparameterised for row in found)
 
 
 def test_odd_rows(spark):
