@@ -7,12 +7,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from playlens.llm.arrays import as_lists, mix, offsets_of, ranges
+from playlens.llm.arrays import as_lists, mix, offsets_of
 
 BITMAP_LONGS = 4
 RANK_BITS = 6
 LAST_RANK = 2**RANK_BITS - 1
-SHORT_LINE_WORDS = 32
 
 
 def word_bitmaps(words: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -54,25 +53,6 @@ def key_phrases(
     return ranks <= np.repeat(last, lengths)
 
 
-def word_blocks(words: np.ndarray, lengths: np.ndarray, edits: np.ndarray) -> pa.ListArray:
-    """For each short line, the hashes of what is left without each stretch of `edits` words.
-
-    One word of a short line sways too many bits for a block of its fingerprint to survive a typo.
-    A typo lies in just one stretch, though, so one of these hashes always does. Lines that share
-    one are within their edits of each other, so a crowd of them needs no comparing in pairs.
-    """
-    offsets = offsets_of(lengths)
-    places = ranges(np.zeros_like(lengths), lengths).view(np.uint64)
-    sums = offsets_of(mix(words + places).view(np.int64))
-    is_short = (edits > 0) & (lengths <= SHORT_LINE_WORDS)
-    stretches = np.where(is_short, -(-lengths // np.maximum(edits, 1)), 0)
-    line = np.repeat(np.arange(len(lengths)), stretches)
-    start = offsets[line] + ranges(np.zeros_like(stretches), stretches) * edits[line]
-    end = np.minimum(start + edits[line], offsets[line + 1])
-    rest = sums[start] - sums[offsets[line]] + sums[offsets[line + 1]] - sums[end]
-    return as_lists(offsets_of(stretches), rest)
-
-
 def within_edits(first: Sequence[str], second: Sequence[str], allowed: int) -> bool:
     """Whether at most `allowed` insertions, deletions and replacements make one of the other.
 

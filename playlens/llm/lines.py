@@ -144,15 +144,16 @@ def _shared_in_shard(packed: pa.Table) -> pa.Table:
     order = order[distinct]
     _, sizes = count_sorted(buckets[order])
     sizes = np.repeat(sizes, sizes)
-    members = pa.table({"bucket": buckets[order], "node": nodes[order], "size": sizes})
-    return members.filter(sizes > 1)
+    buckets = buckets[order].astype(np.int64) + (packed["shard"][0].as_py() << 32)
+    return pa.table({"bucket": buckets, "node": nodes[order], "size": sizes}).filter(sizes > 1)
 
 
 def _long_phrase_buckets(texts: DataFrame, shards: int, settings: LineSettings) -> DataFrame:
     """Each `node` of each `bucket` whose `size` is above one; any two similar lines share one.
 
     Phrases of many letters rank first, as they tend to be rare. There is a key for about every
-    other word, so keys travel in arrays, one per batch and shard, rather than in rows.
+    other word, so keys travel in arrays, one per batch and shard, rather than in rows. Within a
+    shard they keep 32 bits; a collision only adds a candidate.
     """
     fold = settings.folding()
 
@@ -176,14 +177,14 @@ def _long_phrase_buckets(texts: DataFrame, shards: int, settings: LineSettings)
             yield pa.record_batch(
                 {
                     "shard": numbers.astype(np.int64),
-                    "buckets": as_lists(offsets_of(sizes), buckets[order]),
+                    "buckets": as_lists(offsets_of(sizes), np.int32(buckets[order] >> 32)),
                     "nodes": as_lists(offsets_of(sizes), nodes[order]),
                 }
             )
 
     return (
         texts.select("text")
-        .mapInArrow(pack, "shard bigint, buckets array<bigint>, nodes array<bigint>")
+        .mapInArrow(pack, "shard bigint, buckets array<int>, nodes array<bigint>")
         .groupBy("shard")
         .applyInArrow(_shared_in_shard, "bucket bigint, node bigint, size bigint")
     )
@@ -213,21 +214,25 @@ def _rare_phrase_buckets(crowd: DataFrame, settings: LineSettings, store: Store)
         for batch in batches:
             for width in batch["width"].unique().to_pylist():
                 rows = batch.filter(pc.equal(batch["width"], width))
-                lengths = rows["phrases"].value_lengths().to_numpy().astype(np.int64)
-                _, phrases, counts = map(np.asarray, rows["phrases"].flatten().flatten())
-                ranks = np.frexp(np.square(counts, dtype=np.float64))[1]
-                is_key = key_phrases(ranks, lengths, settings.most_edits(lengths), width)
-                nodes, shared = np.repeat(rows["node"].to_numpy(), lengths), is_key & (counts > 1)
-                yield pa.record_batch({"bucket": phrases[shared], "node": nodes[shared]})
+                lengths = rows["words"].to_numpy().astype(np.int64)
+                owners = rows["phrases"].value_parent_indices().to_numpy()
+                places, phrases, counts = map(np.asarray, rows["phrases"].flatten().flatten())
+                places = offsets_of(lengths)[owners] + places
+                # The phrases that are not listed occur once: they rank first, and join nothing.
+                ranks = np.zeros(lengths.sum(), np.uint8)
+                ranks[places] = np.frexp(np.square(counts, dtype=np.float64))[1]
+                is_key = key_phrases(ranks, lengths, settings.most_edits(lengths), width)[places]
+                nodes = rows["node"].to_numpy()[owners]
+                yield pa.record_batch({"bucket": phrases[is_key], "node": nodes[is_key]})
 
     listed = store(crowd.mapInArrow(all_phrases, "node bigint, width int, phrases array<bigint>"))
-    phrases = listed.select("node", "width", F.posexplode("phrases").alias("place", "phrase"))
+    placed = F.posexplode("phrases").alias("place", "phrase")
+    phrases = listed.withColumn("words", F.size("phrases")).select("node", "width", "words", placed)
     repeated = store(phrases.groupBy("phrase").count().where(F.col("count") > 1))
-    counted = F.struct("place", "phrase", F.coalesce("count", F.lit(1)).alias("count"))
-    return (
-        phrases.join(repeated, "phrase", "left")
-        .groupBy("node", "width")
-        .agg(F.sort_array(F.collect_list(counted)).alias("phrases"))
+    return store(
+        phrases.join(repeated, "phrase")
+        .groupBy("node", "width", "words")
+        .agg(F.collect_list(F.struct("place", "phrase", "count")).alias("phrases"))
         .mapInArrow(keys, "bucket bigint, node bigint")
     )
 

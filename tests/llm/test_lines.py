@@ -88,6 +88,26 @@ def test_a_typo_anywhere_in_a_short_line_is_found_if_the_rest_is_enough(spark):
     assert by_id(remove_repeated_lines(docs), "removed_lines") == [[], list(range(4, len(cases)))]
 
 
+def test_insertions_deletions_and_separated_edits_are_found_at_any_length(spark):
+    pairs = []
+    for length in (4, 5, 6, 8, 10, 17, 32, 33, 48):
+        for at in range(length + 1):
+            line, other = words(length, len(pairs)), words(length + 1, len(pairs) + 1)
+            pairs.append((line, [*line[:at], "extra", *line[at:]]))
+            pairs.append((other, [*other[:at], *other[at + 1 :]]))
+        for first in range(4):
+            line, other = words(length, len(pairs)), words(length + 1, len(pairs) + 1)
+            padded, replaced = list(line), list(other)
+            for step in range(length // 4):
+                padded.insert(first + 5 * step, "extra")
+            for step in range(len(other) // 5):
+                replaced[first + 5 * step] = "typo"
+            pairs += [(line, padded), (other, replaced)]
+    docs = numbered(spark, ["\n".join(map(" ".join, text)) for text in zip(*pairs)])
+    first, second = by_id(remove_repeated_lines(docs), "removed_lines")
+    assert (len(first), len(second)) == (0, len(pairs))
+
+
 def test_normalisation_and_what_always_stays(spark):
     texts = ["Page 12 of 30\n\n---\nÜber uns\nüber  UNS!", "page 47 of 99.\r\n\n---\nown line\n"]
     found = remove_repeated_lines(numbered(spark, texts))
