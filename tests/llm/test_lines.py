@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playlens.llm.line_similarity import within_edits
+from playlens.llm import lines as line_removal
+from playlens.llm.arrays import mix
+from playlens.llm.line_similarity import segment_keys, within_edits
 from playlens.llm.lines import LineSettings, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import (
     by_id,
@@ -73,6 +76,50 @@ def test_scattered_edits_are_found_down_to_the_threshold_and_no_further(spark):
     assert by_id(remove_repeated_lines(docs), "removed_lines") == [[], alike]
 
 
+@pytest.mark.parametrize("min_percent", [30, 50, 75, 80, 90])
+def test_a_line_holds_a_segment_of_every_longer_line_that_is_similar(min_percent):
+    dice, chosen = random.Random(2), LineSettings(min_percent)
+    for length in [*range(10 if min_percent > 80 else 5, 70)] * 20:
+        line = list(range(1, length + 1))
+        other = list(line)
+        for word in range(100, 100 + chosen.allowed_edits(length)):
+            at = dice.randrange(len(other))
+            changes = [[], [word], [word, other[at]]]
+            other[at : at + 1] = dice.choice(changes[: 2 + (len(other) < length)])
+        lengths = np.array([length, len(other)])
+        longest = lengths + chosen.most_edits(lengths)
+        edits = chosen.allowed_edits(np.arange(longest.max() + 1))
+        found = segment_keys(mix(np.array(line + other, np.uint64)), lengths, longest, edits)
+        owners, keys, is_own = map(np.concatenate, zip(*found))
+        assert set(keys[(owners == 0) & is_own]) & set(keys[owners == 1])
+
+
+def compared_lines(spark, monkeypatch, texts):
+    """The removed lines, and how many places in buckets were taken by lines to be compared."""
+    connected_groups, places = line_removal.connected_groups, []
+
+    def counted(members, *others):
+        places.append(members.count())
+        return connected_groups(members, *others)
+
+    monkeypatch.setattr(line_removal, "connected_groups", counted)
+    return by_id(remove_repeated_lines(numbered(spark, texts)), "removed_lines"), sum(places)
+
+
+def test_lines_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    passage = prose(40, seed=0)
+    texts = [f"{prose(25, seed)} {passage}" for seed in range(1, 401)]
+    removed, places = compared_lines(spark, monkeypatch, [*texts, f"{texts[0]} more"])
+    assert removed == [[]] * 400 + [[0]]
+    assert places < 20
+
+
+def test_buckets_too_large_to_screen_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_removal, "MAX_SCREENED_LINES", 2)
+    texts = [f"{prose(own, seed=own)} {prose(40, seed=0)}" for own in (8, 25, 9, 30, 10)]
+    assert compared_lines(spark, monkeypatch, texts)[0] == [[], [], [0], [], [0]]
+
+
 def test_nearly_all_long_lines_with_a_typo_are_found(spark):
     lines = [prose(50, seed) for seed in range(200)]
     docs = numbered(spark, ["\n".join(lines), "\n".join(f"x{line}" for line in lines)])
