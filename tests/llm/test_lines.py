@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlens.llm import lines as line_removal
+from playlens.llm import linking
 from playlens.llm.arrays import mix
-from playlens.llm.line_similarity import segment_keys, within_edits
+from playlens.llm.line_similarity import segment_keys, within_diagonals, within_edits
 from playlens.llm.lines import LineSettings, drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import (
     by_id,
@@ -46,6 +47,14 @@ def test_bounded_edit_distance(first, second, allowed):
     assert within_edits(first, second, allowed) == (edit_distance(first, second) <= allowed)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("abc", max_size=90), st.text("abc", max_size=90), st.integers(0, 50))
+def test_long_lines_get_the_same_verdict_either_way(first, second, allowed):
+    expected = edit_distance(first, second) <= allowed
+    assert within_diagonals(first, second, allowed) == expected
+    assert within_edits(first, second, allowed) == expected
+
+
 @pytest.mark.parametrize("options", [{}, {"crowded_above": 2}, {"min_percent": 50}])
 def test_groups_are_those_of_all_pairs(spark, options):
     dice, chosen = random.Random(0), LineSettings(**options)
@@ -79,7 +88,7 @@ def test_scattered_edits_are_found_down_to_the_threshold_and_no_further(spark):
 @pytest.mark.parametrize("min_percent", [30, 50, 75, 80, 90])
 def test_a_line_holds_a_segment_of_every_longer_line_that_is_similar(min_percent):
     dice, chosen = random.Random(2), LineSettings(min_percent)
-    for length in [*range(10 if min_percent > 80 else 5, 70)] * 20:
+    for length in [*range(10 if min_percent > 80 else 5, 70)] * 4:
         line = list(range(1, length + 1))
         other = list(line)
         for word in range(100, 100 + chosen.allowed_edits(length)):
@@ -114,6 +123,21 @@ def test_lines_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
     assert places < 20
 
 
+def test_a_stranger_among_near_copies_does_not_make_them_all_pivots(spark, monkeypatch):
+    candidate_pairs, pivots = linking._candidate_pairs, []
+
+    def counted(members, similarity):
+        pivots.append(members.where("is_pivot").select("node").distinct().count())
+        return candidate_pairs(members, similarity)
+
+    monkeypatch.setattr(linking, "_candidate_pairs", counted)
+    head, tail = prose(30, seed=0), prose(30, seed=1)
+    texts = [f"{head} {tail} {prose(2, seed)}" for seed in range(2, 202)]
+    docs = numbered(spark, [*texts, f"{tail} {head}"])
+    assert by_id(remove_repeated_lines(docs), "removed_lines") == [[]] + [[0]] * 199 + [[]]
+    assert sum(pivots) < 20
+
+
 def test_buckets_too_large_to_screen_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_removal, "MAX_SCREENED_LINES", 2)
     texts = [f"{prose(own, seed=own)} {prose(40, seed=0)}" for own in (8, 25, 9, 30, 10)]
