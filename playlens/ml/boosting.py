@@ -7,7 +7,7 @@ that all earlier trees leave.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -93,7 +93,7 @@ class Fit:
 def fit_all(examples: Examples, problems: Sequence[Problem], seed: int) -> list[Fit]:
     """Fit every problem on the examples. Those that differ only in `trees` share one ensemble."""
     label = position_in(LABELS, CATEGORY).alias("label")
-    rows, edges = examples.frame.select("block", label, *examples.features), _bin_edges(examples)
+    rows, edges = examples.frame.select("block", label, *examples.features), bin_edges(examples)
     by_length = sorted(problems, key=lambda problem: problem.trees)
     longest = {replace(problem, trees=1): problem for problem in by_length}
     growers = {key: _Grower(examples, problem, edges, seed) for key, problem in longest.items()}
@@ -107,10 +107,10 @@ def fit_all(examples: Examples, problems: Sequence[Problem], seed: int) -> list[
     return [Fit(ensemble, matrix) for (_, ensemble), matrix in zip(checks, matrices)]
 
 
-def _bin_edges(examples: Examples) -> np.ndarray:
+def bin_edges(examples: Examples, blocks: Collection[int] | None = None) -> np.ndarray:
     """For each feature, edges midway between evenly spaced quantiles, padded with infinity."""
     fractions = F.expr(f"array({', '.join(map(str, np.linspace(0, 1, 4 * BINS + 1)))})")
-    values = examples.frame.unpivot([], list(examples.features), "feature", "value")
+    values = examples.rows(blocks).unpivot([], list(examples.features), "feature", "value")
     sketches = values.groupBy("feature").agg(F.percentile_approx("value", fractions, 16 * BINS))
     edges = np.full((len(examples.features), BINS - 1), np.inf)
     for feature, quantiles in sketches.collect():

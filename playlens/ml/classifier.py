@@ -133,6 +133,10 @@ class Classifier(ABC):
     def _with_chances(self, frame: DataFrame) -> DataFrame:
         """Add the array `CHANCES`, with the probability of each class of the card."""
 
+    @property
+    def _class_codes(self) -> list[int]:
+        return [LABELS.index(label) for label in self.card.classes]
+
     def _importances(self) -> Sequence[float]:
         return ()
 

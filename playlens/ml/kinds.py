@@ -2,8 +2,9 @@
 
 import io
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 from itertools import islice, product
 from typing import Any, ClassVar
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from playlens.evaluation.pairs import judge_by_column
 from playlens.evaluation.quality import confusion_matrices
 from playlens.functions.numeric import total
-from playlens.ml import boosting, logistic
+from playlens.ml import boosting, forest, logistic
 from playlens.ml.classifier import CHANCES, Classifier, Matrix, ModelCard, Validation
 from playlens.ml.examples import Examples
 from playlens.ml.features import position_in
@@ -29,6 +30,7 @@ from playlens.session import map_concurrently
 from playlens.sources.files import Location
 
 DEEPEST_TREE = 30
+TREES_PER_FILE = 10
 NETWORK_TOLERANCE = 1e-4
 
 
@@ -85,46 +87,79 @@ class _MllibClassifier(Classifier):
         return cls.model_type.read().session(folder.spark).load((folder / "model").path)
 
 
-class _ForestModel(classification.RandomForestClassificationModel):
-    """Wraps its trees only when asked; the base class spends 90 JVM calls on each at once."""
+def _chances_column(
+    chances: Callable[[list[np.ndarray]], np.ndarray], features: Iterable[Column | str]
+) -> Column:
+    """The array of class probabilities, from a function that gives them by row and class."""
 
-    @property
-    def trees(self) -> list[classification.DecisionTreeClassificationModel]:
-        return super().trees
+    @F.arrow_udf("array<double>")
+    def listed(*columns: pa.Array) -> pa.Array:
+        by_row = chances([column.to_numpy(zero_copy_only=False) for column in columns])
+        offsets = np.arange(0, by_row.size + 1, by_row.shape[1])
+        return pa.ListArray.from_arrays(offsets, by_row.ravel())
 
+    return listed(*features)
 
-class _ForestEstimator(classification.RandomForestClassifier):
-    def _create_model(self, java_model: Any) -> _ForestModel:
-        return _ForestModel(java_model)
 
-
-class RandomForest(_MllibClassifier):
+class RandomForest(Classifier):
     """Settings: `trees`, `depth`, `leaf_size` and `balanced`."""
 
     name = "random_forest"
     folds = EXPANDING_WINDOW
     standardized = False
-    model_type = classification.RandomForestClassificationModel
+
+    @classmethod
+    def cross_validate(
+        cls, examples: Examples, candidates: Sequence[Candidate], seed: int, *, refit: bool = False
+    ) -> list[Validation]:
+        """Candidates take turns, so that only the forests of one are held at a time."""
+        spark, folds = examples.frame.sparkSession, examples.scheme.fit_blocks
+
+        def check(settings: Candidate, fold: int) -> Matrix:
+            model = cls.fit(examples, settings, seed, folds[fold])
+            judged = judge_by_column(model.predict(examples.rows([fold])), CATEGORY)
+            return confusion_matrices(judged, []).first()[0]
+
+        checks = (partial(check, settings) for settings in candidates)
+        return [Validation(map_concurrently(spark, on_fold, folds)) for on_fold in checks]
 
     @classmethod
     def _fit(cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard) -> Any:
-        settings = card.settings
-        weights = examples.class_weights(blocks, settings.get("balanced", False))
-        weight = F.lit(list(weights.values()))[F.col("label").cast("int")]
-        forest = _ForestEstimator(
-            numTrees=settings["trees"],
-            maxDepth=settings["depth"] or DEEPEST_TREE,
-            minInstancesPerNode=settings.get("leaf_size", 1),
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=card.seed,
-            **cls.columns,
-        )
-        vectors = cls._labelled_vectors(examples, blocks, card)
-        return forest.fit(vectors.withColumn("weight", weight))
+        settings = {**card.settings, "depth": card.settings["depth"] or DEEPEST_TREE}
+        return forest.fit(examples, forest.Problem(**settings, fit_blocks=blocks), card.seed)
+
+    def _with_chances(self, frame: DataFrame) -> DataFrame:
+        votes_of, codes = forest.shared_votes(frame.sparkSession, self.fitted), self._class_codes
+
+        def chances(columns: list[np.ndarray]) -> np.ndarray:
+            # Trees whose sample is empty cast no vote; if all are, the classes are equally likely.
+            votes = votes_of(columns)[:, codes]
+            votes[~votes.any(axis=1)] = 1
+            return votes / votes.sum(axis=1, keepdims=True)
+
+        return frame.withColumn(CHANCES, _chances_column(chances, self.card.features))
 
     def _importances(self) -> Sequence[float]:
-        return self.fitted.featureImportances.toArray()
+        return self.fitted.importances
+
+    def _save_fitted(self, folder: Location) -> None:
+        trees = [np.frombuffer(tree.packed(), np.uint8) for tree in self.fitted.trees]
+        for part, first in enumerate(range(0, len(trees), TREES_PER_FILE)):
+            archive = io.BytesIO()
+            np.savez(archive, *trees[first : first + TREES_PER_FILE])
+            (folder / f"trees-{part}.npz").write_bytes(archive.getvalue())
+        archive = io.BytesIO()
+        np.savez(archive, edges=self.fitted.edges, parts=part + 1)
+        (folder / "forest.npz").write_bytes(archive.getvalue())
+
+    @classmethod
+    def _load_fitted(cls, folder: Location) -> Any:
+        def read(name: str) -> Mapping[str, np.ndarray]:
+            return np.load(io.BytesIO((folder / f"{name}.npz").read_bytes()))
+
+        index = read("forest")
+        packed = (tree for part in range(index["parts"]) for tree in read(f"trees-{part}").values())
+        return forest.Forest(index["edges"], [*map(forest.Tree.unpack, packed)])
 
 
 class NeuralNet(_MllibClassifier):
@@ -184,10 +219,6 @@ class _SharedPassClassifier(Classifier):
     ) -> list[tuple[Any, Matrix]]:
         """The fitted part, which covers all three labels, and the check matrix of each problem."""
 
-    @property
-    def _class_codes(self) -> list[int]:
-        return [LABELS.index(label) for label in self.card.classes]
-
 
 class BoostedTrees(_SharedPassClassifier):
     """Settings: `trees`, `depth`, `learning_rate`, `row_share` and `feature_share`."""
@@ -206,13 +237,10 @@ class BoostedTrees(_SharedPassClassifier):
     def _with_chances(self, frame: DataFrame) -> DataFrame:
         ensemble, codes = self.fitted, self._class_codes
 
-        @F.arrow_udf("array<double>")
-        def chances(*features: pa.Array) -> pa.Array:
-            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
-            by_row = softmax(ensemble.margins(columns)[codes]).T.ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, len(codes)), by_row)
+        def chances(columns: list[np.ndarray]) -> np.ndarray:
+            return softmax(ensemble.margins(columns)[codes]).T
 
-        return frame.withColumn(CHANCES, chances(*self.card.features))
+        return frame.withColumn(CHANCES, _chances_column(chances, self.card.features))
 
     def _importances(self) -> Sequence[float]:
         gains = self.fitted.gains
