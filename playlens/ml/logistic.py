@@ -27,6 +27,7 @@ TOLERANCE = 1e-5
 _CLASSES = len(LABELS)
 _ABSENT_CLASS_INTERCEPT = -1e9
 _DAMPING = 1e-10
+_ROUNDING = 1e-14
 _SUFFICIENT_DECREASE = 1e-4
 _SHORTENED_STEP_RANGE = (0.001, 0.95)
 
@@ -177,7 +178,8 @@ class _NewtonSearch:
             self._shorten_step(objective, slope + self._l1 * np.sign(point))
             return
         self.best = Fit(self.trial, objective, matrix)
-        target = _minimize(hessian + np.diag(self._l2 + _DAMPING), slope, point, self._l1)
+        damping = _damping(hessian, point, objective)
+        target = _minimize(hessian + np.diag(self._l2 + damping), slope, point, self._l1)
         self._promised = slope @ (point - target) + self._l1 @ (np.abs(point) - np.abs(target))
         self.trial = target.reshape(self.trial.shape)
         self.trial[self._present, -1] -= self.trial[self._present, -1].mean()
@@ -198,6 +200,17 @@ class _NewtonSearch:
         self.finished = self._promised <= TOLERANCE**2 * self.best.objective
 
 
+def _damping(hessian: np.ndarray, point: np.ndarray, objective: float) -> np.ndarray:
+    """What keeps the Hessian invertible, without outweighing its flattest direction.
+
+    Where labels are separable, the coefficients grow with the number of rows, and the curvature
+    along them falls to about the objective over their square. More damping than that would shrink
+    the steps to a crawl.
+    """
+    flattest = objective / (point @ point) if objective and point.any() else np.inf
+    return np.maximum(min(_DAMPING, flattest / 100), _ROUNDING * hessian.diagonal())
+
+
 def _minimize(
     hessian: np.ndarray, slope: np.ndarray, start: np.ndarray, l1: np.ndarray
 ) -> np.ndarray:

@@ -143,6 +143,19 @@ def test_a_far_outlier_does_not_stop_the_search_short(spark):
     assert objective(fit.coefficients) <= min(map(objective, fit.coefficients + nudges)) * 1.0001
 
 
+def test_separable_labels_converge_under_the_faint_penalty_of_a_large_table(spark):
+    # Made-up tracks. Per row, the penalty is that of inverse strength 100 on ten million tracks.
+    x = np.random.default_rng(6).normal(size=(20_000, 2))
+    labels = np.digitize(x.sum(axis=1), [-1, 1])
+    rows = zip(map(str, range(len(x))), np.take(LABELS, labels).tolist(), *x.T)
+    schema = {TRACK: "string", CATEGORY: "string", "one": "double", "other": "double"}
+    tracks = small_frame(spark, rows, schema)
+    data = TrainingData(tracks, ["one", "other"], Scaling.identity(["one", "other"]))
+    [fit] = logistic.fit_all(data.examples(tracks=tracks), [logistic.Problem(50_000.0, "l1")])
+    logits = np.column_stack([x, np.ones(len(x))]) @ fit.coefficients.T
+    assert (logits.argmax(axis=1) == labels).all()
+
+
 def test_a_model_that_has_not_converged_is_refused(training_data, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_PASSES", 2)
     with pytest.raises(RuntimeError, match="not converged"):
