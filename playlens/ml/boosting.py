@@ -3,7 +3,8 @@
 MLlib boosts two classes only, and makes a pass for each level of each tree of each class, fold and
 candidate. Here a pass sums the gradient histograms of one level for all classes and fits at once,
 so a search takes as many passes as its longest fit. Every split and leaf comes from the gradients
-that all earlier trees leave.
+that all earlier trees leave. Splits are chosen where the histograms are summed, so that only they
+reach the driver.
 """
 
 import zlib
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playlens.ml.examples import Examples
 from playlens.ml.features import position_in
-from playlens.ml.passes import add_up, in_chunks
+from playlens.ml.passes import add_up, add_up_parts, in_chunks
 from playlens.ml.trees import BINS, Trees, level_nodes, softmax, to_bins
 from playlens.schemas import CATEGORY, LABELS
 from playlens.sources.scratch import cached, materialize
@@ -156,6 +157,7 @@ class _Request:
     """What one fit asks of a pass: the histograms of a `level` of the trees that are `growing`.
 
     `unstored` are the finished trees that the stored margins lack, and `draw` seeds the row sample.
+    `usable` flags the features that each growing tree may split on.
     """
 
     problem: Problem
@@ -163,6 +165,7 @@ class _Request:
     growing: Trees
     level: int
     draw: tuple[int, int]
+    usable: np.ndarray
 
     def covers(self, chunk: _Chunk) -> bool:
         blocks = self.problem.fit_blocks
@@ -184,6 +187,21 @@ class _Request:
         for cells, bins in zip(histograms.reshape(len(chunk.bins), -1), chunk.bins):
             np.add.at(cells, (first_bin + bins).ravel(), slopes.ravel())
 
+    def best_splits(self, sums: np.ndarray) -> np.ndarray:
+        """The split of each node that lowers the loss most, by its second-order estimate.
+
+        By class and node: its feature and bin as one number, its gain, and the steps of its sides.
+        """
+        by_feature = sums.reshape(-1, _CLASSES, 2**self.level, BINS)
+        below = by_feature.transpose(1, 2, 0, 3).cumsum(axis=-1)
+        sides = np.stack([below, below[..., -1:] - below]).reshape(2, _CLASSES, 2**self.level, -1)
+        allowed = self.usable[0].repeat(BINS, axis=-1)[:, None]
+        allowed = allowed & (sides.imag.min(axis=0) >= MIN_LEAF_CURVATURE)
+        gains = np.where(allowed, _gain(sides).sum(axis=0) - _gain(sides.sum(axis=0)), 0.0)
+        best = np.where(gains.max(axis=-1) > 0, gains.argmax(axis=-1), BINS - 1)
+        steps = _newton_step(np.take_along_axis(sides, best[None, ..., None], -1)[..., 0])
+        return np.stack([best, gains.max(axis=-1), *steps])
+
 
 class _Grower:
     """The progress of one problem. Each pass splits one level of the trees of one step."""
@@ -205,29 +223,19 @@ class _Grower:
     def request(self, pass_no: int, stored_at: int) -> _Request:
         (step, level), trees = divmod(pass_no, self.problem.depth), self.ensemble.trees
         unstored = trees[stored_at // self.problem.depth : step]
-        return _Request(self.problem, unstored, trees[step : step + 1], level, (self._seed, step))
+        growing, usable = trees[step : step + 1], self._usable[step : step + 1]
+        return _Request(self.problem, unstored, growing, level, (self._seed, step), usable)
 
-    def advance(self, pass_no: int, histograms: np.ndarray) -> None:
+    def advance(self, pass_no: int, splits: np.ndarray) -> None:
         step, level = divmod(pass_no, self.problem.depth)
-        by_feature = histograms.reshape(-1, _CLASSES, 2**level, BINS)
-        self._split(step, level, by_feature.transpose(1, 2, 0, 3))
-
-    def _split(self, step: int, level: int, histograms: np.ndarray) -> None:
-        """Give each node the split that lowers the loss most, by its second-order estimate."""
-        below = histograms.cumsum(axis=-1)
-        sides = np.stack([below, below[..., -1:] - below]).reshape(2, _CLASSES, 2**level, -1)
-        allowed = self._usable[step].repeat(BINS, axis=-1)[:, None]
-        allowed = allowed & (sides.imag.min(axis=0) >= MIN_LEAF_CURVATURE)
-        gains = np.where(allowed, _gain(sides).sum(axis=0) - _gain(sides.sum(axis=0)), 0.0)
-        best = np.where(gains.max(axis=-1) > 0, gains.argmax(axis=-1), BINS - 1)
-
+        best, gains, left, right = splits.reshape(-1, _CLASSES, 2**level)
+        features, cuts = np.divmod(best.astype(int), BINS)
         trees, nodes = self.ensemble.trees, level_nodes(level)
-        trees.features[step, :, nodes], trees.cuts[step, :, nodes] = np.divmod(best, BINS)
-        np.add.at(self.ensemble.step_gains[step], best // BINS, gains.max(axis=-1))
+        trees.features[step, :, nodes], trees.cuts[step, :, nodes] = features, cuts
+        np.add.at(self.ensemble.step_gains[step], features, gains)
         if level == self.problem.depth - 1:
-            left, right = np.take_along_axis(sides, best[None, ..., None], -1)
             leaves = np.dstack([left, right]).reshape(_CLASSES, -1)
-            trees.leaf_values[step] += self.problem.learning_rate * _newton_step(leaves)
+            trees.leaf_values[step] += self.problem.learning_rate * leaves
 
 
 def _newton_step(sums: np.ndarray) -> np.ndarray:
@@ -263,8 +271,8 @@ def _grow(rows: DataFrame, partitions: int, edges: np.ndarray, growers: Sequence
                     for fit, grower in enumerate(growers)
                     if pass_no < grower.passes
                 }
-                for fit, sums in _one_pass(stored, partitions, len(edges), requests).items():
-                    growers[fit].advance(pass_no, sums)
+                for fit, splits in _one_pass(stored, partitions, len(edges), requests).items():
+                    growers[fit].advance(pass_no, splits)
         chunks = _brought_up_to_date(stored, [grower.request(end, start) for grower in growers])
 
 
@@ -292,21 +300,22 @@ def _brought_up_to_date(chunks: DataFrame, requests: Sequence[_Request]) -> Data
 def _one_pass(
     chunks: DataFrame, partitions: int, features: int, requests: Mapping[int, _Request]
 ) -> dict[int, np.ndarray]:
-    """The histograms that each fit asks for, flattened by feature, class, node and bin."""
-    ends = np.cumsum([features * _CLASSES * 2**asked.level * BINS for asked in requests.values()])
+    """The best splits of each fit, from histograms flattened by feature, class, node and bin."""
+    asked = list(requests.values())
+    sizes = [2 * features * _CLASSES * 2**request.level * BINS for request in asked]
 
-    def by_fit(sums: np.ndarray) -> dict[int, np.ndarray]:
-        return dict(zip(requests, np.split(sums, ends[:-1])))
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(ends[-1], complex)
+    def tally(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        sums = [np.zeros(size) for size in sizes]
         for chunk in _Chunk.unpack(batches):
-            for fit, histograms in by_fit(sums).items():
-                if requests[fit].covers(chunk):
-                    requests[fit].add_to(histograms, chunk, chunk.margins[fit])
-        return sums.view(float)
+            for (fit, request), histograms in zip(requests.items(), sums):
+                if request.covers(chunk):
+                    request.add_to(histograms.view(complex), chunk, chunk.margins[fit])
+        return sums
+
+    def choose(at: int, sums: np.ndarray) -> np.ndarray:
+        return asked[at].best_splits(sums.view(complex))
 
-    return by_fit(add_up(chunks, partitions, 2 * ends[-1], tally).view(complex))
+    return dict(zip(requests, add_up_parts(chunks, partitions, sizes, tally, choose)))
 
 
 def _check_matrices(

@@ -98,6 +98,21 @@ def test_every_leaf_is_a_newton_step_on_its_own_blocks(examples, arrays, monkeyp
     assert fits[1].check_matrix == expected.tolist()
 
 
+def test_histograms_of_many_partitions_stay_off_the_driver(examples, monkeypatch):
+    frame_type, fetched = type(examples.frame), []
+    to_arrow = frame_type.toArrow
+
+    def measured(frame):
+        table = to_arrow(frame)
+        fetched.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    spread = replace(examples, frame=examples.frame.repartition(8), partitions=8)
+    boosting.fit_all(spread, [boosting.Problem(1, 6, 0.3)], seed=1)
+    assert len(fetched) == 6 and sum(fetched) < 2_000_000
+
+
 def test_a_seed_fixes_the_draws_whatever_else_is_fitted(examples):
     problem = boosting.Problem(2, 2, 0.3, row_share=0.5, feature_share=0.5)
 
