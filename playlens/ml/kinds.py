@@ -6,85 +6,28 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 from itertools import islice, product
-from typing import Any, ClassVar
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.evaluation.pairs import judge_by_column
 from playlens.evaluation.quality import confusion_matrices
 from playlens.functions.numeric import total
-from playlens.ml import boosting, forest, logistic
+from playlens.ml import boosting, forest, logistic, network
 from playlens.ml.classifier import CHANCES, Classifier, Matrix, ModelCard, Validation
 from playlens.ml.examples import Examples
-from playlens.ml.features import position_in
 from playlens.ml.folds import EXPANDING_WINDOW, STRATIFIED
 from playlens.ml.grids import Candidate
 from playlens.ml.trees import Trees, softmax
-from playlens.schemas import CATEGORY, LABELS
+from playlens.schemas import CATEGORY
 from playlens.session import map_concurrently
 from playlens.sources.files import Location
 
 DEEPEST_TREE = 30
 TREES_PER_FILE = 10
-NETWORK_TOLERANCE = 1e-4
-
-
-class _MllibClassifier(Classifier):
-    """A kind that MLlib fits, one model at a time."""
-
-    model_type: ClassVar[type]
-    columns: ClassVar[dict[str, str]] = {
-        "featuresCol": "_vector",
-        "rawPredictionCol": "_margin",
-        "probabilityCol": "_probability",
-        "predictionCol": "_prediction",
-    }
-
-    @classmethod
-    def cross_validate(
-        cls, examples: Examples, candidates: Sequence[Candidate], seed: int, *, refit: bool = False
-    ) -> list[Validation]:
-        folds = examples.scheme.fit_blocks
-
-        def check(trial: tuple[Candidate, int]) -> Matrix:
-            settings, fold = trial
-            model = cls.fit(examples, settings, seed, folds[fold])
-            judged = judge_by_column(model.predict(examples.rows([fold])), CATEGORY)
-            return confusion_matrices(judged, []).first()[0]
-
-        spark = examples.frame.sparkSession
-        matrices = iter(map_concurrently(spark, check, product(candidates, folds)))
-        return [Validation(list(islice(matrices, len(folds)))) for _ in candidates]
-
-    @staticmethod
-    def _vector(card: ModelCard) -> Column:
-        scaled = ", ".join(map(card.scaling.sql, card.features))
-        return array_to_vector(F.expr(f"array({scaled})")).alias("_vector")
-
-    @classmethod
-    def _labelled_vectors(
-        cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard
-    ) -> DataFrame:
-        # Declaring the number of classes saves MLlib a pass to find it.
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-        label = position_in(card.classes, CATEGORY).cast("double").alias("label", metadata=metadata)
-        return examples.rows(blocks).select(cls._vector(card), label)
-
-    def _with_chances(self, frame: DataFrame) -> DataFrame:
-        scored = self.fitted.transform(frame.select("*", self._vector(self.card)))
-        return scored.select(*frame.columns, vector_to_array("_probability").alias(CHANCES))
-
-    def _save_fitted(self, folder: Location) -> None:
-        self.fitted.write().session(folder.spark).save((folder / "model").path)
-
-    @classmethod
-    def _load_fitted(cls, folder: Location) -> Any:
-        return cls.model_type.read().session(folder.spark).load((folder / "model").path)
 
 
 def _chances_column(
@@ -162,29 +105,6 @@ class RandomForest(Classifier):
         return forest.Forest(index["edges"], [*map(forest.Tree.unpack, packed)])
 
 
-class NeuralNet(_MllibClassifier):
-    """Settings: `hidden`, the sizes of the hidden layers, and `max_iterations`."""
-
-    name = "mlp"
-    folds = STRATIFIED
-    standardized = True
-    model_type = classification.MultilayerPerceptronClassificationModel
-
-    @classmethod
-    def _fit(cls, examples: Examples, blocks: tuple[int, ...] | None, card: ModelCard) -> Any:
-        network = classification.MultilayerPerceptronClassifier(
-            layers=[len(card.features), *card.settings["hidden"], len(card.classes)],
-            maxIter=card.settings["max_iterations"],
-            tol=NETWORK_TOLERANCE,
-            seed=card.seed,
-            **cls.columns,
-        )
-        return network.fit(cls._labelled_vectors(examples, blocks, card))
-
-    def importances(self) -> dict[str, float]:
-        return {}
-
-
 class _SharedPassClassifier(Classifier):
     """A kind whose solver fits all candidates on all folds in the same passes over the data."""
 
@@ -294,6 +214,42 @@ class LogisticRegression(_SharedPassClassifier):
         return np.array((folder / "coefficients.json").read_json())
 
 
+class NeuralNet(_SharedPassClassifier):
+    """Settings: `hidden`, the sizes of the hidden layers, and `max_iterations`."""
+
+    name = "mlp"
+    folds = STRATIFIED
+    standardized = True
+
+    @classmethod
+    def _solve(
+        cls, examples: Examples, problems: Sequence[Candidate], seed: int
+    ) -> list[tuple[Any, Matrix]]:
+        fits = network.fit_all(examples, [network.Problem(**given) for given in problems], seed)
+        return [(fit.network, fit.check_matrix) for fit in fits]
+
+    def _with_chances(self, frame: DataFrame) -> DataFrame:
+        fitted, codes = self.fitted, self._class_codes
+
+        def chances(columns: list[np.ndarray]) -> np.ndarray:
+            return softmax(fitted.margins(columns)[codes]).T
+
+        scaled = [F.expr(self.card.scaling.sql(name)) for name in self.card.features]
+        return frame.withColumn(CHANCES, _chances_column(chances, scaled))
+
+    def importances(self) -> dict[str, float]:
+        return {}
+
+    def _save_fitted(self, folder: Location) -> None:
+        stored = {"sizes": self.fitted.sizes, "weights": self.fitted.weights.tolist()}
+        (folder / "network.json").write_json(stored)
+
+    @classmethod
+    def _load_fitted(cls, folder: Location) -> Any:
+        stored = (folder / "network.json").read_json()
+        return network.Network(stored["sizes"], np.array(stored["weights"]))
+
+
 KINDS: dict[str, type[Classifier]] = {
     kind.name: kind for kind in (RandomForest, BoostedTrees, LogisticRegression, NeuralNet)
 }
