@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.ml.examples import Examples
+from playlens.ml.examples import MAX_PARTITION_ROWS, Examples
 from playlens.ml.features import position_in
-from playlens.ml.passes import add_up, add_up_parts, in_chunks
+from playlens.ml.passes import add_up, add_up_parts, in_chunks, in_fewer_partitions
 from playlens.ml.trees import BINS, Trees, level_nodes, softmax, to_bins
 from playlens.schemas import CATEGORY, LABELS
 from playlens.sources.scratch import cached, materialize
@@ -99,7 +99,7 @@ def fit_all(examples: Examples, problems: Sequence[Problem], seed: int) -> list[
     longest = {replace(problem, trees=1): problem for problem in by_length}
     growers = {key: _Grower(examples, problem, edges, seed) for key, problem in longest.items()}
     for team in _teams(growers.values()):
-        _grow(rows, examples.partitions, edges, team)
+        _grow(rows, examples, edges, team)
     checks = [
         (problem.check_block, growers[replace(problem, trees=1)].ensemble.first(problem.trees))
         for problem in problems
@@ -259,9 +259,19 @@ def _teams(growers: Iterable[_Grower]) -> list[list[_Grower]]:
     return teams
 
 
-def _grow(rows: DataFrame, partitions: int, edges: np.ndarray, growers: Sequence[_Grower]) -> None:
+def _tasks_per_pass(examples: Examples) -> int:
+    """One per core, unless that makes them large: each costs a start and a set of histograms."""
+    cores = examples.frame.sparkSession.sparkContext.defaultParallelism
+    needed = sum(examples.counts.values()) // (2 * MAX_PARTITION_ROWS)
+    return min(examples.partitions, max(cores, needed))
+
+
+def _grow(
+    rows: DataFrame, examples: Examples, edges: np.ndarray, growers: Sequence[_Grower]
+) -> None:
     passes = range(max(grower.passes for grower in growers))
-    chunks = _first_chunks(rows, edges, len(growers))
+    chunks, partitions = _first_chunks(rows, edges, len(growers)), _tasks_per_pass(examples)
+    chunks = in_fewer_partitions(chunks, examples.partitions, partitions)
     for start in passes[::PASSES_PER_CHECKPOINT]:
         end = start + PASSES_PER_CHECKPOINT
         with cached(materialize(chunks)) as stored:

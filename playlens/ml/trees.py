@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 
 BINS = 64
+# In so many levels from the root, testing all rows at every node beats looking up each row's node.
+NARROW_LEVELS = 5
 
 
 def to_bins(edges: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -42,10 +44,17 @@ class Trees:
     def places(self, bins: np.ndarray, step: int, level: int) -> np.ndarray:
         """By class and row: which node of a level the row reaches in the trees of one step."""
         classes, nodes = self.cuts[step].shape
+        reached = np.zeros((classes, bins.shape[1]), np.uint8)
+        for above in range(min(level, NARROW_LEVELS)):
+            own = step, slice(None), level_nodes(above)
+            goes_right = bins[self.features[own]] > self.cuts[own][..., None]
+            goes_right &= reached[:, None] == np.arange(2**above, dtype=np.uint8)[:, None]
+            reached += reached + goes_right.any(axis=1).view(np.uint8)
+
         rows, roots = np.arange(bins.shape[1]), nodes * np.arange(classes)[:, None]
         first_bins = self.features[step].astype(np.intp) * len(rows)
-        reached = np.zeros((classes, len(rows)), np.intp)
-        for above in range(level):
+        reached = reached.astype(np.intp)
+        for above in range(NARROW_LEVELS, level):
             node = reached + (roots + level_nodes(above).start)
             goes_right = bins.take(first_bins.take(node) + rows) > self.cuts[step].take(node)
             reached = 2 * reached + goes_right

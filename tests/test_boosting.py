@@ -113,6 +113,20 @@ def test_histograms_of_many_partitions_stay_off_the_driver(examples, monkeypatch
     assert len(fetched) == 6 and sum(fetched) < 2_000_000
 
 
+def test_a_pass_over_small_partitions_starts_one_task_per_core(spark, examples, monkeypatch):
+    one_pass, tasks = boosting._one_pass, []
+
+    def counted(chunks, *others):
+        tasks.append(chunks.rdd.getNumPartitions())
+        return one_pass(chunks, *others)
+
+    monkeypatch.setattr(boosting, "_one_pass", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    spread = replace(examples, frame=examples.frame.repartition(6), partitions=6)
+    boosting.fit_all(spread, [boosting.Problem(1, 2, 0.3)], seed=1)
+    assert tasks == [2, 2]
+
+
 def test_a_seed_fixes_the_draws_whatever_else_is_fitted(examples):
     problem = boosting.Problem(2, 2, 0.3, row_share=0.5, feature_share=0.5)
 
