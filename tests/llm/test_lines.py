@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playlens.llm import line_similarity, linking
 from playlens.llm import lines as line_removal
-from playlens.llm import linking
 from playlens.llm.arrays import mix
 from playlens.llm.line_similarity import segment_keys, within_diagonals, within_edits
 from playlens.llm.lines import LineSettings, drop_repeated_lines, remove_repeated_lines
@@ -144,6 +144,77 @@ def test_buckets_too_large_to_screen_lose_no_link(spark, monkeypatch):
     assert compared_lines(spark, monkeypatch, texts)[0] == [[], [], [0], [], [0]]
 
 
+def are_alike(one, other):
+    return 5 * edit_distance(one, other) <= max(len(one), len(other))
+
+
+def around_a_passage(count):
+    """Lines with a common ending, whose own words bring them just above or below the threshold."""
+    dice, vocabulary = random.Random(3), words(300, seed=1)
+    return [dice.choices(vocabulary, k=dice.randint(3, 9)) + words(20, 0) for _ in range(count)]
+
+
+def later_of_all_pairs(lines):
+    firsts = smallest_reachable(lines, are_alike)
+    return [[] if first == at else [0] for at, first in enumerate(firsts)]
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=4, max_size=11), min_size=1, max_size=25))
+def test_the_groups_of_a_bucket_are_those_of_all_pairs(lines):
+    allowed = [len(line) // 5 for line in lines]
+    groups = line_similarity.similar_groups([*map(np.array, lines)], allowed, max_misses=1_000)
+    assert [*map(groups.index, groups)] == list(smallest_reachable(lines, are_alike))
+
+
+def test_lines_near_the_threshold_take_few_comparisons_each(monkeypatch):
+    lines, compared = around_a_passage(2_000), []
+
+    def counted(*pair):
+        compared.append(pair)
+        return within_edits(*pair)
+
+    monkeypatch.setattr(line_similarity, "within_edits", counted)
+    allowed = [len(line) // 5 for line in lines]
+    groups = line_similarity.similar_groups([*map(np.array, lines)], allowed, max_misses=10**6)
+    assert 1 < len(set(groups)) < len(lines) / 2 and len(compared) < 3 * len(lines)
+
+
+def test_lines_near_the_threshold_are_linked_without_listing_pairs(spark, monkeypatch):
+    lines = around_a_passage(80)
+    removed, places = compared_lines(spark, monkeypatch, map(" ".join, lines))
+    assert removed == later_of_all_pairs(lines) and not places
+
+
+def test_a_bucket_that_its_task_leaves_unsettled_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_removal, "MAX_MISSES", 0)
+    lines = around_a_passage(40)
+    lines += [line[-20:] + line[:-20] for line in lines[:10]]
+    removed, places = compared_lines(spark, monkeypatch, map(" ".join, lines))
+    assert removed == later_of_all_pairs(lines) and places
+
+
+def test_slices_get_only_screened_lines_and_take_few_pivots(spark, monkeypatch):
+    monkeypatch.setattr(line_removal, "MAX_LINKED_WORDS", 0)
+    test_lines_that_share_only_a_passage_are_not_compared(spark, monkeypatch)
+    test_a_stranger_among_near_copies_does_not_make_them_all_pivots(spark, monkeypatch)
+
+
+def test_a_common_passage_gives_a_line_one_key_across_shards(spark, monkeypatch):
+    rare_phrase_buckets, keys = line_removal._rare_phrase_buckets, []
+
+    def counted(*given):
+        found = rare_phrase_buckets(*given)
+        keys.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_removal, "_rare_phrase_buckets", counted)
+    monkeypatch.setattr(line_removal, "WORDS_PER_SHARD", 3_000)
+    docs = numbered(spark, [f"{prose(8, seed)} {prose(40, seed=0)}" for seed in range(1, 301)])
+    assert by_id(remove_repeated_lines(docs), "removed_lines") == [[]] + [[0]] * 299
+    assert 300 <= sum(keys) < 600
+
+
 def test_nearly_all_long_lines_with_a_typo_are_found(spark):
     lines = [prose(50, seed) for seed in range(200)]
     docs = numbered(spark, ["\n".join(lines), "\n".join(f"x{line}" for line in lines)])
