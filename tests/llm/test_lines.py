@@ -180,6 +180,20 @@ def test_lines_near_the_threshold_take_few_comparisons_each(monkeypatch):
     assert 1 < len(set(groups)) < len(lines) / 2 and len(compared) < 3 * len(lines)
 
 
+def test_words_hash_alike_only_if_they_are_equal_wherever_they_stand():
+    mirrored = ["".join(pair[at.bit_count() % 2] for at in range(2048)) for pair in ("ab", "ba")]
+    vocabulary = sorted({*mirrored, *words(3_000, seed=0), "a", "aa", "ab", "ba", "語" * 33})
+    fold = LineSettings().folding()
+    once, often = (fold.hashed_words(vocabulary * times)[0].tolist() for times in (1, 12))
+    assert often == once * 12 and len(set(once)) == len(vocabulary)
+
+
+def test_scattered_edits_of_a_near_copy_need_no_edit_table(monkeypatch):
+    monkeypatch.setattr(line_similarity, "_edit_distance", lambda *_: pytest.fail("A whole table"))
+    line = words(100, seed=0)
+    assert within_edits(line, ["typo", *line[1:30], *line[31:60], "extra", *line[60:99]], 4)
+
+
 def test_lines_near_the_threshold_are_linked_without_listing_pairs(spark, monkeypatch):
     lines = around_a_passage(80)
     removed, places = compared_lines(spark, monkeypatch, map(" ".join, lines))
