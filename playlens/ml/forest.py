@@ -79,6 +79,24 @@ class Tree:
             nodes = np.add(links, goes_right, dtype=np.intp)
         return leaves
 
+    def rows_at(self, nodes: Sequence[int], bins: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        """Which of the `rows` reach each of some leaves. Branches without these are not entered."""
+        links, parents, inner = self.links.tolist(), {}, [0]
+        for node in inner:
+            if (left := links[node]) >= 0:
+                parents[left] = parents[left + 1] = node
+                inner += left, left + 1
+        reached = {0: rows}
+        for node in nodes:
+            path = [node]
+            while path[-1] not in reached:
+                path.append(parents[path[-1]])
+            for above in reversed(path[1:]):
+                rows, left = reached.pop(above), links[above]
+                goes_right = bins[self.features[above]].take(rows) > self.cuts[above]
+                reached[left], reached[left + 1] = map(rows.compress, (~goes_right, goes_right))
+        return [reached[node] for node in nodes]
+
     def grafted(self, branches: Mapping[int, "Tree"]) -> "Tree":
         """The tree with a branch in place of each of some leaves."""
         parts = [self, *branches.values()]
@@ -143,10 +161,16 @@ class _Rules:
     features: int
     seed: int
 
-    def sample(self, binned: np.ndarray, tree: int) -> np.ndarray:
+    def times_drawn(self, binned: np.ndarray, trees: Iterable[int]) -> Iterator[np.ndarray]:
+        """For each of some trees: how often each row is in its sample."""
         # Seeded by the content, so that every pass and every repeated task draws the same rows.
-        dice = np.random.default_rng([self.seed, tree, zlib.crc32(binned), 1])
-        times = _TIMES_DRAWN.take(dice.integers(2**16, size=binned.shape[1], dtype=np.uint16))
+        content = zlib.crc32(binned)
+        for tree in trees:
+            dice = np.random.default_rng([self.seed, tree, content, 1])
+            yield _TIMES_DRAWN.take(dice.integers(2**16, size=binned.shape[1], dtype=np.uint16))
+
+    def sample(self, binned: np.ndarray, tree: int) -> np.ndarray:
+        [times] = self.times_drawn(binned, [tree])
         return np.vstack([binned, times]).take(np.flatnonzero(times > 0), axis=1)
 
     def dice(self, tree: int, node: int) -> np.random.Generator:
@@ -245,13 +269,17 @@ class _Crown:
         rules = self._rules
         return np.vstack([rules.draw_features(rules.dice(self.number, node), 1) for node in nodes])
 
-    def sample_at(self, nodes: Sequence[int], binned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sampled rows that reach some leaves, and the place of each row's leaf among these."""
-        sample, places = self._rules.sample(binned, self.number), np.full(len(self.tree.links), -1)
-        places[nodes] = range(len(nodes))
-        places = places.take(self.tree.leaves(sample))
-        rows = np.flatnonzero(places >= 0)
-        return sample.take(rows, axis=1), places.take(rows)
+    def histograms(
+        self, nodes: Sequence[int], drawn: np.ndarray, binned: np.ndarray, times: np.ndarray
+    ) -> np.ndarray:
+        """As `_Rules.histograms` for some leaves, reading no more of a row than its leaf drew."""
+        counts = np.zeros((_CLASSES, *drawn.shape, BINS))
+        for at, rows in enumerate(self.tree.rows_at(nodes, binned, np.flatnonzero(times > 0))):
+            first_bins, weights = binned[-1].take(rows) * np.intp(BINS), times.take(rows) * 1.0
+            for place, feature in enumerate(drawn[at]):
+                cells = first_bins + binned[feature].take(rows)
+                counts[:, at, place].flat = np.bincount(cells, weights, _CLASSES * BINS)
+        return counts
 
     def split(self, nodes: Sequence[int], splits: np.ndarray) -> None:
         stumps = {}
@@ -306,8 +334,8 @@ def _split_large_nodes(
     def tally(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         sums = [np.zeros(shape) for shape in shapes]
         for rows in _unpacked(batches, rules.features + 1):
-            for at, crown in enumerate(crowns):
-                sums[at] += rules.histograms(*crown.sample_at(nodes[at], rows), drawn[at])
+            for at, times in enumerate(rules.times_drawn(rows, [crown.number for crown in crowns])):
+                sums[at] += crowns[at].histograms(nodes[at], drawn[at], rows, times)
         return sums
 
     def choose(at: int, sums: np.ndarray) -> np.ndarray:
@@ -325,10 +353,9 @@ def _finished(binned: DataFrame, rules: _Rules, crowns: Sequence[_Crown]) -> lis
         for rows in _unpacked(batches, rules.features + 1):
             for at, crown in enumerate(crowns):
                 if nodes := list(crown.open):
-                    sample, places = crown.sample_at(nodes, rows)
-                    order = places.astype(np.min_scalar_type(len(nodes))).argsort(kind="stable")
-                    ends = np.bincount(places, minlength=len(nodes)).cumsum()
-                    parts = [part.tobytes() for part in np.hsplit(sample.take(order, 1), ends[:-1])]
+                    sample = rules.sample(rows, crown.number)
+                    reached = crown.tree.rows_at(nodes, sample, np.arange(sample.shape[1]))
+                    parts = [sample.take(own, axis=1).tobytes() for own in reached]
                     yield pa.record_batch({"at": [at] * len(nodes), "node": nodes, "rows": parts})
 
     def grow(parts: pa.Table) -> pa.Table:

@@ -1,8 +1,10 @@
 """Random forests against row-by-row arithmetic on made-up examples."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playlens.ml import forest, passes
@@ -73,6 +75,27 @@ def test_every_split_is_the_best_for_its_sample(examples, monkeypatch, task_rows
         check(tree, 0, sample, 0)
 
 
+def test_splitting_large_nodes_copies_no_whole_rows(monkeypatch):
+    binned = np.random.default_rng(6).integers(BINS, size=(201, 20_000), dtype=np.uint8)
+    binned[-1] %= len(LABELS)
+    batch, peaks = pa.record_batch({"rows": [binned.tobytes()]}), []
+
+    def measured(rows, partitions, sizes, tally, choose):
+        tracemalloc.start()
+        sums = tally([batch])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return [choose(at, own) for at, own in enumerate(sums)]
+
+    monkeypatch.setattr(forest, "add_up_parts", measured)
+    monkeypatch.setattr(forest, "MAX_TASK_ROWS", 1_000)
+    rules = forest._Rules(forest.Problem(1, 3), np.ones(len(LABELS)), len(binned) - 1, 1)
+    crown = forest._Crown(0, rules, np.bincount(binned[-1]))
+    while crown.large:
+        forest._split_large_nodes(None, 1, rules, [crown])
+    assert len(peaks) == 3 and max(peaks) < binned.nbytes / 2
+
+
 def test_a_deep_forest_takes_a_few_bytes_per_node(examples):
     fitted = RandomForest.fit(examples, {"trees": 20, "depth": None}, 42).fitted
     nodes = sum(len(tree.links) for tree in fitted.trees)
