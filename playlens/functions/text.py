@@ -12,8 +12,14 @@ WHITE_SPACE = (
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space at its ends; `trim` alone removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at its ends; `trim` alone removes only spaces.
+
+    `btrim` searches its list of characters anew for each value, which costs several times as much
+    as reading the value. Texts with a visible ASCII character at both ends are spared that.
+    """
+    text = (F.col(text) if isinstance(text, str) else text).cast("string")
+    first, last = (F.substring(text.cast("binary"), at, 1).between(b"!", b"~") for at in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def shorten(text: Column, length: int) -> Column:
