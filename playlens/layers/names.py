@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.text import strip
-from playlens.layers.silver import is_valid
+from playlens.layers.silver import CRITICAL_COLUMNS, is_valid
 from playlens.schemas import NAME_COLUMNS, TRACK
 
 _RECORDS_PER_FILE = 10**10
@@ -29,9 +29,10 @@ def first_names(plays: DataFrame) -> DataFrame:
     by_spelling = plays.where(is_valid()).groupBy(TRACK, *NAME_COLUMNS)
     spellings = by_spelling.agg(F.min(_play_order(plays)).alias("first_play"))
     order = F.struct("first_play", *NAME_COLUMNS)
-    return spellings.groupBy(TRACK).agg(
-        *(
-            strip(F.min_by(name, F.when(F.isnotnull(name), order))).alias(f"{name}_first")
-            for name in NAME_COLUMNS
-        )
-    )
+
+    def first(name: str) -> Column:
+        # Names that no valid play lacks share one aggregate, so fewer copies of them are shuffled.
+        spelling = order if name in CRITICAL_COLUMNS else F.when(F.isnotnull(name), order)
+        return strip(F.min(spelling)[name]).alias(f"{name}_first")
+
+    return spellings.groupBy(TRACK).agg(*map(first, NAME_COLUMNS))

@@ -7,6 +7,7 @@ that all earlier trees leave. Splits are chosen where the histograms are summed,
 reach the driver.
 """
 
+import math
 import zlib
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -145,11 +146,11 @@ class _Chunk:
     @classmethod
     def unpack(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["_Chunk"]:
         for batch in batches:
-            for row in batch.to_pylist():
-                labels = np.frombuffer(row["labels"], np.uint8)
-                bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
-                margins = np.frombuffer(row["margins"])
-                yield cls(row["block"], labels, bins, margins.reshape(-1, _CLASSES, len(labels)))
+            for block, labels, bins, margins in zip(*batch.columns):
+                labels = np.frombuffer(labels.as_buffer(), np.uint8)
+                bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(labels))
+                margins = np.frombuffer(margins.as_buffer()).reshape(-1, _CLASSES, len(labels))
+                yield cls(block.as_py(), labels, bins, margins)
 
 
 @dataclass(frozen=True)
@@ -177,15 +178,20 @@ class _Request:
     def add_to(self, histograms: np.ndarray, chunk: _Chunk, stored: np.ndarray) -> None:
         """Gradient and curvature travel as one complex number, so that one scatter adds both."""
         chances, classes = softmax(self.margins(chunk, stored)), np.arange(_CLASSES)[:, None]
-        slopes = chances - (chunk.labels == classes) + 1j * chances * (1 - chances)
+        slopes = np.empty(chances.shape, complex)
+        np.subtract(chances, chunk.labels == classes.astype(np.uint8), out=slopes.real)
+        np.multiply(chances, 1 - chances, out=slopes.imag)
         if self.problem.row_share < 1:
             # Seeded by the content, so that a repeated task draws the same rows.
             dice = np.random.default_rng([*self.draw, zlib.crc32(chunk.bins)])
             slopes *= dice.random(len(chunk.labels)) < self.problem.row_share
-        places = self.growing.places(chunk.bins, 0, self.level)
-        first_bin = BINS * (classes * 2**self.level + places)
+        first_bin = self.growing.places(chunk.bins, 0, self.level)
+        first_bin += classes * 2**self.level
+        first_bin *= BINS
+        targets = np.empty_like(first_bin)
         for cells, bins in zip(histograms.reshape(len(chunk.bins), -1), chunk.bins):
-            np.add.at(cells, (first_bin + bins).ravel(), slopes.ravel())
+            np.add(first_bin, bins.astype(np.intp), out=targets)
+            np.add.at(cells, targets.ravel(), slopes.ravel())
 
     def best_splits(self, sums: np.ndarray) -> np.ndarray:
         """The split of each node that lowers the loss most, by its second-order estimate.
@@ -260,10 +266,13 @@ def _teams(growers: Iterable[_Grower]) -> list[list[_Grower]]:
 
 
 def _tasks_per_pass(examples: Examples) -> int:
-    """One per core, unless that makes them large: each costs a start and a set of histograms."""
+    """One per core, unless that makes them large: each costs a start and a set of histograms.
+
+    Every core gets equally many, since in each pass all would wait for those that have one more.
+    """
     cores = examples.frame.sparkSession.sparkContext.defaultParallelism
     needed = sum(examples.counts.values()) // (2 * MAX_PARTITION_ROWS)
-    return min(examples.partitions, max(cores, needed))
+    return min(examples.partitions, cores * max(1, math.ceil(needed / cores)))
 
 
 def _grow(

@@ -25,6 +25,7 @@ MAX_PASSES = 200
 TOLERANCE = 1e-5
 
 _CLASSES = len(LABELS)
+_CHUNK_ROWS = 16_384
 _ABSENT_CLASS_INTERCEPT = -1e9
 _DAMPING = 1e-10
 _ROUNDING = 1e-14
@@ -63,6 +64,11 @@ class Fit:
 
 def fit_all(examples: Examples, problems: Sequence[Problem]) -> list[Fit]:
     """Fit every problem on the scaled features of the examples; not converging is an error."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in in_chunks(batches, _CHUNK_ROWS):
+            yield pa.record_batch({"columns": [np.stack(columns, dtype=float).tobytes()]})
+
     rows = examples.frame.select(
         "block",
         position_in(LABELS, CATEGORY).alias("label"),
@@ -71,9 +77,10 @@ def fit_all(examples: Examples, problems: Sequence[Problem]) -> list[Fit]:
     )
     searches = [_NewtonSearch(examples, problem) for problem in problems]
     unfinished = searches
-    with cached(rows):
+    # Packed chunks reach the tasks as they are, whereas rows would be converted in every pass.
+    with cached(rows.mapInArrow(pack, "columns binary")) as chunks:
         for _ in range(MAX_PASSES):
-            for search, sums in zip(unfinished, _one_pass(rows, examples.partitions, unfinished)):
+            for search, sums in zip(unfinished, _one_pass(chunks, examples.partitions, unfinished)):
                 search.advance(*sums)
             unfinished = [search for search in unfinished if not search.finished]
             if not unfinished:
@@ -83,7 +90,16 @@ def fit_all(examples: Examples, problems: Sequence[Problem]) -> list[Fit]:
     return [search.best for search in searches]
 
 
-def _one_pass(rows: DataFrame, partitions: int, searches: Sequence["_NewtonSearch"]) -> Iterator:
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int, rows: int) -> Iterator[np.ndarray]:
+    """The blocks, labels and terms of at most `rows` examples at a time, by column and example."""
+    for batch in batches:
+        for packed in batch["columns"]:
+            columns = np.frombuffer(packed.as_buffer()).reshape(width, -1)
+            for start in range(0, columns.shape[1], rows):
+                yield columns[:, start : start + rows]
+
+
+def _one_pass(chunks: DataFrame, partitions: int, searches: Sequence["_NewtonSearch"]) -> Iterator:
     """The loss, gradient, Hessian and check matrix of each search at its trial point."""
     trials = np.stack([search.trial for search in searches], axis=1)
     row_weights = np.stack([search.row_weights for search in searches])
@@ -98,10 +114,13 @@ def _one_pass(rows: DataFrame, partitions: int, searches: Sequence["_NewtonSearc
         (classes, models, classes),
     ]
     ends = np.cumsum([np.prod(shape) for shape in shapes])
-    chunk_rows = max(256, 16_384 // models)
+    chunk_rows = max(256, _CHUNK_ROWS // models)
 
-    def chunk_sums(block: np.ndarray, label: np.ndarray, *columns: np.ndarray) -> np.ndarray:
-        x, weight = np.stack(columns), row_weights[:, block, label]
+    def chunk_sums(columns: np.ndarray, products: np.ndarray) -> np.ndarray:
+        (block, label), x = columns[:2].astype(np.intp), columns[2:]
+        for term, first in enumerate(np.flatnonzero(first_term == second_term)):
+            np.multiply(x[term], x[term:], out=products[first : first + terms - term])
+        weight = row_weights[:, block, label]
         actual = np.eye(classes)[:, label]
         logits = (trials.reshape(-1, terms) @ x).reshape(classes, models, -1)
         logits -= logits.max(axis=0)
@@ -115,16 +134,18 @@ def _one_pass(rows: DataFrame, partitions: int, searches: Sequence["_NewtonSearc
         parts = (
             (weight * surprise).sum(axis=1),
             (weight * (chance - actual[:, None])).reshape(-1, len(label)) @ x.T,
-            curvature.reshape(-1, len(label)) @ (x[first_term] * x[second_term]).T,
+            curvature.reshape(-1, len(label)) @ products.T,
             (answered & (block == check_blocks)).reshape(-1, len(label)) @ actual.T,
         )
         return np.concatenate([part.ravel() for part in parts])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        chunks = in_chunks(batches, chunk_rows)
-        return sum((chunk_sums(*columns) for columns in chunks), np.zeros(ends[-1]))
+        sums, products = np.zeros(ends[-1]), np.empty((len(first_term), chunk_rows))
+        for columns in _unpacked(batches, 2 + terms, chunk_rows):
+            sums += chunk_sums(columns, products[:, : columns.shape[1]])
+        return sums
 
-    totals = add_up(rows, partitions, ends[-1], tally)
+    totals = add_up(chunks, partitions, ends[-1], tally)
     loss, gradient, packed, answers = map(np.reshape, np.split(totals, ends[:-1]), shapes)
 
     hessian = packed[_symmetric_index(classes)][..., _symmetric_index(terms)]

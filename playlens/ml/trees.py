@@ -8,6 +8,10 @@ import numpy as np
 BINS = 64
 # In so many levels from the root, testing all rows at every node beats looking up each row's node.
 NARROW_LEVELS = 5
+# Up to this depth, the outcomes of all tests of a tree fit the bits of one byte.
+SHALLOW_DEPTH = 3
+
+_STEPS_AT_ONCE = 5
 
 
 def to_bins(edges: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -17,8 +21,9 @@ def to_bins(edges: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
 
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from margins by class and row."""
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
+    odds = margins - margins.max(axis=0)
+    np.exp(odds, out=odds)
+    return np.divide(odds, odds.sum(axis=0), out=odds)
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,12 @@ class Trees:
             goes_right = bins[self.features[own]] > self.cuts[own][..., None]
             goes_right &= reached[:, None] == np.arange(2**above, dtype=np.uint8)[:, None]
             reached += reached + goes_right.any(axis=1).view(np.uint8)
+        reached = reached.astype(np.intp)
+        if level <= NARROW_LEVELS:
+            return reached
 
         rows, roots = np.arange(bins.shape[1]), nodes * np.arange(classes)[:, None]
         first_bins = self.features[step].astype(np.intp) * len(rows)
-        reached = reached.astype(np.intp)
         for above in range(NARROW_LEVELS, level):
             node = reached + (roots + level_nodes(above).start)
             goes_right = bins.take(first_bins.take(node) + rows) > self.cuts[step].take(node)
@@ -63,10 +70,33 @@ class Trees:
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """By class and row: the sum of the leaf values over all steps."""
         _, classes, leaves = self.leaf_values.shape
+        depth = leaves.bit_length() - 1
+        if depth <= SHALLOW_DEPTH:
+            return self._shallow_margins(bins, depth)
         first_leaf = leaves * np.arange(classes)[:, None]
         margins = np.zeros((classes, bins.shape[1]))
         for step, values in enumerate(self.leaf_values):
-            margins += values.take(first_leaf + self.places(bins, step, leaves.bit_length() - 1))
+            margins += values.take(first_leaf + self.places(bins, step, depth))
+        return margins
+
+    def _shallow_margins(self, bins: np.ndarray, depth: int) -> np.ndarray:
+        """Rows follow no paths: a byte with a bit for each node looks up the leaf value."""
+        steps, classes, nodes = self.cuts.shape
+        every_outcome, ends = np.arange(2**nodes), 0
+        for _ in range(depth):
+            ends = 2 * ends + 1 + (every_outcome >> ends & 1)
+
+        margins = np.zeros((classes, bins.shape[1]))
+        for first in range(0, steps, _STEPS_AT_ONCE):
+            some = self[first : first + _STEPS_AT_ONCE]
+            outcomes = np.zeros((len(some.cuts), *margins.shape), np.uint8)
+            for node in reversed(range(nodes)):
+                goes_right = bins[some.features[..., node]] > some.cuts[..., node, None]
+                outcomes += outcomes
+                outcomes += goes_right.view(np.uint8)
+            values = some.leaf_values.take(ends - nodes, axis=-1)
+            for step, label in np.ndindex(outcomes.shape[:2]):
+                margins[label] += values[step, label].take(outcomes[step, label])
         return margins
 
 

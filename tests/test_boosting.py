@@ -9,6 +9,7 @@ from playlens.ml import boosting
 from playlens.ml.examples import TrainingData
 from playlens.ml.features import Scaling
 from playlens.ml.folds import FoldScheme
+from playlens.ml.trees import BINS, Trees
 from playlens.operators.frames import small_frame
 from playlens.schemas import CATEGORY, LABELS, SPLIT, TRACK
 
@@ -127,6 +128,29 @@ def test_a_pass_over_small_partitions_starts_one_task_per_core(spark, examples,
     assert tasks == [2, 2]
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(8_000_000, 8), (10_000_000, 16), (17_000_000, 24)])
+def test_a_large_pass_gives_all_cores_equally_many_tasks(spark, examples, monkeypatch, rows, tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    large = replace(examples, counts={(0, LABELS[0]): rows}, partitions=34)
+    assert boosting._tasks_per_pass(large) == tasks
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_shallow_trees_answer_without_following_paths(monkeypatch, depth):
+    dice, inner = np.random.default_rng(depth), (12, len(LABELS), 2**depth - 1)
+    features, cuts = (dice.integers(limit, size=inner, dtype=np.uint8) for limit in (4, BINS))
+    trees = Trees(features, cuts, dice.normal(size=(12, len(LABELS), 2**depth)))
+    edges = np.tile(np.arange(BINS - 1) + 0.5, (4, 1))
+    ensemble, x = boosting.Ensemble(edges, trees, None), dice.integers(BINS, size=(ROWS, 4))
+
+    expected = np.zeros((len(LABELS), ROWS))
+    for step, label in np.ndindex(inner[:2]):
+        leaves = [leaf_of(ensemble, step, label, row) for row in x]
+        expected[label] += trees.leaf_values[step, label, leaves]
+    monkeypatch.delattr(Trees, "places")
+    assert np.array_equal(ensemble.margins(x.T), expected)
+
+
 def test_a_seed_fixes_the_draws_whatever_else_is_fitted(examples):
     problem = boosting.Problem(2, 2, 0.3, row_share=0.5, feature_share=0.5)
 

@@ -156,6 +156,20 @@ def test_separable_labels_converge_under_the_faint_penalty_of_a_large_table(spar
     assert (logits.argmax(axis=1) == labels).all()
 
 
+def test_passes_read_packed_chunks_instead_of_rows(training_data, monkeypatch):
+    add_up, rows_read = logistic.add_up, set()
+
+    def counted(rows, *others):
+        rows_read.add(rows.count())
+        return add_up(rows, *others)
+
+    monkeypatch.setattr(logistic, "add_up", counted)
+    examples = training_data.examples(STRATIFIED)
+    [fit] = logistic.fit_all(examples, [logistic.Problem(0.001, check_block=1)])
+    assert rows_read == {examples.partitions}
+    assert list(map(sum, fit.check_matrix)) == list(examples.class_sizes([1]).values())
+
+
 def test_a_model_that_has_not_converged_is_refused(training_data, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_PASSES", 2)
     with pytest.raises(RuntimeError, match="not converged"):
